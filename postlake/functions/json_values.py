@@ -49,6 +49,11 @@ def value_kind(raw_value: Column) -> Column:
     )
 
 
+def is_given(value: Column) -> Column:
+    """True for a variant that is neither missing nor a written ``null``."""
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
 def integer_value(value: Column, data_type: DataType) -> Column:
     """Read a variant as an integer or a list of integers, without converting anything.
 

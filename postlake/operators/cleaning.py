@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from postlake.functions import values
 from postlake.schema import EXPORTED_POST, ID_LISTS, STORED_POST, VERSION_COLUMNS
@@ -29,21 +28,18 @@ def dated(posts: DataFrame) -> DataFrame:
     return typed(posts).where(F.col("published_at").isNotNull())
 
 
-def flattened(posts: DataFrame, schema: StructType = STORED_POST) -> DataFrame:
-    """Give exported or delivered posts the scalar columns of ``schema``.
-
-    Posts of a full export have no version; theirs is null if the schema asks for one.
-    """
+def flattened(posts: DataFrame) -> DataFrame:
+    """Give exported or delivered posts the scalar columns of the table."""
     no_version = {
-        field.name: F.lit(None).cast(field.dataType)
-        for field in schema
-        if field.name in VERSION_COLUMNS and field.name not in posts.columns
+        name: F.lit(None).cast(STORED_POST[name].dataType)
+        for name in VERSION_COLUMNS
+        if name not in posts.columns
     }
     id_texts = {name: values.join_ids(F.col(name)) for name in ID_LISTS}
     return (
         typed(posts)
         .withColumns({"date_gmt": F.col("post_day"), **id_texts, **no_version})
-        .select(*schema.names)
+        .select(*STORED_POST.names)
     )
 
 

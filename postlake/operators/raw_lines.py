@@ -45,7 +45,10 @@ def parse_posts(lines: DataFrame) -> DataFrame:
         field.name: json_values.integer_value(post[field.name], field.dataType)
         for field in _INTEGER_FIELDS
     }
-    unfit = (post[field.name].isNotNull() & F.col(field.name).isNull() for field in _INTEGER_FIELDS)
+    unfit = (
+        json_values.is_given(post[field.name]) & F.col(field.name).isNull()
+        for field in _INTEGER_FIELDS
+    )
     no_object = F.when(is_blank(), "blank").otherwise("malformed")
     fault = F.when(post.isNull(), no_object).when(reduce(or_, unfit), "mistyped")
     return (

@@ -46,17 +46,17 @@ def load_posts(posts: DataFrame, table: PostTable) -> None:
     nothing. If a post key repeats, ``RepeatedKeysError`` is raised before anything is created.
     """
     require_unique_keys(posts)
-    _append_missing(flattened(posts, table.schema), table)
+    _append_missing(flattened(posts), table)
 
 
 def store_all(posts: DataFrame, table: PostTable) -> None:
     """Append every row without looking at keys, creating the table if need be."""
-    table.declare().append(flattened(posts, table.schema))
+    table.declare().append(flattened(posts))
 
 
 def append_new_posts(deliveries: DataFrame, table: PostTable) -> None:
     """Add the first arrival of each delivered post that the table lacks; ignore all else."""
-    _append_missing(flattened(first_arrivals(deliveries), table.schema), table)
+    _append_missing(flattened(first_arrivals(deliveries)), table)
 
 
 def load_batches(feed: DataFrame, table: PostTable, refusals_path: str) -> DataFrame:
@@ -78,7 +78,7 @@ def load_batches(feed: DataFrame, table: PostTable, refusals_path: str) -> DataF
         if duplicate_keys:
             log.warning("Refused batch %d; its repeated keys are in %s.", batch_no, refusals_path)
         else:
-            table.append(flattened(feed.where(F.col("batch_no") == batch_no), table.schema))
+            table.append(flattened(feed.where(F.col("batch_no") == batch_no)))
             table_rows = table.read().count()
         status = "refused" if duplicate_keys else "loaded"
         outcomes.append((batch_no, n_rows, duplicate_keys, status, table_rows))
@@ -120,7 +120,7 @@ def load_raw_lines(lines: DataFrame, table: PostTable, quarantine_path: str) ->
         rejected.select("line_id", "file_name", "line", outcome.alias("reason")).write.parquet(
             quarantine_path
         )
-        _append_missing(flattened(judged.where(outcome == "loaded"), table.schema), table)
+        _append_missing(flattened(judged.where(outcome == "loaded")), table)
 
         shown = (*POST_KEY, "lang", "year", "comment_count")
         values = (F.when(outcome == "loaded", F.col(name)).alias(name) for name in shown)

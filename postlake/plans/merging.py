@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from postlake.operators.cleaning import flattened
 from postlake.operators.feed import newer_than, newest_states
 from postlake.operators.joins import join_lookup
-from postlake.schema import PARTITION_COLUMNS, POST_KEY, VERSION_COLUMNS
+from postlake.schema import PARTITION_COLUMNS, POST_KEY
 from postlake.scratch import Scratch
 from postlake.sources.post_table import Partition, PostTable
 
@@ -17,11 +17,9 @@ def merge_deliveries(deliveries: DataFrame, table: PostTable) -> list[Partition]
     year has changed, unless the table holds that version or a newer one. Late rows and replays
     therefore change nothing. Partitions that neither lose nor gain a row keep their files.
     """
-    if not set(VERSION_COLUMNS) <= set(table.schema.names):
-        raise ValueError(f"{table.name} stores no versions; give it the schema VERSIONED_POST.")
     stored = table.declare().read()
     with Scratch(table.spark, "merge") as scratch:
-        states = scratch.settle(flattened(newest_states(deliveries), table.schema))
+        states = scratch.settle(flattened(newest_states(deliveries)))
         winners = scratch.settle(newer_than(states, stored))
         keys = winners.select(*POST_KEY)
         replaced = join_lookup(stored, keys, POST_KEY, "left_semi")

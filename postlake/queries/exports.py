@@ -21,7 +21,7 @@ SELECT blog_id, post_id, published_at, post_day, "year", comment_count FROM {sql
 
 def posts_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every post with scalar columns only, its id lists as comma-separated texts."""
-    return cleaning.flattened(read_dataset(spark, data_dir, "posts"), FLAT_POST)
+    return cleaning.flattened(read_dataset(spark, data_dir, "posts")).select(*FLAT_POST.names)
 
 
 POSTS_FLAT_SQL = f"SELECT {', '.join(FLAT_POST.names)} FROM {sql.flattened()}"

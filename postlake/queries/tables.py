@@ -9,7 +9,7 @@ from postlake.operators.feed import in_runs
 from postlake.plans import loading, merging, table_queries
 from postlake.plans.year_counts import BlogYearCounts
 from postlake.queries import engagement, sql
-from postlake.schema import FLAT_POST, POST_KEY, VERSIONED_POST
+from postlake.schema import FLAT_POST, POST_KEY
 from postlake.scratch import Scratch
 from postlake.sources.datasets import read_dataset
 from postlake.sources.post_table import PostTable
@@ -46,6 +46,22 @@ FROM {sql.flattened()} WHERE date_gmt BETWEEN '2011-12-15' AND '2012-01-31'
 """
 
 
+def post_table_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the posts, export the table as gzipped JSON lines, and show what the files hold."""
+    table = PostTable.temporary(spark)
+    loading.store_all(read_dataset(spark, data_dir, "posts"), table)
+    return loading.export_table(table, f"{Scratch(spark, 'export').path}/posts")
+
+
+POST_TABLE_JSON_EXPORT_SQL = f"""
+SELECT {sql.POST_FIELDS} FROM (
+    SELECT * REPLACE (post_day::VARCHAR AS date_gmt,
+                      [id FOR id IN liker_ids IF id IS NOT NULL] AS liker_ids,
+                      [id FOR id IN commenter_ids IF id IS NOT NULL] AS commenter_ids)
+    FROM {sql.typed()})
+"""
+
+
 def post_batch_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed batch by batch, and show which batches were refused for repeating a key."""
     feed = read_dataset(spark, data_dir, "post_feed")
@@ -91,7 +107,7 @@ SELECT line_id, outcome FROM judged WHERE outcome <> 'loaded'
 
 def post_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the posts, merge the feed into them in two runs, and show the resulting table."""
-    table = PostTable.temporary(spark, VERSIONED_POST)
+    table = PostTable.temporary(spark)
     loading.store_all(read_dataset(spark, data_dir, "posts"), table)
     for deliveries in in_runs(read_dataset(spark, data_dir, "post_feed"), runs=2):
         merging.merge_deliveries(deliveries, table)

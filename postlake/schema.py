@@ -62,8 +62,12 @@ FLAT_POST = StructType(
     [stored for field in EXPORTED_POST for stored in _STORED_AS.get(field.name, [field])]
 )
 
-# A row of the table. It keeps the time of day as well, which date_gmt has lost.
-STORED_POST = StructType([*FLAT_POST, StructField("published_at", TimestampNTZType())])
-
-# A row of a table that follows the feed. The version is null for posts from a full export.
-VERSIONED_POST = StructType([*STORED_POST, *(DELIVERED_POST[name] for name in VERSION_COLUMNS)])
+# A row of the table. It also keeps the time of day, which date_gmt has lost, and the version of a
+# post that came from the feed. Posts from a full export have a null version.
+STORED_POST = StructType(
+    [
+        *FLAT_POST,
+        StructField("published_at", TimestampNTZType()),
+        *(DELIVERED_POST[name] for name in VERSION_COLUMNS),
+    ]
+)

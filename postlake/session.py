@@ -1,4 +1,4 @@
-"""Spark sessions for the command line, and settings that hold for a single step of a job."""
+"""Session settings that hold for a single step of a job."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -6,15 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-def get_session(app_name: str, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session that leaves master, memory and catalog to the deployment.
-
-    No result depends on this session: every function of the library also works on one that the
-    caller built.
-    """
-    return SparkSession.builder.appName(app_name).config(map=dict(options or {})).getOrCreate()
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings inside the block, then restore what the caller had."""

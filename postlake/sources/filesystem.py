@@ -1,5 +1,7 @@
 """Folders and small files on any file system that Spark can reach (HDFS, S3, local disk)."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -35,15 +37,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def folders_holding(spark: SparkSession, path: str, file_name: str) -> list[str]:
-    """Return the names of the folders directly below ``path`` that hold the named file."""
-    file_system, hadoop_path = locate(spark, path)
-    if not file_system.exists(hadoop_path):
-        return []
-    children = (status.getPath() for status in file_system.listStatus(hadoop_path))
-    return sorted(
-        child.getName() for child in children if file_system.exists(child.suffix(f"/{file_name}"))
-    )
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Return the paths that match a glob ``pattern`` below ``folder``, relative to the folder."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, glob = locate(spark, f"{literal}/{pattern}")
+    depth = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in file_system.globStatus(glob) or [])
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -39,7 +39,8 @@ class Journal:
 
     def finished(self) -> list[Entry]:
         """Return the finished steps, oldest first."""
-        names = filesystem.folders_holding(self.spark, self.path, _FINISHED)
+        marks = filesystem.find(self.spark, self.path, f"*/{_FINISHED}")
+        names = (mark.split("/")[0] for mark in marks)
         return sorted(Entry(int(name.split("-")[0]), f"{self.path}/{name}") for name in names)
 
     def next_number(self) -> int:

@@ -13,7 +13,6 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from postlake.schema import PARTITION_COLUMNS, STORED_POST
 from postlake.scratch import Scratch
@@ -21,6 +20,7 @@ from postlake.session import settings
 from postlake.sources import filesystem
 from postlake.sources.journal import Entry, Journal
 
+DEFAULT_NAME = "postlake.posts"
 DEFAULT_FILE_BYTES = 256 * 2**20
 
 _LAST_REWRITE = "postlake.last_rewrite"
@@ -60,9 +60,8 @@ class PostTable:
     def __init__(
         self,
         spark: SparkSession,
-        name: str = "postlake.posts",
+        name: str = DEFAULT_NAME,
         location: str | None = None,
-        schema: StructType = STORED_POST,
         file_bytes: int = DEFAULT_FILE_BYTES,
     ) -> None:
         """``name`` is ``database.table``; the location defaults to its place in the warehouse."""
@@ -75,24 +74,23 @@ class PostTable:
         )
         self.spark = spark
         self.name = name
-        self.schema = schema
         self.file_bytes = file_bytes
         self._rewrites = Journal(spark, f"{self.location}/rewrites")
 
     @classmethod
-    def temporary(cls, spark: SparkSession, schema: StructType = STORED_POST) -> Self:
+    def temporary(cls, spark: SparkSession) -> Self:
         """Name a table in a new scratch database that goes away with the application."""
         folder = filesystem.qualified(spark, Scratch(spark, "table").path)
         database = f"postlake_{uuid.uuid4().hex}"
         spark.sql(f"CREATE DATABASE {database} LOCATION {_literal(folder)}")
         atexit.register(_forget_scratch_database, spark, database)
-        return cls(spark, f"{database}.posts", f"{folder}/posts", schema)
+        return cls(spark, f"{database}.posts", f"{folder}/posts")
 
     @property
     def ddl(self) -> str:
         """The statement that creates the table, derived from its schema."""
         columns = ",\n".join(
-            f"  {field.name} {field.dataType.simpleString().upper()}" for field in self.schema
+            f"  {field.name} {field.dataType.simpleString().upper()}" for field in STORED_POST
         )
         return (
             f"CREATE TABLE IF NOT EXISTS {self.name} (\n{columns}\n)\nUSING parquet\n"
@@ -111,20 +109,22 @@ class PostTable:
         if filesystem.qualified(self.spark, known["location"]) != self.location:
             raise ValueError(f"{self.name} is stored at {known['location']}, not {self.location}.")
         filesystem.make_folder(self.spark, self.location)
-        self.spark.catalog.recoverPartitions(self.name)
         last_rewrite = int(known.get("table_properties", {}).get(_LAST_REWRITE, -1))
-        for rewrite in self._rewrites.finished():
-            if rewrite.number > last_rewrite:
-                self._switch_to(rewrite)
+        if set(filesystem.find(self.spark, self.location, "lang=*/year=*")) - self._registered():
+            # Some catalogs point every partition back at its first folder when they recover.
+            last_rewrite = -1
+            self._note_last_rewrite(last_rewrite)
+            self.spark.catalog.recoverPartitions(self.name)
+        self._switch_to([step for step in self._rewrites.finished() if step.number > last_rewrite])
         return self
 
     def is_empty(self) -> bool:
         """Tell from the catalog alone whether nothing has been stored yet."""
-        return not self.spark.sql(f"SHOW PARTITIONS {self.name}").take(1)
+        return not self._registered()
 
     def read(self) -> DataFrame:
         """Read the table by name, with the columns in the order of its schema."""
-        return self.spark.table(self.name).select(*self.schema.names)
+        return self.spark.table(self.name).select(*STORED_POST.names)
 
     def read_days(self, first_day: date, last_day: date) -> DataFrame:
         """Read the posts of a range of days, both ends included, from its years' folders only."""
@@ -165,7 +165,7 @@ class PostTable:
             self._write(_in_even_files(rows) if rebalance else rows, rewrite.path)
             listing = f"{rewrite.path}/{_REWRITTEN_PARTITIONS}"
             filesystem.write_text(self.spark, listing, json.dumps(list(partitions)))
-        self._switch_to(rewrite)
+        self._switch_to([rewrite])
 
     def superseded_folders(self) -> list[str]:
         """List the partition folders that rewrites have replaced.
@@ -181,7 +181,7 @@ class PostTable:
         return [folder for folder in superseded if filesystem.exists(self.spark, folder)]
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        ordered = _in_reading_order(rows.select(*self.schema.names))
+        ordered = _in_reading_order(rows.select(*STORED_POST.names))
         with self._write_settings():
             ordered.write.partitionBy(*PARTITION_COLUMNS).parquet(path)
 
@@ -202,21 +202,34 @@ class PostTable:
         listing = filesystem.read_text(self.spark, f"{rewrite.path}/{_REWRITTEN_PARTITIONS}")
         return [Partition(*values) for values in json.loads(listing)]
 
-    def _switch_to(self, rewrite: Entry) -> None:
-        """Point the catalog at a finished rewrite. No partition is missing at any moment."""
+    def _registered(self) -> set[str]:
+        return {folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
+    def _switch_to(self, rewrites: list[Entry]) -> None:
+        """Point the catalog at finished rewrites. No partition is missing at any moment."""
+        if not rewrites:
+            return
         places = {
-            partition.spec: f"LOCATION {_literal(f'{rewrite.path}/{partition.folder}')}"
+            partition: f"LOCATION {_literal(f'{rewrite.path}/{partition.folder}')}"
+            for rewrite in rewrites
             for partition in self._rewritten_by(rewrite)
         }
-        alter = f"ALTER TABLE {self.name}"
-        additions = " ".join(f"{spec} {place}" for spec, place in places.items())
-        self.spark.sql(f"{alter} ADD IF NOT EXISTS {additions}")
-        moves = [f"{alter} {spec} SET {place}" for spec, place in places.items()]
+        registered = self._registered()
+        changes = [f"{p.spec} SET {place}" for p, place in places.items() if p.folder in registered]
+        new = [f"{p.spec} {place}" for p, place in places.items() if p.folder not in registered]
+        if new:
+            changes.append(f"ADD {' '.join(new)}")
         with ThreadPoolExecutor(_CATALOG_CALLS_AT_ONCE) as pool:
-            list(pool.map(self.spark.sql, moves))
-        self.spark.sql(f"{alter} SET TBLPROPERTIES ('{_LAST_REWRITE}' = '{rewrite.number}')")
+            list(pool.map(self._alter, changes))
+        self._note_last_rewrite(rewrites[-1].number)
         self.spark.catalog.refreshTable(self.name)
 
+    def _note_last_rewrite(self, number: int) -> None:
+        self._alter(f"SET TBLPROPERTIES ('{_LAST_REWRITE}' = '{number}')")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
 
 def _in_even_files(rows: DataFrame) -> DataFrame:
     """Bring each partition's rows together; Spark splits a dominant one over many tasks."""

@@ -1,10 +1,15 @@
 """Helpers shared by the tests: building posts, and comparing results with plain SQL."""
 
+import gzip
+import json
 import math
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.schema import DELIVERED_POST, EXPORTED_POST
@@ -27,13 +32,34 @@ def post(blog_id: int | None, post_id: int | None, **fields: object) -> dict:
     return dict.fromkeys(EXPORTED_POST.names) | {"blog_id": blog_id, "post_id": post_id} | fields
 
 
+def delivery(feed_id: int, batch_no: int, hour: float, state: dict) -> dict:
+    """A feed row for a state of a post that was exported ``hour`` hours into 2020."""
+    exported_at = datetime(2020, 1, 1) + timedelta(hours=hour)
+    return {"feed_id": feed_id, "batch_no": batch_no, "exported_at": exported_at} | state
+
+
 def posts_frame(spark: SparkSession, posts: Iterable[dict]) -> DataFrame:
-    return literal_rows(spark, [[row[name] for name in EXPORTED_POST.names] for row in posts], EXPORTED_POST)
+    return literal_rows(spark, list(map(itemgetter(*EXPORTED_POST.names), posts)), EXPORTED_POST)
+
+
+def feed_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return literal_rows(spark, list(map(itemgetter(*DELIVERED_POST.names), rows)), DELIVERED_POST)
+
+
+def dataset_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def write_lines(path: Path, lines: Iterable[str | dict]) -> str:
+    """Write texts, or dictionaries as JSON, one per line; gzipped if the name says so."""
+    text = "".join(f"{line if isinstance(line, str) else json.dumps(line)}\n" for line in lines)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(text.encode()) if path.suffix == ".gz" else text.encode())
+    return str(path)
 
 
-def feed_frame(spark: SparkSession, deliveries: Iterable[dict]) -> DataFrame:
-    names = DELIVERED_POST.names
-    return literal_rows(spark, [[row[name] for name in names] for row in deliveries], DELIVERED_POST)
+def local_path(location: str) -> Path:
+    return Path(location.removeprefix("file:"))
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
