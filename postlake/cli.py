@@ -1,27 +1,22 @@
 """The command line: ``python -m postlake --help``."""
 
 import argparse
-import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake import queries
 from postlake.operators.quality import RepeatedKeysError
 from postlake.operators.report import markdown_table
 from postlake.operators.sampling import DEFAULT_SEED, DEFAULT_SIZE
 from postlake.plans import analysis, compaction, loading, merging, sampling, word_count
+from postlake.queries import named_queries
 from postlake.sources.json_lines import LINE_END
 from postlake.sources.post_table import DEFAULT_NAME, PostTable
 from postlake.sources.text_files import read_numbered_lines
 
 log = logging.getLogger(__name__)
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status, which is 1 if its input was refused.
@@ -40,17 +35,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def named_queries() -> dict[str, Query]:
-    """Find the functions ``(spark, data_dir)`` in the modules of ``postlake.queries``."""
-    modules = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    }
-
-
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check a JSON-lines export, load it into the table and write a Markdown report."""
     analysis.analyse_export(spark, options.export, options.report, _table(spark, options))

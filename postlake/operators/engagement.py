@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.operators.cleaning import dated, typed
+from postlake.operators.grouping import subtotals
 from postlake.operators.joins import join_lookup
 
 _MEASURES = ("posts", "likes", "comments")
@@ -54,21 +55,14 @@ def totals_by_language_and_year(posts: DataFrame) -> DataFrame:
     ``level`` tells a subtotal from the group of an unknown language or year. Rows are first
     combined per blog, so only those sums are multiplied by the four levels.
     """
-    level = F.get(F.lit(["lang_year", "lang", "year", "all"]), F.grouping_id().cast("int"))
-    totals = (
-        typed(posts)
-        .groupBy("lang", "year", "blog_id")
-        .agg(*_totals())
-        .cube("lang", "year")
-        .agg(
-            level.alias("level"),
-            F.count_distinct("blog_id").alias("blogs"),
-            *(F.sum(name).alias(name) for name in _MEASURES),
-        )
-    )
-    return _with_ratio(
-        totals.select("level", "lang", "year", "posts", "blogs", "likes", "comments")
-    )
+    per_blog = typed(posts).groupBy("lang", "year", "blog_id").agg(*_totals())
+    sums = [
+        F.zeroifnull(F.sum("posts")).alias("posts"),
+        F.count_distinct("blog_id").alias("blogs"),
+        F.sum("likes").alias("likes"),
+        F.sum("comments").alias("comments"),
+    ]
+    return _with_ratio(subtotals(per_blog, [["lang", "year"], ["lang"], ["year"]], sums))
 
 
 def daily_trend(posts: DataFrame, days: int = 28) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Picking and numbering rows within groups, without sending a whole group to one task."""
+"""Totalling, picking and numbering within groups, without sending a whole group to one task."""
 
 from collections.abc import Callable, Sequence
 
@@ -9,6 +9,22 @@ from postlake.operators.joins import join_null_safe
 from postlake.scratch import settle
 
 
+def subtotals(
+    rows: DataFrame, levels: Sequence[Sequence[str]], aggregates: Sequence[Column]
+) -> DataFrame:
+    """Aggregate at each of the ``levels``, the finest first, and over all rows.
+
+    ``level`` names the columns grouped by, as in 'lang_year', and the other columns are null. The
+    row for 'all' is there even without input, which a cube or a rollup would not give.
+    """
+    columns = levels[0]
+    level = F.concat_ws("_", *(F.when(F.grouping(name) == 0, name) for name in columns))
+    grouped = rows.groupingSets(levels, *columns).agg(level.alias("level"), *aggregates)
+    overall = rows.agg(F.lit("all").alias("level"), *aggregates)
+    totals = grouped.unionByName(overall, allowMissingColumns=True)
+    return totals.select("level", *columns, *overall.columns[1:])
+
+
 def greatest_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each group's row with the greatest ``order`` values. Null counts as smallest."""
     return _one_per_group(rows, group, order, F.max_by)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postlake.functions.values import list_length
 from postlake.functions.words import words
 from postlake.operators.cleaning import typed
+from postlake.operators.grouping import subtotals
 from postlake.operators.joins import join_lookup
 
 # 2^14 HyperLogLog registers: 8 KiB per summary at most, and a standard error below 1 percent.
@@ -49,21 +50,12 @@ def people_totals(summaries: DataFrame) -> DataFrame:
 
     Someone who appears in several summaries counts once, so those of several exports can be mixed.
     """
-    level = (
-        F.when(F.grouping("lang") == 1, "all")
-        .when(F.grouping("year") == 1, "lang")
-        .otherwise("lang_year")
-    )
-    return (
-        summaries.rollup("lang", "year")
-        .agg(
-            level.alias("level"),
-            F.sum("posts").alias("posts"),
-            F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("authors"),
-            F.hll_sketch_estimate(F.hll_union_agg("likers")).alias("likers"),
-        )
-        .select("level", "lang", "year", "posts", "authors", "likers")
-    )
+    totals = [
+        F.zeroifnull(F.sum("posts")).alias("posts"),
+        F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("authors"),
+        F.hll_sketch_estimate(F.hll_union_agg("likers")).alias("likers"),
+    ]
+    return subtotals(summaries, [["lang", "year"], ["lang"]], totals)
 
 
 def size_quantiles(

@@ -4,3 +4,29 @@
 SQL can state a result, it stands beside the query as ``<NAME>_SQL``, in DuckDB's dialect and
 written for clarity rather than scale. The tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterable
+from importlib import import_module
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """Return all queries of this package by name."""
+    return queries_of(import_module(m.name) for m in pkgutil.iter_modules(__path__, f"{__name__}."))
+
+
+def queries_of(modules: Iterable[ModuleType]) -> dict[str, Query]:
+    """Find the public functions ``(spark, data_dir)`` of the modules."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        and not name.startswith("_")
+    }

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlake.functions.values import hour_start, language
 from postlake.scratch import Scratch
-from postlake.sources.journal import Entry, Journal, Ledger
-from postlake.streaming.base import CATCH_UP, Schedule, once_per_delivery
+from postlake.sources.journal import Entry, Ledger
+from postlake.streaming.base import CATCH_UP, RecordingJob, Schedule
 
 _HOUR = ["hour_start", "lang"]
 
 
-class HourlyActivity:
+class HourlyActivity(RecordingJob):
     """Counts each ``feed_id`` once, per language and hour of export, below ``path``.
 
     A row is late if it was exported more than ``lateness`` before the newest row of any earlier
@@ -25,31 +25,29 @@ class HourlyActivity:
     def __init__(
         self, spark: SparkSession, path: str, lateness: timedelta = timedelta(hours=24)
     ) -> None:
+        super().__init__(spark, path)
         self._lateness = lateness
-        self._checkpoint = f"{path}/checkpoint"
-        self._journal = journal = Journal(spark, f"{path}/results")
         self._hours = Ledger(
-            journal,
+            self._journal,
             "hours",
             "hour_start timestamp_ntz, lang string, deliveries bigint, late bigint",
             _HOUR,
         )
         self._batches = Ledger(
-            journal, "batches", "batch_no int, newest timestamp_ntz", ["batch_no"]
+            self._journal, "batches", "batch_no int, newest timestamp_ntz", ["batch_no"]
         )
 
     def start(self, feed: DataFrame, schedule: Schedule = CATCH_UP) -> StreamingQuery:
         """Start counting a feed stream whose batches arrive in rising order."""
         rows = feed.select("feed_id", "batch_no", "exported_at", "lang").dropDuplicates(["feed_id"])
-        writer = rows.writeStream.foreachBatch(once_per_delivery(self._journal, self._record))
-        return schedule.start(self._journal.spark, writer, self._checkpoint)
+        return self._follow(rows, schedule)
 
     def read(self) -> DataFrame:
         """Return ``(hour_start, lang, deliveries, late)`` as of the last delivery."""
         return self._hours.read()
 
     def _record(self, delivery: DataFrame, entry: Entry) -> None:
-        with Scratch(self._journal.spark, "activity") as scratch:
+        with Scratch(self._spark, "activity") as scratch:
             rows = scratch.settle(delivery)
             batches = scratch.settle(
                 self._batches.read()

@@ -1,16 +1,25 @@
-"""Sources for the streaming jobs, and how the jobs are started."""
+"""What the streaming jobs share: their sources, their schedule and how they record results."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from postlake.schema import DELIVERED_POST
 from postlake.session import settings
+from postlake.sources import filesystem
 from postlake.sources.journal import Entry, Journal
 
+# No key is ever forgotten, so state is kept on the executors' disks rather than in their memory,
+# and only its changes are copied to the checkpoint.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -23,51 +32,72 @@ class Schedule:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str
+    ) -> StreamingQuery:
         """Start ``writer``, resuming from the folder ``checkpoint`` if it ran before."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        state = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions, **state}):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
 CATCH_UP = Schedule()
 
 
-def watch_lines(
-    spark: SparkSession, path: str, line_end: str | None = None, max_files: int | None = None
-) -> DataFrame:
-    """Stream ``(file_name, line)`` from the plain or gzipped files that appear in a folder."""
-    lines = _reader(spark, max_files).text(path, lineSep=line_end)
-    return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+class RecordingJob(ABC):
+    """A job that keeps its checkpoint and its results below ``path``.
 
+    Each delivery becomes one step of a journal. After a failure Spark offers the last delivery
+    again; if its step had been finished, it is not recorded twice.
+    """
 
-def watch_feed(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Stream the feed rows of the Parquet files that appear in a folder, oldest file first."""
-    return _reader(spark, max_files).schema(DELIVERED_POST).parquet(path)
+    # The steps that a job records before its first delivery.
+    _opening_steps = 0
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._checkpoint = f"{path}/checkpoint"
+        self._journal = Journal(spark, f"{path}/results")
 
-def once_per_delivery(
-    journal: Journal, record: Callable[[DataFrame, Entry], None], first_step: int = 0
-) -> Callable[[DataFrame, int], None]:
-    """Make a ``foreachBatch`` function that records each delivery as one step of a journal.
+    @abstractmethod
+    def _record(self, delivery: DataFrame, entry: Entry) -> None:
+        """Write what a delivery changes into the journal's running step."""
 
-    After a failure Spark offers the last delivery again. If its step had been finished, it is not
-    recorded twice.
-    """
+    def _follow(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
+        writer = stream.writeStream.outputMode("update").foreachBatch(self._take)
+        return schedule.start(self._spark, writer, self._checkpoint)
+
+    def _take(self, delivery: DataFrame, delivery_no: int) -> None:
+        # Delivery numbers only mean something together with the id of the stream that gave them.
+        stream_id = filesystem.read_text(self._spark, f"{self._checkpoint}/metadata")
+        owner = f"{self._journal.path}/_STREAM"
+        number, due = self._opening_steps + delivery_no, self._journal.next_number()
+        if due == self._opening_steps:
+            filesystem.write_text(self._spark, owner, stream_id)
+        if number not in (due - 1, due) or filesystem.read_text(self._spark, owner) != stream_id:
+            raise RuntimeError(f"{self._checkpoint} does not belong to {self._journal.path}.")
 
-    def take(delivery: DataFrame, delivery_no: int) -> None:
-        number, due = first_step + delivery_no, journal.next_number()
         if number == due:
-            with journal.step(number) as entry:
-                record(delivery, entry)
-        elif number == due - 1:
+            with self._journal.step(number) as entry:
+                self._record(delivery, entry)
+        else:
             # Spark's own state only advances when the delivery is read to its end.
             delivery.write.format("noop").mode("append").save()
-        else:
-            raise RuntimeError(f"The checkpoint does not belong to the results in {journal.path}.")
 
-    return take
+
+def watch_lines(
+    spark: SparkSession, path: str, line_end: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Stream ``(file_name, line)`` from the plain or gzipped files that appear in a folder."""
+    lines = _reader(spark, max_files).text(path, lineSep=line_end)
+    return lines.select("_metadata.file_path", "value").toDF("file_name", "line")
+
+
+def watch_feed(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Stream the feed rows of the Parquet files that appear in a folder, oldest file first."""
+    return _reader(spark, max_files).schema(DELIVERED_POST).parquet(path)
 
 
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:

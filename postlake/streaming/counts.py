@@ -6,24 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlake.operators.words import count_words
 from postlake.schema import POST_KEY
-from postlake.sources.journal import Journal, Ledger
-from postlake.streaming.base import CATCH_UP, Schedule, once_per_delivery
+from postlake.sources.journal import Entry, Ledger
+from postlake.streaming.base import CATCH_UP, RecordingJob, Schedule
 
 
-class _PublishedCounts:
+class _PublishedCounts(RecordingJob):
     """Stores below ``path`` the counts that each delivery changed."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: tuple[str, ...]) -> None:
-        self._journal = Journal(spark, f"{path}/results")
-        self._checkpoint = f"{path}/checkpoint"
+        super().__init__(spark, path)
         self._counts = Ledger(self._journal, "counts", schema, key)
 
-    def _publish(self, counts: DataFrame, schedule: Schedule) -> StreamingQuery:
-        store = once_per_delivery(
-            self._journal, lambda changed, entry: self._counts.write(entry, changed)
-        )
-        writer = counts.writeStream.outputMode("update").foreachBatch(store)
-        return schedule.start(self._journal.spark, writer, self._checkpoint)
+    def _record(self, delivery: DataFrame, entry: Entry) -> None:
+        self._counts.write(entry, delivery)
 
 
 class RunningWordCounts(_PublishedCounts):
@@ -34,7 +29,7 @@ class RunningWordCounts(_PublishedCounts):
 
     def start(self, lines: DataFrame, schedule: Schedule = CATCH_UP) -> StreamingQuery:
         """Start counting the words of a stream with the column ``line``."""
-        return self._publish(count_words(lines, "line"), schedule)
+        return self._follow(count_words(lines, "line"), schedule)
 
     def read(self, threshold: int = 1) -> DataFrame:
         """Return ``(word, n)`` for the words whose total has reached ``threshold``."""
@@ -49,7 +44,7 @@ class RunningPostCounts(_PublishedCounts):
 
     def start(self, feed: DataFrame, schedule: Schedule = CATCH_UP) -> StreamingQuery:
         """Start counting a feed stream. State is kept per post, so a large blog is spread out."""
-        return self._publish(feed.groupBy(*POST_KEY).agg(F.count("*").alias("n_rows")), schedule)
+        return self._follow(feed.groupBy(*POST_KEY).agg(F.count("*").alias("n_rows")), schedule)
 
     def read(self) -> DataFrame:
         """Return each blog's distinct ``posts``, its ``repeated_keys`` and its ``extra_rows``."""

@@ -8,11 +8,11 @@ from postlake.operators.feed import newer_than, newest_states, replaced_rows
 from postlake.operators.likes import author_ids, like_totals, likes_and_authorship
 from postlake.schema import POST_KEY, VERSION_COLUMNS
 from postlake.scratch import Scratch
-from postlake.sources.journal import Entry, Journal, Ledger
-from postlake.streaming.base import CATCH_UP, Schedule, once_per_delivery
+from postlake.sources.journal import Entry, Ledger
+from postlake.streaming.base import CATCH_UP, RecordingJob, Schedule
 
 
-class RunningLikeShare:
+class RunningLikeShare(RecordingJob):
     """The non-author share for the full export ``posts`` and all deliveries since, below ``path``.
 
     A delivered post counts with the likers of its newest state. Whoever was seen as an author
@@ -20,10 +20,12 @@ class RunningLikeShare:
     only has to revisit the people it mentions.
     """
 
+    _opening_steps = 1
+
     def __init__(self, posts: DataFrame, path: str) -> None:
+        super().__init__(posts.sparkSession, path)
         self._posts = posts
-        self._checkpoint = f"{path}/checkpoint"
-        self._journal = journal = Journal(posts.sparkSession, f"{path}/results")
+        journal = self._journal
         self._delivered = Ledger(
             journal,
             "delivered",
@@ -39,18 +41,16 @@ class RunningLikeShare:
     def start(self, feed: DataFrame, schedule: Schedule = CATCH_UP) -> StreamingQuery:
         """Start following a feed stream. The first start counts the full export beforehand."""
         if not self._journal.finished():
-            with Scratch(self._journal.spark, "like-share") as scratch, self._journal.step() as entry:
+            with Scratch(self._spark, "like-share") as scratch, self._journal.step() as entry:
                 self._apply(likes_and_authorship(self._posts), entry, scratch)
-        record = once_per_delivery(self._journal, self._record, first_step=1)
-        writer = feed.writeStream.foreachBatch(record)
-        return schedule.start(self._journal.spark, writer, self._checkpoint)
+        return self._follow(feed, schedule)
 
     def read(self) -> DataFrame:
         """Return ``(likes, non_author_likes, ratio)`` as of the last delivery."""
         return like_totals(self._totals.read())
 
     def _record(self, delivery: DataFrame, entry: Entry) -> None:
-        with Scratch(self._journal.spark, "like-share") as scratch:
+        with Scratch(self._spark, "like-share") as scratch:
             lists = delivery.select(*POST_KEY, *VERSION_COLUMNS, "liker_ids")
             states = scratch.settle(newest_states(lists))
             held = self._delivered.read(states)

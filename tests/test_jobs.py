@@ -1,5 +1,6 @@
 """The analysis, sampling and word count jobs, from files to files."""
 
+import gzip
 import json
 import logging
 
@@ -34,8 +35,9 @@ POSTS = [
 
 
 def written_records(folder):
-    lines = (line for file in folder.glob("*.json") for line in file.read_bytes().splitlines())
-    return sorted(map(json.loads, lines), key=str)
+    texts = [file.read_bytes() for file in folder.glob("*.json")]
+    texts += [gzip.decompress(file.read_bytes()) for file in folder.glob("*.json.gz")]
+    return sorted((json.loads(line) for text in texts for line in text.splitlines()), key=str)
 
 
 def test_the_analysis_loads_the_table_and_reports_every_figure(spark, table, tmp_path):

@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from postlake.cli import named_queries
+from postlake.queries import named_queries
 from tests.support import assert_matches_sql, final_plan
 
 STATED = {

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.cli import named_queries
+from postlake.queries import named_queries
 from postlake.operators import likes
 from postlake.operators.cleaning import flattened
 from postlake.operators.grouping import number_rows
