@@ -12,6 +12,9 @@ _TRAILING_MARKS = (",", ".")
 # The code points of Thai and Lao, Burmese, Khmer, kana, and Chinese characters.
 _UNSPACED_SCRIPTS = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
 
+# Plain letters are tried first only for speed: looking up a character's category costs far more.
+_TERM = rf"(?:[a-z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED_SCRIPTS}]])++|[{_UNSPACED_SCRIPTS}]{{1,2}}"
+
 
 def words(text: Column) -> Column:
     """Split a text into its lower-case words, in order. Null gives null.
@@ -32,5 +35,4 @@ def post_terms() -> Column:
     A term is a lower-case run of letters, so punctuation and numbers fall away. Scripts that are
     written without spaces are cut into pairs of characters. Null texts count as empty.
     """
-    term = rf"[{_UNSPACED_SCRIPTS}]{{1,2}}|[\p{{L}}\p{{M}}&&[^{_UNSPACED_SCRIPTS}]]+"
-    return F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "content")), F.lit(term), 0)
+    return F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "content")), F.lit(_TERM), 0)

@@ -66,16 +66,16 @@ def find_communities(
     while the other chooses, all choices can be made at once. Passes end when one adds less than
     ``tolerance`` to the modularity.
     """
-    total = max(pairs.count(), 1)
     links = pairs
     for member in ("blog_id", "user_id"):
         degrees = pairs.groupBy(member).agg(F.count("*").alias(f"{member}_links"))
         links = join_lookup(links, degrees, [member])
-    links = scratch.settle(links)
+    links, total = scratch.settle_measured(links, F.greatest(F.count("*"), F.lit(1)))
 
     def joined_by_users(blogs: DataFrame) -> Communities:
-        users = scratch.settle(_choose(links, "user_id", "blog_id", blogs, total))
-        return Communities(users, blogs, (users.agg(F.sum("gain")).first()[0] or 0) / total)
+        choices = _choose(links, "user_id", "blog_id", blogs, total)
+        users, gain = scratch.settle_measured(choices, F.zeroifnull(F.sum("gain")))
+        return Communities(users, blogs, gain / total)
 
     alone = pairs.groupBy("blog_id").agg(F.count("*").alias("links"))
     best = joined_by_users(alone.withColumn("community", F.col("blog_id")))
@@ -142,9 +142,8 @@ def _merge(links: DataFrame, current: Communities, total: int) -> DataFrame:
     moves = greatest_per_group(offers, ["community"], ["gain", "other"]).where(
         F.col("is_larger") & (F.col("gain") > 0)
     )
-    return join_lookup(current.users, moves.select("community", "other"), ["community"], "left").select(
-        "user_id", "links", F.coalesce("other", "community").alias("community")
-    )
+    moved = join_lookup(current.users, moves.select("community", "other"), ["community"], "left")
+    return moved.select("user_id", "links", F.coalesce("other", "community").alias("community"))
 
 
 def _with_communities(links: DataFrame, users: DataFrame, blogs: DataFrame) -> DataFrame:

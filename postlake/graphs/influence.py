@@ -1,97 +1,128 @@
-"""Ranking people by the likes they draw, with PageRank."""
+"""Ranking people by the likes they draw, with PageRank.
 
-from pyspark.sql import Column, DataFrame
+A person's score is what they earned through likes, plus an equal part of a common pool that takes
+in whatever is not passed along a like. Most likers never write and so never earn anything. Their
+links can be folded into the pool's beforehand, which leaves only the authors to iterate over.
+
+In the ``flows`` below, a null ``source`` or ``target`` is the pool.
+"""
+
+from itertools import batched
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.operators.joins import join_lookup
+from postlake.operators.joins import join_lookup, join_null_safe
 from postlake.operators.likes import likes_between_people
 from postlake.scratch import Scratch, settle
 
+_ITERATIONS_PER_WRITE = 5
+
 
 def influence_scores(
     posts: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_slice: int = 100_000
 ) -> DataFrame:
     """Score everyone who gives or gets a like from someone else. The scores sum to 1.
 
-    All start equal. In each iteration people pass their score on to the authors they like, in
-    proportion to their likes; those who like nobody pass it to everyone.
-
-    A score is a ``base`` that is the same for all, plus what was ``earned`` through likes. Most
-    likers never write and so earn nothing. Their links are summed into one ``inflow`` per author
-    beforehand, and only the links from author to author are followed in each iteration.
+    All start equal. In each iteration people pass ``damping`` of their score on to the authors
+    they like, in proportion to their likes. The rest, and the whole score of those who like
+    nobody, goes to everyone alike.
     """
-    spark = posts.sparkSession
-    with Scratch(spark, "influence") as scratch:
+    with Scratch(posts.sparkSession, "influence") as scratch:
         likes = scratch.settle(likes_between_people(posts).groupBy("liker_id", "author_id").count())
-        links = scratch.settle(_weighted_links(likes, links_per_slice))
-        people = scratch.settle(_people(links))
-        population = people.count()
-        authors = people.where(F.col("inflow").isNotNull())
-
-        # Shuffled and sorted once. An iteration then moves only the authors' scores.
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        author_links = (
-            join_lookup(links, authors.select("user_id"), ["user_id"], "left_semi")
-            .select("user_id", "slice", "author_id", "weight")
-            .repartition(partitions, "user_id", "slice")
-            .persist()
-        )
-        try:
-            earnings = authors.select("user_id", "slices", F.lit(0.0).alias("earned"))
-            for _ in range(iterations if population else 0):
-                passed = _passed_on(earnings, authors, author_links, _base(earnings, population))
-                earnings = scratch.settle(passed.withColumn("earned", damping * F.col("earned")))
-        finally:
-            author_links.unpersist()
-
-        score = _base(earnings, population) + F.zeroifnull("earned")
-        return settle(
-            people.join(earnings, "user_id", "left").select("user_id", score.alias("score"))
-        )
-
-
-def _weighted_links(likes: DataFrame, links_per_slice: int) -> DataFrame:
-    """Weigh each link by its share of the liker's likes, and cut a busy liker's into slices."""
-    givers = likes.groupBy("liker_id").agg(
-        F.sum("count").alias("given"), F.ceil(F.count("*") / links_per_slice).alias("slices")
-    )
-    return join_lookup(likes, givers, ["liker_id"]).select(
-        F.col("liker_id").alias("user_id"),
-        "slices",
-        F.pmod(F.xxhash64("author_id"), "slices").alias("slice"),
-        "author_id",
-        (F.col("count") / F.col("given")).alias("weight"),
-    )
+        people, population = scratch.settle_measured(_people(likes), F.count("*"))
+        flows = scratch.settle(_flows(likes, people, population, damping))
+        held = _follow(_in_slices(flows, links_per_slice, scratch), iterations, scratch)
+
+        pool = held.where(F.col("target").isNull()).select("amount").scalar()
+        score = pool / population + F.zeroifnull("amount")
+        earned = held.withColumnRenamed("target", "user_id")
+        return settle(people.join(earned, "user_id", "left").select("user_id", score.alias("score")))
 
 
-def _people(links: DataFrame) -> DataFrame:
-    """List everyone, with null ``slices`` if they give no like and ``inflow`` if they get none."""
-    receiving = links.select(F.col("author_id").alias("user_id"), "weight")
+def _people(likes: DataFrame) -> DataFrame:
+    """List everyone with the number of likes they have ``given`` and ``received``."""
+    giving = likes.select(F.col("liker_id").alias("user_id"), F.col("count").alias("given"))
+    getting = likes.select(F.col("author_id").alias("user_id"), F.col("count").alias("received"))
     return (
-        receiving.unionByName(links.select("user_id", "slices"), allowMissingColumns=True)
+        giving.unionByName(getting, allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(F.max("slices").alias("slices"), F.sum("weight").alias("inflow"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("given", "received")))
     )
 
 
-def _base(earnings: DataFrame, population: int) -> Column:
-    """Whatever was not earned through likes is shared out equally."""
-    return (1 - earnings.agg(F.sum("earned")).scalar()) / max(population, 1)
+def _flows(likes: DataFrame, people: DataFrame, population: int, damping: float) -> DataFrame:
+    """Give the ``share`` of its amount that each ``source`` passes to each ``target``.
+
+    The pool belongs to everyone equally, so it is passed on as the average person's score is.
+    """
+    pool = F.lit(None).cast("long")
+    to_authors = join_lookup(likes.withColumnRenamed("liker_id", "user_id"), people, ["user_id"])
+    personal = to_authors.select(
+        "user_id",
+        "received",
+        F.col("author_id").alias("target"),
+        (damping * F.col("count") / F.col("given")).alias("own_share"),
+    ).union(
+        people.select("user_id", "received", pool, 1 - damping * F.signum("given")),
+    )
+    as_self_and_pool = F.stack(
+        F.lit(2), "user_id", "own_share", pool, F.col("own_share") / population
+    )
+    return (
+        personal.select("received", "target", as_self_and_pool.alias("source", "share"))
+        .where(F.col("source").isNull() | (F.col("received") > 0))
+        .groupBy("source", "target")
+        .agg(F.sum("share").alias("share"))
+    )
+
 
+def _in_slices(flows: DataFrame, links_per_slice: int, scratch: Scratch) -> DataFrame:
+    """Cut the flows of a busy source into slices, so that no task has to follow them all.
 
-def _passed_on(
-    earnings: DataFrame, authors: DataFrame, author_links: DataFrame, base: Column
-) -> DataFrame:
-    """Sum what each author is passed when everyone hands on their whole score."""
-    per_slice = earnings.select(
-        "user_id", "earned", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    A flow starts at an ``outlet``, which is a source and a slice. ``slices`` tells over how many
+    outlets its target will pass the amount on.
+    """
+    busy = scratch.settle(
+        flows.groupBy("source")
+        .agg(F.ceil(F.count("*") / links_per_slice).alias("slices"))
+        .where(F.col("slices") > 1)
     )
-    from_earnings = author_links.join(per_slice, ["user_id", "slice"]).select(
-        F.col("author_id").alias("user_id"), (F.col("earned") * F.col("weight")).alias("passed")
+    for end in ("source", "target"):
+        flows = join_null_safe(flows, busy.toDF(end, f"{end}_slices"), [end], "left")
+    own_slice = F.pmod(F.xxhash64("target"), "source_slices")
+    return flows.fillna(1, ["source_slices", "target_slices"]).select(
+        F.struct("source", own_slice.alias("slice")).alias("outlet"),
+        "target",
+        F.col("target_slices").alias("slices"),
+        "share",
     )
-    from_base = authors.select("user_id", "slices", (base * F.col("inflow")).alias("passed"))
+
+
+def _follow(flows: DataFrame, iterations: int, scratch: Scratch) -> DataFrame:
+    """Start with everything in the pool, and give the ``amount`` each ``target`` holds in the end.
+
+    The flows are shuffled and sorted once; an iteration moves only the amounts.
+    """
+    partitions = int(flows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    flows = flows.repartition(partitions, "outlet").sortWithinPartitions("outlet").persist()
+    try:
+        pool = flows.where(F.col("target").isNull()).select("target", "slices").distinct()
+        held = scratch.settle(pool.withColumn("amount", F.lit(1.0)))
+        for stretch in batched(range(iterations), _ITERATIONS_PER_WRITE):
+            for _ in stretch:
+                held = _passed_on(held, flows)
+            held = scratch.settle(held)
+        return held
+    finally:
+        flows.unpersist()
+
+
+def _passed_on(held: DataFrame, flows: DataFrame) -> DataFrame:
     return (
-        from_base.unionByName(from_earnings, allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(F.max("slices").alias("slices"), F.sum("passed").alias("earned"))
+        held.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .select(F.struct(F.col("target").alias("source"), "slice").alias("outlet"), "amount")
+        .join(flows, "outlet")
+        .groupBy("target", "slices")
+        .agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
     )

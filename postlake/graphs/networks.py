@@ -46,12 +46,11 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     logarithmic number of iterations, each cheaper than the last.
     """
     moves: list[DataFrame] = []
-    edges = scratch.settle(_without_loops(edges))
-    while not edges.isEmpty():
+    edges, remaining = scratch.settle_measured(_without_loops(edges), F.count("*"))
+    while remaining:
         moves.append(scratch.settle(_moves(edges, seed=len(moves))))
-        edges = scratch.settle(
-            _without_loops(_moved(_moved(edges, "node", moves[-1]), "other", moves[-1]))
-        )
+        contracted = _moved(_moved(edges, "node", moves[-1]), "other", moves[-1])
+        edges, remaining = scratch.settle_measured(_without_loops(contracted), F.count("*"))
 
     # Working backwards, each step joins two maps no larger than the graph was at the time.
     later = moves.pop() if moves else edges.toDF("node", "component")
@@ -67,13 +66,15 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
+    """Take two steps at once, which costs a join of the nodes and saves half of the iterations."""
     ends = F.array("node", "other")
-    return (
+    steps = (
         edges.withColumn("place", F.explode(ends))
         .select(F.explode(ends).alias("node"), "place")
         .groupBy("node")
         .agg(F.min_by("place", F.xxhash64(F.lit(seed), "place")).alias("component"))
     )
+    return _moved(steps, "component", steps)
 
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

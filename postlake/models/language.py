@@ -50,7 +50,9 @@ def fit_detector(posts: DataFrame) -> PipelineModel | None:
         IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=languages),
     ]
     examples = indexer.transform(labelled).select("label", post_terms().alias("terms"))
-    return Pipeline(stages=stages).fit(examples)
+    # A task's sums are as large as the model, so each core makes one set of them.
+    cores = posts.sparkSession.sparkContext.defaultParallelism
+    return Pipeline(stages=stages).fit(examples.coalesce(cores))
 
 
 def detect_languages(posts: DataFrame, detector: PipelineModel | None) -> DataFrame:

@@ -13,10 +13,11 @@ def join_lookup(
 
     Adaptive execution broadcasts the lookup if its measured size is small, and otherwise splits
     the rows of a frequent key over many tasks. It only splits when both sides come straight from
-    the join's own shuffles, which a lookup that was just grouped by the key would not. The hint
-    takes that grouping away.
+    the join's own shuffles, and Spark would skip that shuffle for a lookup that was just grouped
+    by the key. Restating the key as an expression of the same value keeps it.
     """
-    return rows.join(lookup.hint("rebalance"), list(key), how)
+    restated = lookup.withColumns({name: F.greatest(name, name) for name in key})
+    return rows.join(restated, list(key), how)
 
 
 def join_null_safe(

@@ -6,9 +6,9 @@ the columns they need, and the planner sees true sizes when it chooses how to jo
 
 import tempfile
 import uuid
-from typing import Self
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from postlake.sources import filesystem
 
@@ -52,6 +52,12 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def settle_measured(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+        """Like ``settle``, and also give an aggregate of the rows, taken as they are written."""
+        observation = Observation()
+        settled = self.settle(rows.observe(observation, aggregate.alias("value")))
+        return settled, observation.get["value"]
+
 
 def settle(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them readable until the application ends."""
