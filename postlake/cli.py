@@ -1,6 +1,11 @@
-"""The command line: ``python -m postlake --help``."""
+"""The command line: ``python -m postlake --help``.
+
+Each job is a function whose docstring is its help text. Its parameters after ``spark`` become the
+arguments that ``_ARGUMENTS`` describes.
+"""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -9,133 +14,275 @@ from pyspark.sql import DataFrame, SparkSession
 from postlake.operators.quality import RepeatedKeysError
 from postlake.operators.report import markdown_table
 from postlake.operators.sampling import DEFAULT_SEED, DEFAULT_SIZE
-from postlake.plans import analysis, compaction, loading, merging, sampling, word_count
+from postlake.plans import analysis, compaction, loading, merging, sampling
+from postlake.plans.reconciliation import differing_posts
+from postlake.plans.table_queries import run_statement
+from postlake.plans.word_count import count_words_in_files
+from postlake.plans.year_counts import BlogYearCounts
 from postlake.queries import named_queries
-from postlake.sources.json_lines import LINE_END
+from postlake.scratch import settle
+from postlake.sources import json_lines
 from postlake.sources.post_table import DEFAULT_NAME, PostTable
 from postlake.sources.text_files import read_numbered_lines
+from postlake.streaming.activity import HourlyActivity
+from postlake.streaming.base import Schedule, await_all, watch_feed, watch_lines
+from postlake.streaming.counts import RunningPostCounts, RunningWordCounts
+from postlake.streaming.like_share import RunningLikeShare
+from postlake.streaming.tables import PostIngest, start_merging
 
 log = logging.getLogger(__name__)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status, which is 1 if its input was refused.
-
-    Master, memory and catalog are left to the Spark configuration.
-    """
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("postlake").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"postlake {options.job}").getOrCreate()
-    try:
-        options.run(spark, options)
-    except RepeatedKeysError as refusal:
-        log.error("Nothing was loaded: %s", refusal)
-        return 1
-    return 0
+class TableMismatchError(Exception):
+    """The table does not hold exactly the posts of the export it was checked against."""
 
 
-def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Check a JSON-lines export, load it into the table and write a Markdown report."""
-    analysis.analyse_export(spark, options.export, options.report, _table(spark, options))
+def analyse(spark: SparkSession, export: str, report: str, table: PostTable) -> None:
+    """Check an export, load it into the table and write a Markdown report."""
+    analysis.analyse_export(spark, export, report, table)
 
 
-def _trial(spark: SparkSession, options: argparse.Namespace) -> None:
+def trial(spark: SparkSession, export: str, sample: str, report: str, size: int, seed: int) -> None:
     """Analyse a small sample of an export, drawing it first if its folder is missing."""
-    analysis.analyse_sample(
-        spark, options.export, options.sample, options.report, size=options.size, seed=options.seed
-    )
+    analysis.analyse_sample(spark, export, sample, report, size=size, seed=seed)
 
 
-def _sample(spark: SparkSession, options: argparse.Namespace) -> None:
+def draw_sample(spark: SparkSession, export: str, sample: str, size: int, seed: int) -> None:
     """Write a reproducible random sample of an export to a new folder."""
-    sampling.write_random_sample(spark, options.export, options.sample, options.size, options.seed)
+    sampling.write_random_sample(spark, export, sample, size, seed)
 
 
-def _words(spark: SparkSession, options: argparse.Namespace) -> None:
+def words(spark: SparkSession, text: str, threshold: int) -> DataFrame:
     """Count the words of text files, most frequent first."""
-    _deliver(word_count.count_words_in_files(spark, options.text, options.threshold), options)
+    return count_words_in_files(spark, text, threshold)
+
 
+def schema(spark: SparkSession, export: str) -> DataFrame:
+    """List the fields of an export with the types that their values suggest."""
+    return json_lines.infer_fields(spark, export).orderBy("field")
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+
+def load(spark: SparkSession, export: str, table: PostTable) -> None:
     """Load an export into the table, or finish a load that stopped."""
-    loading.load_export(options.export, _table(spark, options))
+    loading.load_export(export, table)
 
 
-def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
+def salvage(spark: SparkSession, export: str, quarantine: str, table: PostTable) -> DataFrame:
     """Load the sound lines of a damaged export and quarantine the others."""
-    lines = read_numbered_lines(spark, options.export, LINE_END)
-    account = loading.load_raw_lines(lines, _table(spark, options), options.quarantine)
-    print("\n".join(markdown_table(account.groupBy("outcome").count().orderBy("outcome"))))
+    lines = read_numbered_lines(spark, export, json_lines.LINE_END)
+    account = loading.load_raw_lines(lines, table, quarantine)
+    return account.groupBy("outcome").count().orderBy("outcome")
+
+
+def verify(spark: SparkSession, export: str, table: PostTable) -> None:
+    """Fail unless the table holds exactly the posts of an export."""
+    differences = settle(differing_posts(json_lines.read_posts(spark, export), table.declare()))
+    if count := differences.count():
+        examples = "\n".join(markdown_table(differences))
+        raise TableMismatchError(f"{table.name} differs in {count} posts, such as:\n{examples}")
+    log.info("%s holds exactly the posts of %s.", table.name, export)
+
 
+def load_batches(spark: SparkSession, feed: str, refusals: str, table: PostTable) -> DataFrame:
+    """Append the feed batch by batch, refusing each batch in which a post key repeats."""
+    return loading.load_batches(spark.read.parquet(feed), table, refusals)
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Bring the table up to date with Parquet files of the feed."""
-    rewritten = merging.merge_deliveries(spark.read.parquet(options.feed), _table(spark, options))
+
+def append(spark: SparkSession, feed: str, table: PostTable) -> None:
+    """Add the posts of the feed that the table does not hold yet."""
+    loading.append_new_posts(spark.read.parquet(feed), table)
+
+
+def merge(spark: SparkSession, feed: str, table: PostTable) -> None:
+    """Make the table show the newest state of every post in the feed."""
+    rewritten = merging.merge_deliveries(spark.read.parquet(feed), table)
     log.info("Rewrote %d partitions.", len(rewritten))
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+def compact(spark: SparkSession, table: PostTable) -> None:
     """Rewrite fragmented partitions, and print the folders that the table no longer reads."""
-    table = _table(spark, options)
     compaction.compact(table)
-    print("\n".join(table.superseded_folders()))
+    for folder in table.superseded_folders():
+        print(folder)
 
 
-def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+def export_table(spark: SparkSession, target: str, table: PostTable) -> None:
     """Write the table to a new folder as gzipped JSON lines."""
-    loading.export_table(_table(spark, options).declare(), options.export)
+    loading.export_table(table.declare(), target)
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Answer a ready-made question from a folder of Parquet datasets."""
-    _deliver(named_queries()[options.name](spark, options.data_dir), options)
+def sql(spark: SparkSession, statement: str, table: PostTable) -> DataFrame:
+    """Run an SQL query on the table."""
+    return run_statement(table, statement)
 
 
-def _table(spark: SparkSession, options: argparse.Namespace) -> PostTable:
-    return PostTable(spark, options.table, options.location)
+def year_counts(spark: SparkSession, export: str, feed: str, state: str) -> DataFrame:
+    """Correct the stored posts per blog and year from the feed, and give the yearly means."""
+    counts = BlogYearCounts(json_lines.read_posts(spark, export), state)
+    counts.refresh(spark.read.parquet(feed))
+    return counts.per_year().orderBy("year")
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        print("\n".join(markdown_table(result, options.show)))
+def stream_ingest(spark: SparkSession, inbox: str, state: str, schedule: Schedule) -> None:
+    """Store arriving JSON-lines files below STATE/posts, each line exactly once."""
+    lines = watch_lines(spark, inbox, json_lines.LINE_END)
+    await_all(PostIngest(spark, state).start(lines, schedule))
 
 
-def _parser() -> argparse.ArgumentParser:
-    table = argparse.ArgumentParser(add_help=False)
-    table.add_argument("--table", default=DEFAULT_NAME, help="default: %(default)s")
-    table.add_argument("--location", help="the table's folder; default: in the warehouse")
-    drawing = argparse.ArgumentParser(add_help=False)
-    drawing.add_argument("--size", type=int, default=DEFAULT_SIZE, help="default: %(default)s")
-    drawing.add_argument("--seed", type=int, default=DEFAULT_SEED, help="default: %(default)s")
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    result.add_argument("--show", type=int, default=50, help="rows to print without --output")
+def stream_merge(
+    spark: SparkSession, inbox: str, state: str, table: PostTable, schedule: Schedule
+) -> None:
+    """Merge arriving feed files into the table."""
+    start_merging(watch_feed(spark, inbox), table, state, schedule).awaitTermination()
+
+
+def stream_words(
+    spark: SparkSession, inbox: str, state: str, threshold: int, schedule: Schedule
+) -> DataFrame:
+    """Keep word counts current from arriving text files."""
+    counts = RunningWordCounts(spark, state)
+    counts.start(watch_lines(spark, inbox), schedule).awaitTermination()
+    return counts.read(threshold).orderBy("n", "word", ascending=[False, True])
+
+
+def stream_hours(spark: SparkSession, inbox: str, state: str, schedule: Schedule) -> DataFrame:
+    """Count the rows of arriving feed files per hour and language, and the late ones."""
+    activity = HourlyActivity(spark, state)
+    activity.start(watch_feed(spark, inbox), schedule).awaitTermination()
+    return activity.read()
+
+
+def stream_posts(spark: SparkSession, inbox: str, state: str, schedule: Schedule) -> DataFrame:
+    """Count each blog's distinct and repeated posts in arriving feed files."""
+    counts = RunningPostCounts(spark, state)
+    counts.start(watch_feed(spark, inbox), schedule).awaitTermination()
+    return counts.read()
 
+
+def stream_likes(
+    spark: SparkSession, export: str, inbox: str, state: str, schedule: Schedule
+) -> DataFrame:
+    """Follow the share of likes from non-authors from an export through arriving feed files."""
+    share = RunningLikeShare(json_lines.read_posts(spark, export), state)
+    share.start(watch_feed(spark, inbox), schedule).awaitTermination()
+    return share.read()
+
+
+def query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Answer a ready-made question from a folder of Parquet datasets."""
+    return named_queries()[name](spark, data_dir)
+
+
+_JOBS: dict[str, Callable[..., DataFrame | None]] = {
+    "analyse": analyse,
+    "trial": trial,
+    "sample": draw_sample,
+    "words": words,
+    "schema": schema,
+    "load": load,
+    "salvage": salvage,
+    "verify": verify,
+    "load-batches": load_batches,
+    "append": append,
+    "merge": merge,
+    "compact": compact,
+    "export": export_table,
+    "sql": sql,
+    "year-counts": year_counts,
+    "stream-ingest": stream_ingest,
+    "stream-merge": stream_merge,
+    "stream-words": stream_words,
+    "stream-hours": stream_hours,
+    "stream-posts": stream_posts,
+    "stream-likes": stream_likes,
+    "query": query,
+}
+
+# For each parameter of a job, and for a returned result, the arguments that stand for it.
+_ARGUMENTS: dict[str, dict[str, dict]] = {
+    "export": {"export": {"help": "plain or gzipped JSON lines, as a file or a folder"}},
+    "feed": {"feed": {"help": "Parquet files of the feed"}},
+    "text": {"text": {"help": "plain or gzipped text, as a file or a folder"}},
+    "data_dir": {"data_dir": {"help": "the folder of posts.parquet and the other datasets"}},
+    "inbox": {"inbox": {"help": "the folder in which files arrive"}},
+    "state": {"state": {"help": "the folder in which the job keeps its progress and results"}},
+    "report": {"report": {"help": "the Markdown file to write"}},
+    "sample": {"sample": {"help": "the folder of the sample"}},
+    "target": {"target": {"help": "a new folder"}},
+    "quarantine": {"quarantine": {"help": "a new folder for the rejected lines"}},
+    "refusals": {"refusals": {"help": "a new folder for the keys that repeat"}},
+    "statement": {"statement": {"help": "SQL that names the table, with or without its database"}},
+    "name": {"name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"}},
+    "threshold": {"threshold": {"type": int, "help": "how often a word must occur to be listed"}},
+    "size": {"--size": {"type": int, "default": DEFAULT_SIZE, "help": "default: %(default)s posts"}},
+    "seed": {"--seed": {"type": int, "default": DEFAULT_SEED, "help": "default: %(default)s"}},
+    "table": {
+        "--table": {"default": DEFAULT_NAME, "help": "database.table; default: %(default)s"},
+        "--location": {"help": "the table's folder; default: its place in the warehouse"},
+    },
+    "schedule": {
+        "--interval": {"help": "such as '1 minute'; default: take what has arrived, then stop"},
+        "--state-partitions": {"type": int, "help": "fixed at the first start; default: the cores"},
+    },
+    "return": {
+        "--output": {"help": "a new folder for the whole result, as Parquet"},
+        "--show": {"type": int, "default": 50, "help": "rows to print otherwise; default: 50"},
+    },
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit status, which is 1 if its input fails a check.
+
+    Master, memory and catalog are left to the Spark configuration.
+    """
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("postlake").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName(f"postlake {options.job}").getOrCreate()
+    job = _JOBS[options.job]
+    try:
+        result = job(spark, *(_value(name, spark, options) for name in _parameters(job)))
+    except RepeatedKeysError as refusal:
+        log.error("Nothing was loaded: %s", refusal)
+        return 1
+    except TableMismatchError as mismatch:
+        log.error("%s", mismatch)
+        return 1
+    if result is not None:
+        _deliver(result, options.output, options.show)
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("postlake", description="Load and analyse blog post exports.")
-    jobs = parser.add_subparsers(dest="job", required=True)
-
-    def job(
-        name: str, run: Callable, shared: argparse.ArgumentParser, *paths: str
-    ) -> argparse.ArgumentParser:
-        command = jobs.add_parser(name, parents=[shared], help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for path in paths:
-            command.add_argument(path)
-        return command
-
-    job("analyse", _analyse, table, "export", "report")
-    job("trial", _trial, drawing, "export", "sample", "report")
-    job("sample", _sample, drawing, "export", "sample")
-    job("words", _words, result, "text").add_argument("threshold", type=int)
-    job("load", _load, table, "export")
-    job("salvage", _salvage, table, "export", "quarantine")
-    job("merge", _merge, table, "feed")
-    job("compact", _compact, table)
-    job("export", _export, table, "export")
-    job("query", _query, result, "data_dir").add_argument(
-        "name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s"
-    )
+    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name, job in _JOBS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        has_result = inspect.signature(job).return_annotation is DataFrame
+        for parameter in _parameters(job) + ["return"] * has_result:
+            for flag, details in _ARGUMENTS[parameter].items():
+                command.add_argument(flag, **details)
     return parser
+
+
+def _parameters(job: Callable) -> list[str]:
+    return list(inspect.signature(job).parameters)[1:]
+
+
+def _value(parameter: str, spark: SparkSession, options: argparse.Namespace) -> object:
+    if parameter == "table":
+        return PostTable(spark, options.table, options.location)
+    if parameter == "schedule":
+        return Schedule(options.interval, options.state_partitions)
+    return getattr(options, parameter)
+
+
+def _deliver(result: DataFrame, output: str | None, show: int) -> None:
+    if output:
+        result.write.parquet(output)
+        return
+    header, rule, *rows = markdown_table(result, show + 1)
+    print(header, rule, *rows[:show], sep="\n")
+    if len(rows) > show:
+        log.warning("Only the first %d rows are shown; --output stores all of them.", show)

@@ -1,5 +1,6 @@
 """Making sense of the raw lines of an export that may be damaged. ``lines`` has a ``line``."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -10,17 +11,6 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 from postlake.functions import json_values
 from postlake.schema import EXPORTED_POST
 
-_INTEGER_FIELDS = [field for field in EXPORTED_POST if field.dataType != StringType()]
-
-# The declared schema with its integers and id lists held as variants, which remember how a value
-# was written. One parse then tells a missing value from one of the wrong type.
-_POST_AS_WRITTEN = StructType(
-    [
-        StructField(field.name, VariantType()) if field in _INTEGER_FIELDS else field
-        for field in EXPORTED_POST
-    ]
-)
-
 
 def is_blank() -> Column:
     """True for a line that is empty or only white space."""
@@ -32,25 +22,27 @@ def has_key() -> Column:
     return F.col("blog_id").isNotNull() & F.col("post_id").isNotNull()
 
 
-def parse_posts(lines: DataFrame) -> DataFrame:
-    """Add the declared post columns and ``fault`` to every line.
+def parse_posts(lines: DataFrame, names: Sequence[str] = tuple(EXPORTED_POST.names)) -> DataFrame:
+    """Add the declared post columns, or those of them that are named, and ``fault`` to every line.
 
     ``fault`` is 'blank', 'malformed' for anything but one JSON object, 'mistyped' if a value does
     not fit its integer or list column, or null. A mistyped value becomes null and leaves the other
     columns as they are. Unknown fields are ignored, and of a field named twice the last counts.
     """
-    parsed = json_values.parse_object(F.col("line"), _POST_AS_WRITTEN)
-    post = F.col("post")
-    columns = {name: post[name] for name in EXPORTED_POST.names} | {
-        field.name: json_values.integer_value(post[field.name], field.dataType)
-        for field in _INTEGER_FIELDS
-    }
-    unfit = (
-        json_values.is_given(post[field.name]) & F.col(field.name).isNull()
-        for field in _INTEGER_FIELDS
+    # Integers and id lists are first read as variants, which remember how a value was written. One
+    # parse then tells a missing value from one of the wrong type.
+    integers = [name for name in names if EXPORTED_POST[name].dataType != StringType()]
+    as_written = StructType(
+        [StructField(name, VariantType() if name in integers else StringType()) for name in names]
     )
+    parsed, post = json_values.parse_object(F.col("line"), as_written), F.col("post")
+    columns = {name: post[name] for name in names} | {
+        name: json_values.integer_value(post[name], EXPORTED_POST[name].dataType)
+        for name in integers
+    }
+    unfit = (json_values.is_given(post[name]) & F.col(name).isNull() for name in integers)
     no_object = F.when(is_blank(), "blank").otherwise("malformed")
-    fault = F.when(post.isNull(), no_object).when(reduce(or_, unfit), "mistyped")
+    fault = F.when(post.isNull(), no_object).when(reduce(or_, unfit, F.lit(False)), "mistyped")
     return (
         lines.withColumn("post", F.explode_outer(parsed))
         .withColumns(columns)
@@ -82,10 +74,13 @@ def field_types(lines: DataFrame) -> DataFrame:
     has a type other than 'string' when its values agree on both.
     """
     leaf, depth, leaves = F.col("leaf"), F.col("depth"), F.col("leaves")
+    shapes = (
+        _top_level_fields(lines)
+        .groupBy("field", _shape().alias("shape"))
+        .agg(F.count("value").alias("filled"))
+    )
     fields = (
-        _with_nesting(_top_level_fields(lines))
-        .groupBy("field", "depth", "leaf")
-        .agg(F.count_if(F.col("kind") != "null").alias("filled"))
+        _with_nesting(shapes)
         .groupBy("field")
         .agg(
             F.sum("filled").alias("filled"),
@@ -125,20 +120,25 @@ def _top_level_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_nesting(fields: DataFrame) -> DataFrame:
-    """Add ``depth`` and ``leaf``: ``[[1], []]`` has 2 and 'bigint', ``[null]`` has 1 and null."""
-    kind, shape = F.col("kind"), F.col("shape")
+def _shape() -> Column:
+    """Name the type of a field's value, such as 'ARRAY<BIGINT>'. Only lists are parsed for it."""
+    kind, value = F.col("kind"), F.col("value")
     # A variant refuses objects that name a field twice, the one valid JSON it cannot hold.
-    measured = F.coalesce(
-        F.schema_of_variant(F.try_parse_json("value")),
-        F.concat(
-            F.replace(F.regexp_extract("value", r"\A\[*", 0), F.lit("["), F.lit("ARRAY<")),
-            F.lit("OBJECT"),
-        ),
+    brackets = F.replace(F.regexp_extract(value, r"\A\[*", 0), F.lit("["), F.lit("ARRAY<"))
+    of_list = F.coalesce(
+        F.schema_of_variant(F.try_parse_json(value)), F.concat(brackets, F.lit("OBJECT"))
     )
-    shaped = fields.withColumn(
-        "shape", F.when(kind == "null", "VOID").when(kind == "string", "STRING").otherwise(measured)
+    return (
+        F.when(kind == "null", "VOID")
+        .when(kind == "number", F.when(value.rlike("[.eE]"), "DOUBLE").otherwise("BIGINT"))
+        .when(kind == "list", of_list)
+        .otherwise(F.upper(kind))
     )
+
+
+def _with_nesting(shaped: DataFrame) -> DataFrame:
+    """Add ``depth`` and ``leaf``: ``[[1], []]`` has 2 and 'bigint', ``[null]`` has 1 and null."""
+    shape = F.col("shape")
     lists, bottom = (F.regexp_extract(shape, r"\A((?:ARRAY<)*)([A-Z]+)", part) for part in (1, 2))
     leaf = (
         F.when(bottom.isin("BIGINT", "BOOLEAN"), F.lower(bottom))

@@ -82,9 +82,13 @@ def summary_lines(figures: DataFrame) -> DataFrame:
     )
 
 
-def markdown_table(rows: DataFrame, limit: int = 10) -> list[str]:
-    """Render the column names and the first ``limit`` rows of any DataFrame as a table."""
-    body = rows.limit(limit).select(markdown_row(rows.columns)).collect()
+def markdown_table(rows: DataFrame, limit: int | None = 10) -> list[str]:
+    """Render the column names and the first ``limit`` rows of any DataFrame as a table.
+
+    No limit is only for results that are known to be short.
+    """
+    shown = rows if limit is None else rows.limit(limit)
+    body = shown.select(markdown_row(rows.columns)).collect()
     head = [rows.columns, ["---"] * len(rows.columns)]
     return [f"|{'|'.join(cells)}|" for cells in head] + [line for (line,) in body]
 

@@ -27,20 +27,23 @@ _MERGE_GROUPS = 512
 # at twelve authors a block, about five in a million other people are mistaken for one.
 _BLOCK_WORDS = [f"bits_{word}" for word in range(8)]
 _AUTHORS_PER_BLOCK = 12
+# The largest filter that is sent to every executor: 128 MiB of bits, for 25 million authors.
+_MAX_BROADCAST_BLOCKS = 2**21
 
 
 def people_summaries(posts: DataFrame) -> DataFrame:
     """Summarise each language and year: exact ``posts``, sketches of ``authors`` and ``likers``."""
     first_of_post = F.zeroifnull("position") == 0
     author = F.when(first_of_post, F.col("author_id"))
+    like = F.posexplode_outer("liker_ids").alias("position", "liker_id")
     return (
         typed(posts)
-        .select("lang", "year", "author_id", F.posexplode_outer("liker_ids").alias("position", "id"))
+        .select("lang", "year", "author_id", like)
         .groupBy("lang", "year")
         .agg(
             F.count_if(first_of_post).alias("posts"),
             F.hll_sketch_agg(author, _LOG_REGISTERS).alias("authors"),
-            F.hll_sketch_agg("id", _LOG_REGISTERS).alias("likers"),
+            F.hll_sketch_agg("liker_id", _LOG_REGISTERS).alias("likers"),
         )
     )
 
@@ -125,26 +128,31 @@ def author_filter(posts: DataFrame, blocks: int) -> DataFrame:
     )
 
 
-def estimated_non_author_share(posts: DataFrame) -> DataFrame:
+def estimated_non_author_share(
+    posts: DataFrame, max_broadcast_blocks: int = _MAX_BROADCAST_BLOCKS
+) -> DataFrame:
     """Estimate each language's share of likes from non-authors with a Bloom filter of the authors.
 
-    The filter takes about five bytes per author, so it can be broadcast, which spares shuffling
-    the likes, long after the authors' ids no longer could. It never misses an author.
+    The filter takes about five bytes per author and never misses one. While it is small enough to
+    be broadcast, no like is shuffled. Beyond that, likes are counted per liker and sent to their
+    block.
     """
     authors = posts.agg(F.approx_count_distinct("author_id")).first()[0]
     blocks = 1 + authors // _AUTHORS_PER_BLOCK
-    liker = F.col("liker_id")
-    likes = (
-        typed(posts)
-        .select("lang", F.explode("liker_ids").alias("liker_id"))
-        .select("*", _block(liker, blocks))
-    )
+    liker, bits = F.col("liker_id"), author_filter(posts, blocks)
+    likes = typed(posts).select("lang", F.explode("liker_ids").alias("liker_id"))
+    if blocks <= max_broadcast_blocks:
+        likes, bits = likes.withColumn("count", F.lit(1)), F.broadcast(bits)
+    else:
+        likes = likes.groupBy("lang", "liker_id").count()
+
     bits_are_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(liker).items())
-    by_authors = F.count_if(reduce(and_, bits_are_set, liker.isNotNull()))
+    is_author = reduce(and_, bits_are_set, liker.isNotNull())
+    by_others = F.sum(F.when(is_author, 0).otherwise(F.col("count")))
     return (
-        join_lookup(likes, author_filter(posts, blocks), ["block"], "left")
+        join_lookup(likes.select("*", _block(liker, blocks)), bits, ["block"], "left")
         .groupBy("lang")
-        .agg(F.count("*").alias("likes"), (1 - by_authors / F.count("*")).alias("ratio"))
+        .agg(F.sum("count").alias("likes"), (by_others / F.sum("count")).alias("ratio"))
     )
 
 
@@ -155,7 +163,6 @@ def _block(user_id: Column, blocks: int) -> Column:
 def _bits(user_id: Column) -> dict[str, Column]:
     """Give the user's bit in each word of a block, chosen by six bits each of a second hash."""
     choice, one = F.xxhash64(user_id, F.lit("bits")), F.lit(1).cast("long")
-    return {
-        word: F.call_function("shiftleft", one, F.shiftright(choice, 6 * i).bitwiseAND(63).cast("int"))
-        for i, word in enumerate(_BLOCK_WORDS)
-    }
+    places = (F.shiftright(choice, 6 * i).bitwiseAND(63) for i in range(len(_BLOCK_WORDS)))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    return dict(zip(_BLOCK_WORDS, bits, strict=True))

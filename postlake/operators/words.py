@@ -10,7 +10,7 @@ from postlake.functions.words import words
 from postlake.operators.cleaning import dated, typed
 from postlake.operators.grouping import top_per_group
 from postlake.operators.joins import join_lookup, join_null_safe
-from postlake.scratch import settle
+from postlake.scratch import Scratch
 
 
 def count_words(texts: DataFrame, column: str, per: Sequence[str] = ()) -> DataFrame:
@@ -87,11 +87,14 @@ def typical_words(posts: DataFrame, limit: int = 5) -> DataFrame:
     """Rank each blog's words by TF-IDF: their count times ln(blogs / blogs using the word).
 
     Scores that agree to six decimals count as tied, so the last bits of a logarithm decide nothing.
+    Most words belong to a single blog. Listing only the others keeps the lookup small.
     """
-    counts = settle(count_words(posts, "content", ["blog_id"]))
+    scratch = Scratch(posts.sparkSession, "keywords")
+    counts = scratch.settle(count_words(posts, "content", ["blog_id"]))
+    shared = scratch.settle(counts.groupBy("word").count().where(F.col("count") > 1))
     blogs = counts.select("blog_id").distinct().agg(F.count("*")).scalar()
-    rarity = counts.groupBy("word").count().select("word", F.ln(blogs / F.col("count")).alias("idf"))
-    scored = join_lookup(counts, rarity, ["word"]).withColumn("score", F.col("n") * F.col("idf"))
+    score = F.col("n") * F.ln(blogs / F.coalesce("count", F.lit(1)))
+    scored = join_lookup(counts, shared, ["word"], "left").withColumn("score", score)
     top = top_per_group(scored, ["blog_id"], [F.round("score", 6).desc(), "word"], limit)
     return top.select("blog_id", "place", "word", "n", "score")
 

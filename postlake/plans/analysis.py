@@ -12,8 +12,9 @@ from postlake.operators.sampling import DEFAULT_SEED, DEFAULT_SIZE
 from postlake.plans.loading import land_export, load_posts
 from postlake.plans.sampling import write_key_sample
 from postlake.plans.table_queries import SAMPLE_QUERIES, sample_answers
-from postlake.scratch import Scratch, settle
+from postlake.scratch import Scratch
 from postlake.sources import filesystem, json_lines
+from postlake.sources.datasets import fetched
 from postlake.sources.post_table import PostTable
 
 _HEADINGS = {
@@ -33,14 +34,14 @@ def analyse_export(
     If a post key repeats, ``RepeatedKeysError`` is raised and neither table nor report is written.
     """
     table = table or PostTable(spark)
-    with Scratch(spark, "landing") as scratch:
+    with Scratch(spark, "landing") as scratch, table.scanning():
         posts, unreadable = land_export(json_lines.read_export(spark, input_path), scratch)
         started = time.monotonic()
         load_posts(posts, table)
         loaded = time.monotonic()
-        answers = settle(sample_answers(table))
+        answers = fetched(sample_answers(table))
         answered = time.monotonic()
-        figures = settle(report.summary_figures(posts))
+        figures = fetched(report.summary_figures(posts))
 
     about_table = [
         *_sql_block(table.ddl),
@@ -94,8 +95,8 @@ def _about_queries(answers: DataFrame, table: PostTable) -> list[str]:
         for name, text in SAMPLE_QUERIES.items()
     )
     printed = answers.withColumn("value", report.decimal_text(F.col("value")))
-    in_order = printed.orderBy("query_name", "lang")
-    return [*_sql_block(statements), *report.markdown_table(in_order, limit=answers.count())]
+    header, rule, *body = report.markdown_table(printed, limit=None)
+    return [*_sql_block(statements), header, rule, *sorted(body)]
 
 
 def _as_figures(answers: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Turning the many small files that appends leave behind into few large ones."""
 
 import math
+from collections.abc import Mapping
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlake.operators.joins import join_null_safe
 from postlake.schema import PARTITION_COLUMNS, POST_KEY
-from postlake.sources.datasets import literal_rows
+from postlake.sources.datasets import fetched, literal_rows
 from postlake.sources.post_table import Partition, PostTable
 
 
@@ -37,35 +38,42 @@ def partition_contents(stored: DataFrame) -> DataFrame:
 
 
 def compact(table: PostTable) -> DataFrame:
-    """Rewrite the partitions that have more files than ``table.file_bytes`` calls for.
+    """Rewrite the fragmented partitions into files of about ``table.file_bytes``.
 
-    Every row is kept, also if the job stops midway. Returns ``partition_files`` as it was before.
+    A partition is fragmented if that saves a third of its files, so a large one is not rewritten
+    for the sake of a few small appends. Every row is kept, also if the job stops midway. Returns
+    ``partition_files`` as it was before.
+    """
+    with table.declare().scanning():
+        before = fetched(partition_files(table))
+        wanted = {}
+        for lang, year, n_files, n_bytes in before.collect():
+            needed = math.ceil(n_bytes / table.file_bytes)
+            if 3 * needed <= 2 * n_files:
+                wanted[Partition(lang, year)] = needed
+        if wanted:
+            table.replace_partitions(wanted, _dealt_to_files(table, wanted), rebalance=False)
+    return before
+
+
+def _dealt_to_files(table: PostTable, wanted: Mapping[Partition, int]) -> DataFrame:
+    """Read the partitions and shuffle each to as many tasks as it is ``wanted`` to have files.
 
-    Each wanted file gets a number, consecutive within its partition, and rows are dealt to the
-    tasks by that number. A large partition is thus written by as many tasks as it has files, and a
-    small one by exactly one.
+    Each file gets a number, consecutive within its partition, and rows go to tasks by that number.
     """
     spark = table.spark
-    files = partition_files(table.declare())
-    before = files.collect()
-    wanted = {}
-    for lang, year, n_files, n_bytes in before:
-        if (needed := math.ceil(n_bytes / table.file_bytes)) < n_files:
-            wanted[Partition(lang, year)] = needed
-
-    if wanted:
-        first_files = accumulate(wanted.values(), initial=0)
-        layout = literal_rows(
-            spark,
-            [(*partition, n, first) for (partition, n), first in zip(wanted.items(), first_files)],
-            "lang string, year int, n_files int, first_file int",
-        )
-        # Hashing a row's place instead of its values spreads copies too, and is safe to retry.
-        lot = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        rows = table.read_partitions(wanted).withColumn("lot", lot)
-        file_number = (F.col("first_file") + F.pmod("lot", "n_files")).cast("int")
-        large_files = sum(n for n in wanted.values() if n > 1)
-        tasks = max(large_files, min(len(wanted), spark.sparkContext.defaultParallelism))
-        dealt = join_null_safe(rows, layout, PARTITION_COLUMNS).repartitionById(tasks, file_number)
-        table.replace_partitions(wanted, dealt, rebalance=False)
-    return literal_rows(spark, before, files.schema)
+    first_files = accumulate(wanted.values(), initial=0)
+    layout = literal_rows(
+        spark,
+        [(*partition, n, first) for (partition, n), first in zip(wanted.items(), first_files)],
+        "lang string, year int, n_files int, first_file int",
+    )
+    # Hashing a row's place instead of its values spreads copies too, and is safe to retry.
+    lot = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    rows = table.read_partitions(wanted).withColumn("lot", lot)
+    file_number = (F.col("first_file") + F.pmod("lot", "n_files")).cast("int")
+    large_files = sum(n for n in wanted.values() if n > 1)
+    tasks = max(large_files, min(len(wanted), spark.sparkContext.defaultParallelism))
+    # The layout has one row per partition.
+    placed = join_null_safe(rows, F.broadcast(layout), PARTITION_COLUMNS)
+    return placed.repartitionById(tasks, file_number)

@@ -25,8 +25,7 @@ def land_export(export: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     JSON has to be unpacked and parsed in full for every question, and a gzipped file by a single
     task. The landed copy is split over many tasks and read one column at a time.
     """
-    landed = scratch.settle(export)
-    unreadable = landed.where(~json_lines.is_post()).count()
+    landed, unreadable = scratch.settle_measured(export, F.count("unreadable_line"))
     if unreadable:
         log.warning("%d lines hold no post; load_raw_lines accounts for each.", unreadable)
     return landed.where(json_lines.is_post()).select(*EXPORTED_POST.names), unreadable
@@ -72,14 +71,18 @@ def load_batches(feed: DataFrame, table: PostTable, refusals_path: str) -> DataF
     sizes = feed.groupBy("batch_no").agg(F.count("*").alias("n_rows"))
     batches = sorted(sizes.join(offences, "batch_no", "left").fillna({"count": 0}).collect())
 
-    table_rows = table.declare().read().count()
+    def stored_rows() -> int:
+        with table.scanning():
+            return table.read().count()
+
+    table_rows = 0 if table.declare().is_empty() else stored_rows()
     outcomes = []
     for batch_no, n_rows, duplicate_keys in batches:
         if duplicate_keys:
             log.warning("Refused batch %d; its repeated keys are in %s.", batch_no, refusals_path)
         else:
             table.append(flattened(feed.where(F.col("batch_no") == batch_no)))
-            table_rows = table.read().count()
+            table_rows = stored_rows()
         status = "refused" if duplicate_keys else "loaded"
         outcomes.append((batch_no, n_rows, duplicate_keys, status, table_rows))
     return literal_rows(
@@ -130,18 +133,27 @@ def load_raw_lines(lines: DataFrame, table: PostTable, quarantine_path: str) ->
 def export_table(table: PostTable, output_path: str) -> DataFrame:
     """Write the table to a new folder as gzipped JSON lines, and return those files' rows."""
     posts = unflattened(table.read())
-    json_lines.write_export(posts, output_path)
+    with table.scanning():
+        json_lines.write_export(posts, output_path)
     return json_lines.read_posts(table.spark, output_path, posts.schema)
 
 
 def _append_missing(rows: DataFrame, table: PostTable) -> None:
     """Append those of the uniquely keyed ``rows`` whose key the table lacks.
 
-    The table's keys are first narrowed to the ones on offer. A small delivery can then be
-    broadcast against a large table, instead of all stored keys being shuffled.
+    What is missing is settled on the keys alone. Whole posts are only joined if the table holds
+    some but not all of them, and the keys of a small delivery are broadcast against a large table
+    instead of all stored keys being shuffled.
     """
-    if not table.declare().is_empty():
+    if table.declare().is_empty():
+        table.append(rows)
+        return
+    with Scratch(table.spark, "append") as scratch, table.scanning():
+        offered, n_offered = scratch.settle_measured(rows.select(*POST_KEY), F.count("*"))
         stored_keys = table.read().select(*POST_KEY).distinct()
-        held = join_null_safe(stored_keys, rows.select(*POST_KEY), POST_KEY, "left_semi")
-        rows = join_null_safe(rows, held, POST_KEY, "left_anti")
-    table.append(rows)
+        held, n_held = scratch.settle_measured(
+            join_null_safe(stored_keys, offered, POST_KEY, "left_semi"), F.count("*")
+        )
+        log.info("%s already holds %d of the %d posts.", table.name, n_held, n_offered)
+        if n_held < n_offered:
+            table.append(join_null_safe(rows, held, POST_KEY, "left_anti") if n_held else rows)

@@ -1,11 +1,12 @@
 """Bringing the table up to date with the feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from postlake.operators.cleaning import flattened
-from postlake.operators.feed import newer_than, newest_states
+from postlake.operators.feed import newest_states
 from postlake.operators.joins import join_lookup
-from postlake.schema import PARTITION_COLUMNS, POST_KEY
+from postlake.schema import PARTITION_COLUMNS, POST_KEY, VERSION_COLUMNS
 from postlake.scratch import Scratch
 from postlake.sources.post_table import Partition, PostTable
 
@@ -15,17 +16,40 @@ def merge_deliveries(deliveries: DataFrame, table: PostTable) -> list[Partition]
 
     A state replaces all stored rows of its post, also in other partitions when the language or
     year has changed, unless the table holds that version or a newer one. Late rows and replays
-    therefore change nothing. Partitions that neither lose nor gain a row keep their files.
+    therefore change nothing. Partitions that neither lose nor gain a row keep their files, and
+    only their keys and versions are read.
     """
     stored = table.declare().read()
-    with Scratch(table.spark, "merge") as scratch:
+    with Scratch(table.spark, "merge") as scratch, table.scanning():
         states = scratch.settle(flattened(newest_states(deliveries)))
-        winners = scratch.settle(newer_than(states, stored))
-        keys = winners.select(*POST_KEY)
-        replaced = join_lookup(stored, keys, POST_KEY, "left_semi")
-        touched = winners.unionByName(replaced).select(*PARTITION_COLUMNS).distinct()
-        partitions = [Partition(*row) for row in touched.collect()]
-
+        changes, touched = scratch.settle_measured(
+            _changes(states, stored), F.collect_set(F.struct(*PARTITION_COLUMNS))
+        )
+        partitions = [Partition(*values) for values in touched]
+        keys = changes.select(*POST_KEY)
         kept = join_lookup(table.read_partitions(partitions), keys, POST_KEY, "left_anti")
+        winners = join_lookup(states, keys, POST_KEY, "left_semi")
         table.replace_partitions(partitions, kept.unionByName(winners))
     return partitions
+
+
+def _changes(states: DataFrame, stored: DataFrame) -> DataFrame:
+    """List, by post key, the partitions that a state enters or leaves because it is the newest.
+
+    Stored rows are first reduced to one per post and partition, however often their key repeats.
+    """
+    place, version = [*POST_KEY, *PARTITION_COLUMNS], F.struct(*VERSION_COLUMNS)
+    held = (
+        stored.groupBy(*place)
+        .agg(F.max(version).alias("held_version"))
+        .join(states, list(POST_KEY), "left_semi")
+    )
+    offered = states.select(*place, version.alias("offered_version"))
+    of_post = Window.partitionBy(*POST_KEY)
+    is_stale = F.max("held_version").over(of_post) >= F.max("offered_version").over(of_post)
+    return (
+        held.unionByName(offered, allowMissingColumns=True)
+        .withColumn("is_stale", F.coalesce(is_stale, F.lit(False)))
+        .where(~F.col("is_stale"))
+        .select(*place)
+    )

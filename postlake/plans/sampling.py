@@ -6,12 +6,15 @@ leaves the folder untouched.
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.functions.json_values import STRICT_JSON
 from postlake.operators import sampling
+from postlake.operators.raw_lines import is_blank
 from postlake.operators.sampling import DEFAULT_SEED, DEFAULT_SIZE
+from postlake.scratch import Scratch
 from postlake.session import settings
 from postlake.sources import filesystem, json_lines
 
@@ -35,17 +38,22 @@ def write_random_sample(
 ) -> bool:
     """Write about ``size`` records, each drawn on its own. The same files and seed repeat them.
 
-    The schema is taken from the data, so any JSON-lines files will do and no field is lost.
+    Lines are counted and drawn as text, and only the drawn ones are parsed. Their schema is taken
+    from the data, so any JSON-lines files will do and no field is lost.
     """
 
-    def draw() -> DataFrame:
-        records = spark.read.options(**STRICT_JSON).json(input_path)
-        # Files without any field give a schema without columns, which cannot be written.
-        records = records if records.columns else json_lines.read_posts(spark, input_path)
-        return sampling.sample_rows(records, size, seed)
-
-    with settings(spark, _FIXED_PARTITIONING):
-        return _write_unless_present(spark, output_path, draw)
+    def draw(scratch: Scratch) -> DataFrame:
+        lines = spark.read.text(input_path, lineSep=json_lines.LINE_END).toDF("line")
+        drawn = f"{scratch.path}/drawn"
+        with settings(spark, _FIXED_PARTITIONING):
+            sample = sampling.sample_rows(lines.where(~is_blank()), size, seed)
+            sample.hint("rebalance").write.text(drawn)
+        records = spark.read.options(lineSep=json_lines.LINE_END, **STRICT_JSON).json(drawn)
+        # Lines without any field give a schema without columns, which cannot be written.
+        return records if records.columns else json_lines.read_posts(spark, drawn)
+
+    with Scratch(spark, "sample") as scratch:
+        return _write_unless_present(spark, output_path, partial(draw, scratch))
 
 
 def write_key_sample(

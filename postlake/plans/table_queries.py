@@ -29,6 +29,21 @@ SAMPLE_QUERIES = {
 }
 
 
+def run_statement(table: PostTable, statement: str) -> DataFrame:
+    """Plan any SQL query in the table's database, where the table goes by its short name.
+
+    A filter on ``date_gmt`` alone still opens the files of all years, but their statistics keep
+    Spark from reading further. Adding a filter on ``year`` skips them altogether.
+    """
+    catalog = table.declare().spark.catalog
+    before = catalog.currentDatabase()
+    catalog.setCurrentDatabase(table.database)
+    try:
+        return table.spark.sql(statement)
+    finally:
+        catalog.setCurrentDatabase(before)
+
+
 def run_named_queries(table: PostTable, queries: Mapping[str, str]) -> dict[str, DataFrame]:
     """Plan each SQL text against the table, which the texts call ``IDENTIFIER(:table)``."""
     return {name: table.spark.sql(text, {"table": table.name}) for name, text in queries.items()}

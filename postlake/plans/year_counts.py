@@ -31,7 +31,7 @@ class BlogYearCounts:
 
     def build(self) -> None:
         """Count the full export, unless that has been done."""
-        if not self._journal.finished():
+        if self._journal.is_empty():
             with self._journal.step() as entry:
                 self._counts.write(entry, blog_year_counts(self._posts))
 

@@ -1,4 +1,4 @@
-"""The table's jobs, run from the data folder into a temporary table, to see what they would store."""
+"""The table's jobs, run from the data folder into a temporary table to see what they store."""
 
 from datetime import date
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlake.operators.cleaning import flattened
 from postlake.operators.feed import in_runs
-from postlake.plans import loading, merging, table_queries
+from postlake.plans import loading, merging, reconciliation, table_queries
 from postlake.plans.year_counts import BlogYearCounts
 from postlake.queries import engagement, sql
 from postlake.schema import FLAT_POST, POST_KEY
@@ -119,6 +119,29 @@ SELECT {", ".join(FLAT_POST.names)}, feed_id FROM {sql.flattened(sql.CURRENT_POS
 """
 
 
+def post_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the posts, merge the feed, and list where the table now departs from the export."""
+    posts, table = read_dataset(spark, data_dir, "posts"), PostTable.temporary(spark)
+    loading.store_all(posts, table)
+    merging.merge_deliveries(read_dataset(spark, data_dir, "post_feed"), table)
+    return reconciliation.differing_posts(posts, table)
+
+
+def _rows_by_place(source: str) -> str:
+    return f"""(
+    SELECT lang, "year", blog_id, post_id, list_sort(list(({", ".join(FLAT_POST.names)}))) AS held
+    FROM {sql.flattened(source)} GROUP BY ALL
+)"""
+
+
+POST_TABLE_RECONCILIATION_SQL = f"""
+SELECT lang, "year", blog_id, post_id, if(count(*) = 1, min(if_alone), 'changed') AS difference
+FROM (SELECT *, 'missing' AS if_alone FROM {_rows_by_place("posts")}
+      UNION ALL SELECT *, 'extra' FROM {_rows_by_place(sql.CURRENT_POSTS)})
+GROUP BY lang, "year", blog_id, post_id HAVING count(DISTINCT held) = count(*)
+"""
+
+
 def blog_year_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store posts per blog and year, correct them from the feed, and give the yearly means."""
     counts = BlogYearCounts(read_dataset(spark, data_dir, "posts"), Scratch(spark, "counts").path)

@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postlake.sources import filesystem
 
-# Parquet files can only be split between row groups, which are usually this large.
+# Spark gives a task at least 4 MiB, and can split a Parquet file only between its row groups, which
+# seldom exceed 128 MiB.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
@@ -17,24 +20,34 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     """Read ``<data_dir>/<name>.parquet``, be it one file or a folder.
 
     ``spread`` is for work that costs far more than the scan, such as splitting texts into words.
-    A dataset too small to give every core a row group is then dealt out over all cores; a larger
-    one is never shuffled.
+    A dataset whose few row groups would leave most cores idle is then dealt out over all of them.
+    Any other is never shuffled.
     """
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    rows = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if (
-        spread
-        and len(rows.inputFiles()) < cores
-        and filesystem.size_in_bytes(spark, path) < cores * _ROW_GROUP_BYTES
-    ):
-        return rows.repartition(cores)
+    rows = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread and leaves_cores_idle(rows):
+        return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Tell whether a Parquet scan gives rows to half of the cores at most. No column is read."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = filesystem.input_bytes(scan)
+    if size <= cores // 2 * _SMALLEST_SPLIT_BYTES:
+        return True
+    if size >= cores * _ROW_GROUP_BYTES:
+        return False
+    return scan.select(F.spark_partition_id()).distinct().count() <= cores // 2
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """Turn a short list of tuples into a DataFrame that needs no Python worker to be read."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def fetched(rows: DataFrame) -> DataFrame:
+    """Compute a result that is known to be short, and return it without its lineage."""
+    return literal_rows(rows.sparkSession, rows.collect(), rows.schema)

@@ -3,7 +3,7 @@
 import re
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -25,10 +25,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """Return the size of a file, or of all files below a folder."""
-    file_system, hadoop_path = locate(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
+def input_bytes(scan: DataFrame) -> int:
+    """Return the size of the files behind a reader's DataFrame, which Spark has already listed."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -41,9 +40,14 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Return the paths that match a glob ``pattern`` below ``folder``, relative to the folder."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     file_system, glob = locate(spark, f"{literal}/{pattern}")
+    matches = file_system.globStatus(glob)
+    if not matches:
+        return []
+    # Joined in the JVM, as fetching thousands of paths one by one would take seconds.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
     depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in file_system.globStatus(glob) or [])
-    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+    return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,15 +38,23 @@ class Journal:
     spark: SparkSession
     path: str
 
-    def finished(self) -> list[Entry]:
-        """Return the finished steps, oldest first."""
-        marks = filesystem.find(self.spark, self.path, f"*/{_FINISHED}")
-        names = (mark.split("/")[0] for mark in marks)
-        return sorted(Entry(int(name.split("-")[0]), f"{self.path}/{name}") for name in names)
+    def newest_first(self) -> Iterator[Entry]:
+        """Yield the finished steps backwards. Only those that are asked for are looked at."""
+        for name in reversed(filesystem.find(self.spark, self.path, "[0-9]*")):
+            if filesystem.exists(self.spark, f"{self.path}/{name}/{_FINISHED}"):
+                yield Entry(int(name.split("-")[0]), f"{self.path}/{name}")
+
+    def finished(self, after: int = -1) -> list[Entry]:
+        """Return the finished steps with a number above ``after``, oldest first."""
+        return sorted(takewhile(lambda entry: entry.number > after, self.newest_first()))
 
     def next_number(self) -> int:
         """Return the number after that of the last finished step; the first is 0."""
-        return max((entry.number + 1 for entry in self.finished()), default=0)
+        return next((entry.number + 1 for entry in self.newest_first()), 0)
+
+    def is_empty(self) -> bool:
+        """Tell whether no step has been finished yet."""
+        return self.next_number() == 0
 
     @contextmanager
     def step(self, number: int | None = None) -> Iterator[Entry]:
@@ -97,7 +106,7 @@ class Ledger:
 
     def _folders(self) -> list[str]:
         spark, folders = self._journal.spark, []
-        for entry in reversed(self._journal.finished()):
+        for entry in self._journal.newest_first():
             folder = f"{entry.path}/{self._name}"
             if filesystem.exists(spark, f"{folder}/all"):
                 return [*folders, f"{folder}/all"]

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from postlake.functions.json_values import STRICT_JSON
 from postlake.operators import raw_lines
 from postlake.schema import EXPORTED_POST
-from postlake.sources.text_files import read_lines
+from postlake.sources.text_files import dealt_out, oversized_files, read_lines
 
 # A carriage return is white space to JSON, so only a line feed ends a record.
 LINE_END = "\n"
@@ -22,13 +22,16 @@ def read_export(spark: SparkSession, path: str, schema: StructType = EXPORTED_PO
     post key can be read keeps its text in the extra column ``unreadable_line``, which is null
     otherwise. This is the fast way to read a sound export; ``scan_export`` judges each line of a
     doubtful one.
+
+    A gzipped file with a large part of the export is unpacked by one task but parsed by all.
     """
     with_text = StructType([*schema, StructField(_CORRUPT, StringType())])
-    rows = (
-        spark.read.schema(with_text)
-        .options(columnNameOfCorruptRecord=_CORRUPT, **STRICT_JSON)
-        .json(path)
-    )
+    options = {"columnNameOfCorruptRecord": _CORRUPT, **STRICT_JSON}
+    rows = spark.read.schema(with_text).options(**options).json(path)
+    if (oversized := oversized_files(rows)) is not None:
+        lines = dealt_out(spark.read.text(path).where(oversized)).toDF("line")
+        parsed = F.inline(F.array(F.from_json("line", with_text, options)))
+        rows = rows.where(~oversized).union(lines.where(~raw_lines.is_blank()).select(parsed))
     keyless = F.col("blog_id").isNull() & F.col("post_id").isNull()
     return rows.select(*schema.names, F.when(keyless, F.col(_CORRUPT)).alias("unreadable_line"))
 

@@ -11,7 +11,7 @@ from contextlib import AbstractContextManager
 from datetime import date
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.schema import PARTITION_COLUMNS, STORED_POST
@@ -115,7 +115,7 @@ class PostTable:
             last_rewrite = -1
             self._note_last_rewrite(last_rewrite)
             self.spark.catalog.recoverPartitions(self.name)
-        self._switch_to([step for step in self._rewrites.finished() if step.number > last_rewrite])
+        self._switch_to(self._rewrites.finished(after=last_rewrite))
         return self
 
     def is_empty(self) -> bool:
@@ -135,11 +135,22 @@ class PostTable:
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """Read the given partitions without opening the others."""
-        labels = [
-            _literal(f"{'' if year is None else year}/{lang or ''}") for lang, year in partitions
-        ]
-        label = "concat(ifnull(string(year), ''), '/', ifnull(lang, ''))"
-        return self.read().where(f"{label} IN ({', '.join(labels) or 'NULL'})")
+        return self.read().where(in_partitions(partitions))
+
+    def scanning(self) -> AbstractContextManager[None]:
+        """Give the settings for a block that reads many partitions of very different sizes.
+
+        By default Spark would start one task per folder to list them, and would overrate the small
+        files so much that the large ones end up in the same few tasks.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        return settings(
+            self.spark,
+            {
+                "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+                "spark.sql.files.openCostInBytes": 2**18,
+            },
+        )
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the declared table, keeping all that it holds."""
@@ -231,6 +242,13 @@ class PostTable:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
 
+def in_partitions(partitions: Collection[Partition]) -> Column:
+    """True for the flat posts of the given partitions, however many there are."""
+    labels = [_literal(f"{'' if year is None else year}/{lang or ''}") for lang, year in partitions]
+    label = "concat(ifnull(string(year), ''), '/', ifnull(lang, ''))"
+    return F.expr(f"{label} IN ({', '.join(labels)})" if labels else "false")
+
+
 def _in_even_files(rows: DataFrame) -> DataFrame:
     """Bring each partition's rows together; Spark splits a dominant one over many tasks."""
     return rows.hint("rebalance", *PARTITION_COLUMNS)

@@ -1,15 +1,48 @@
 """Plain or compressed UTF-8 files, read line by line."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.operators.joins import join_lookup
 from postlake.scratch import settle
+from postlake.sources import filesystem
+
+# Files with these endings can only be unpacked from their start, and so by a single task.
+_UNSPLITTABLE = r"\.(gz|deflate|zst|lz4|snappy)\z"
+
+# One task gets through a smaller file faster than its lines could be shuffled.
+_WORTH_DEALING_BYTES = 8 * 2**20
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Return one row per line, in the column ``line``. By default CR, LF and CRLF end a line."""
-    return spark.read.text(path, lineSep=line_end).select(F.col("value").alias("line"))
+    scan = spark.read.text(path, lineSep=line_end)
+    if (oversized := oversized_files(scan)) is not None:
+        scan = scan.where(~oversized).union(dealt_out(scan.where(oversized)))
+    return scan.toDF("line")
+
+
+def oversized_files(scan: DataFrame) -> Column | None:
+    """Give a filter for the files that would keep one task busy long after the others are done.
+
+    Those cannot be split, and hold more than twice a core's share of the input; a single gzipped
+    export is the usual case. Spark applies the filter to its list of files, so it costs no reading.
+    It is None if the whole input is too small to matter.
+    """
+    size = filesystem.input_bytes(scan)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    limit = max(2 * size // cores, _WORTH_DEALING_BYTES)
+    if size <= limit:
+        return None
+    return F.col("_metadata.file_name").rlike(_UNSPLITTABLE) & (F.col("_metadata.file_size") > limit)
+
+
+def dealt_out(lines: DataFrame) -> DataFrame:
+    """Hand the lines of a scan to all cores, so that its own tasks do nothing but unpack.
+
+    Going by a line's number spreads copies too, and spares the sort of a round-robin shuffle.
+    """
+    return lines.repartition(F.monotonically_increasing_id())
 
 
 def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:

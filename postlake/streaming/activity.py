@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postlake.functions.values import hour_start, language
 from postlake.scratch import Scratch
 from postlake.sources.journal import Entry, Ledger
-from postlake.streaming.base import CATCH_UP, RecordingJob, Schedule
+from postlake.streaming.base import CATCH_UP, RecordingJob, Schedule, first_sightings
 
 _HOUR = ["hour_start", "lang"]
 
@@ -39,7 +39,7 @@ class HourlyActivity(RecordingJob):
 
     def start(self, feed: DataFrame, schedule: Schedule = CATCH_UP) -> StreamingQuery:
         """Start counting a feed stream whose batches arrive in rising order."""
-        rows = feed.select("feed_id", "batch_no", "exported_at", "lang").dropDuplicates(["feed_id"])
+        rows = first_sightings(feed.select("feed_id", "batch_no", "exported_at", "lang"))
         return self._follow(rows, schedule)
 
     def read(self) -> DataFrame:

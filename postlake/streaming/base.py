@@ -1,9 +1,11 @@
 """What the streaming jobs share: their sources, their schedule and how they record results."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from postlake.schema import DELIVERED_POST
@@ -87,6 +89,16 @@ class RecordingJob(ABC):
             delivery.write.format("noop").mode("append").save()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for queries that belong together. If one fails, stop the others and raise its error."""
+    try:
+        while [query for query in queries if not query.awaitTermination(timeout=1)]:
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def watch_lines(
     spark: SparkSession, path: str, line_end: str | None = None, max_files: int | None = None
 ) -> DataFrame:
@@ -100,6 +112,22 @@ def watch_feed(spark: SparkSession, path: str, max_files: int | None = None) ->
     return _reader(spark, max_files).schema(DELIVERED_POST).parquet(path)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Let each distinct row of a stream through once, in the update output mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them
+    first. It notes the times of the deliveries that held the row, and these stay the same when a
+    delivery is replayed.
+    """
+    return (
+        stream.withColumn("taken_at", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.min("taken_at").alias("first_taken"), F.max("taken_at").alias("last_taken"))
+        .where(F.col("first_taken") == F.col("last_taken"))
+        .select(*stream.columns)
+    )
+
+
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     reader = spark.readStream
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

@@ -40,7 +40,7 @@ class RunningLikeShare(RecordingJob):
 
     def start(self, feed: DataFrame, schedule: Schedule = CATCH_UP) -> StreamingQuery:
         """Start following a feed stream. The first start counts the full export beforehand."""
-        if not self._journal.finished():
+        if self._journal.is_empty():
             with Scratch(self._spark, "like-share") as scratch, self._journal.step() as entry:
                 self._apply(likes_and_authorship(self._posts), entry, scratch)
         return self._follow(feed, schedule)

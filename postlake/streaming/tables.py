@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postlake.operators import raw_lines
 from postlake.operators.cleaning import flattened
 from postlake.plans.merging import merge_deliveries
-from postlake.schema import PARTITION_COLUMNS, STORED_POST
+from postlake.schema import PARTITION_COLUMNS, POST_KEY, STORED_POST
 from postlake.sources.post_table import PostTable
 from postlake.streaming.base import CATCH_UP, Schedule
 
@@ -27,11 +27,17 @@ class PostIngest:
         self._path = path
 
     def start(self, lines: DataFrame, schedule: Schedule = CATCH_UP) -> list[StreamingQuery]:
-        """Start storing and quarantining a stream of ``(file_name, line)``."""
-        parsed = raw_lines.parse_posts(lines.where(~raw_lines.is_blank()))
-        posts = flattened(parsed.where(raw_lines.has_key())).hint("rebalance", *PARTITION_COLUMNS)
-        rejected = parsed.where(~raw_lines.has_key()).select(
-            "file_name", "line", F.coalesce("fault", F.lit("no_key")).alias("reason")
+        """Start storing and quarantining a stream of ``(file_name, line)``.
+
+        These are two queries, and the one for the quarantine parses only the post key.
+        """
+        lines = lines.where(~raw_lines.is_blank())
+        keyed = raw_lines.parse_posts(lines).where(raw_lines.has_key())
+        posts = flattened(keyed).hint("rebalance", *PARTITION_COLUMNS)
+        rejected = (
+            raw_lines.parse_posts(lines, POST_KEY)
+            .where(~raw_lines.has_key())
+            .select("file_name", "line", F.coalesce("fault", F.lit("no_key")).alias("reason"))
         )
         writers = {
             "posts": posts.writeStream.partitionBy(*PARTITION_COLUMNS),
