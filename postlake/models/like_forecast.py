@@ -4,16 +4,16 @@ The target is ln(1 + likes), as a few posts draw thousands of times more likes t
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.values import list_length
+from postlake.functions.values import clock_time, list_length
 from postlake.models.holdout import is_held_out_post
-from postlake.operators.cleaning import typed
 from postlake.operators.joins import join_lookup
 from postlake.schema import POST_KEY
 from postlake.scratch import Scratch, settle
@@ -33,6 +33,51 @@ _RIDGE = 1e-3
 _WEIGHT_DECIMALS = 6
 
 
+@dataclass(frozen=True)
+class _History:
+    """The training posts' mean target and median year, and their sums for each kind of owner."""
+
+    mean: float
+    typical_year: float | None
+    records: Mapping[str, DataFrame]
+
+    def add_features(self, facts: DataFrame, in_training: bool) -> DataFrame:
+        """A training post is taken out of its own records, or they would give its likes away."""
+        others, total = F.col("record_posts"), F.col("record_total")
+        if in_training:
+            others, total = others - 1, total - F.col("log_likes")
+        record = F.zeroifnull((total.cast("double") - others * self.mean) / (others + _PRIOR_POSTS))
+        for owner, sums in self.records.items():
+            facts = (
+                join_lookup(facts, sums, [owner], "left")
+                .withColumn(f"{owner}_record", record)
+                .drop("record_posts", "record_total")
+            )
+        years = F.zeroifnull(F.col("post_year") - F.lit(self.typical_year))
+        limit = F.lit(_MAX_YEARS_FROM_TYPICAL)
+        return facts.withColumn("years_from_typical", F.greatest(-limit, F.least(years, limit)))
+
+
+@dataclass(frozen=True)
+class LikeModel:
+    """A ridge regression on a post's length and year and its blog's and author's track records."""
+
+    history: _History
+    intercept: float
+    weights: Mapping[str, float]
+
+    def predict(self, posts: DataFrame, *kept: Column) -> DataFrame:
+        """Give each post's key, any ``kept`` columns, and its ``predicted_log_likes``.
+
+        A blog or author that training never saw counts as ordinary.
+        """
+        shown = [*POST_KEY, *kept]
+        featured = self.history.add_features(posts.select(*shown, *_facts()), in_training=False)
+        terms = (F.col(name) * weight for name, weight in self.weights.items())
+        prediction = F.greatest(F.lit(0.0), sum(terms, F.lit(self.intercept)))
+        return featured.select(*posts.select(shown).columns, prediction.alias("predicted_log_likes"))
+
+
 @dataclass(frozen=True)
 class LikeForecast:
     """Predictions for held-out posts, their root mean squared error, and that of a constant."""
@@ -42,32 +87,34 @@ class LikeForecast:
     baseline_rmse: float | None
 
 
+def fit_like_model(posts: DataFrame) -> LikeModel:
+    """Learn from the posts. Copies of a post count once, so they cannot outweigh the others."""
+    # A decimal, so that its sums do not depend on the order of the rows.
+    target = F.log1p(_likes()).cast("decimal(8,6)").alias("log_likes")
+    with Scratch(posts.sparkSession, "like-model") as scratch:
+        examples = scratch.settle(posts.select(*POST_KEY, *_facts(), target).distinct())
+        count, mean, typical_year = examples.agg(
+            F.count("*"), F.zeroifnull(F.avg("log_likes")).cast("double"), F.median("post_year")
+        ).first()
+        records = {owner: settle(_track_records(examples, owner)) for owner in _OWNERS}
+        history = _History(mean, typical_year, records)
+        if not count:
+            return LikeModel(history, 0.0, {})
+        featured = history.add_features(examples, in_training=True).select(*_FEATURES, "log_likes")
+        intercept, *weights = _fit(scratch.settle(featured))
+    return LikeModel(history, intercept, dict(zip(_FEATURES, weights, strict=True)))
+
+
 def forecast_likes(posts: DataFrame) -> LikeForecast:
-    """Fit a ridge regression on four fifths of the posts and predict the rest.
+    """Learn from four fifths of the posts and predict the rest.
 
-    The predictions are ``(blog_id, post_id, likes, predicted_log_likes)``. A blog or author that
-    training never saw counts as ordinary. The baseline always predicts the training mean.
+    The predictions are ``(blog_id, post_id, likes, predicted_log_likes)``. The baseline always
+    predicts the mean of the training rows.
     """
-    held_out, target = F.col("held_out"), F.col("log_likes")
-    with Scratch(posts.sparkSession, "like-forecast") as scratch:
-        facts = scratch.settle(_facts(posts))
-        training = facts.where(~held_out)
-        examples, mean, typical_year = training.agg(
-            F.count("*"), F.zeroifnull(F.avg(target)).cast("double"), F.median("year")
-        ).first()
-
-        featured = scratch.settle(_with_features(facts, training, mean, typical_year))
-        prediction = F.lit(0.0)
-        if examples:
-            intercept, *weights = _fit(featured.where(~held_out))
-            terms = (F.col(name) * weight for name, weight in zip(_FEATURES, weights, strict=True))
-            prediction = F.greatest(prediction, sum(terms, F.lit(intercept)))
-        predictions = settle(
-            featured.where(held_out).select(
-                *POST_KEY, "likes", prediction.alias("predicted_log_likes")
-            )
-        )
+    training, held_out = posts.where(~is_held_out_post()), posts.where(is_held_out_post())
+    predictions = settle(fit_like_model(training).predict(held_out, _likes().alias("likes")))
 
+    mean = training.agg(F.avg(F.log1p(_likes()))).first()[0] or 0.0
     guesses = (F.col("predicted_log_likes"), F.lit(mean))
     errors = (F.sqrt(F.avg((guess - F.log1p("likes")) ** 2)) for guess in guesses)
     rmse, baseline_rmse = predictions.agg(*errors).first()
@@ -75,41 +122,25 @@ def forecast_likes(posts: DataFrame) -> LikeForecast:
     return LikeForecast(predictions, rmse, baseline_rmse)
 
 
-def _facts(posts: DataFrame) -> DataFrame:
-    """The target is a decimal so that its sums do not depend on the order of the rows."""
-    likes = list_length(F.col("liker_ids"))
-    return typed(posts).select(
-        *POST_KEY,
-        "author_id",
-        "year",
+def _likes() -> Column:
+    return list_length(F.col("liker_ids"))
+
+
+def _facts() -> list[Column]:
+    """All that the model gets to know about a post, besides its key."""
+    return [
+        F.col("author_id"),
+        F.year(clock_time(F.col("date_gmt"))).alias("post_year"),
         F.log1p(F.zeroifnull(F.length("content"))).alias("log_length"),
-        is_held_out_post().alias("held_out"),
-        likes.alias("likes"),
-        F.log1p(likes).cast("decimal(8,6)").alias("log_likes"),
-    )
+    ]
 
 
-def _with_features(
-    facts: DataFrame, training: DataFrame, mean: float, typical_year: float | None
-) -> DataFrame:
-    """A training post is taken out of its own track records, or they would give its likes away."""
-    own_posts = (~F.col("held_out")).cast("int")
-    for owner in _OWNERS:
-        records = (
-            training.where(F.col(owner).isNotNull())
-            .groupBy(owner)
-            .agg(F.count("*").alias("posts"), F.sum("log_likes").alias("total"))
-        )
-        others = F.col("posts") - own_posts
-        surplus = (F.col("total") - own_posts * F.col("log_likes")).cast("double") - others * mean
-        facts = (
-            join_lookup(facts, records, [owner], "left")
-            .withColumn(f"{owner}_record", F.zeroifnull(surplus / (others + _PRIOR_POSTS)))
-            .drop("posts", "total")
-        )
-    years = F.zeroifnull(F.col("year") - F.lit(typical_year))
-    limit = F.lit(_MAX_YEARS_FROM_TYPICAL)
-    return facts.withColumn("years_from_typical", F.greatest(-limit, F.least(years, limit)))
+def _track_records(examples: DataFrame, owner: str) -> DataFrame:
+    return (
+        examples.where(F.col(owner).isNotNull())
+        .groupBy(owner)
+        .agg(F.count("*").alias("record_posts"), F.sum("log_likes").alias("record_total"))
+    )
 
 
 def _fit(training: DataFrame) -> list[float]:

@@ -5,28 +5,24 @@ latent semantic analysis; Hofmann, 1999). All languages are fitted in the same p
 posts, so a dominant language is spread over all tasks and a rare one costs no job of its own.
 """
 
-import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.words import post_terms
+from postlake.models import topic_tasks
 from postlake.operators.cleaning import typed
 from postlake.operators.grouping import top_per_group
 from postlake.operators.joins import join_null_safe
 from postlake.schema import POST_KEY
 from postlake.scratch import Scratch, settle
 
-# The functions that run in tasks travel with them, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The model is one weight per term and subject, and goes to every executor. The languages share
 # this many terms, whatever the size of the input.
 _MAX_TERMS = 250_000
@@ -34,11 +30,12 @@ _MAX_TERMS = 250_000
 _MIN_POSTS_PER_TERM = 3
 _MAX_SHARE_PER_TERM = 0.5
 _MIN_POSTS_PER_TOPIC = 20
-
-_MIX_STEPS = 10
-_MIX_PRIOR = 0.05
 _TERM_PRIOR = 0.01
 
+# Subjects that were fitted as one rarely come apart again. The fit therefore starts with twice as
+# many as are wanted; this is the share of the extra ones that is left after each pass.
+_EXTRA_SUBJECTS_LEFT = (1, 1, 2 / 3, 1 / 3, 1 / 6, 0, 0, 0)
+
 _POST_COLUMNS = "blog_id bigint, post_id bigint, lang string"
 
 
@@ -66,11 +63,18 @@ class Topics:
         )
 
 
+@dataclass(frozen=True)
+class _Language:
+    """The rows of the model that belong to one language, and the subjects it is to end up with."""
+
+    terms: slice
+    topics: int
+
+
 def discover_topics(
     posts: DataFrame,
     topics: int = 12,
     terms_per_language: int = 5000,
-    passes: int = 12,
     words: int = 10,
     seed: int = 42,
 ) -> Topics:
@@ -80,45 +84,40 @@ def discover_topics(
     each term and subject received. Those sums are the next model.
     """
     spark = posts.sparkSession
-    share = spark.sparkContext.broadcast
     with Scratch(spark, "topics") as scratch:
         texts = scratch.settle(typed(posts).select(*POST_KEY, "lang", post_terms().alias("terms")))
         vocabulary = _vocabulary(texts, topics, terms_per_language, scratch)
-        corpus = scratch.settle(
+        known = topic_tasks.qualified_terms(vocabulary["lang"], vocabulary["term"])
+        corpus = settle(
             texts.mapInArrow(
-                partial(_encode, share(_qualified(vocabulary["lang"], vocabulary["term"]))),
+                partial(topic_tasks.encode, spark.sparkContext.broadcast(known)),
                 f"{_POST_COLUMNS}, term_ids array<int>, counts array<int>",
             )
         )
-        # A task's sums are as large as the model, so each core makes one set of them per pass.
-        bags = corpus.select("term_ids", "counts").coalesce(spark.sparkContext.defaultParallelism)
-        language = pc.dictionary_encode(vocabulary["lang"].combine_chunks(), "encode").indices
-        in_use = np.arange(topics) < vocabulary["topics"].to_numpy()[:, None]
-
-        def model_from(received: np.ndarray) -> Broadcast:
-            return share(_per_language_shares((received + _TERM_PRIOR) * in_use, language.to_numpy()))
-
-        noise = np.random.default_rng(seed).gamma(100, 0.01, in_use.shape)
-        received = vocabulary["posts"].to_numpy()[:, None] * noise * in_use
-        for _ in range(passes if len(vocabulary) else 0):
-            model = model_from(received)
-            received = _divide_terms(bags, model)
-            model.destroy()
-
-        mixes = corpus.mapInArrow(
-            partial(_post_mixes, model_from(received)), f"{_POST_COLUMNS}, topic_mix array<double>"
-        )
-        weights = vocabulary.select(["lang", "term"]).append_column(
-            "received", pa.array(list(received), pa.list_(pa.float64()))
-        )
-        return Topics(settle(_describe(spark.createDataFrame(weights), words)), settle(mixes))
+
+    languages = _languages(vocabulary)
+    received = _first_guess(corpus, len(vocabulary), 2 * topics, seed)
+    for extra in _EXTRA_SUBJECTS_LEFT if languages else ():
+        received = _divide_terms(corpus, _model(received, languages))
+        received = _most_distinct(received, languages, extra)
+
+    mixes = corpus.mapInArrow(
+        partial(topic_tasks.find_mixes, spark.sparkContext.broadcast(_model(received, languages))),
+        f"{_POST_COLUMNS}, topic_mix array<double>",
+    )
+    weights = vocabulary.select(["lang", "term"]).append_column(
+        "received", pa.array(list(received), pa.list_(pa.float64()))
+    )
+    return Topics(settle(_describe(spark.createDataFrame(weights), words)), mixes)
 
 
 def _vocabulary(texts: DataFrame, topics: int, most_terms: int, scratch: Scratch) -> pa.Table:
     """Choose each language's most widely used terms, ``_MAX_TERMS`` at most in all."""
     sizes = texts.groupBy("lang").agg(F.count("*").alias("size"))
-    languages = scratch.settle(sizes.where(F.col("size") >= _MIN_POSTS_PER_TERM))
-    limit = min(most_terms, _MAX_TERMS // max(languages.count(), 1))
+    languages, n_languages = scratch.settle_measured(
+        sizes.where(F.col("size") >= _MIN_POSTS_PER_TERM), F.count("*")
+    )
+    limit = min(most_terms, _MAX_TERMS // max(n_languages, 1))
     usage = (
         texts.select("lang", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("lang", "term")
@@ -136,32 +135,84 @@ def _vocabulary(texts: DataFrame, topics: int, most_terms: int, scratch: Scratch
     )
 
 
-def _divide_terms(bags: DataFrame, model: Broadcast) -> np.ndarray:
+def _languages(vocabulary: pa.Table) -> list[_Language]:
+    languages, start = [], 0
+    for _, terms in groupby(vocabulary["lang"].to_pylist()):
+        end = start + len(list(terms))
+        languages.append(_Language(slice(start, end), vocabulary["topics"][start].as_py()))
+        start = end
+    return languages
+
+
+def _first_guess(corpus: DataFrame, terms: int, subjects: int, seed: int) -> np.ndarray:
+    """Deal whole blogs to the subjects, as a blog tends to keep to a few.
+
+    A little noise gives a start to the subjects that got no blog.
+    """
+    subject = F.pmod(F.xxhash64(F.lit(seed), "blog_id"), F.lit(subjects))
+    sums = (
+        corpus.select(subject.alias("subject"), F.inline(F.arrays_zip("term_ids", "counts")))
+        .groupBy("term_ids", "subject")
+        .sum("counts")
+        .toArrow()
+    )
+    rows, columns, amounts = (column.to_numpy() for column in sums.columns)
+    received = np.zeros((terms, subjects))
+    received[rows, columns] = amounts
+    noise = np.random.default_rng(seed).exponential(0.1, received.shape)
+    return received + noise * received.mean(axis=1, keepdims=True)
+
+
+def _model(received: np.ndarray, languages: list[_Language]) -> np.ndarray:
+    """Smooth the amounts, and scale each subject's terms to a sum of 1 within their language."""
+    model = np.zeros(received.shape, np.float32)
+    for language in languages:
+        amounts = received[language.terms]
+        smoothed = amounts + _TERM_PRIOR
+        model[language.terms] = smoothed / smoothed.sum(axis=0) * amounts.any(axis=0)
+    return model
+
+
+def _divide_terms(corpus: DataFrame, model: np.ndarray) -> np.ndarray:
     """Make one pass over the posts and return how much of each term each subject received."""
-    received = np.zeros(model.value.shape)
-    names = [f"topic_{topic}" for topic in range(received.shape[1])]
+    context = corpus.sparkSession.sparkContext
+    names = [f"topic_{topic}" for topic in range(model.shape[1])]
+    schema = ", ".join(["id bigint", *(f"{name} double" for name in names)])
+    shared = context.broadcast(model)
+    # A task's sums are as large as the model, so each core makes one set of them.
     sums = (
-        bags.mapInArrow(
-            partial(_task_sums, model, names), ", ".join(["id bigint", *(f"{n} double" for n in names)])
-        )
+        corpus.select("term_ids", "counts")
+        .coalesce(context.defaultParallelism)
+        .mapInArrow(partial(topic_tasks.sum_received, shared, names), schema)
         .groupBy("id")
         .sum(*names)
         .toArrow()
     )
+    shared.destroy()
+    received = np.zeros(model.shape)
     received[sums["id"].to_numpy()] = np.column_stack(sums.columns[1:])
     return received
 
 
-def _per_language_shares(amounts: np.ndarray, language: np.ndarray) -> np.ndarray:
-    """Scale the amounts so that each subject's terms sum to 1 within their language."""
-    totals = np.zeros((language.max(initial=0) + 1, amounts.shape[1]))
-    np.add.at(totals, language, amounts)
-    return (amounts / np.where(totals > 0, totals, 1)[language]).astype(np.float32)
+def _most_distinct(received: np.ndarray, languages: list[_Language], extra: float) -> np.ndarray:
+    """Keep each language's wanted subjects and a share ``extra`` more, the most distinct first.
+
+    A subject is the more distinct the more text it has and the further its terms are from the
+    language's ordinary ones. Two subjects that share a theme each have only half of its text.
+    """
+    kept = np.zeros_like(received)
+    for language in languages:
+        amounts = received[language.terms]
+        ordinary = np.outer(amounts.sum(axis=1), amounts.sum(axis=0)) / amounts.sum()
+        lift = np.divide(amounts, ordinary, out=np.ones_like(amounts), where=amounts > 0)
+        distinctness = np.where(amounts.any(axis=0), (amounts * np.log(lift)).sum(axis=0), -np.inf)
+        best = np.argsort(-distinctness, stable=True)[: ceil(language.topics * (1 + extra))]
+        kept[language.terms, : len(best)] = amounts[:, best]
+    return kept[:, kept.any(axis=0)]
 
 
 def _describe(weights: DataFrame, words: int) -> DataFrame:
     """Name each subject by terms that are both frequent in it and rare in the others."""
-    subject = ["lang", "topic"]
     amount = F.col("amount")
     cells = weights.select(
         "lang",
@@ -169,71 +220,12 @@ def _describe(weights: DataFrame, words: int) -> DataFrame:
         F.aggregate("received", F.lit(0.0), Column.__add__).alias("of_term"),
         F.posexplode("received").alias("position", "amount"),
     ).where(amount > 0)
-    cells = cells.withColumn("topic", F.col("position") + 1)
+    typicality = amount * (amount / F.col("of_term")) ** 2
     # Each group is one language's vocabulary at most.
-    ranked = F.sort_array(F.collect_list(F.struct(-amount * (amount / F.col("of_term")) ** 2, "term")))
+    ranked = F.sort_array(F.collect_list(F.struct(-typicality, "term")))
+    share = amount / F.sum(amount).over(Window.partitionBy("lang"))
     return (
-        cells.groupBy(*subject)
+        cells.groupBy("lang", (F.col("position") + 1).alias("topic"))
         .agg(F.sum(amount).alias("amount"), F.slice(ranked["term"], 1, words).alias("topic_words"))
-        .select(*subject, F.expr("amount / sum(amount) OVER (PARTITION BY lang) AS share"), "topic_words")
+        .select("lang", "topic", share.alias("share"), "topic_words")
     )
-
-
-def _qualified(languages: pa.Array, terms: pa.Array) -> pa.Array:
-    """Tell equal terms of different languages apart."""
-    return pc.binary_join_element_wise(terms, languages.fill_null(""), " ")
-
-
-def _encode(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each post's terms by the ids and counts of those in the vocabulary."""
-    size = max(len(vocabulary.value), 1)
-    for batch in batches:
-        post = pc.list_parent_indices(batch["terms"])
-        terms = _qualified(batch["lang"].take(post), batch["terms"].flatten())
-        ids = pc.index_in(terms, vocabulary.value).fill_null(-1).to_numpy()
-        cells, counts = np.unique((post.to_numpy() * size + ids)[ids >= 0], return_counts=True)
-        starts = np.searchsorted(cells // size, np.arange(len(batch) + 1))
-        lists = (pa.ListArray.from_arrays(starts, v.astype(np.int32)) for v in (cells % size, counts))
-        posts = batch.drop_columns("terms")
-        yield pa.record_batch([*posts.columns, *lists], [*posts.schema.names, "term_ids", "counts"])
-
-
-def _fit_mixes(batch: pa.RecordBatch, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the batch's term ids, their counts divided among the subjects, and the posts' mixes.
-
-    The last two have one row per subject. Posts without terms get no mix.
-    """
-    ids = batch["term_ids"].flatten().to_numpy()
-    counts = batch["counts"].flatten().to_numpy().astype(np.float32)
-    lengths = batch["term_ids"].value_lengths().to_numpy()
-    lengths = lengths[lengths > 0]
-    starts = np.cumsum(lengths) - lengths
-    weights = np.ascontiguousarray(model[ids].T)
-    prior = np.float32(_MIX_PRIOR) * (weights[:, starts] > 0)
-    mixes = prior
-    for _ in range(_MIX_STEPS):
-        divided = np.repeat(mixes, lengths, axis=1) * weights
-        divided *= counts / divided.sum(axis=0)
-        mixes = np.add.reduceat(divided, starts, axis=1) + prior
-    return ids, divided, mixes / mixes.sum(axis=0, dtype=np.float64)
-
-
-def _task_sums(
-    model: Broadcast, names: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros(model.value.T.shape)
-    for batch in batches:
-        ids, divided, _ = _fit_mixes(batch, model.value)
-        sums += [np.bincount(ids, amounts, sums.shape[1]) for amounts in divided]
-    seen = np.flatnonzero(sums.any(axis=0))
-    yield pa.record_batch([seen, *sums[:, seen]], ["id", *names])
-
-
-def _post_mixes(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        mixes = _fit_mixes(batch, model.value)[2].T
-        has_terms = batch["term_ids"].value_lengths().to_numpy() > 0
-        subjects = np.zeros(len(batch) + 1, np.int32)
-        subjects[1:][has_terms] = (mixes > 0).sum(axis=1)
-        lists = pa.ListArray.from_arrays(subjects.cumsum(), mixes[mixes > 0], mask=pa.array(~has_terms))
-        yield batch.drop_columns(["term_ids", "counts"]).append_column("topic_mix", lists)

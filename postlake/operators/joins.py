@@ -12,12 +12,12 @@ def join_lookup(
     """Join ``rows``, of which one key may hold any share, to a ``lookup`` with few rows per key.
 
     Adaptive execution broadcasts the lookup if its measured size is small, and otherwise splits
-    the rows of a frequent key over many tasks. It only splits when both sides come straight from
-    the join's own shuffles, and Spark would skip that shuffle for a lookup that was just grouped
-    by the key. Restating the key as an expression of the same value keeps it.
+    the rows of a frequent key over many tasks. But it never splits a join that shares its
+    partitioning with a neighbouring step, such as a grouping by the same key. Restating the key
+    before and after the join, as an expression of the same value, keeps those steps apart.
     """
-    restated = lookup.withColumns({name: F.greatest(name, name) for name in key})
-    return rows.join(restated, list(key), how)
+    restated = {name: F.greatest(name, name) for name in key}
+    return rows.join(lookup.withColumns(restated), list(key), how).withColumns(restated)
 
 
 def join_null_safe(
