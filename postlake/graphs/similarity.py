@@ -9,6 +9,8 @@ from postlake.operators.joins import join_lookup
 from postlake.operators.likes import blog_likers
 from postlake.scratch import Scratch, settle
 
+_PAIR = ["one", "other", "both_sizes"]
+
 
 def similar_audiences(
     posts: DataFrame,
@@ -21,29 +23,28 @@ def similar_audiences(
     Returns ``(blog_a, blog_b, shared, jaccard)``, exactly.
 
     Pairing all blogs of each liker would be quadratic in the busiest likers. Prefix filtering
-    (Bayardo et al., 2007; Xiao et al., 2008) avoids that: two blogs that share n likers also share
-    one who is not among the n - 1 busiest of either. Only such likers propose pairs, and the
-    proposed pairs are then counted in full.
+    (Bayardo et al., 2007) avoids that: a blog that must share n likers with a partner also shares
+    one who is not among its n - 1 busiest. Those are held back, the others propose pairs, and the
+    held-back ones are looked up only for the pairs that they could still lift over the minimums.
     """
     if not 0 < min_jaccard <= 1 or min_shared < 1:
         raise ValueError("min_jaccard must lie in (0, 1], and min_shared be at least 1.")
     with Scratch(posts.sparkSession, "similar-blogs") as scratch:
-        members = scratch.settle(_shareable(scratch.settle(blog_likers(posts)), min_shared))
+        shareable = scratch.settle(_shareable(scratch.settle(blog_likers(posts)), min_shared))
+        cutoffs = scratch.settle(_cutoffs(shareable, min_jaccard, min_shared))
+        members = scratch.settle(join_lookup(shareable, cutoffs, ["blog_id"]))
         pairs = scratch.settle(candidate_pairs(members, min_jaccard, min_shared, blogs_per_slice))
-        likers = members.select("blog_id", "user_id")
         shared = F.col("shared")
-        either = F.col("both_sizes") - shared
         return settle(
-            pairs.join(likers.toDF("small", "user_id"), "small")
-            .join(likers.toDF("large", "user_id"), ["large", "user_id"], "left_semi")
-            .groupBy("small", "large", "both_sizes")
-            .agg(F.count("*").alias("shared"))
-            .where((shared >= min_shared) & _reaches(shared, min_jaccard, either))
+            pairs.unionByName(_held_back_matches(pairs, members))
+            .groupBy(*_PAIR)
+            .agg(F.sum("shared").alias("shared"))
+            .where(_is_enough(shared, F.col("both_sizes") - shared, min_jaccard, min_shared))
             .select(
-                F.least("small", "large").alias("blog_a"),
-                F.greatest("small", "large").alias("blog_b"),
+                F.least("one", "other").alias("blog_a"),
+                F.greatest("one", "other").alias("blog_b"),
                 "shared",
-                (shared / either).alias("jaccard"),
+                (shared / (F.col("both_sizes") - shared)).alias("jaccard"),
             )
         )
 
@@ -51,41 +52,32 @@ def similar_audiences(
 def candidate_pairs(
     members: DataFrame, min_jaccard: Fraction, min_shared: int, blogs_per_slice: int
 ) -> DataFrame:
-    """Propose ``(small, large, both_sizes)`` through likers who could be a pair's least busy one.
+    """Propose ``(one, other, both_sizes, shared)`` for every pair that may be similar.
 
-    ``room`` counts a blog's likers who are at least as busy as a given one. If that one is the
-    least busy liker that a pair shares, it cannot share more than ``room``.
+    ``shared`` counts the common likers that neither blog holds back. ``one`` has the lower cutoff,
+    so any further common liker is among those that it holds back. The blogs of a liker who
+    proposes many are cut into slices, which are paired in different tasks.
     """
-    # Likers are ranked in tiers of equal reach. Different reaches add up to at most the N rows, so
-    # even the largest audience has fewer than sqrt(2N) tiers.
-    busier_first = Window.partitionBy("blog_id").orderBy(F.desc("reach"))
-    room, size = F.col("room"), F.col("size")
-    tiers = (
-        members.groupBy("blog_id", "size", "reach")
-        .count()
-        .withColumn("room", F.sum("count").over(busier_first))
-        .where((room >= min_shared) & _reaches(room, min_jaccard, size))
-        .select("blog_id", "reach", "room")
-    )
-    proposers = join_lookup(members, tiers, ["blog_id", "reach"])
-
-    # The overlap must be this part of the two sizes together, so twice that of the smaller one.
-    needed = min_jaccard / (1 + min_jaccard)
+    blog = F.struct("cutoff", "blog_id", "size", "held_back")
     slices = F.ceil(F.col("reach") / blogs_per_slice)
-    blog = F.struct("size", "blog_id", "room")
-    small = proposers.where(_reaches(room, 2 * needed, size)).select(
+    proposers = members.where(F.col("reach") <= F.col("cutoff"))
+    in_own_slice = proposers.select(
         "user_id", F.pmod(F.xxhash64("blog_id"), slices).alias("slice"), blog.alias("a")
     )
-    large = proposers.select(
+    in_every_slice = proposers.select(
         "user_id", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), blog.alias("b")
     )
-    both_sizes = F.col("a.size") + F.col("b.size")
+    smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+    at_most = F.col("shared") + F.col("held_back")
     return (
-        small.join(large, ["user_id", "slice"])
-        .where((F.col("a") < F.col("b")) & _reaches(F.least("a.room", "b.room"), needed, both_sizes))
-        .select("a.blog_id", "b.blog_id", both_sizes)
-        .toDF("small", "large", "both_sizes")
-        .distinct()
+        in_own_slice.join(in_every_slice, ["user_id", "slice"])
+        .where((F.col("a") < F.col("b")) & _is_enough(smaller, larger, min_jaccard, min_shared))
+        .select("a.blog_id", "b.blog_id", smaller + larger, "a.held_back")
+        .toDF(*_PAIR, "held_back")
+        .groupBy(*_PAIR, "held_back")
+        .agg(F.count("*").alias("shared"))
+        .where(_is_enough(at_most, F.col("both_sizes") - at_most, min_jaccard, min_shared))
+        .drop("held_back")
     )
 
 
@@ -97,6 +89,36 @@ def _shareable(likers: DataFrame, min_shared: int) -> DataFrame:
     return join_lookup(sized, reaches.where(F.col("reach") > 1), ["user_id"])
 
 
-def _reaches(part: Column, share: Fraction, whole: Column) -> Column:
-    """Test ``part / whole >= share`` in integers, so that the boundary is exact."""
-    return part * share.denominator >= whole * share.numerator
+def _cutoffs(shareable: DataFrame, min_jaccard: Fraction, min_shared: int) -> DataFrame:
+    """Give each blog the greatest reach that has to propose, and count the likers ``held_back``.
+
+    Likers are ranked in tiers of equal reach. Different reaches add up to at most the N rows, so
+    even the largest audience has fewer than sqrt(2N) tiers.
+    """
+    so_far = F.sum("count").over(Window.partitionBy("blog_id").orderBy(F.desc("reach")))
+    return (
+        shareable.groupBy("blog_id", "size", "reach")
+        .count()
+        .withColumn("so_far", so_far)
+        .where(_is_enough(F.col("so_far"), F.col("size"), min_jaccard, min_shared))
+        .groupBy("blog_id")
+        .agg(
+            F.max("reach").alias("cutoff"),
+            F.min(F.col("so_far") - F.col("count")).alias("held_back"),
+        )
+    )
+
+
+def _held_back_matches(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Give one row for each liker that ``one`` held back and ``other`` has too."""
+    held_back = members.where(F.col("reach") > F.col("cutoff"))
+    asked = pairs.join(held_back.select(F.col("blog_id").alias("one"), "user_id"), "one")
+    likers = members.select(F.col("blog_id").alias("other"), "user_id")
+    found = join_lookup(asked, likers, ["other", "user_id"], "left_semi")
+    return found.select(*_PAIR, F.lit(1).alias("shared"))
+
+
+def _is_enough(shared: Column, either: Column, min_jaccard: Fraction, min_shared: int) -> Column:
+    """Test both minimums in integers, so that the boundary is exact."""
+    reaches_share = shared * min_jaccard.denominator >= either * min_jaccard.numerator
+    return (shared >= min_shared) & reaches_share
