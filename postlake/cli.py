@@ -212,9 +212,11 @@ _ARGUMENTS: dict[str, dict[str, dict]] = {
     "quarantine": {"quarantine": {"help": "a new folder for the rejected lines"}},
     "refusals": {"refusals": {"help": "a new folder for the keys that repeat"}},
     "statement": {"statement": {"help": "SQL that names the table, with or without its database"}},
-    "name": {"name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"}},
+    "name": {
+        "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
+    },
     "threshold": {"threshold": {"type": int, "help": "how often a word must occur to be listed"}},
-    "size": {"--size": {"type": int, "default": DEFAULT_SIZE, "help": "default: %(default)s posts"}},
+    "size": {"--size": {"type": int, "default": DEFAULT_SIZE, "help": "default: %(default)s"}},
     "seed": {"--seed": {"type": int, "default": DEFAULT_SEED, "help": "default: %(default)s"}},
     "table": {
         "--table": {"default": DEFAULT_NAME, "help": "database.table; default: %(default)s"},

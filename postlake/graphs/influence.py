@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from postlake.operators.joins import join_lookup, join_null_safe
 from postlake.operators.likes import likes_between_people
 from postlake.scratch import Scratch, settle
+from postlake.session import shuffle_partitions
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -36,8 +37,8 @@ def influence_scores(
 
         pool = held.where(F.col("target").isNull()).select("amount").scalar()
         score = pool / population + F.zeroifnull("amount")
-        earned = held.withColumnRenamed("target", "user_id")
-        return settle(people.join(earned, "user_id", "left").select("user_id", score.alias("score")))
+        earned = people.join(held.withColumnRenamed("target", "user_id"), "user_id", "left")
+        return settle(earned.select("user_id", score.alias("score")))
 
 
 def _people(likes: DataFrame) -> DataFrame:
@@ -57,15 +58,15 @@ def _flows(likes: DataFrame, people: DataFrame, population: int, damping: float)
     The pool belongs to everyone equally, so it is passed on as the average person's score is.
     """
     pool = F.lit(None).cast("long")
-    to_authors = join_lookup(likes.withColumnRenamed("liker_id", "user_id"), people, ["user_id"])
-    personal = to_authors.select(
+    givers = join_lookup(likes.withColumnRenamed("liker_id", "user_id"), people, ["user_id"])
+    to_authors = givers.select(
         "user_id",
         "received",
         F.col("author_id").alias("target"),
         (damping * F.col("count") / F.col("given")).alias("own_share"),
-    ).union(
-        people.select("user_id", "received", pool, 1 - damping * F.signum("given")),
     )
+    unclaimed = F.when(F.col("given") > 0, 1 - damping).otherwise(1.0)
+    personal = to_authors.union(people.select("user_id", "received", pool, unclaimed))
     as_self_and_pool = F.stack(
         F.lit(2), "user_id", "own_share", pool, F.col("own_share") / population
     )
@@ -104,7 +105,7 @@ def _follow(flows: DataFrame, iterations: int, scratch: Scratch) -> DataFrame:
 
     The flows are shuffled and sorted once; an iteration moves only the amounts.
     """
-    partitions = int(flows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(flows.sparkSession)
     flows = flows.repartition(partitions, "outlet").sortWithinPartitions("outlet").persist()
     try:
         pool = flows.where(F.col("target").isNull()).select("target", "slices").distinct()

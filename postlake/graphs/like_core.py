@@ -42,4 +42,5 @@ def _count_partners(partnerships: DataFrame) -> DataFrame:
 
 
 def _among(partnerships: DataFrame, column: str, authors: DataFrame) -> DataFrame:
-    return join_lookup(partnerships, authors.select("author_id").toDF(column), [column], "left_semi")
+    ids = authors.select(F.col("author_id").alias(column))
+    return join_lookup(partnerships, ids, [column], "left_semi")

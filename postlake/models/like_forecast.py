@@ -4,7 +4,7 @@ The target is ln(1 + likes), as a few posts draw thousands of times more likes t
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -66,16 +66,15 @@ class LikeModel:
     intercept: float
     weights: Mapping[str, float]
 
-    def predict(self, posts: DataFrame, *kept: Column) -> DataFrame:
-        """Give each post's key, any ``kept`` columns, and its ``predicted_log_likes``.
+    def predict(self, posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Give each post's key, the columns to ``keep``, and its ``predicted_log_likes``.
 
         A blog or author that training never saw counts as ordinary.
         """
-        shown = [*POST_KEY, *kept]
-        featured = self.history.add_features(posts.select(*shown, *_facts()), in_training=False)
+        featured = self.history.add_features(_facts(posts, *keep), in_training=False)
         terms = (F.col(name) * weight for name, weight in self.weights.items())
         prediction = F.greatest(F.lit(0.0), sum(terms, F.lit(self.intercept)))
-        return featured.select(*posts.select(shown).columns, prediction.alias("predicted_log_likes"))
+        return featured.select(*POST_KEY, *keep, prediction.alias("predicted_log_likes"))
 
 
 @dataclass(frozen=True)
@@ -90,9 +89,10 @@ class LikeForecast:
 def fit_like_model(posts: DataFrame) -> LikeModel:
     """Learn from the posts. Copies of a post count once, so they cannot outweigh the others."""
     # A decimal, so that its sums do not depend on the order of the rows.
-    target = F.log1p(_likes()).cast("decimal(8,6)").alias("log_likes")
+    target = F.log1p(_likes()).cast("decimal(8,6)")
+    facts = _facts(posts.withColumn("log_likes", target), "log_likes")
     with Scratch(posts.sparkSession, "like-model") as scratch:
-        examples = scratch.settle(posts.select(*POST_KEY, *_facts(), target).distinct())
+        examples = scratch.settle(facts.distinct())
         count, mean, typical_year = examples.agg(
             F.count("*"), F.zeroifnull(F.avg("log_likes")).cast("double"), F.median("post_year")
         ).first()
@@ -111,10 +111,11 @@ def forecast_likes(posts: DataFrame) -> LikeForecast:
     The predictions are ``(blog_id, post_id, likes, predicted_log_likes)``. The baseline always
     predicts the mean of the training rows.
     """
+    posts = posts.withColumn("likes", _likes())
     training, held_out = posts.where(~is_held_out_post()), posts.where(is_held_out_post())
-    predictions = settle(fit_like_model(training).predict(held_out, _likes().alias("likes")))
+    predictions = settle(fit_like_model(training).predict(held_out, keep=["likes"]))
 
-    mean = training.agg(F.avg(F.log1p(_likes()))).first()[0] or 0.0
+    mean = training.agg(F.avg(F.log1p("likes"))).first()[0] or 0.0
     guesses = (F.col("predicted_log_likes"), F.lit(mean))
     errors = (F.sqrt(F.avg((guess - F.log1p("likes")) ** 2)) for guess in guesses)
     rmse, baseline_rmse = predictions.agg(*errors).first()
@@ -126,13 +127,13 @@ def _likes() -> Column:
     return list_length(F.col("liker_ids"))
 
 
-def _facts() -> list[Column]:
-    """All that the model gets to know about a post, besides its key."""
-    return [
-        F.col("author_id"),
+def _facts(posts: DataFrame, *keep: str) -> DataFrame:
+    """Narrow the posts to all that the model gets to know about them."""
+    return posts.select(
+        *dict.fromkeys([*POST_KEY, *_OWNERS, *keep]),
         F.year(clock_time(F.col("date_gmt"))).alias("post_year"),
         F.log1p(F.zeroifnull(F.length("content"))).alias("log_length"),
-    ]
+    )
 
 
 def _track_records(examples: DataFrame, owner: str) -> DataFrame:

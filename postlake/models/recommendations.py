@@ -17,6 +17,7 @@ from postlake.operators.grouping import number_rows, top_per_group
 from postlake.operators.joins import join_lookup
 from postlake.operators.likes import blog_likers
 from postlake.scratch import Scratch, settle
+from postlake.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -106,7 +107,7 @@ def _places_up_to(rows: DataFrame, last: Column) -> DataFrame:
     first = F.col("first_place")
     return (
         rows.withColumn("first_place", F.explode(F.sequence(F.lit(1), last, chunk)))
-        .repartition("user_id", "first_place")
+        .repartition(shuffle_partitions(rows.sparkSession), "user_id", "first_place")
         .withColumn("place", F.explode(F.sequence(first, F.least(first + chunk - 1, last))))
     )
 

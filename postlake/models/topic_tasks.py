@@ -51,7 +51,8 @@ def encode(vocabulary: Broadcast, batches: Batches) -> Batches:
         starts = np.searchsorted(cells // size, np.arange(len(batch) + 1))
         bags = batch.drop_columns("terms")
         for name, values in {"term_ids": cells % size, "counts": counts}.items():
-            bags = bags.append_column(name, pa.ListArray.from_arrays(starts, values.astype("int32")))
+            lists = pa.ListArray.from_arrays(starts, values.astype(np.int32))
+            bags = bags.append_column(name, lists)
         yield bags
 
 

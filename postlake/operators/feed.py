@@ -11,6 +11,9 @@ from postlake.operators.grouping import greatest_per_group, least_per_group
 from postlake.operators.joins import join_lookup
 from postlake.schema import POST_KEY, VERSION_COLUMNS
 
+# About 100 MB as a hash table on every executor.
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 def batch_numbers(feed: DataFrame) -> list[int]:
     """List the feed's batches in the order of their arrival. There is one per export run."""
@@ -70,16 +73,24 @@ def replaced_rows(
     return earlier.select(*columns).unionByName(exported.select(*columns))
 
 
-def preview_changes(posts: DataFrame, feed: DataFrame) -> DataFrame:
+def preview_changes(
+    posts: DataFrame, feed: DataFrame, max_broadcast_keys: int = _MAX_BROADCAST_KEYS
+) -> DataFrame:
     """Say whether each delivered post is 'new', 'changed' or 'unchanged', and how its likers moved.
 
     Both sides are broken down into facts about a post: one for its fingerprint and one per liker.
     Grouping the facts shows which side knows them, however often a key repeats in ``posts``.
+
+    The keys of a small feed are broadcast, so that only the delivered posts need a fingerprint.
+    For a larger feed all posts get one, which keeps their texts out of the join's shuffle.
     """
     compared = [*POST_KEY, post_fingerprint().alias("fingerprint"), "liker_ids"]
     newest = newest_states(feed.select(*compared, *VERSION_COLUMNS))
-    delivered_keys = feed.select(*POST_KEY).distinct()
-    before = join_lookup(posts.select(*compared), delivered_keys, POST_KEY, "left_semi")
+    keys = feed.select(*POST_KEY).distinct()
+    if feed.count() <= max_broadcast_keys:
+        before = posts.join(F.broadcast(keys), list(POST_KEY), "left_semi").select(*compared)
+    else:
+        before = join_lookup(posts.select(*compared), keys, POST_KEY, "left_semi")
 
     is_liker = F.col("liker_id").isNotNull()
     was, now = F.col("was"), F.col("feed_id").isNotNull()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postlake.functions.values import list_length, or_no_ids, percentage
 from postlake.operators.cleaning import typed
 from postlake.operators.grouping import top_per_group
-from postlake.operators.joins import join_lookup, join_null_safe
+from postlake.operators.joins import join_lookup
 from postlake.schema import POST_KEY
 
 
@@ -152,7 +152,7 @@ def most_liked_posts(posts: DataFrame, limit: int = 3) -> DataFrame:
     )
     totals = liked.groupBy("blog_id").agg(F.sum("likes").alias("total"))
     top = top_per_group(liked, ["blog_id"], [F.desc("likes"), "post_id"], limit)
-    return join_null_safe(top, totals, ["blog_id"]).select(
+    return top.join(totals, "blog_id").select(
         "blog_id", "place", "post_id", "likes", (F.col("likes") / F.col("total")).alias("share")
     )
 

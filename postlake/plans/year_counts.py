@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.operators.blogs import blog_year_counts, yearly_totals
+from postlake.operators.blogs import yearly_totals
 from postlake.operators.cleaning import typed
-from postlake.operators.feed import newer_than, newest_states, replaced_rows
-from postlake.schema import POST_KEY, VERSION_COLUMNS
+from postlake.plans.current_posts import CurrentPosts
 from postlake.scratch import Scratch
 from postlake.sources.journal import Journal, Ledger
 
@@ -19,21 +18,17 @@ class BlogYearCounts:
     def __init__(self, posts: DataFrame, path: str) -> None:
         self._posts = posts
         self._journal = Journal(posts.sparkSession, path)
+        self._years = CurrentPosts(self._journal, "year", "int")
         self._counts = Ledger(
             self._journal, "counts", "blog_id bigint, year int, posts bigint", _COUNTED
         )
-        self._delivered = Ledger(
-            self._journal,
-            "delivered",
-            "blog_id bigint, post_id bigint, exported_at timestamp_ntz, feed_id bigint, year int",
-            POST_KEY,
-        )
 
     def build(self) -> None:
-        """Count the full export, unless that has been done."""
+        """Count the full export, unless that has been done. Nothing else reads it."""
         if self._journal.is_empty():
             with self._journal.step() as entry:
-                self._counts.write(entry, blog_year_counts(self._posts))
+                years = self._years.begin(entry, typed(self._posts))
+                self._counts.write(entry, _summed(years.withColumn("posts", F.lit(1))))
 
     def refresh(self, deliveries: DataFrame) -> None:
         """Count each delivered post in the year of its newest state, and no longer where it was.
@@ -42,20 +37,12 @@ class BlogYearCounts:
         that fails leaves the counts as they were.
         """
         self.build()
-        versions = typed(deliveries).select(*POST_KEY, *VERSION_COLUMNS, "year")
         with Scratch(self._journal.spark, "year-counts") as scratch, self._journal.step() as entry:
-            states = scratch.settle(newest_states(versions))
-            held = self._delivered.read(states)
-            winners = scratch.settle(newer_than(states, held))
-            leaving = replaced_rows(winners, typed(self._posts), held, _COUNTED)
+            moves = self._years.advance(entry, typed(deliveries), scratch)
             changes = scratch.settle(
-                _summed(
-                    winners.select(*_COUNTED, F.lit(1).alias("posts")),
-                    leaving.withColumn("posts", F.lit(-1)),
-                ).where(F.col("posts") != 0)
+                _summed(moves.withColumnRenamed("sign", "posts")).where(F.col("posts") != 0)
             )
-            self._counts.write(entry, _summed(self._counts.read(changes), changes))
-            self._delivered.write(entry, winners)
+            self._counts.write(entry, _summed(self._counts.read(changes).unionByName(changes)))
 
     def read(self) -> DataFrame:
         """Return ``(blog_id, year, posts)`` for the counts that are not zero."""
@@ -66,5 +53,5 @@ class BlogYearCounts:
         return yearly_totals(self.read())
 
 
-def _summed(some: DataFrame, others: DataFrame) -> DataFrame:
-    return some.unionByName(others).groupBy(*_COUNTED).agg(F.sum("posts").alias("posts"))
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_COUNTED).agg(F.sum("posts").alias("posts"))

@@ -69,7 +69,9 @@ def post_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_SAME_POST = " AND ".join(f"was.{name} IS NOT DISTINCT FROM now.{name}" for name in EXPORTED_POST.names)
+_SAME_POST = " AND ".join(
+    f"was.{name} IS NOT DISTINCT FROM now.{name}" for name in EXPORTED_POST.names
+)
 POST_FEED_CHANGES_SQL = f"""
 SELECT blog_id, post_id, feed_id, status,
        (list_unique(old_likers || new_likers) - list_unique(old_likers))::BIGINT AS likers_gained,

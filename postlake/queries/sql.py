@@ -35,7 +35,8 @@ def parsed_lines() -> str:
         if sql_type := integer_types.get(field.dataType.simpleString()):
             unfit.append(f"({value} IS NOT NULL AND {field.name} IS NULL)")
             pattern = r"\[((-?\d+|null),?)*\]" if sql_type.endswith("[]") else r"-?\d+"
-            value = f"if(regexp_full_match({written}, '{pattern}'), try({written}::{sql_type}), NULL)"
+            is_bare = f"regexp_full_match({written}, '{pattern}')"
+            value = f"if({is_bare}, try({written}::{sql_type}), NULL)"
         columns.append(f"{value} AS {field.name}")
     return f"""(
     SELECT *, {" OR ".join(unfit)} AS mistyped
@@ -52,7 +53,7 @@ def typed(source: str = "posts") -> str:
             nullif(lang, '') AS lang,
             CASE WHEN regexp_full_match(comment_count, ' *[+-]?\d+ *')
                  THEN try_cast(comment_count AS INTEGER) END AS comment_count),
-            CASE WHEN regexp_full_match(date_gmt, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){{2}}')
+            CASE WHEN date_gmt SIMILAR TO '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){{2}}'
                   AND date_gmt >= '0001' THEN try_cast(date_gmt AS TIMESTAMP) END AS published_at
         FROM {source})
 )"""
@@ -61,7 +62,7 @@ def typed(source: str = "posts") -> str:
 def flattened(source: str = "posts") -> str:
     """State ``postlake.operators.cleaning.flattened`` as a subquery that keeps other columns."""
     lists = ", ".join(
-        f"CASE WHEN {name} IS NOT NULL THEN coalesce(array_to_string({name}, ','), '') END AS {name}"
+        f"if({name} IS NULL, NULL, coalesce(array_to_string({name}, ','), '')) AS {name}"
         for name in ("liker_ids", "commenter_ids")
     )
     return f"(SELECT * REPLACE (post_day AS date_gmt, {lists}) FROM {typed(source)})"

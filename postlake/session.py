@@ -1,4 +1,4 @@
-"""Session settings that hold for a single step of a job."""
+"""Reading session settings, and changing them for a single step of a job."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -20,3 +20,11 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the session's number of shuffle partitions.
+
+    A shuffle that names its number is not merged into fewer tasks for having few bytes.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ time.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import takewhile
@@ -40,9 +40,11 @@ class Journal:
 
     def newest_first(self) -> Iterator[Entry]:
         """Yield the finished steps backwards. Only those that are asked for are looked at."""
-        for name in reversed(filesystem.find(self.spark, self.path, "[0-9]*")):
-            if filesystem.exists(self.spark, f"{self.path}/{name}/{_FINISHED}"):
-                yield Entry(int(name.split("-")[0]), f"{self.path}/{name}")
+        return self._marked(reversed(self._folders()))
+
+    def first(self) -> Entry:
+        """Return the oldest finished step. There must be one."""
+        return next(self._marked(self._folders()))
 
     def finished(self, after: int = -1) -> list[Entry]:
         """Return the finished steps with a number above ``after``, oldest first."""
@@ -64,6 +66,14 @@ class Journal:
         yield entry
         filesystem.write_text(self.spark, f"{entry.path}/{_FINISHED}", "")
 
+    def _folders(self) -> list[str]:
+        return filesystem.find(self.spark, self.path, "[0-9]*")
+
+    def _marked(self, folders: Iterable[str]) -> Iterator[Entry]:
+        for name in folders:
+            if filesystem.exists(self.spark, f"{self.path}/{name}/{_FINISHED}"):
+                yield Entry(int(name.split("-")[0]), f"{self.path}/{name}")
+
 
 class Ledger:
     """Rows with a key, kept current by the steps of a journal.
@@ -93,16 +103,20 @@ class Ledger:
             rows = greatest_per_group(rows, self._key, ["step"])
         return rows.drop("step")
 
-    def write(self, entry: Entry, changed: DataFrame) -> None:
-        """Store new or changed rows, one per key, as a part of the running step."""
+    def write(self, entry: Entry, changed: DataFrame) -> DataFrame:
+        """Store new or changed rows, one per key, in the running step and return them from there.
+
+        ``read`` does not show them before the step is finished.
+        """
         rows = changed.select(*self._schema.names, F.lit(entry.number).alias("step"))
         rows = rows.to(self._stored_schema)
-        folders = self._folders()
-        if len(folders) < self._fold_after:
-            rows.write.parquet(f"{entry.path}/{self._name}/changed")
-        else:
-            folded = greatest_per_group(self._read(folders).unionByName(rows), self._key, ["step"])
-            folded.write.parquet(f"{entry.path}/{self._name}/all")
+        folders, part = self._folders(), "changed"
+        if len(folders) >= self._fold_after:
+            rows = greatest_per_group(self._read(folders).unionByName(rows), self._key, ["step"])
+            part = "all"
+        path = f"{entry.path}/{self._name}/{part}"
+        rows.write.parquet(path)
+        return self._read([path]).where(F.col("step") == entry.number).drop("step")
 
     def _folders(self) -> list[str]:
         spark, folders = self._journal.spark, []

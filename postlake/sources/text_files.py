@@ -34,7 +34,8 @@ def oversized_files(scan: DataFrame) -> Column | None:
     limit = max(2 * size // cores, _WORTH_DEALING_BYTES)
     if size <= limit:
         return None
-    return F.col("_metadata.file_name").rlike(_UNSPLITTABLE) & (F.col("_metadata.file_size") > limit)
+    file = F.col("_metadata")
+    return file["file_name"].rlike(_UNSPLITTABLE) & (file["file_size"] > limit)
 
 
 def dealt_out(lines: DataFrame) -> DataFrame:

@@ -49,12 +49,13 @@ class HourlyActivity(RecordingJob):
     def _record(self, delivery: DataFrame, entry: Entry) -> None:
         with Scratch(self._spark, "activity") as scratch:
             rows = scratch.settle(delivery)
-            batches = scratch.settle(
+            newest = (
                 self._batches.read()
                 .union(rows.select("batch_no", "exported_at"))
                 .groupBy("batch_no")
                 .agg(F.max("newest").alias("newest"))
             )
+            batches = self._batches.write(entry, newest)
             # The window runs over one row per export run.
             earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
             deadline = F.max("newest").over(earlier) - F.lit(self._lateness)
@@ -76,4 +77,3 @@ class HourlyActivity(RecordingJob):
                 .agg(F.sum("deliveries").alias("deliveries"), F.sum("late").alias("late"))
             )
             self._hours.write(entry, corrected)
-            self._batches.write(entry, batches)

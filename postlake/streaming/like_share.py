@@ -1,12 +1,11 @@
 """The share of likes from non-authors, kept current as posts change and readers start to write."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlake.operators.feed import newer_than, newest_states, replaced_rows
-from postlake.operators.likes import author_ids, like_totals, likes_and_authorship
-from postlake.schema import POST_KEY, VERSION_COLUMNS
+from postlake.operators.likes import like_totals
+from postlake.plans.current_posts import CurrentPosts
 from postlake.scratch import Scratch
 from postlake.sources.journal import Entry, Ledger
 from postlake.streaming.base import CATCH_UP, RecordingJob, Schedule
@@ -26,23 +25,19 @@ class RunningLikeShare(RecordingJob):
         super().__init__(posts.sparkSession, path)
         self._posts = posts
         journal = self._journal
-        self._delivered = Ledger(
-            journal,
-            "delivered",
-            "blog_id bigint, post_id bigint, exported_at timestamp_ntz, feed_id bigint, "
-            "liker_ids array<bigint>",
-            POST_KEY,
-        )
+        self._lists = CurrentPosts(journal, "liker_ids", "array<bigint>")
         self._users = Ledger(
             journal, "users", "user_id bigint, likes bigint, is_author boolean", ["user_id"]
         )
         self._totals = Ledger(journal, "totals", "is_author boolean, likes bigint", ["is_author"])
 
     def start(self, feed: DataFrame, schedule: Schedule = CATCH_UP) -> StreamingQuery:
-        """Start following a feed stream. The first start counts the full export beforehand."""
+        """Start following a feed stream. Only the first start reads the full export."""
         if self._journal.is_empty():
-            with Scratch(self._spark, "like-share") as scratch, self._journal.step() as entry:
-                self._apply(likes_and_authorship(self._posts), entry, scratch)
+            with self._journal.step() as entry:
+                likes = _likes(self._lists.begin(entry, self._posts), F.lit(1))
+                users = self._users.write(entry, _per_user(likes.union(_authors(self._posts))))
+                self._totals.write(entry, _per_kind(users))
         return self._follow(feed, schedule)
 
     def read(self) -> DataFrame:
@@ -50,42 +45,37 @@ class RunningLikeShare(RecordingJob):
         return like_totals(self._totals.read())
 
     def _record(self, delivery: DataFrame, entry: Entry) -> None:
-        with Scratch(self._spark, "like-share") as scratch:
-            lists = delivery.select(*POST_KEY, *VERSION_COLUMNS, "liker_ids")
-            states = scratch.settle(newest_states(lists))
-            held = self._delivered.read(states)
-            winners = scratch.settle(newer_than(states, held))
-            replaced = replaced_rows(winners, self._posts, held, ["liker_ids"])
-            authors = author_ids(delivery).select("author_id", F.lit(0), F.lit(True))
-            changes = _likes(winners, 1).union(_likes(replaced, -1)).union(authors)
-            self._apply(_per_user(changes), entry, scratch)
-            self._delivered.write(entry, winners)
-
-    def _apply(self, changes: DataFrame, entry: Entry, scratch: Scratch) -> None:
         """Add each user's change to their stored row, and move the totals by the difference."""
-        changes = scratch.settle(changes)
-        before = self._users.read(changes)
-        after = scratch.settle(_per_user(before.unionByName(changes)))
-        totals = (
-            self._totals.read()
-            .union(before.select("is_author", -F.col("likes")))
-            .union(after.select("is_author", "likes"))
-            .groupBy("is_author")
-            .agg(F.sum("likes").alias("likes"))
-        )
-        self._users.write(entry, after)
-        self._totals.write(entry, totals)
+        with Scratch(self._spark, "like-share") as scratch:
+            likes = _likes(self._lists.advance(entry, delivery, scratch), F.col("sign"))
+            changes = scratch.settle(_per_user(likes.union(_authors(delivery))))
+            before = self._users.read(changes)
+            after = self._users.write(entry, _per_user(before.unionByName(changes)))
+            moved = (
+                self._totals.read()
+                .union(before.select("is_author", -F.col("likes")))
+                .union(after.select("is_author", "likes"))
+            )
+            self._totals.write(entry, _per_kind(moved))
 
 
-def _likes(posts: DataFrame, sign: int) -> DataFrame:
+def _likes(posts: DataFrame, weight: Column) -> DataFrame:
     return posts.select(
         F.explode("liker_ids").alias("user_id"),
-        F.lit(sign).alias("likes"),
+        weight.alias("likes"),
         F.lit(False).alias("is_author"),
     )
 
 
+def _authors(posts: DataFrame) -> DataFrame:
+    return posts.where(F.col("author_id").isNotNull()).select("author_id", F.lit(0), F.lit(True))
+
+
 def _per_user(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(
         F.sum("likes").alias("likes"), F.bool_or("is_author").alias("is_author")
     )
+
+
+def _per_kind(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("is_author").agg(F.sum("likes").alias("likes"))

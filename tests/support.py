@@ -58,6 +58,13 @@ def write_lines(path: Path, lines: Iterable[str | dict]) -> str:
     return str(path)
 
 
+def written_records(folder: Path) -> list[dict]:
+    """The objects in a folder's plain and gzipped JSON-lines files."""
+    texts = [file.read_bytes() for file in folder.glob("*.json")]
+    texts += [gzip.decompress(file.read_bytes()) for file in folder.glob("*.json.gz")]
+    return sorted((json.loads(line) for text in texts for line in text.splitlines()), key=str)
+
+
 def local_path(location: str) -> Path:
     return Path(location.removeprefix("file:"))
 
@@ -90,7 +97,8 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """Compare column names, types and all rows, in any order."""
     expected = run_sql(statement, data_dir)
     columns = [(name, str(sql_type)) for name, sql_type, *_ in expected.description]
-    assert [(name, _DUCKDB_TYPES[data_type]) for name, data_type in frame.dtypes] == columns, columns
+    found = [(name, _DUCKDB_TYPES[data_type]) for name, data_type in frame.dtypes]
+    assert found == columns, (found, columns)
     assert_same_rows(frame.collect(), expected.fetchall())
 
 

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from postlake.operators import sketches
 from postlake.queries import estimates, sql
+from postlake.schema import EXPORTED_POST
 from postlake.session import settings
 from tests.support import dataset_rows, post, posts_frame, rows_of, run_sql
 
 
 def generated_posts(spark, count, **expressions):
     """Posts whose named columns are SQL expressions of the row number ``id``."""
-    blank = posts_frame(spark, [post(1, 1)]).schema
-    columns = (F.expr(expressions.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in blank)
+    columns = (
+        F.expr(expressions.get(field.name, "NULL")).cast(field.dataType).alias(field.name)
+        for field in EXPORTED_POST
+    )
     return spark.range(count).select(*columns)
 
 
@@ -28,7 +31,8 @@ def test_people_are_counted_within_five_percent_at_every_level(spark, data_dir):
     ).fetchall():
         for group in (("lang_year", lang, year), ("lang", lang, None), ("all", None, None)):
             groups[group].append(people)
-    found = {row[:3]: row[3:] for row in estimates.approx_distinct_people(spark, data_dir).collect()}
+    totals = estimates.approx_distinct_people(spark, data_dir).collect()
+    found = {row[:3]: row[3:] for row in totals}
     assert found.keys() == groups.keys() | {("all", None, None)}
     for group, (posts, *estimated) in found.items():
         authors = {author for author, _ in groups[group]}
@@ -76,7 +80,8 @@ def assert_heavy_words(found, exact):
 
 
 def test_frequent_words_are_all_found(spark, data_dir):
-    counts = run_sql(f"SELECT word, count(*) FROM {sql.words('posts', 'content')} GROUP BY 1", data_dir)
+    words = sql.words("posts", "content")
+    counts = run_sql(f"SELECT word, count(*) FROM {words} GROUP BY word", data_dir)
     found = estimates.approx_frequent_words(spark, data_dir).collect()
     assert_heavy_words(found, Counter(dict(counts.fetchall())))
 

@@ -50,7 +50,8 @@ def test_only_exact_real_times_are_read(spark):
 
 
 def test_only_signed_digits_within_32_bits_are_numbers(spark):
-    unreadable = [None, "", " ", "n/a", "1,204", "1.0", "1e3", "2147483648", "\t7", "7\n", "- 1", "٣"]
+    unreadable = [None, "", " ", "n/a", "1,204", "1.0", "1e3", "2147483648"]
+    unreadable += ["\t7", "7\n", "- 1", "٣"]
     readable = {" 7": 7, "3 ": 3, "012": 12, "-1": -1, "+5": 5, "-2147483648": -(2**31)}
     assert_maps(spark, values.whole_number, readable | dict.fromkeys(unreadable))
 
@@ -105,8 +106,8 @@ def test_terms_are_letters_and_pairs_of_unspaced_characters(spark):
 
 
 def test_a_draw_is_the_start_of_an_md5(spark):
-    ids = [0, -7, 2**63 - 1]
-    expected = {id_: int(hashlib.md5(f"42:{id_}".encode()).hexdigest()[:8], 16) / 2**32 for id_ in ids}
+    digests = {id_: hashlib.md5(f"42:{id_}".encode()).hexdigest() for id_ in (0, -7, 2**63 - 1)}
+    expected = {id_: int(digest[:8], 16) / 2**32 for id_, digest in digests.items()}
     assert_maps(spark, lambda id_: draw(42, id_), expected, "bigint")
 
 

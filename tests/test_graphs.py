@@ -92,7 +92,9 @@ def test_a_long_chain_and_a_busy_author_each_make_one_network(spark):
 def test_no_similar_pair_is_missed(spark, min_jaccard, min_shared):
     rng, threshold = random.Random(2), Fraction(min_jaccard)
     weights = [1 / (1 + user) for user in range(60)]
-    audiences = [set(rng.choices(range(60), weights, k=rng.choice([2, 4, 9, 40]))) for _ in range(150)]
+    audiences = [
+        set(rng.choices(range(60), weights, k=rng.choice([2, 4, 9, 40]))) for _ in range(150)
+    ]
     audiences += [{100, 101, 102}, set(range(100, 115)), set(range(100, 116))]
     expected = [
         (a, b, len(one & other), len(one & other) / len(one | other))

@@ -1,12 +1,9 @@
 """The analysis, sampling and word count jobs, from files to files."""
 
-import gzip
-import json
 import logging
 
 import pytest
 
-from postlake.cli import main
 from postlake.operators.quality import RepeatedKeysError
 from postlake.plans.analysis import analyse_export, analyse_sample
 from postlake.plans.sampling import write_random_sample
@@ -16,12 +13,11 @@ from postlake.sources.json_lines import read_posts
 from tests.awkward_data import datasets
 from tests.support import (
     assert_same_rows,
-    delivery,
-    feed_frame,
     post,
     posts_frame,
     rows_of,
     write_lines,
+    written_records,
 )
 
 POSTS = [
@@ -34,12 +30,6 @@ POSTS = [
 ]
 
 
-def written_records(folder):
-    texts = [file.read_bytes() for file in folder.glob("*.json")]
-    texts += [gzip.decompress(file.read_bytes()) for file in folder.glob("*.json.gz")]
-    return sorted((json.loads(line) for text in texts for line in text.splitlines()), key=str)
-
-
 def test_the_analysis_loads_the_table_and_reports_every_figure(spark, table, tmp_path):
     export = write_lines(tmp_path / "posts.jsonl.gz", [*POSTS, "made-up damage", "more of it"])
     figures = analyse_export(spark, export, str(tmp_path / "report.md"), table)
@@ -133,30 +123,3 @@ def test_words_come_by_falling_count_from_the_threshold_up(spark, tmp_path):
     counted = count_words_in_files(spark, str(tmp_path), threshold=1).collect()
     assert counted == [("world", 2), ("goodbye", 1), ("hello", 1)]
     assert count_words_in_files(spark, str(tmp_path), threshold=2).collect() == [("world", 2)]
-
-
-def test_the_command_line_takes_a_table_through_its_life(spark, tmp_path, capsys):
-    def run(job, *paths):
-        table = ["--table", "from_shell.posts", "--location", str(tmp_path / "table")]
-        return main([job, *(str(tmp_path / path) for path in paths), *table])
-
-    write_lines(tmp_path / "twice.jsonl", POSTS * 2)
-    write_lines(tmp_path / "posts.jsonl", POSTS)
-    write_lines(tmp_path / "damaged.jsonl", [post(4, 1), post(4, 1), "made-up damage"])
-    feed = feed_frame(spark, [delivery(1, 1, 0, POSTS[0] | {"title": "edited"})])
-    feed.write.parquet(str(tmp_path / "feed"))
-
-    assert run("load", "twice.jsonl") == 1
-    assert run("analyse", "posts.jsonl", "report.md") == 0
-    assert run("salvage", "damaged.jsonl", "quarantine") == 0
-    assert "|duplicate|1|\n|loaded|1|\n|malformed|1|" in capsys.readouterr().out
-    assert run("merge", "feed") == run("compact") == run("export", "out") == 0
-    titles = [record.get("title") for record in written_records(tmp_path / "out")]
-    assert titles == ["edited", *[None] * 6]
-
-
-def test_the_command_line_prints_or_stores_a_result(spark, typical_dir, tmp_path, capsys):
-    assert main(["words", write_lines(tmp_path / "a.txt", ["b a b"]), "2"]) == 0
-    assert capsys.readouterr().out == "|word|n|\n|---|---|\n|b|2|\n"
-    assert main(["query", typical_dir, "post_count", "--output", str(tmp_path / "count")]) == 0
-    assert spark.read.parquet(str(tmp_path / "count")).first().posts > 0

@@ -36,7 +36,8 @@ def scanned_by_hand(line):
         return (*[None] * len(EXPORTED_POST), True, line)
 
     def fits(value, bits):
-        return value is None or (type(value) is int and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1))
+        limit = 2 ** (bits - 1)
+        return value is None or (type(value) is int and -limit <= value < limit)
 
     row, corrupt = [], False
     for field in EXPORTED_POST:

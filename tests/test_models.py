@@ -77,6 +77,20 @@ def test_held_out_reactions_do_not_change_the_forecast(spark, awkward_dir):
     assert before == after
 
 
+def test_copies_of_a_training_post_do_not_tilt_the_like_model(spark):
+    rng = random.Random(8)
+    posts = [post(n % 4, n, liker_ids=[7] * (3 * (n % 4) + rng.randrange(2))) for n in range(80)]
+    popular = post(0, 99, liker_ids=[7] * 500)
+    new_posts = posts_frame(spark, [post(blog, 100) for blog in (0, 3, 55)])
+    once, often = (
+        rows_of(like_forecast.fit_like_model(posts_frame(spark, rows)).predict(new_posts))
+        for rows in ([*posts, popular], posts + [popular] * 40)
+    )
+    assert once == often
+    quiet_blog, busy_blog, unknown_blog = (predicted for *_, predicted in once)
+    assert quiet_blog < unknown_blog < busy_blog
+
+
 @pytest.mark.parametrize("training_likes", [[], [0], [3], [3, 3]])
 def test_the_forecast_copes_with_next_to_no_training(spark, training_likes):
     posts = [post(1, 1, liker_ids=[7] * likes) for likes in training_likes] + [post(2, 5)]
@@ -132,8 +146,9 @@ def test_recommendations_equal_scoring_every_blog_for_every_user(spark, monkeypa
     likers, volume = Counter(b for _, b in links), Counter(home[b] for _, b in links)
     for user in {user for user, _ in links}:
         taste = Counter(home[blog] for liker, blog in links if liker == user)
+        pull = {place: taste[place] / volume[place] + 1 / len(links) for place in volume}
         scores = {
-            blog: n * (taste[home[blog]] / volume[home[blog]] + 1 / len(links)) / (taste.total() + 1)
+            blog: n * pull[home[blog]] / (taste.total() + 1)
             for blog, n in likers.items()
             if (user, blog) not in links
         }
@@ -144,7 +159,7 @@ def test_recommendations_equal_scoring_every_blog_for_every_user(spark, monkeypa
 
 def test_planted_subjects_are_found_in_each_language(spark):
     rng = random.Random(7)
-    subjects = {stem: [stem + letter for letter in "abcdefghijkl"] for stem in ("sea", "law", "pie")}
+    subjects = {stem: [stem + end for end in "abcdefghijkl"] for stem in ("sea", "law", "pie")}
     posts = [
         post(n, 1, lang=lang, url=stem, content=" ".join(["the"] * 9 + rng.choices(words, k=15)))
         for lang in ("en", None)

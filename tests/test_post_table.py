@@ -10,8 +10,9 @@ import pytest
 
 from postlake.operators.cleaning import flattened
 from postlake.operators.quality import RepeatedKeysError
-from postlake.plans import compaction, loading
+from postlake.plans import compaction, loading, reconciliation
 from postlake.plans.merging import merge_deliveries
+from postlake.plans.table_queries import run_statement
 from postlake.plans.year_counts import BlogYearCounts
 from postlake.sources import filesystem
 from postlake.sources.datasets import literal_rows
@@ -113,6 +114,46 @@ def test_files_are_sorted_by_day_and_a_range_reads_only_its_years(spark, table):
     assert "GreaterThanOrEqual(date_gmt" in final_plan(in_range)
 
 
+def test_plain_sql_needs_no_year_and_counts_a_last_day_in_full(spark, table):
+    times = ["2010-01-01 00:00:00", "2010-12-31 23:59:59", "2012-01-31 23:59:59"]
+    posts = [post(1, n, lang="en", date_gmt=at, comment_count="2") for n, at in enumerate(times)]
+    loading.load_posts(posts_frame(spark, [*posts, post(2, 1, like_count=9)]), table)
+    in_2010 = "date_gmt BETWEEN '2010-01-01 00:00:00' AND '2010-12-31 23:59:59'"
+    in_january = "date_gmt BETWEEN '2012-01-01' AND '2012-01-31'"
+    answers = {
+        f"SELECT lang, count(*) FROM posts WHERE {in_2010} GROUP BY lang": [("en", 2)],
+        f"SELECT sum(comment_count) FROM posts WHERE lang = 'en' AND {in_january}": [(2,)],
+        f"SELECT sum(like_count) / sum(comment_count) FROM {table.name}": [(1.5,)],
+    }
+    assert {text: run_statement(table, text).collect() for text in answers} == answers
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_reconciliation_finds_lost_doubled_moved_and_altered_posts(spark, table):
+    sound = [dated_post(1, "de"), dated_post(2), dated_post(3)]
+    exported = [*sound, dated_post(4), dated_post(5, ODD_LANG), post(1, 6, title="text")]
+    stored = [*sound, dated_post(3), dated_post(5, "fr"), post(1, 6, content="text")]
+    loading.store_all(posts_frame(spark, stored), table)
+
+    posts = posts_frame(spark, exported)
+    assert rows_of(reconciliation.compare_partitions(posts, table).drop("year")) == [
+        (None, 1, 1, False),
+        (ODD_LANG, 1, 0, False),
+        ("de", 1, 1, True),
+        ("en", 3, 3, False),
+        ("fr", 0, 1, False),
+    ]
+    differences = reconciliation.differing_posts(posts, table)
+    assert rows_of(differences, "post_id", "lang", "difference") == [
+        (3, "en", "changed"),
+        (4, "en", "missing"),
+        (5, ODD_LANG, "missing"),
+        (5, "fr", "extra"),
+        (6, None, "changed"),
+    ]
+    assert reconciliation.differing_posts(posts_frame(spark, stored), table).isEmpty()
+
+
 def test_an_exported_table_gives_back_its_posts(spark, table, tmp_path):
     posts = posts_frame(spark, datasets()["posts"])
     loading.store_all(posts, table)
@@ -216,6 +257,15 @@ def test_compaction_writes_files_of_the_target_size(spark, fragmented):
     assert len(unused) == 6
 
 
+def test_one_small_append_does_not_get_a_large_partition_rewritten(spark, fragmented):
+    fragmented.file_bytes = 120_000
+    compaction.compact(fragmented)
+    loading.store_all(posts_frame(spark, [dated_post(7)]), fragmented)
+    files = data_files(fragmented)
+    compaction.compact(fragmented)
+    assert data_files(fragmented) == files
+
+
 @pytest.mark.parametrize("step", [(filesystem, "write_text"), (PostTable, "_alter")])
 def test_a_stopped_compaction_loses_no_row_and_can_be_run_again(fragmented, monkeypatch, step):
     rows = rows_of(fragmented.read())
@@ -242,3 +292,10 @@ def test_stored_counts_follow_redated_posts_over_several_refreshes(spark, tmp_pa
     assert refreshed(moved, delivery(2, 1, 5, post(1, 3))) == [(None, 1), (2012, 2)]
     late, dated = delivery(3, 2, 1, dated_post(1, year=1999)), delivery(4, 2, 6, dated_post(3))
     assert refreshed(moved, late, dated) == [(2012, 3)]
+
+
+def test_stored_counts_do_not_need_the_export_again(spark, tmp_path):
+    BlogYearCounts(posts_frame(spark, [dated_post(1), dated_post(2)]), str(tmp_path)).build()
+    counts = BlogYearCounts(posts_frame(spark, []), str(tmp_path))
+    counts.refresh(feed_frame(spark, [delivery(1, 1, 0, dated_post(1, year=2013))]))
+    assert rows_of(counts.read(), "year", "posts") == [(2012, 1), (2013, 1)]

@@ -1,19 +1,25 @@
 """The plans hold up when one key has a third of the rows and nothing can be broadcast."""
 
+import random
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.queries import named_queries
-from postlake.operators import likes
+from postlake.operators import feed, likes, sketches
 from postlake.operators.cleaning import flattened
 from postlake.operators.grouping import number_rows
+from postlake.operators.joins import join_lookup
 from postlake.plans.compaction import partition_files
+from postlake.queries import named_queries
 from postlake.scratch import Scratch, shared_folder
 from postlake.session import settings
+from postlake.sources import json_lines, text_files
 from postlake.sources.datasets import read_dataset
-from tests.support import final_plan, local_path, rows_of
+from tests.awkward_data import DAMAGED_LINES, datasets
+from tests.support import final_plan, local_path, rows_of, write_lines
 
 # Shrinks Spark's size thresholds so that the test data behaves like a large input.
 AS_IF_LARGE = {
@@ -36,9 +42,65 @@ def test_a_busy_liker_is_split_over_tasks(spark, typical_dir, operator, busy_lik
         assert rows_of(operator(posts)) == expected
 
 
+def test_a_frequent_key_is_split_even_between_groupings_by_that_key(spark):
+    rows = spark.range(30_000).select("id", F.expr("if(id % 3 = 0, 0, id) AS key"))
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
+    totals = joined.groupBy("key").agg(F.sum(F.col("id") + F.col("count")))
+    with settings(spark, AS_IF_LARGE):
+        assert "skew=true" in final_plan(totals)
+
+
+@pytest.mark.parametrize("read", [json_lines.read_export, text_files.read_lines])
+def test_a_large_gzipped_file_is_worked_on_by_many_tasks(spark, tmp_path, monkeypatch, read):
+    objects = [line for line in DAMAGED_LINES if not line.startswith("[")]
+    write_lines(tmp_path / "large.jsonl.gz", datasets()["posts"] + objects)
+    write_lines(tmp_path / "small.jsonl.gz", datasets()["posts"][:1])
+    write_lines(tmp_path / "plain.jsonl", objects)
+    expected = rows_of(read(spark, str(tmp_path)))
+
+    monkeypatch.setattr(text_files, "_WORTH_DEALING_BYTES", 1000)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        dealt = read(spark, str(tmp_path))
+        assert rows_of(dealt) == expected
+        largest_task = dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest_task < len(expected) / 8
+
+
+@pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(10**6, True), (10, False)])
+def test_only_an_unsplittable_dataset_is_spread(spark, tmp_path, rows_per_group, is_shuffled):
+    cores = spark.sparkContext.defaultParallelism
+    noise = pa.table({"text": [random.randbytes(2**16) for _ in range(64 * cores)]})
+    pq.write_table(noise, tmp_path / "noise.parquet", row_group_size=rows_per_group)
+    rows = read_dataset(spark, str(tmp_path), "noise", spread=True).select(F.length("text"))
+    assert ("Exchange" in final_plan(rows)) == is_shuffled
+
+
+def test_an_author_filter_too_large_to_broadcast_gives_the_same_shares(spark, typical_dir):
+    posts = read_dataset(spark, typical_dir, "posts")
+    with settings(spark, AS_IF_LARGE):
+        broadcast = sketches.estimated_non_author_share(posts)
+        joined = sketches.estimated_non_author_share(posts, max_broadcast_blocks=1)
+        assert "BroadcastHashJoin" in final_plan(broadcast)
+        assert "Broadcast" not in final_plan(joined)
+        assert rows_of(broadcast) == rows_of(joined)
+
+
+def test_a_feed_too_large_to_broadcast_gives_the_same_preview(spark, awkward_dir):
+    posts, deliveries = (read_dataset(spark, awkward_dir, name) for name in ("posts", "post_feed"))
+    with settings(spark, AS_IF_LARGE):
+        joined = feed.preview_changes(posts, deliveries, max_broadcast_keys=1)
+        assert "Broadcast" not in final_plan(joined)
+        assert rows_of(joined) == rows_of(feed.preview_changes(posts, deliveries))
+
+
 @pytest.mark.parametrize(
     "name",
-    ["top_blogs_per_lang_year", "top_words_per_lang", "rising_words_per_year", "sample_posts_per_lang"],
+    [
+        "top_blogs_per_lang_year",
+        "top_words_per_lang",
+        "rising_words_per_year",
+        "sample_posts_per_lang",
+    ],
 )
 def test_rankings_scan_once_and_cut_groups_before_the_shuffle(spark, typical_dir, name):
     with settings(spark, AS_IF_LARGE):
@@ -96,7 +158,10 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_settings_are_restored(spark):
-    changed = {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 9}
+    changed = {
+        "spark.sql.shuffle.partitions": 3,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 9,
+    }
     before = spark.conf.getAll
     with pytest.raises(InterruptedError), settings(spark, changed):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"

@@ -135,7 +135,9 @@ def test_key_samples_ignore_partitioning_and_nest(spark):
     assert small != rows_of(sampling.sample_by_key(posts, 30, seed=7))
 
 
-@pytest.mark.parametrize("draw", [sampling.sample_rows, sampling.sample_by_key, sampling.sample_blogs])
+@pytest.mark.parametrize(
+    "draw", [sampling.sample_rows, sampling.sample_by_key, sampling.sample_blogs]
+)
 def test_asking_for_more_than_there_is_gives_everything(spark, draw):
     posts = posts_frame(spark, [post(1, 1), post(1, 1), post(2, 1)])
     assert rows_of(draw(posts, 100)) == rows_of(posts)

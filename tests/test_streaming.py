@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from postlake.sources.datasets import literal_rows
 from postlake.sources.journal import Journal, Ledger
 from postlake.streaming.activity import HourlyActivity
-from postlake.streaming.base import Schedule, watch_feed, watch_lines
+from postlake.streaming.base import Schedule, await_all, watch_feed, watch_lines
 from postlake.streaming.counts import RunningPostCounts, RunningWordCounts
 from postlake.streaming.like_share import RunningLikeShare
 from postlake.streaming.tables import PostIngest, start_merging
@@ -161,6 +161,32 @@ def test_lateness_goes_by_batch_however_deliveries_are_cut(spark, arrive, tmp_pa
     ]
 
 
+@pytest.mark.parametrize("moment", ["before", "after"])
+def test_a_replayed_delivery_counts_its_rows_once(spark, arrive, tmp_path, monkeypatch, moment):
+    def after(*feed_ids):
+        activity = HourlyActivity(spark, str(tmp_path / "activity"))
+        rows = (delivery(feed_id, 1, 0, post(1, 1)) for feed_id in feed_ids)
+        activity.start(arrive(*rows), SMALL).awaitTermination()
+        return activity.read().first().deliveries
+
+    with failing(monkeypatch, moment):
+        after(1, 1, 2)
+    assert after(2, 3, 3) == 3
+
+
+def test_a_failing_query_stops_those_that_belong_with_it(spark, tmp_path):
+    write_lines(tmp_path / "inbox" / "1.txt", ["word"])
+    lines = watch_lines(spark, str(tmp_path / "inbox"))
+    streams = {"sound": lines, "failing": lines.selectExpr("raise_error('stopped by the test')")}
+    queries = [
+        Schedule("1 second").start(spark, rows.writeStream.format("noop"), str(tmp_path / name))
+        for name, rows in streams.items()
+    ]
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        await_all(queries)
+    assert not any(query.isActive for query in queries)
+
+
 def test_keys_are_recognised_across_deliveries(spark, arrive, tmp_path):
     feed = datasets()["post_feed"]
     for part in (feed[:40], feed[40:]):
