@@ -76,7 +76,7 @@ def salvage(spark: SparkSession, export: str, quarantine: str, table: PostTable)
 
 def verify(spark: SparkSession, export: str, table: PostTable) -> None:
     """Fail unless the table holds exactly the posts of an export."""
-    differences = settle(differing_posts(json_lines.read_posts(spark, export), table.declare()))
+    differences = settle(differing_posts(json_lines.read_posts(spark, export), table.open()))
     if count := differences.count():
         examples = "\n".join(markdown_table(differences))
         raise TableMismatchError(f"{table.name} differs in {count} posts, such as:\n{examples}")
@@ -108,7 +108,7 @@ def compact(spark: SparkSession, table: PostTable) -> None:
 
 def export_table(spark: SparkSession, target: str, table: PostTable) -> None:
     """Write the table to a new folder as gzipped JSON lines."""
-    loading.export_table(table.declare(), target)
+    loading.export_table(table.open(), target)
 
 
 def sql(spark: SparkSession, statement: str, table: PostTable) -> DataFrame:
@@ -242,6 +242,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("postlake").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"postlake {options.job}").getOrCreate()
+    spark.sparkContext.setLogLevel(options.spark_log_level)
     job = _JOBS[options.job]
     try:
         result = job(spark, *(_value(name, spark, options) for name in _parameters(job)))
@@ -258,6 +259,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("postlake", description="Load and analyse blog post exports.")
+    parser.add_argument("--spark-log-level", default="ERROR", help="default: %(default)s")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)

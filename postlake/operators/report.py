@@ -100,9 +100,10 @@ def markdown_row(columns: Sequence[str]) -> Column:
     return F.concat_ws("|", F.lit(""), *cells, F.lit(""))
 
 
-def decimal_text(value: Column) -> Column:
+def decimal_text(value: Column, min_decimals: int = 1) -> Column:
     """Print a number like ``2.0`` or ``10.4166``, never with an exponent."""
-    return F.call_function("format_number", value, F.lit("0.0" + "#" * 17))
+    pattern = "0." + ("0" * min_decimals).ljust(18, "#")
+    return F.call_function("format_number", value, F.lit(pattern))
 
 
 def count_text(value: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.values import list_length
@@ -13,6 +13,7 @@ from postlake.functions.words import words
 from postlake.operators.cleaning import typed
 from postlake.operators.grouping import subtotals
 from postlake.operators.joins import join_lookup
+from postlake.sources.datasets import literal_rows
 
 # 2^14 HyperLogLog registers: 8 KiB per summary at most, and a standard error below 1 percent.
 _LOG_REGISTERS = 14
@@ -61,13 +62,12 @@ def people_totals(summaries: DataFrame) -> DataFrame:
     return subtotals(summaries, [["lang", "year"], ["lang"]], totals)
 
 
-def size_quantiles(
-    posts: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 10_000
-) -> DataFrame:
-    """Estimate quantiles of posts per blog, likes per post and likes per liker.
+def size_quantiles(posts: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+    """Give quantiles of posts per blog, likes per post and likes per liker among ``n`` values.
 
-    Each ``value`` really occurs, and its rank among the ``n`` values is off by about
-    ``n / accuracy`` at most.
+    Each measure is summarised by how often each size occurs. Different sizes add up to at most
+    the N posts or likes, so there are fewer than sqrt(2N) + 1 of them. That is smaller than the
+    quantile sketches of a large scan's tasks, which one task would have to merge, and has no error.
     """
     likers = posts.select(F.explode("liker_ids").alias("liker_id")).dropna()
     measures = {
@@ -75,15 +75,25 @@ def size_quantiles(
         "likes_per_post": posts.select(list_length(F.col("liker_ids")).alias("count")),
         "likes_per_liker": likers.groupBy("liker_id").count(),
     }
-    quantiles = F.percentile_approx("count", [percent / 100 for percent in percents], accuracy)
-    summaries = (
-        counts.agg(F.lit(name).alias("measure"), F.count("*").alias("n"), quantiles.alias("values"))
-        for name, counts in measures.items()
+    histograms = (
+        sizes.groupBy(F.lit(name), F.col("count").alias("size")).count()
+        for name, sizes in measures.items()
+    )
+    # A size that never occurs keeps a measure without values in the result.
+    unseen = literal_rows(
+        posts.sparkSession,
+        [(name, None, 0) for name in measures],
+        "measure string, size bigint, times bigint",
     )
+    times, of_measure = F.sum("times"), Window.partitionBy("measure")
+    is_reached = 100 * F.col("up_to_here") >= F.col("percent") * F.col("n")
     return (
-        reduce(DataFrame.unionByName, summaries)
-        .select("*", F.posexplode(F.lit(list(percents))).alias("position", "percent"))
-        .select("measure", "percent", "n", F.get("values", "position").alias("value"))
+        reduce(DataFrame.union, histograms, unseen)
+        .withColumn("n", times.over(of_measure))
+        .withColumn("up_to_here", times.over(of_measure.orderBy("size")))
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .groupBy("measure", "percent", "n")
+        .agg(F.min(F.when(is_reached, F.col("size"))).alias("value"))
     )
 
 

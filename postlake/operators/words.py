@@ -95,7 +95,8 @@ def typical_words(posts: DataFrame, limit: int = 5) -> DataFrame:
     blogs = counts.select("blog_id").distinct().agg(F.count("*")).scalar()
     score = F.col("n") * F.ln(blogs / F.coalesce("count", F.lit(1)))
     scored = join_lookup(counts, shared, ["word"], "left").withColumn("score", score)
-    top = top_per_group(scored, ["blog_id"], [F.round("score", 6).desc(), "word"], limit)
+    millionths = F.floor(F.col("score") * 1e6 + 0.5)
+    top = top_per_group(scored, ["blog_id"], [millionths.desc(), "word"], limit)
     return top.select("blog_id", "place", "word", "n", "score")
 
 

@@ -49,7 +49,9 @@ def analyse_export(
         f"- Checking keys and loading: {loaded - started:.1f} s",
         f"- Answering the sample queries: {answered - loaded:.1f} s",
     ]
-    appendix = {"Stored table": about_table, "Sample queries": _about_queries(answers, table)}
+    appendix = {"Stored table": about_table} | {
+        f"Sample query `{name}`": _about_query(name, answers, table) for name in SAMPLE_QUERIES
+    }
     write_report(report.summary_lines(figures), input_path, report_path, appendix)
     return figures.select("section", "label", "value").unionByName(_as_figures(answers))
 
@@ -88,15 +90,13 @@ def write_report(
     filesystem.write_text(lines.sparkSession, report_path, "\n".join(text) + "\n")
 
 
-def _about_queries(answers: DataFrame, table: PostTable) -> list[str]:
-    """Show the queries and their answers, which have at most one row per language folder."""
-    statements = "\n\n".join(
-        f"-- {name}\n{dedent(text).strip().replace('IDENTIFIER(:table)', table.name)};"
-        for name, text in SAMPLE_QUERIES.items()
-    )
-    printed = answers.withColumn("value", report.decimal_text(F.col("value")))
-    header, rule, *body = report.markdown_table(printed, limit=None)
-    return [*_sql_block(statements), header, rule, *sorted(body)]
+def _about_query(name: str, answers: DataFrame, table: PostTable) -> list[str]:
+    """Show a sample query and its answer, which has at most one row per language folder."""
+    statement = dedent(SAMPLE_QUERIES[name]).strip().replace("IDENTIFIER(:table)", table.name)
+    value = report.decimal_text(F.col("value"), min_decimals=0)
+    answer = answers.where(F.col("query_name") == name).withColumn("value", value)
+    header, rule, *body = report.markdown_table(answer, limit=None)
+    return [*_sql_block(statement), header, rule, *sorted(body)]
 
 
 def _as_figures(answers: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def compact(table: PostTable) -> DataFrame:
     for the sake of a few small appends. Every row is kept, also if the job stops midway. Returns
     ``partition_files`` as it was before.
     """
-    with table.declare().scanning():
+    with table.open().scanning():
         before = fetched(partition_files(table))
         wanted = {}
         for lang, year, n_files, n_bytes in before.collect():

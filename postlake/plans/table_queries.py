@@ -35,7 +35,7 @@ def run_statement(table: PostTable, statement: str) -> DataFrame:
     A filter on ``date_gmt`` alone still opens the files of all years, but their statistics keep
     Spark from reading further. Adding a filter on ``year`` skips them altogether.
     """
-    catalog = table.declare().spark.catalog
+    catalog = table.open().spark.catalog
     before = catalog.currentDatabase()
     catalog.setCurrentDatabase(table.database)
     try:

@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.operators import sampling, sketches
-from postlake.scratch import settle
+from postlake.plans.people_counts import store_people_summaries, stored_people_totals
+from postlake.scratch import Scratch
 from postlake.sources.datasets import read_dataset
 
 
 def approx_distinct_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each language and year's people, and estimate all totals from those."""
-    summaries = settle(sketches.people_summaries(read_dataset(spark, data_dir, "posts")))
-    return sketches.people_totals(summaries)
+    path = Scratch(spark, "people").path
+    store_people_summaries(read_dataset(spark, data_dir, "posts"), path)
+    return stored_people_totals(spark, path)
 
 
 def approx_blog_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and tails of posts per blog, likes per post and likes per liker."""
+    """Give the quartiles and tails of posts per blog, likes per post and likes per liker."""
     return sketches.size_quantiles(read_dataset(spark, data_dir, "posts"))
 
 

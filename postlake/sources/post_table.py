@@ -103,12 +103,13 @@ class PostTable:
         That covers folders written by others, folders of a load that stopped before it could
         register them, and a finished rewrite that the catalog has not fully heard of.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        self.spark.sql(self.ddl)
+        if not self.spark.catalog.tableExists(self.name):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+            filesystem.make_folder(self.spark, self.location)
+            self.spark.sql(self.ddl)
         known = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
         if filesystem.qualified(self.spark, known["location"]) != self.location:
             raise ValueError(f"{self.name} is stored at {known['location']}, not {self.location}.")
-        filesystem.make_folder(self.spark, self.location)
         last_rewrite = int(known.get("table_properties", {}).get(_LAST_REWRITE, -1))
         if set(filesystem.find(self.spark, self.location, "lang=*/year=*")) - self._registered():
             # Some catalogs point every partition back at its first folder when they recover.
@@ -118,6 +119,12 @@ class PostTable:
         self._switch_to(self._rewrites.finished(after=last_rewrite))
         return self
 
+    def open(self) -> Self:
+        """Like ``declare``, for a table that must have been stored already."""
+        if not filesystem.exists(self.spark, self.location):
+            raise FileNotFoundError(f"There is no table at {self.location}.")
+        return self.declare()
+
     def is_empty(self) -> bool:
         """Tell from the catalog alone whether nothing has been stored yet."""
         return not self._registered()

@@ -63,7 +63,7 @@ def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = N
     )
     # The window runs over one row per piece, that is per task of the scan.
     lines_before = F.sum("lines").over(Window.orderBy(*piece)) - F.col("lines")
-    shifts = (
+    shifts = settle(
         lines.groupBy(*piece)
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
         .select(*piece, (lines_before + 1 - F.col("first_serial")).alias("shift"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlake.operators import sketches
+from postlake.plans.people_counts import store_people_summaries, stored_people_totals
 from postlake.queries import estimates, sql
 from postlake.schema import EXPORTED_POST
 from postlake.session import settings
@@ -42,11 +43,12 @@ def test_people_are_counted_within_five_percent_at_every_level(spark, data_dir):
             assert abs(estimate - len(people)) <= (max(2, 0.05 * len(people)) if people else 0)
 
 
-def test_summaries_of_different_exports_combine(spark):
+def test_summaries_of_different_exports_combine(spark, tmp_path):
     first = generated_posts(spark, 100_000, author_id="id", liker_ids="array(id, -id - 1)")
     second = generated_posts(spark, 100_000, author_id="id + 50000")
-    both = sketches.people_summaries(first).union(sketches.people_summaries(second))
-    total = sketches.people_totals(both).where("level = 'all'").first()
+    for export in (first, second):
+        store_people_summaries(export, str(tmp_path))
+    total = stored_people_totals(spark, str(tmp_path)).where("level = 'all'").first()
     assert total.posts == 200_000
     assert (total.authors, total.likers) == pytest.approx((150_000, 200_000), rel=0.03)
 

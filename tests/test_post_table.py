@@ -77,6 +77,13 @@ def test_a_name_is_tied_to_one_location(spark, table, tmp_path):
         PostTable(spark, "posts; DROP TABLE posts")
 
 
+def test_reading_from_a_mistyped_location_creates_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table"):
+        run_statement(PostTable(spark, "absent.posts", str(tmp_path / "typo")), "FROM posts")
+    assert not spark.catalog.databaseExists("absent")
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
     table = PostTable(spark, "odd_location.posts", str(tmp_path / "it's 100% odd"))
     loading.load_posts(posts_frame(spark, [dated_post(1)]), table)
