@@ -173,7 +173,7 @@ def query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return named_queries()[name](spark, data_dir)
 
 
-_JOBS: dict[str, Callable[..., DataFrame | None]] = {
+JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "analyse": analyse,
     "trial": trial,
     "sample": draw_sample,
@@ -243,7 +243,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("postlake").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"postlake {options.job}").getOrCreate()
     spark.sparkContext.setLogLevel(options.spark_log_level)
-    job = _JOBS[options.job]
+    job = JOBS[options.job]
     try:
         result = job(spark, *(_value(name, spark, options) for name in _parameters(job)))
     except RepeatedKeysError as refusal:
@@ -261,7 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("postlake", description="Load and analyse blog post exports.")
     parser.add_argument("--spark-log-level", default="ERROR", help="default: %(default)s")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in _JOBS.items():
+    for name, job in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         has_result = inspect.signature(job).return_annotation is DataFrame
         for parameter in _parameters(job) + ["return"] * has_result:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postlake.operators.joins import join_lookup, join_null_safe
 from postlake.operators.likes import likes_between_people
 from postlake.scratch import Scratch, settle
-from postlake.session import shuffle_partitions
+from postlake.session import partitions_for
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -31,9 +31,10 @@ def influence_scores(
     """
     with Scratch(posts.sparkSession, "influence") as scratch:
         likes = scratch.settle(likes_between_people(posts).groupBy("liker_id", "author_id").count())
-        people, population = scratch.settle_measured(_people(likes), F.count("*"))
-        flows = scratch.settle(_flows(likes, people, population, damping))
-        held = _follow(_in_slices(flows, links_per_slice, scratch), iterations, scratch)
+        people, population = scratch.settle_counted(_people(likes))
+        flows, n_flows = scratch.settle_counted(_flows(likes, people, population, damping))
+        sliced = _in_slices(flows, links_per_slice, scratch)
+        held = _follow(sliced, partitions_for(posts.sparkSession, n_flows), iterations, scratch)
 
         pool = held.where(F.col("target").isNull()).select("amount").scalar()
         score = pool / population + F.zeroifnull("amount")
@@ -100,12 +101,11 @@ def _in_slices(flows: DataFrame, links_per_slice: int, scratch: Scratch) -> Data
     )
 
 
-def _follow(flows: DataFrame, iterations: int, scratch: Scratch) -> DataFrame:
+def _follow(flows: DataFrame, partitions: int, iterations: int, scratch: Scratch) -> DataFrame:
     """Start with everything in the pool, and give the ``amount`` each ``target`` holds in the end.
 
     The flows are shuffled and sorted once; an iteration moves only the amounts.
     """
-    partitions = shuffle_partitions(flows.sparkSession)
     flows = flows.repartition(partitions, "outlet").sortWithinPartitions("outlet").persist()
     try:
         pool = flows.where(F.col("target").isNull()).select("target", "slices").distinct()

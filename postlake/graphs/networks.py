@@ -46,11 +46,11 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     logarithmic number of iterations, each cheaper than the last.
     """
     moves: list[DataFrame] = []
-    edges, remaining = scratch.settle_measured(_without_loops(edges), F.count("*"))
+    edges, remaining = scratch.settle_counted(_without_loops(edges))
     while remaining:
         moves.append(scratch.settle(_moves(edges, seed=len(moves))))
         contracted = _moved(_moved(edges, "node", moves[-1]), "other", moves[-1])
-        edges, remaining = scratch.settle_measured(_without_loops(contracted), F.count("*"))
+        edges, remaining = scratch.settle_counted(_without_loops(contracted))
 
     # Working backwards, each step joins two maps no larger than the graph was at the time.
     later = moves.pop() if moves else edges.toDF("node", "component")

@@ -17,7 +17,7 @@ from postlake.operators.grouping import number_rows, top_per_group
 from postlake.operators.joins import join_lookup
 from postlake.operators.likes import blog_likers
 from postlake.scratch import Scratch, settle
-from postlake.session import shuffle_partitions
+from postlake.session import partitions_for
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def recommend_blogs(links: DataFrame, places: int = 10) -> DataFrame:
     Returns ``(user_id, place, blog_id, score)``.
     """
     with Scratch(links.sparkSession, "recommendations") as scratch:
-        return settle(_best(_contenders(scratch.settle(links), places, scratch), "score", places))
+        return settle(_best(_contenders(links, places, scratch), "score", places))
 
 
 def check_recommendations(posts: DataFrame, places: int = 10) -> RecommendationCheck:
@@ -70,26 +70,27 @@ def _contenders(links: DataFrame, places: int, scratch: Scratch) -> DataFrame:
     a user's communities. If a user already likes n blogs of such a list, its first n + ``places``
     hold the best of the others. The result is exact although most blogs are never scored.
     """
+    links, n_links = scratch.settle_counted(links)
     found = find_communities(links, scratch, _COMMUNITY_PASSES)
     blogs = found.blogs.select("blog_id", "community", F.col("links").alias("likers"))
-    by_likers = [F.desc("likers"), "blog_id"]
-    volumes = blogs.groupBy("community").agg(F.sum("likers").alias("volume"))
     users = found.users.select("user_id", F.col("links").alias("liked"))
-
     tastes = (
         join_lookup(links, blogs.select("blog_id", "community"), ["blog_id"])
         .groupBy("user_id", "community")
         .agg(F.count("*").alias("liked"))
     )
-    familiar = join_lookup(
-        _places_up_to(tastes, F.col("liked") + places),
-        join_lookup(number_rows(blogs, ["community"], by_likers), volumes, ["community"]),
-        ["community", "place"],
-    ).select(*_LINK, "likers", (F.col("liked") / F.col("volume")).alias("pull"))
-    popular = join_lookup(
-        _places_up_to(users, F.col("liked") + places), number_rows(blogs, [], by_likers), ["place"]
-    ).select(*_LINK, "likers", F.lit(0.0).alias("pull"))
 
+    def leading_blogs(readers: DataFrame, within: list[str]) -> DataFrame:
+        chart = number_rows(blogs, within, [F.desc("likers"), "blog_id"])
+        tasks = partitions_for(links.sparkSession, n_links)
+        wanted = _places_up_to(readers, F.col("liked") + places, tasks)
+        return join_lookup(wanted, scratch.settle(chart), [*within, "place"])
+
+    volumes = blogs.groupBy("community").agg(F.sum("likers").alias("volume"))
+    familiar = leading_blogs(join_lookup(tastes, volumes, ["community"]), ["community"]).select(
+        *_LINK, "likers", (F.col("liked") / F.col("volume")).alias("pull")
+    )
+    popular = leading_blogs(users, []).select(*_LINK, "likers", F.lit(0.0).alias("pull"))
     unliked = (
         familiar.unionByName(popular)
         .groupBy(*_LINK)
@@ -101,13 +102,13 @@ def _contenders(links: DataFrame, places: int, scratch: Scratch) -> DataFrame:
     return join_lookup(unliked, users, ["user_id"]).select(*_LINK, "likers", score.alias("score"))
 
 
-def _places_up_to(rows: DataFrame, last: Column) -> DataFrame:
+def _places_up_to(rows: DataFrame, last: Column, tasks: int) -> DataFrame:
     """Repeat each row for ``place`` 1 to ``last``, in chunks so that no task gets a long run."""
     chunk = F.lit(_PLACES_PER_CHUNK)
     first = F.col("first_place")
     return (
         rows.withColumn("first_place", F.explode(F.sequence(F.lit(1), last, chunk)))
-        .repartition(shuffle_partitions(rows.sparkSession), "user_id", "first_place")
+        .repartition(tasks, "user_id", "first_place")
         .withColumn("place", F.explode(F.sequence(first, F.least(first + chunk - 1, last))))
     )
 

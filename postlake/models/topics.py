@@ -114,9 +114,8 @@ def discover_topics(
 def _vocabulary(texts: DataFrame, topics: int, most_terms: int, scratch: Scratch) -> pa.Table:
     """Choose each language's most widely used terms, ``_MAX_TERMS`` at most in all."""
     sizes = texts.groupBy("lang").agg(F.count("*").alias("size"))
-    languages, n_languages = scratch.settle_measured(
-        sizes.where(F.col("size") >= _MIN_POSTS_PER_TERM), F.count("*")
-    )
+    is_large_enough = F.col("size") >= _MIN_POSTS_PER_TERM
+    languages, n_languages = scratch.settle_counted(sizes.where(is_large_enough))
     limit = min(most_terms, _MAX_TERMS // max(n_languages, 1))
     usage = (
         texts.select("lang", F.explode(F.array_distinct("terms")).alias("term"))

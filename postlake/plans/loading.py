@@ -149,11 +149,10 @@ def _append_missing(rows: DataFrame, table: PostTable) -> None:
         table.append(rows)
         return
     with Scratch(table.spark, "append") as scratch, table.scanning():
-        offered, n_offered = scratch.settle_measured(rows.select(*POST_KEY), F.count("*"))
-        stored_keys = table.read().select(*POST_KEY).distinct()
-        held, n_held = scratch.settle_measured(
-            join_null_safe(stored_keys, offered, POST_KEY, "left_semi"), F.count("*")
-        )
+        offered, n_offered = scratch.settle_counted(rows.select(*POST_KEY))
+        stored = table.read().select(*POST_KEY).distinct()
+        in_both = join_null_safe(stored, offered, POST_KEY, "left_semi")
+        held, n_held = scratch.settle_counted(in_both)
         log.info("%s already holds %d of the %d posts.", table.name, n_held, n_offered)
         if n_held < n_offered:
             table.append(join_null_safe(rows, held, POST_KEY, "left_anti") if n_held else rows)

@@ -9,6 +9,7 @@ import uuid
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from postlake.sources import filesystem
 
@@ -58,6 +59,10 @@ class Scratch:
         settled = self.settle(rows.observe(observation, aggregate.alias("value")))
         return settled, observation.get["value"]
 
+    def settle_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like ``settle``, and also give the number of rows."""
+        return self.settle_measured(rows, F.count("*"))
+
 
 def settle(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them readable until the application ends."""

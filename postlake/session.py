@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_ROWS_PER_PARTITION = 20_000
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
@@ -22,9 +24,10 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Return the session's number of shuffle partitions.
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Size a shuffle by its rows, up to the session's number of shuffle partitions.
 
-    A shuffle that names its number is not merged into fewer tasks for having few bytes.
+    This is for rows that cause far more work than their bytes suggest, which is all that adaptive
+    execution would go by.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(1 + rows // _ROWS_PER_PARTITION, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -1,8 +1,11 @@
 """The command line, from files to what it prints and writes."""
 
+from pathlib import Path
+
 import pytest
 
-from postlake.cli import main
+from postlake.cli import JOBS, main
+from postlake.queries import named_queries
 from tests.support import delivery, feed_frame, post, write_lines, written_records
 from tests.test_jobs import POSTS
 
@@ -93,3 +96,11 @@ def test_arriving_files_are_stored_merged_and_counted(spark, printed, tmp_path):
     assert spark.table("streamed.posts").count() == 2
     write_lines(tmp_path / "texts" / "1.txt", ["c b a b c c"])
     assert printed("stream-words /texts /counts 2 --state-partitions 2") == ["|c|3|", "|b|2|"]
+
+
+@pytest.mark.parametrize(
+    ("document", "names"), [("README.md", JOBS), ("docs/queries.md", named_queries())]
+)
+def test_every_job_and_question_is_documented(document, names):
+    text = (Path(__file__).parents[1] / document).read_text()
+    assert [name for name in names if f"| `{name}` |" not in text] == []
