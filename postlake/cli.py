@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlake.operators.cleaning import as_exported
 from postlake.operators.quality import RepeatedKeysError
 from postlake.operators.report import markdown_table
 from postlake.operators.sampling import DEFAULT_SEED, DEFAULT_SIZE
@@ -111,6 +112,21 @@ def export_table(spark: SparkSession, target: str, table: PostTable) -> None:
     loading.export_table(table.open(), target)
 
 
+def snapshot(spark: SparkSession, target: str, table: PostTable) -> None:
+    """Write the table's posts as a Parquet dataset for the ready-made questions."""
+    as_exported(table.open().read()).write.parquet(target)
+
+
+def convert(spark: SparkSession, export: str, target: str) -> None:
+    """Write an export's posts as a Parquet dataset for the ready-made questions."""
+    json_lines.read_posts(spark, export).write.parquet(target)
+
+
+def report_on_table(spark: SparkSession, report: str, table: PostTable) -> None:
+    """Write the Markdown summary of the table as it is now."""
+    analysis.report_on_table(table, report)
+
+
 def sql(spark: SparkSession, statement: str, table: PostTable) -> DataFrame:
     """Run an SQL query on the table."""
     return run_statement(table, statement)
@@ -187,6 +203,9 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "merge": merge,
     "compact": compact,
     "export": export_table,
+    "snapshot": snapshot,
+    "convert": convert,
+    "report": report_on_table,
     "sql": sql,
     "year-counts": year_counts,
     "stream-ingest": stream_ingest,

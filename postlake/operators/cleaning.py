@@ -48,3 +48,9 @@ def unflattened(stored: DataFrame) -> DataFrame:
     id_lists = {name: values.split_ids(F.col(name)) for name in ID_LISTS}
     restored = stored.withColumns({"date_gmt": F.col("date_gmt").cast("string"), **id_lists})
     return restored.select(*EXPORTED_POST.names)
+
+
+def as_exported(stored: DataFrame) -> DataFrame:
+    """Give stored posts the schema of an export, times included, so every operator takes them."""
+    timed = unflattened(stored.withColumn("date_gmt", F.col("published_at")))
+    return timed.withColumn("comment_count", F.col("comment_count").cast("string"))

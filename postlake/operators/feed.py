@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from postlake.functions.hashes import post_fingerprint
 from postlake.functions.values import or_no_ids
 from postlake.operators.grouping import greatest_per_group, least_per_group
-from postlake.operators.joins import join_lookup
+from postlake.operators.joins import MAX_BROADCAST_KEYS, join_lookup
 from postlake.schema import POST_KEY, VERSION_COLUMNS
 
-# About 100 MB as a hash table on every executor.
-_MAX_BROADCAST_KEYS = 1_000_000
-
 
 def batch_numbers(feed: DataFrame) -> list[int]:
     """List the feed's batches in the order of their arrival. There is one per export run."""
@@ -74,7 +71,7 @@ def replaced_rows(
 
 
 def preview_changes(
-    posts: DataFrame, feed: DataFrame, max_broadcast_keys: int = _MAX_BROADCAST_KEYS
+    posts: DataFrame, feed: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
     """Say whether each delivered post is 'new', 'changed' or 'unchanged', and how its likers moved.
 

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most post keys that are sent to every executor, where they take about 200 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"

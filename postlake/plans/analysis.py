@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.operators import report
+from postlake.operators.cleaning import as_exported
 from postlake.operators.sampling import DEFAULT_SEED, DEFAULT_SIZE
-from postlake.plans.loading import land_export, load_posts
+from postlake.plans.loading import load_posts, open_export
 from postlake.plans.sampling import write_key_sample
 from postlake.plans.table_queries import SAMPLE_QUERIES, sample_answers
-from postlake.scratch import Scratch
-from postlake.sources import filesystem, json_lines
+from postlake.sources import filesystem
 from postlake.sources.datasets import fetched
 from postlake.sources.post_table import PostTable
 
@@ -34,18 +34,18 @@ def analyse_export(
     If a post key repeats, ``RepeatedKeysError`` is raised and neither table nor report is written.
     """
     table = table or PostTable(spark)
-    with Scratch(spark, "landing") as scratch, table.scanning():
-        posts, unreadable = land_export(json_lines.read_export(spark, input_path), scratch)
+    with open_export(spark, input_path) as export:
         started = time.monotonic()
-        load_posts(posts, table)
+        load_posts(export.posts, table, export.outline)
         loaded = time.monotonic()
-        answers = fetched(sample_answers(table))
+        with table.scanning():
+            answers = fetched(sample_answers(table))
         answered = time.monotonic()
-        figures = fetched(report.summary_figures(posts))
+        figures = fetched(report.summary_figures(export.outline))
 
     about_table = [
         *_sql_block(table.ddl),
-        f"- Input lines that held no post: {unreadable}",
+        f"- Input lines that held no post: {export.unreadable_lines}",
         f"- Checking keys and loading: {loaded - started:.1f} s",
         f"- Answering the sample queries: {answered - loaded:.1f} s",
     ]
@@ -70,10 +70,23 @@ def analyse_sample(
     The sample is drawn only if ``sample_path`` does not exist, so later runs skip the full export.
     Without a ``table``, the posts go into a temporary one.
     """
-    write_key_sample(spark, input_path, sample_path, size, seed)
+    is_new = write_key_sample(spark, input_path, sample_path, size, seed)
+    if not is_new and not spark.read.text(sample_path).inputFiles():
+        raise FileExistsError(f"{sample_path} exists but holds no sample.")
     return analyse_export(spark, sample_path, report_path, table or PostTable.temporary(spark))
 
 
+def report_on_table(table: PostTable, report_path: str) -> DataFrame:
+    """Write the summary of the table as it is now, and return ``(section, label, value)``.
+
+    The table does not keep likes without an id, so they are not counted here.
+    """
+    with table.open().scanning():
+        figures = fetched(report.summary_figures(as_exported(table.read())))
+    write_report(report.summary_lines(figures), table.name, report_path)
+    return figures.select("section", "label", "value")
+
+
 def write_report(
     lines: DataFrame,
     input_path: str,

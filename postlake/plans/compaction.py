@@ -52,7 +52,7 @@ def compact(table: PostTable) -> DataFrame:
             if 3 * needed <= 2 * n_files:
                 wanted[Partition(lang, year)] = needed
         if wanted:
-            table.replace_partitions(wanted, _dealt_to_files(table, wanted), rebalance=False)
+            table.replace_partitions(wanted, _dealt_to_files(table, wanted))
     return before
 
 

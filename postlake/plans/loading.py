@@ -1,8 +1,11 @@
 """Getting exports into the table, and out again."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.operators import raw_lines
@@ -10,42 +13,61 @@ from postlake.operators.cleaning import flattened, typed, unflattened
 from postlake.operators.feed import first_arrivals
 from postlake.operators.joins import join_lookup, join_null_safe
 from postlake.operators.quality import repeated_keys, require_unique_keys
-from postlake.schema import EXPORTED_POST, POST_KEY
+from postlake.schema import POST_KEY
 from postlake.scratch import Scratch, settle
 from postlake.sources import json_lines
 from postlake.sources.datasets import literal_rows
 from postlake.sources.post_table import PostTable
+from postlake.sources.text_files import oversized_files
 
 log = logging.getLogger(__name__)
 
+_TEXTS = ("url", "title", "content", "author", "author_login")
 
-def land_export(export: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    """Parse the rows of ``read_export`` once; return the posts and the number of other lines.
 
-    JSON has to be unpacked and parsed in full for every question, and a gzipped file by a single
-    task. The landed copy is split over many tasks and read one column at a time.
+class OpenExport(NamedTuple):
+    """An export's ``posts``, their ``outline`` without texts, and its lines that hold no post."""
+
+    posts: DataFrame
+    outline: DataFrame
+    unreadable_lines: int
+
+
+@contextmanager
+def open_export(spark: SparkSession, path: str) -> Iterator[OpenExport]:
+    """Prepare a JSON-lines export for being asked several questions within a block.
+
+    JSON has to be unpacked and scanned in full for each of them. One pass therefore stores the
+    outline, a small part of the bytes, which serves all checks and statistics. The texts are
+    copied too only if a single task would have to unpack them a second time.
     """
-    landed, unreadable = scratch.settle_measured(export, F.count("unreadable_line"))
-    if unreadable:
-        log.warning("%d lines hold no post; load_raw_lines accounts for each.", unreadable)
-    return landed.where(json_lines.is_post()).select(*EXPORTED_POST.names), unreadable
+    rows = json_lines.read_export(spark, path)
+    is_slow_to_read = oversized_files(spark.read.text(path)) is not None
+    with Scratch(spark, "export") as scratch:
+        copied = rows if is_slow_to_read else rows.drop(*_TEXTS)
+        copy, unreadable = scratch.settle_measured(copied, F.count("unreadable_line"))
+        if unreadable:
+            log.warning("%d lines hold no post; load_raw_lines accounts for each.", unreadable)
+        posts = json_lines.only_posts(copy if is_slow_to_read else rows)
+        yield OpenExport(posts, json_lines.only_posts(copy).drop(*_TEXTS), unreadable)
 
 
 def load_export(input_path: str, table: PostTable) -> None:
     """Load a JSON-lines export into the table, under the rules of ``load_posts``."""
-    with Scratch(table.spark, "landing") as scratch:
-        posts, _ = land_export(json_lines.read_export(table.spark, input_path), scratch)
-        load_posts(posts, table)
+    with open_export(table.spark, input_path) as export:
+        load_posts(export.posts, table, export.outline)
 
 
-def load_posts(posts: DataFrame, table: PostTable) -> None:
+def load_posts(posts: DataFrame, table: PostTable, outline: DataFrame | None = None) -> None:
     """Store the posts that the table does not hold yet, creating it if need be.
 
     A load that stopped halfway is finished by running it again, and a finished one changes
     nothing. If a post key repeats, ``RepeatedKeysError`` is raised before anything is created.
+    The keys are taken from the posts' ``outline`` if there is one.
     """
-    require_unique_keys(posts)
-    _append_missing(flattened(posts), table)
+    keys = (posts if outline is None else outline).select(*POST_KEY)
+    require_unique_keys(keys)
+    _append_missing(posts, keys, table)
 
 
 def store_all(posts: DataFrame, table: PostTable) -> None:
@@ -55,7 +77,7 @@ def store_all(posts: DataFrame, table: PostTable) -> None:
 
 def append_new_posts(deliveries: DataFrame, table: PostTable) -> None:
     """Add the first arrival of each delivered post that the table lacks; ignore all else."""
-    _append_missing(flattened(first_arrivals(deliveries)), table)
+    _append_missing(first_arrivals(deliveries), deliveries.select(*POST_KEY).distinct(), table)
 
 
 def load_batches(feed: DataFrame, table: PostTable, refusals_path: str) -> DataFrame:
@@ -123,7 +145,8 @@ def load_raw_lines(lines: DataFrame, table: PostTable, quarantine_path: str) ->
         rejected.select("line_id", "file_name", "line", outcome.alias("reason")).write.parquet(
             quarantine_path
         )
-        _append_missing(flattened(judged.where(outcome == "loaded")), table)
+        loaded = judged.where(outcome == "loaded")
+        _append_missing(loaded, loaded.select(*POST_KEY), table)
 
         shown = (*POST_KEY, "lang", "year", "comment_count")
         values = (F.when(outcome == "loaded", F.col(name)).alias(name) for name in shown)
@@ -138,18 +161,19 @@ def export_table(table: PostTable, output_path: str) -> DataFrame:
     return json_lines.read_posts(table.spark, output_path, posts.schema)
 
 
-def _append_missing(rows: DataFrame, table: PostTable) -> None:
-    """Append those of the uniquely keyed ``rows`` whose key the table lacks.
+def _append_missing(posts: DataFrame, keys: DataFrame, table: PostTable) -> None:
+    """Append those of the ``posts``, whose ``keys`` are unique, that the table lacks.
 
-    What is missing is settled on the keys alone. Whole posts are only joined if the table holds
+    What is missing is decided on the keys alone. Whole posts are only joined if the table holds
     some but not all of them, and the keys of a small delivery are broadcast against a large table
     instead of all stored keys being shuffled.
     """
+    rows = flattened(posts)
     if table.declare().is_empty():
         table.append(rows)
         return
     with Scratch(table.spark, "append") as scratch, table.scanning():
-        offered, n_offered = scratch.settle_counted(rows.select(*POST_KEY))
+        offered, n_offered = scratch.settle_counted(keys)
         stored = table.read().select(*POST_KEY).distinct()
         in_both = join_null_safe(stored, offered, POST_KEY, "left_semi")
         held, n_held = scratch.settle_counted(in_both)

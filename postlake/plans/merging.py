@@ -5,31 +5,49 @@ from pyspark.sql import functions as F
 
 from postlake.operators.cleaning import flattened
 from postlake.operators.feed import newest_states
-from postlake.operators.joins import join_lookup
+from postlake.operators.joins import MAX_BROADCAST_KEYS, join_lookup
 from postlake.schema import PARTITION_COLUMNS, POST_KEY, VERSION_COLUMNS
 from postlake.scratch import Scratch
-from postlake.sources.post_table import Partition, PostTable
+from postlake.sources.post_table import Partition, PostTable, in_even_files
 
+# A file counts as large from an eighth of the table's target size.
+_LARGE_FILE_DIVISOR = 8
 
-def merge_deliveries(deliveries: DataFrame, table: PostTable) -> list[Partition]:
+
+def merge_deliveries(
+    deliveries: DataFrame, table: PostTable, max_broadcast_keys: int = MAX_BROADCAST_KEYS
+) -> list[Partition]:
     """Make every delivered post show its newest state, and return the partitions rewritten.
 
     A state replaces all stored rows of its post, also in other partitions when the language or
     year has changed, unless the table holds that version or a newer one. Late rows and replays
     therefore change nothing. Partitions that neither lose nor gain a row keep their files, and
     only their keys and versions are read.
+
+    While the changed keys are few enough to be broadcast, large files are copied without a
+    shuffle, and only small ones are combined with the new states.
     """
     stored = table.declare().read()
     with Scratch(table.spark, "merge") as scratch, table.scanning():
         states = scratch.settle(flattened(newest_states(deliveries)))
-        changes, touched = scratch.settle_measured(
-            _changes(states, stored), F.collect_set(F.struct(*PARTITION_COLUMNS))
-        )
+        extent = F.struct(F.count("*"), F.collect_set(F.struct(*PARTITION_COLUMNS)))
+        changes, (n_keys, touched) = scratch.settle_measured(_changes(states, stored), extent)
         partitions = [Partition(*values) for values in touched]
         keys = changes.select(*POST_KEY)
-        kept = join_lookup(table.read_partitions(partitions), keys, POST_KEY, "left_anti")
         winners = join_lookup(states, keys, POST_KEY, "left_semi")
-        table.replace_partitions(partitions, kept.unionByName(winners))
+
+        former = table.read_partitions(partitions)
+        if n_keys <= max_broadcast_keys:
+            is_large = F.col("_metadata.file_size") >= table.file_bytes // _LARGE_FILE_DIVISOR
+            large, small = (
+                former.where(files).join(F.broadcast(keys), list(POST_KEY), "left_anti")
+                for files in (is_large, ~is_large)
+            )
+            rows = large.unionByName(in_even_files(small.unionByName(winners)))
+        else:
+            kept = join_lookup(former, keys, POST_KEY, "left_anti")
+            rows = in_even_files(kept.unionByName(winners))
+        table.replace_partitions(partitions, rows)
     return partitions
 
 

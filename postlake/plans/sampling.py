@@ -17,6 +17,7 @@ from postlake.operators.sampling import DEFAULT_SEED, DEFAULT_SIZE
 from postlake.scratch import Scratch
 from postlake.session import settings
 from postlake.sources import filesystem, json_lines
+from postlake.sources.text_files import as_lines
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ def write_random_sample(
     """
 
     def draw(scratch: Scratch) -> DataFrame:
-        lines = spark.read.text(input_path, lineSep=json_lines.LINE_END).toDF("line")
+        lines = as_lines(spark.read.text(input_path, lineSep=json_lines.LINE_END))
         drawn = f"{scratch.path}/drawn"
         with settings(spark, _FIXED_PARTITIONING):
             sample = sampling.sample_rows(lines.where(~is_blank()), size, seed)

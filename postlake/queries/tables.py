@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlake.operators.cleaning import flattened
 from postlake.operators.feed import in_runs
-from postlake.plans import loading, merging, reconciliation, table_queries
+from postlake.plans import analysis, loading, merging, reconciliation, table_queries
 from postlake.plans.year_counts import BlogYearCounts
-from postlake.queries import engagement, sql
+from postlake.queries import engagement, reports, sql
 from postlake.schema import FLAT_POST, POST_KEY
 from postlake.scratch import Scratch
 from postlake.sources.datasets import read_dataset
@@ -34,8 +34,7 @@ SELECT 'likes_per_comment', NULL, ratio FROM ({engagement.LIKE_COMMENT_RATIO_SQL
 
 def post_table_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the posts, then fetch 15 December 2011 to 31 January 2012 from two years' folders."""
-    table = PostTable.temporary(spark)
-    loading.store_all(read_dataset(spark, data_dir, "posts"), table)
+    table = _stored_table(spark, data_dir)
     posts = table.read_days(date(2011, 12, 15), date(2012, 1, 31))
     return posts.select(*POST_KEY, "lang", "year", "date_gmt", "url", "title", "like_count")
 
@@ -48,8 +47,7 @@ FROM {sql.flattened()} WHERE date_gmt BETWEEN '2011-12-15' AND '2012-01-31'
 
 def post_table_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the posts, export the table as gzipped JSON lines, and show what the files hold."""
-    table = PostTable.temporary(spark)
-    loading.store_all(read_dataset(spark, data_dir, "posts"), table)
+    table = _stored_table(spark, data_dir)
     return loading.export_table(table, f"{Scratch(spark, 'export').path}/posts")
 
 
@@ -107,11 +105,7 @@ SELECT line_id, outcome FROM judged WHERE outcome <> 'loaded'
 
 def post_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the posts, merge the feed into them in two runs, and show the resulting table."""
-    table = PostTable.temporary(spark)
-    loading.store_all(read_dataset(spark, data_dir, "posts"), table)
-    for deliveries in in_runs(read_dataset(spark, data_dir, "post_feed"), runs=2):
-        merging.merge_deliveries(deliveries, table)
-    return table.read().select(*FLAT_POST.names, "feed_id")
+    return _merged_table(spark, data_dir, runs=2).read().select(*FLAT_POST.names, "feed_id")
 
 
 POST_TABLE_UPSERT_SQL = f"""
@@ -121,10 +115,8 @@ SELECT {", ".join(FLAT_POST.names)}, feed_id FROM {sql.flattened(sql.CURRENT_POS
 
 def post_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the posts, merge the feed, and list where the table now departs from the export."""
-    posts, table = read_dataset(spark, data_dir, "posts"), PostTable.temporary(spark)
-    loading.store_all(posts, table)
-    merging.merge_deliveries(read_dataset(spark, data_dir, "post_feed"), table)
-    return reconciliation.differing_posts(posts, table)
+    posts = read_dataset(spark, data_dir, "posts")
+    return reconciliation.differing_posts(posts, _merged_table(spark, data_dir))
 
 
 def _rows_by_place(source: str) -> str:
@@ -142,6 +134,22 @@ GROUP BY lang, "year", blog_id, post_id HAVING count(DISTINCT held) = count(*)
 """
 
 
+def post_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the posts, merge the feed, and give the summary's figures for the resulting table."""
+    return analysis.report_on_table(
+        _merged_table(spark, data_dir), f"{Scratch(spark, 'report').path}/report.md"
+    )
+
+
+POST_TABLE_REPORT_SQL = f"""
+WITH stored AS (
+    SELECT * REPLACE ([id FOR id IN liker_ids IF id IS NOT NULL] AS liker_ids)
+    FROM {sql.CURRENT_POSTS})
+SELECT section, "label", "value"
+FROM (WITH posts AS (FROM stored) FROM ({reports.POST_REPORT_SQL}))
+"""
+
+
 def blog_year_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store posts per blog and year, correct them from the feed, and give the yearly means."""
     counts = BlogYearCounts(read_dataset(spark, data_dir, "posts"), Scratch(spark, "counts").path)
@@ -154,3 +162,16 @@ BLOG_YEAR_COUNTS_REFRESH_SQL = f"""
 SELECT "year", count(DISTINCT blog_id) AS blogs, count(*) AS posts, count(*) / blogs AS mean_posts
 FROM {sql.typed(sql.CURRENT_POSTS)} GROUP BY "year"
 """
+
+
+def _stored_table(spark: SparkSession, data_dir: str) -> PostTable:
+    table = PostTable.temporary(spark)
+    loading.store_all(read_dataset(spark, data_dir, "posts"), table)
+    return table
+
+
+def _merged_table(spark: SparkSession, data_dir: str, runs: int = 1) -> PostTable:
+    table = _stored_table(spark, data_dir)
+    for deliveries in in_runs(read_dataset(spark, data_dir, "post_feed"), runs):
+        merging.merge_deliveries(deliveries, table)
+    return table

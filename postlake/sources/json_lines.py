@@ -1,6 +1,6 @@
 """Exports: plain or gzipped files with one JSON object per line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -29,21 +29,21 @@ def read_export(spark: SparkSession, path: str, schema: StructType = EXPORTED_PO
     options = {"columnNameOfCorruptRecord": _CORRUPT, **STRICT_JSON}
     rows = spark.read.schema(with_text).options(**options).json(path)
     if (oversized := oversized_files(rows)) is not None:
-        lines = dealt_out(spark.read.text(path).where(oversized)).toDF("line")
-        parsed = F.inline(F.array(F.from_json("line", with_text, options)))
-        rows = rows.where(~oversized).union(lines.where(~raw_lines.is_blank()).select(parsed))
+        lines = dealt_out(spark.read.text(path).where(oversized)).where(~raw_lines.is_blank())
+        parsed = lines.select(F.inline(F.array(F.from_json("line", with_text, options))))
+        rows = rows.where(~oversized).select(*with_text.names).union(parsed)
     keyless = F.col("blog_id").isNull() & F.col("post_id").isNull()
     return rows.select(*schema.names, F.when(keyless, F.col(_CORRUPT)).alias("unreadable_line"))
 
 
-def is_post() -> Column:
-    """True for the rows of ``read_export`` that hold a post."""
-    return F.col("unreadable_line").isNull()
+def only_posts(rows: DataFrame) -> DataFrame:
+    """Keep the rows of ``read_export`` that hold a post."""
+    return rows.where(F.col("unreadable_line").isNull()).drop("unreadable_line")
 
 
 def read_posts(spark: SparkSession, path: str, schema: StructType = EXPORTED_POST) -> DataFrame:
     """Read the posts of an export, leaving out the lines that hold none."""
-    return read_export(spark, path, schema).where(is_post()).select(*schema.names)
+    return only_posts(read_export(spark, path, schema))
 
 
 def scan_export(spark: SparkSession, path: str) -> DataFrame:

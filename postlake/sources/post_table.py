@@ -163,24 +163,22 @@ class PostTable:
         """Add rows to the declared table, keeping all that it holds."""
         columns = self.spark.table(self.name).columns
         with self._write_settings():
-            _in_reading_order(_in_even_files(rows.select(*columns))).write.insertInto(self.name)
+            _in_reading_order(in_even_files(rows.select(*columns))).write.insertInto(self.name)
 
     def write_folders(self, rows: DataFrame) -> None:
         """Write the partition folders of a new table without touching the catalog."""
-        self._write(_in_even_files(rows), self.location)
+        self._write(in_even_files(rows), self.location)
 
-    def replace_partitions(
-        self, partitions: Collection[Partition], rows: DataFrame, rebalance: bool = True
-    ) -> None:
+    def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``; one without rows becomes empty.
 
-        The old files serve readers until the new ones are complete. With ``rebalance`` off, each
-        task of ``rows`` writes one file for every partition it has rows of.
+        The old files serve readers until the new ones are complete. Each task of ``rows`` writes
+        one file for every partition it has rows of; ``in_even_files`` arranges any rows for that.
         """
         if not partitions:
             return
         with self._rewrites.step() as rewrite:
-            self._write(_in_even_files(rows) if rebalance else rows, rewrite.path)
+            self._write(rows, rewrite.path)
             listing = f"{rewrite.path}/{_REWRITTEN_PARTITIONS}"
             filesystem.write_text(self.spark, listing, json.dumps(list(partitions)))
         self._switch_to([rewrite])
@@ -256,7 +254,7 @@ def in_partitions(partitions: Collection[Partition]) -> Column:
     return F.expr(f"{label} IN ({', '.join(labels)})" if labels else "false")
 
 
-def _in_even_files(rows: DataFrame) -> DataFrame:
+def in_even_files(rows: DataFrame) -> DataFrame:
     """Bring each partition's rows together; Spark splits a dominant one over many tasks."""
     return rows.hint("rebalance", *PARTITION_COLUMNS)
 

@@ -17,9 +17,14 @@ _WORTH_DEALING_BYTES = 8 * 2**20
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Return one row per line, in the column ``line``. By default CR, LF and CRLF end a line."""
     scan = spark.read.text(path, lineSep=line_end)
-    if (oversized := oversized_files(scan)) is not None:
-        scan = scan.where(~oversized).union(dealt_out(scan.where(oversized)))
-    return scan.toDF("line")
+    if (oversized := oversized_files(scan)) is None:
+        return as_lines(scan)
+    return as_lines(scan.where(~oversized)).union(dealt_out(scan.where(oversized)))
+
+
+def as_lines(scan: DataFrame) -> DataFrame:
+    """Keep only the text of a scan of text files, as ``line``."""
+    return scan.select(F.col("value").alias("line"))
 
 
 def oversized_files(scan: DataFrame) -> Column | None:
@@ -27,7 +32,7 @@ def oversized_files(scan: DataFrame) -> Column | None:
 
     Those cannot be split, and hold more than twice a core's share of the input; a single gzipped
     export is the usual case. Spark applies the filter to its list of files, so it costs no reading.
-    It is None if the whole input is too small to matter.
+    It is None if there are no such files.
     """
     size = filesystem.input_bytes(scan)
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -35,15 +40,16 @@ def oversized_files(scan: DataFrame) -> Column | None:
     if size <= limit:
         return None
     file = F.col("_metadata")
-    return file["file_name"].rlike(_UNSPLITTABLE) & (file["file_size"] > limit)
+    oversized = file["file_name"].rlike(_UNSPLITTABLE) & (file["file_size"] > limit)
+    return None if scan.where(oversized).isEmpty() else oversized
 
 
-def dealt_out(lines: DataFrame) -> DataFrame:
-    """Hand the lines of a scan to all cores, so that its own tasks do nothing but unpack.
+def dealt_out(scan: DataFrame) -> DataFrame:
+    """Like ``as_lines``, handing the lines to all cores so that the scan's tasks only unpack.
 
     Going by a line's number spreads copies too, and spares the sort of a round-robin shuffle.
     """
-    return lines.repartition(F.monotonically_increasing_id())
+    return as_lines(scan).repartition(F.monotonically_increasing_id())
 
 
 def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:

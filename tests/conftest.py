@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -60,6 +60,12 @@ def test_a_table_is_verified_extended_and_queried(printed, tmp_path, caplog):
     printed(f"append /feed {table}")
     assert printed(f"sql {table}", "SELECT count(*) FROM dataset") == ["|7|"]
 
+    printed(f"report /report.md {table}")
+    assert "|count|4|" in (tmp_path / "report.md").read_text()
+    printed(f"snapshot /now/posts.parquet {table}")
+    printed("convert /posts.jsonl /before/posts.parquet")
+    assert printed("query /before post_count") + printed("query /now post_count") == ["|6|", "|7|"]
+
     options = ["--table", "checked.dataset", "--location", str(tmp_path / "table")]
     assert main(["verify", str(tmp_path / "posts.jsonl"), *options]) == 1
     assert "|||9|1|extra|" in caplog.text

@@ -75,6 +75,11 @@ def test_a_second_trial_run_uses_the_stored_sample(spark, tmp_path):
     assert sample in (tmp_path / "report.md").read_text()
 
 
+def test_a_trial_run_refuses_the_empty_folder_of_a_failed_draw(spark, tmp_path):
+    with pytest.raises(FileExistsError, match="holds no sample"):
+        analyse_sample(spark, "never read", str(tmp_path), str(tmp_path / "report.md"))
+
+
 def test_a_random_sample_repeats_on_any_cluster_and_keeps_unknown_fields(spark, tmp_path):
     records = [{"n": n, "tags": ["a", None]} for n in range(2000)]
     for part in range(20):

@@ -8,7 +8,7 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from postlake.operators.cleaning import flattened
+from postlake.operators.cleaning import as_exported, flattened
 from postlake.operators.quality import RepeatedKeysError
 from postlake.plans import compaction, loading, reconciliation
 from postlake.plans.merging import merge_deliveries
@@ -22,6 +22,7 @@ from tests.support import (
     delivery,
     feed_frame,
     final_plan,
+    in_order,
     local_path,
     post,
     posts_frame,
@@ -171,6 +172,12 @@ def test_an_exported_table_gives_back_its_posts(spark, table, tmp_path):
     assert ("1500-03-01",) in rows_of(exported, "date_gmt")
 
 
+def test_stored_posts_can_be_read_as_an_export_again(spark):
+    stored = flattened(posts_frame(spark, datasets()["posts"]))
+    assert as_exported(stored).dtypes == posts_frame(spark, []).dtypes
+    assert rows_of(flattened(as_exported(stored))) == rows_of(stored)
+
+
 def test_a_batch_with_a_repeated_key_is_refused_alone(spark, table, tmp_path):
     batches = {1: [1, 2], 2: [3, 3, 4], 3: [1]}
     feed = [delivery(10 * no + n, no, 0, dated_post(n)) for no in batches for n in batches[no]]
@@ -247,6 +254,26 @@ def fragmented(spark, table):
     return table
 
 
+@pytest.mark.parametrize(
+    ("file_bytes", "max_broadcast_keys", "files_after"),
+    [(200_000, 100, 4), (10**8, 100, 1), (10**8, 0, 1)],
+)
+def test_a_merge_copies_large_files_and_combines_small_ones(
+    spark, fragmented, file_bytes, max_broadcast_keys, files_after
+):
+    others = rows_of(fragmented.read())
+    loading.store_all(posts_frame(spark, [dated_post(7, title="old")]), fragmented)
+    fragmented.file_bytes = file_bytes
+    feed = feed_frame(spark, [delivery(1, 1, 0, dated_post(7, title="new"))])
+    merge_deliveries(feed, fragmented, max_broadcast_keys)
+    assert rows_of(fragmented.read()) == in_order(others + rows_of(flattened(feed)))
+    assert sum("lang=en" in path for path in data_files(fragmented)) == files_after
+
+    feed = feed_frame(spark, [delivery(2, 2, 0, dated_post(1, title="only"))])
+    merge_deliveries(feed, fragmented, max_broadcast_keys)
+    assert rows_of(fragmented.read().where("lang = 'en'"), "title") == [("new",), ("only",)]
+
+
 def test_compaction_writes_files_of_the_target_size(spark, fragmented):
     loading.store_all(posts_frame(spark, [dated_post(7, "de")]), fragmented)
     rows, files = rows_of(fragmented.read()), data_files(fragmented)

@@ -13,13 +13,14 @@ from postlake.operators.cleaning import flattened
 from postlake.operators.grouping import number_rows
 from postlake.operators.joins import join_lookup
 from postlake.plans.compaction import partition_files
+from postlake.plans.loading import open_export
 from postlake.queries import named_queries
 from postlake.scratch import Scratch, shared_folder
 from postlake.session import settings
 from postlake.sources import json_lines, text_files
 from postlake.sources.datasets import read_dataset
 from tests.awkward_data import DAMAGED_LINES, datasets
-from tests.support import final_plan, local_path, rows_of, write_lines
+from tests.support import final_plan, local_path, posts_frame, rows_of, write_lines
 
 # Shrinks Spark's size thresholds so that the test data behaves like a large input.
 AS_IF_LARGE = {
@@ -53,9 +54,9 @@ def test_a_frequent_key_is_split_even_between_groupings_by_that_key(spark):
 @pytest.mark.parametrize("read", [json_lines.read_export, text_files.read_lines])
 def test_a_large_gzipped_file_is_worked_on_by_many_tasks(spark, tmp_path, monkeypatch, read):
     objects = [line for line in DAMAGED_LINES if not line.startswith("[")]
-    write_lines(tmp_path / "large.jsonl.gz", datasets()["posts"] + objects)
-    write_lines(tmp_path / "small.jsonl.gz", datasets()["posts"][:1])
-    write_lines(tmp_path / "plain.jsonl", objects)
+    write_lines(tmp_path / "day=1" / "large.jsonl.gz", datasets()["posts"] + objects)
+    write_lines(tmp_path / "day=1" / "small.jsonl.gz", datasets()["posts"][:1])
+    write_lines(tmp_path / "day=2" / "plain.jsonl", objects)
     expected = rows_of(read(spark, str(tmp_path)))
 
     monkeypatch.setattr(text_files, "_WORTH_DEALING_BYTES", 1000)
@@ -66,6 +67,19 @@ def test_a_large_gzipped_file_is_worked_on_by_many_tasks(spark, tmp_path, monkey
     assert largest_task < len(expected) / 8
 
 
+@pytest.mark.parametrize(("name", "is_copied"), [("one.jsonl.gz", True), ("one.jsonl", False)])
+def test_texts_are_copied_only_from_a_large_packed_file(
+    spark, tmp_path, monkeypatch, name, is_copied
+):
+    monkeypatch.setattr(text_files, "_WORTH_DEALING_BYTES", 1000)
+    posts = datasets()["posts"]
+    with open_export(spark, write_lines(tmp_path / name, [*posts, "made-up damage"])) as export:
+        assert rows_of(export.posts) == rows_of(posts_frame(spark, posts))
+        assert rows_of(export.outline) == rows_of(export.posts, *export.outline.columns)
+        assert export.unreadable_lines == 1
+        assert all(file.endswith(".parquet") for file in export.posts.inputFiles()) == is_copied
+
+
 @pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(10**6, True), (10, False)])
 def test_only_an_unsplittable_dataset_is_spread(spark, tmp_path, rows_per_group, is_shuffled):
     cores = spark.sparkContext.defaultParallelism
