@@ -6,6 +6,7 @@ lists ``term_ids`` and ``counts``.
 
 import sys
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,16 +24,16 @@ _STEPS_TO_LEARN = 5
 _STEPS_TO_REPORT = 10
 _MIX_PRIOR = np.float32(0.05)
 
-# Few enough posts for their numbers to stay in the processor's cache from step to step.
-_POSTS_AT_ONCE = 256
+# Few enough terms for their weights to stay in the processor's cache from step to step.
+_TERMS_AT_ONCE = 8192
 
 
-class _Fit(NamedTuple):
-    """Term ids, their counts divided among the subjects, and the mixes; one row per subject."""
+class _Bags(NamedTuple):
+    """Bags of equal size: their ``rows`` in the batch, and one line of ids and counts for each."""
 
+    rows: np.ndarray
     ids: np.ndarray
-    divided: np.ndarray
-    mixes: np.ndarray
+    counts: np.ndarray
 
 
 def qualified_terms(languages: pa.Array, terms: pa.Array) -> pa.Array:
@@ -58,45 +59,55 @@ def encode(vocabulary: Broadcast, batches: Batches) -> Batches:
 
 def sum_received(model: Broadcast, subject_names: list[str], batches: Batches) -> Batches:
     """Sum, over all of a task's posts, how much of each term ``id`` each subject receives."""
-    sums = np.zeros(model.value.T.shape)
-    for posts in _in_small_parts(batches):
-        fit = _fit(posts, model.value, _STEPS_TO_LEARN)
-        for of_subject, amounts in zip(sums, fit.divided.astype(np.float64), strict=True):
-            np.add.at(of_subject, fit.ids, amounts)
-    seen = np.flatnonzero(sums.any(axis=0))
-    yield pa.record_batch([seen, *sums[:, seen]], ["id", *subject_names])
+    sums = np.zeros(model.value.shape)
+    subjects = np.arange(len(subject_names))
+    for bags in chain.from_iterable(map(_by_size, batches)):
+        divided = _divide(bags, model.value, _STEPS_TO_LEARN)
+        cells = bags.ids[..., None] * len(subjects) + subjects
+        np.add.at(sums.reshape(-1), cells.ravel(), divided.ravel().astype(np.float64))
+    seen = np.flatnonzero(sums.any(axis=1))
+    yield pa.record_batch([seen, *sums[seen].T], ["id", *subject_names])
 
 
 def find_mixes(model: Broadcast, batches: Batches) -> Batches:
     """Replace each post's bag by its ``topic_mix``, which is null for an empty bag."""
-    for posts in _in_small_parts(batches):
-        mixes = _fit(posts, model.value, _STEPS_TO_REPORT).mixes.T
-        is_empty = posts["term_ids"].value_lengths().to_numpy() == 0
-        subjects = np.zeros(len(posts) + 1, np.int32)
-        subjects[1:][~is_empty] = (mixes > 0).sum(axis=1)
-        starts, shares = subjects.cumsum(), mixes[mixes > 0]
-        lists = pa.ListArray.from_arrays(starts, shares, mask=pa.array(is_empty))
-        yield posts.drop_columns(["term_ids", "counts"]).append_column("topic_mix", lists)
-
-
-def _in_small_parts(batches: Batches) -> Batches:
     for batch in batches:
-        for start in range(0, len(batch), _POSTS_AT_ONCE):
-            yield batch.slice(start, _POSTS_AT_ONCE)
-
-
-def _fit(posts: pa.RecordBatch, model: np.ndarray, steps: int) -> _Fit:
-    """Divide the terms by the mixes and take the mixes from that, in turn. Skips empty bags."""
-    ids = posts["term_ids"].flatten().to_numpy()
-    counts = posts["counts"].flatten().to_numpy().astype(np.float32)
-    lengths = posts["term_ids"].value_lengths().to_numpy()
-    lengths = lengths[lengths > 0]
-    starts = np.cumsum(lengths) - lengths
-    weights = np.ascontiguousarray(model[ids].T)
-    # A subject that the post's language does not have weighs nothing for any of its terms.
-    mixes = prior = _MIX_PRIOR * (weights[:, starts] > 0)
-    for _ in range(steps):
-        divided = np.repeat(mixes, lengths, axis=1) * weights
-        divided *= counts / divided.sum(axis=0)
-        mixes = np.add.reduceat(divided, starts, axis=1) + prior
-    return _Fit(ids, divided, mixes / mixes.sum(axis=0, dtype=np.float64))
+        mixes = np.zeros((len(batch), model.value.shape[1]))
+        for bags in _by_size(batch):
+            amounts = _divide(bags, model.value, _STEPS_TO_REPORT).sum(axis=1, dtype=np.float64)
+            amounts += _prior(bags, model.value)
+            mixes[bags.rows] = amounts / amounts.sum(axis=1, keepdims=True)
+        subjects = (mixes > 0).sum(axis=1)
+        starts = np.append(0, subjects.cumsum())
+        lists = pa.ListArray.from_arrays(starts, mixes[mixes > 0], mask=pa.array(subjects == 0))
+        yield batch.drop_columns(["term_ids", "counts"]).append_column("topic_mix", lists)
+
+
+def _by_size(batch: pa.RecordBatch) -> Iterator[_Bags]:
+    """Group the bags that are not empty by size, so that they can be worked on as matrices."""
+    ids = batch["term_ids"].flatten().to_numpy()
+    counts = batch["counts"].flatten().to_numpy().astype(np.float32)
+    sizes = batch["term_ids"].value_lengths().to_numpy()
+    starts = sizes.cumsum() - sizes
+    for size in np.unique(sizes[sizes > 0]):
+        of_size, at_once = np.flatnonzero(sizes == size), 1 + _TERMS_AT_ONCE // size
+        for rows in np.split(of_size, range(at_once, len(of_size), at_once)):
+            places = starts[rows, None] + np.arange(size)
+            yield _Bags(rows, ids[places], counts[places])
+
+
+def _divide(bags: _Bags, model: np.ndarray, steps: int) -> np.ndarray:
+    """Divide each term's count among the subjects; the axes are post, term and subject.
+
+    Terms are divided by the post's mix, and the mix is taken from the divided terms, in turn.
+    """
+    weights, counts = model[bags.ids], bags.counts[:, None, :]
+    mixes = prior = _prior(bags, model)[:, None, :]
+    for _ in range(steps - 1):
+        mixes = mixes * (counts / (mixes @ weights.mT) @ weights) + prior
+    return (counts / (mixes @ weights.mT)).mT * mixes * weights
+
+
+def _prior(bags: _Bags, model: np.ndarray) -> np.ndarray:
+    """Give a little of every subject that a post's language has; the others weigh nothing."""
+    return _MIX_PRIOR * (model[bags.ids[:, 0]] > 0)

@@ -84,16 +84,16 @@ def discover_topics(
     each term and subject received. Those sums are the next model.
     """
     spark = posts.sparkSession
+    texts = typed(posts).select(*POST_KEY, "lang", post_terms().alias("terms"))
     with Scratch(spark, "topics") as scratch:
-        texts = scratch.settle(typed(posts).select(*POST_KEY, "lang", post_terms().alias("terms")))
         vocabulary = _vocabulary(texts, topics, terms_per_language, scratch)
-        known = topic_tasks.qualified_terms(vocabulary["lang"], vocabulary["term"])
-        corpus = settle(
-            texts.mapInArrow(
-                partial(topic_tasks.encode, spark.sparkContext.broadcast(known)),
-                f"{_POST_COLUMNS}, term_ids array<int>, counts array<int>",
-            )
+    known = topic_tasks.qualified_terms(vocabulary["lang"], vocabulary["term"])
+    corpus = settle(
+        texts.mapInArrow(
+            partial(topic_tasks.encode, spark.sparkContext.broadcast(known)),
+            f"{_POST_COLUMNS}, term_ids array<int>, counts array<int>",
         )
+    )
 
     languages = _languages(vocabulary)
     received = _first_guess(corpus, len(vocabulary), 2 * topics, seed)
@@ -128,7 +128,7 @@ def _vocabulary(texts: DataFrame, topics: int, most_terms: int, scratch: Scratch
     return (
         join_null_safe(leading, languages, ["lang"])
         .where((F.col("posts") <= F.col("size") * _MAX_SHARE_PER_TERM) | (subjects == 1))
-        .select("lang", "term", "posts", subjects.alias("topics"))
+        .select("lang", "term", subjects.alias("topics"))
         .toArrow()
         .sort_by([("lang", "ascending"), ("term", "ascending")])
     )
