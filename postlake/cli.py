@@ -268,8 +268,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except RepeatedKeysError as refusal:
         log.error("Nothing was loaded: %s", refusal)
         return 1
-    except TableMismatchError as mismatch:
-        log.error("%s", mismatch)
+    except (TableMismatchError, FileExistsError, FileNotFoundError) as problem:
+        log.error("%s", problem)
         return 1
     if result is not None:
         _deliver(result, options.output, options.show)

@@ -17,13 +17,18 @@ _TERM = rf"(?:[a-z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED_SCRIPTS}]])++|[{_UNSPACED_SC
 
 
 def words(text: Column) -> Column:
-    """Split a text into its lower-case words, in order. Null gives null.
+    """Split a text into its lower-case words, in order. Null gives null."""
+    return words_as_written(F.lower(text))
+
+
+def words_as_written(text: Column) -> Column:
+    """Like ``words``, without changing their case.
 
     The text is first given a space after every word. A trailing mark is then a mark before a
     space, so a few plain replacements over the whole text spare a pattern match for every word.
     """
     space = F.lit(" ")
-    text = F.concat(F.lower(text), space)
+    text = F.concat(text, space)
     for ending in (*_LINE_BREAKS, *(f"{mark} " for mark in _TRAILING_MARKS)):
         text = F.replace(text, F.lit(ending), space)
     return F.array_remove(F.split(text, " "), "")

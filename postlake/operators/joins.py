@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def broadcast_if_few(keys: DataFrame, count: int, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Have ``count`` keys broadcast if that is within the limit, and else leave them to Spark."""
+    return F.broadcast(keys) if count <= limit else keys
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

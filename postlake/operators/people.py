@@ -71,11 +71,8 @@ def audiences(posts: DataFrame) -> DataFrame:
     row without a user, which keeps its blog in the result.
     """
     likers, commenters = or_no_ids(F.col("liker_ids")), or_no_ids(F.col("commenter_ids"))
-    visits = posts.select(
-        *POST_KEY,
-        F.size(likers).alias("likes"),
-        F.posexplode_outer(F.concat(likers, commenters)).alias("position", "user_id"),
-    )
+    visit = F.posexplode_outer(F.concat(likers, commenters)).alias("position", "user_id")
+    visits = posts.withColumn("likes", F.size(likers)).select(*POST_KEY, "likes", visit)
     known, is_like = F.col("user_id").isNotNull(), F.col("position") < F.col("likes")
     liked_post = F.when(known & is_like, F.col("post_id"))
     visitors = visits.groupBy("blog_id", "user_id").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.values import list_length
-from postlake.functions.words import words
+from postlake.functions.words import words, words_as_written
 from postlake.operators.cleaning import dated, typed
 from postlake.operators.grouping import top_per_group
 from postlake.operators.joins import join_lookup, join_null_safe
@@ -36,10 +36,9 @@ def frequent_words_with_texts(texts: DataFrame, column: str, threshold: int) ->
     listed = (
         texts.select(words(F.col(column)).alias("words"))
         .withColumn("distinct_words", F.array_distinct("words"))
-        .select(
-            F.size("distinct_words").alias("n_distinct"),
-            F.posexplode(F.concat("distinct_words", "words")).alias("position", "word"),
-        )
+        .select(F.size("distinct_words"), F.concat("distinct_words", "words"))
+        .toDF("n_distinct", "both")
+        .select("n_distinct", F.posexplode("both").alias("position", "word"))
     )
     in_front = F.col("position") < F.col("n_distinct")
     return (
@@ -106,7 +105,7 @@ def engagement_by_length(posts: DataFrame) -> DataFrame:
     highest_bit = F.pow(2, F.length(F.bin(length)) - 1).cast("long")
     return (
         typed(posts)
-        .withColumn("length", list_length(words(F.col("content"))))
+        .withColumn("length", list_length(words_as_written(F.col("content"))))
         .withColumn("min_words", F.least(length, highest_bit))
         .groupBy("min_words")
         .agg(

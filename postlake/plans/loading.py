@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postlake.operators import raw_lines
 from postlake.operators.cleaning import flattened, typed, unflattened
 from postlake.operators.feed import first_arrivals
-from postlake.operators.joins import join_lookup, join_null_safe
+from postlake.operators.joins import broadcast_if_few, join_lookup, join_null_safe
 from postlake.operators.quality import repeated_keys, require_unique_keys
 from postlake.schema import POST_KEY
 from postlake.scratch import Scratch, settle
@@ -85,6 +85,9 @@ def load_batches(feed: DataFrame, table: PostTable, refusals_path: str) -> DataF
 
     The offending keys are written to the new folder ``refusals_path``. Returns one row per batch,
     with its ``status`` and the rows found in the table after it.
+
+    Keys are not compared across batches. Deliveries that an earlier run has stored are recognised
+    by their ``feed_id``, so a run that stopped can be repeated.
     """
     spark = table.spark
     repeated = repeated_keys(feed, within=["batch_no"])
@@ -97,13 +100,18 @@ def load_batches(feed: DataFrame, table: PostTable, refusals_path: str) -> DataF
         with table.scanning():
             return table.read().count()
 
-    table_rows = 0 if table.declare().is_empty() else stored_rows()
+    is_first_run = table.declare().is_empty()
+    table_rows = 0 if is_first_run else stored_rows()
     outcomes = []
     for batch_no, n_rows, duplicate_keys in batches:
         if duplicate_keys:
             log.warning("Refused batch %d; its repeated keys are in %s.", batch_no, refusals_path)
         else:
-            table.append(flattened(feed.where(F.col("batch_no") == batch_no)))
+            batch = feed.where(F.col("batch_no") == batch_no)
+            if is_first_run:
+                table.append(flattened(batch))
+            else:
+                _append_missing(batch, batch.select("feed_id"), table)
             table_rows = stored_rows()
         status = "refused" if duplicate_keys else "loaded"
         outcomes.append((batch_no, n_rows, duplicate_keys, status, table_rows))
@@ -130,12 +138,13 @@ def load_raw_lines(lines: DataFrame, table: PostTable, quarantine_path: str) ->
             )
         )
         # Listing only the keys that repeat usually spares the posts a shuffle.
-        first_lines = scratch.settle(
+        first_lines, n_repeated = scratch.settle_counted(
             parsed.where(F.col("fault").isNull())
             .groupBy(*POST_KEY)
             .agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("n_lines"))
             .where(F.col("n_lines") > 1)
         )
+        first_lines = broadcast_if_few(first_lines, n_repeated)
         is_repeat = F.when(F.col("line_id") > F.col("first_line_id"), "duplicate")
         judged = join_lookup(parsed, first_lines, POST_KEY, "left").withColumn(
             "outcome", F.coalesce("fault", is_repeat, F.lit("loaded"))
@@ -174,9 +183,12 @@ def _append_missing(posts: DataFrame, keys: DataFrame, table: PostTable) -> None
         return
     with Scratch(table.spark, "append") as scratch, table.scanning():
         offered, n_offered = scratch.settle_counted(keys)
-        stored = table.read().select(*POST_KEY).distinct()
-        in_both = join_null_safe(stored, offered, POST_KEY, "left_semi")
+        offered = broadcast_if_few(offered, n_offered)
+        stored = table.read().select(keys.columns).distinct()
+        in_both = join_null_safe(stored, offered, keys.columns, "left_semi")
         held, n_held = scratch.settle_counted(in_both)
         log.info("%s already holds %d of the %d posts.", table.name, n_held, n_offered)
+        if n_held:
+            rows = join_null_safe(rows, broadcast_if_few(held, n_held), keys.columns, "left_anti")
         if n_held < n_offered:
-            table.append(join_null_safe(rows, held, POST_KEY, "left_anti") if n_held else rows)
+            table.append(rows)

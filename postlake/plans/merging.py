@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from postlake.operators.cleaning import flattened
 from postlake.operators.feed import newest_states
-from postlake.operators.joins import MAX_BROADCAST_KEYS, join_lookup
+from postlake.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_few, join_lookup
 from postlake.schema import PARTITION_COLUMNS, POST_KEY, VERSION_COLUMNS
 from postlake.scratch import Scratch
 from postlake.sources.post_table import Partition, PostTable, in_even_files
 
-# A file counts as large from an eighth of the table's target size.
-_LARGE_FILE_DIVISOR = 8
+# A file is small if it has less than this part of the table's target size.
+_SMALL_FILE_SHARE = 1 / 8
 
 
 def merge_deliveries(
@@ -24,45 +24,48 @@ def merge_deliveries(
     therefore change nothing. Partitions that neither lose nor gain a row keep their files, and
     only their keys and versions are read.
 
-    While the changed keys are few enough to be broadcast, large files are copied without a
-    shuffle, and only small ones are combined with the new states.
+    While the delivered keys are few enough to be broadcast, neither the stored keys nor the posts
+    in large files are shuffled.
     """
     stored = table.declare().read()
     with Scratch(table.spark, "merge") as scratch, table.scanning():
-        states = scratch.settle(flattened(newest_states(deliveries)))
-        extent = F.struct(F.count("*"), F.collect_set(F.struct(*PARTITION_COLUMNS)))
-        changes, (n_keys, touched) = scratch.settle_measured(_changes(states, stored), extent)
+        states, n_states = scratch.settle_counted(flattened(newest_states(deliveries)))
+        offered = broadcast_if_few(states.select(*POST_KEY), n_states, max_broadcast_keys)
+        changes, touched = scratch.settle_measured(
+            _changes(states, _held_versions(stored, offered)),
+            F.collect_set(F.struct(*PARTITION_COLUMNS)),
+        )
         partitions = [Partition(*values) for values in touched]
         keys = changes.select(*POST_KEY)
-        winners = join_lookup(states, keys, POST_KEY, "left_semi")
 
         former = table.read_partitions(partitions)
-        if n_keys <= max_broadcast_keys:
-            is_large = F.col("_metadata.file_size") >= table.file_bytes // _LARGE_FILE_DIVISOR
-            large, small = (
-                former.where(files).join(F.broadcast(keys), list(POST_KEY), "left_anti")
-                for files in (is_large, ~is_large)
-            )
-            rows = large.unionByName(in_even_files(small.unionByName(winners)))
+        if n_states <= max_broadcast_keys:
+            keys = F.broadcast(keys.distinct())
+            is_small = F.col("_metadata.file_size") < int(table.file_bytes * _SMALL_FILE_SHARE)
+            copied = join_lookup(former.where(~is_small), keys, POST_KEY, "left_anti")
+            rows = copied.unionByName(_merged(former.where(is_small), states, keys))
         else:
-            kept = join_lookup(former, keys, POST_KEY, "left_anti")
-            rows = in_even_files(kept.unionByName(winners))
+            rows = _merged(former, states, keys)
         table.replace_partitions(partitions, rows)
     return partitions
 
 
-def _changes(states: DataFrame, stored: DataFrame) -> DataFrame:
-    """List, by post key, the partitions that a state enters or leaves because it is the newest.
+def _held_versions(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Give the ``held_version`` of each of the keys once per partition, however often it repeats.
 
-    Stored rows are first reduced to one per post and partition, however often their key repeats.
+    If the keys are broadcast, Spark applies them before it groups.
     """
-    place, version = [*POST_KEY, *PARTITION_COLUMNS], F.struct(*VERSION_COLUMNS)
-    held = (
-        stored.groupBy(*place)
-        .agg(F.max(version).alias("held_version"))
-        .join(states, list(POST_KEY), "left_semi")
+    return (
+        stored.groupBy(*POST_KEY, *PARTITION_COLUMNS)
+        .agg(F.max(F.struct(*VERSION_COLUMNS)).alias("held_version"))
+        .join(keys, list(POST_KEY), "left_semi")
     )
-    offered = states.select(*place, version.alias("offered_version"))
+
+
+def _changes(states: DataFrame, held: DataFrame) -> DataFrame:
+    """List, by post key, the partitions that a state enters or leaves because it is the newest."""
+    place = [*POST_KEY, *PARTITION_COLUMNS]
+    offered = states.select(*place, F.struct(*VERSION_COLUMNS).alias("offered_version"))
     of_post = Window.partitionBy(*POST_KEY)
     is_stale = F.max("held_version").over(of_post) >= F.max("offered_version").over(of_post)
     return (
@@ -71,3 +74,9 @@ def _changes(states: DataFrame, stored: DataFrame) -> DataFrame:
         .where(~F.col("is_stale"))
         .select(*place)
     )
+
+
+def _merged(stored: DataFrame, states: DataFrame, keys: DataFrame) -> DataFrame:
+    """Take the posts with the given keys from ``states`` and all others from ``stored``."""
+    kept = join_lookup(stored, keys, POST_KEY, "left_anti")
+    return in_even_files(kept.unionByName(join_lookup(states, keys, POST_KEY, "left_semi")))

@@ -56,11 +56,11 @@ class HourlyActivity(RecordingJob):
                 .agg(F.max("newest").alias("newest"))
             )
             batches = self._batches.write(entry, newest)
-            # The window runs over one row per export run.
+            # The window runs over one row per export run, and only those are broadcast.
             earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
             deadline = F.max("newest").over(earlier) - F.lit(self._lateness)
             added = scratch.settle(
-                rows.join(batches.withColumn("deadline", deadline), "batch_no")
+                rows.join(F.broadcast(batches.withColumn("deadline", deadline)), "batch_no")
                 .groupBy(
                     hour_start(F.col("exported_at")).alias("hour_start"),
                     language(F.col("lang")).alias("lang"),

@@ -58,3 +58,7 @@ class RunningPostCounts(_PublishedCounts):
                 F.sum(rows - 1).alias("extra_rows"),
             )
         )
+
+    def repeated_keys(self) -> DataFrame:
+        """Return ``(blog_id, post_id, n_rows)`` for the keys that have arrived more than once."""
+        return self._counts.read().where(F.col("n_rows") > 1)

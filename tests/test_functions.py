@@ -105,6 +105,11 @@ def test_terms_are_letters_and_pairs_of_unspaced_characters(spark):
     assert terms == [["día", "x", "ray", "日本", "語"], []]
 
 
+def test_a_term_may_be_of_any_length(spark):
+    posts = posts_frame(spark, [post(1, 1, content="aé" * 200_000)])
+    assert posts.select(post_terms()).first()[0] == ["aé" * 200_000]
+
+
 def test_a_draw_is_the_start_of_an_md5(spark):
     digests = {id_: hashlib.md5(f"42:{id_}".encode()).hexdigest() for id_ in (0, -7, 2**63 - 1)}
     expected = {id_: int(digest[:8], 16) / 2**32 for id_, digest in digests.items()}

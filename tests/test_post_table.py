@@ -190,6 +190,14 @@ def test_a_batch_with_a_repeated_key_is_refused_alone(spark, table, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "keys"))) == [(2, 1, 3, 2)]
 
 
+def test_batches_offered_again_are_stored_once(spark, table, tmp_path):
+    feed = [delivery(n, n // 2, 0, dated_post(n % 2)) for n in range(6)]
+    loading.store_all(feed_frame(spark, feed[:3]), table)
+    outcomes = loading.load_batches(feed_frame(spark, feed), table, str(tmp_path / "keys"))
+    assert rows_of(outcomes, "batch_no", "table_rows") == [(0, 3), (1, 4), (2, 6)]
+    assert rows_of(table.read(), "feed_id") == [(n,) for n in range(6)]
+
+
 def test_damaged_lines_go_to_quarantine_and_sound_ones_to_the_table(spark, table, tmp_path):
     # Made up for the test, and damaged on purpose.
     lines = {

@@ -197,6 +197,8 @@ def test_keys_are_recognised_across_deliveries(spark, arrive, tmp_path):
         copies = Counter(row["post_id"] for row in feed if row["blog_id"] == blog).values()
         expected.append((blog, len(copies), sum(n > 1 for n in copies), sum(copies) - len(copies)))
     assert rows_of(counts.read()) == sorted(expected)
+    keys = Counter((row["blog_id"], row["post_id"]) for row in feed)
+    assert rows_of(counts.repeated_keys()) == sorted((*key, n) for key, n in keys.items() if n > 1)
 
 
 def test_the_like_share_follows_new_states_and_new_authors(spark, arrive, tmp_path, monkeypatch):
