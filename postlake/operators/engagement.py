@@ -1,6 +1,6 @@
 """Posts, likes and comments by language and over time."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,16 +18,17 @@ def published_between(
     """Keep the typed posts of a period, both ends included, in one language or in all.
 
     A bound given as a date stands for its whole day; a datetime is a GMT clock time.
-    """
-
-    def compared(bound: date | datetime) -> tuple[Column, Column]:
-        if isinstance(bound, datetime):
-            return F.col("published_at"), F.lit(bound.isoformat()).cast("timestamp_ntz")
-        return F.col("post_day"), F.lit(bound)
 
-    (start, lower), (end, upper) = compared(first), compared(last)
-    in_period = typed(posts).where((start >= lower) & (end <= upper))
-    return in_period if lang is None else in_period.where(F.col("lang") == lang)
+    Readable times sort as their texts do, so the period is tested on the text. That filter reaches
+    the scan, and only the times that pass it are parsed.
+    """
+    start, end = (
+        str(bound if isinstance(bound, datetime) else datetime.combine(bound, time_of_day))
+        for bound, time_of_day in ((first, time.min), (last, time.max))
+    )
+    if lang is not None:
+        posts = posts.where(F.col("lang") == lang)
+    return dated(posts.where(F.col("date_gmt").between(start, end)))
 
 
 def posts_per_language(

@@ -33,12 +33,12 @@ def frequent_words_with_texts(texts: DataFrame, column: str, threshold: int) ->
     A text's distinct words are listed in front of all its words, so both counts come from one
     aggregation that never has to tell texts apart.
     """
+    both = F.concat("distinct_words", "words")
     listed = (
         texts.select(words(F.col(column)).alias("words"))
         .withColumn("distinct_words", F.array_distinct("words"))
-        .select(F.size("distinct_words"), F.concat("distinct_words", "words"))
-        .toDF("n_distinct", "both")
-        .select("n_distinct", F.posexplode("both").alias("position", "word"))
+        .withColumn("n_distinct", F.size("distinct_words"))
+        .select("n_distinct", F.posexplode(both).alias("position", "word"))
     )
     in_front = F.col("position") < F.col("n_distinct")
     return (

@@ -202,17 +202,10 @@ class PostTable:
             ordered.write.partitionBy(*PARTITION_COLUMNS).parquet(path)
 
     def _write_settings(self) -> AbstractContextManager[None]:
-        return settings(
-            self.spark,
-            {
-                "spark.sql.adaptive.advisoryPartitionSizeInBytes": self.file_bytes,
-                # A small write costs per file, not per byte, so it is worth all cores too.
-                "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
-                # Hadoop commits whatever lies in the working folder of this number. With the
-                # default of 0 it would also publish what a killed write has left there.
-                "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
-            },
-        )
+        # Hadoop commits whatever lies in the working folder of this number. With the default of 0
+        # it would also publish what a killed write has left there.
+        own_folder = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        return settings(self.spark, even_file_settings(self.file_bytes) | own_folder)
 
     def _rewritten_by(self, rewrite: Entry) -> list[Partition]:
         listing = filesystem.read_text(self.spark, f"{rewrite.path}/{_REWRITTEN_PARTITIONS}")
@@ -259,6 +252,15 @@ def in_even_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *PARTITION_COLUMNS)
 
 
+def even_file_settings(file_bytes: int = DEFAULT_FILE_BYTES) -> dict[str, int]:
+    """Give the settings under which ``in_even_files`` aims at files of this size."""
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes,
+        # A small write costs per file, not per byte, so it is worth all cores too.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+    }
+
+
 def _in_reading_order(rows: DataFrame) -> DataFrame:
     """Sort each file by day, so that date filters can skip most of its pages.
 

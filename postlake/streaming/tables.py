@@ -8,7 +8,8 @@ from postlake.operators import raw_lines
 from postlake.operators.cleaning import flattened
 from postlake.plans.merging import merge_deliveries
 from postlake.schema import PARTITION_COLUMNS, POST_KEY, STORED_POST
-from postlake.sources.post_table import PostTable
+from postlake.session import settings
+from postlake.sources.post_table import PostTable, even_file_settings
 from postlake.streaming.base import CATCH_UP, Schedule
 
 
@@ -43,14 +44,15 @@ class PostIngest:
             "posts": posts.writeStream.partitionBy(*PARTITION_COLUMNS),
             "quarantine": rejected.writeStream,
         }
-        return [
-            schedule.start(
-                self._spark,
-                writer.format("parquet").option("path", f"{self._path}/{name}"),
-                f"{self._path}/checkpoints/{name}",
-            )
-            for name, writer in writers.items()
-        ]
+        with settings(self._spark, even_file_settings()):
+            return [
+                schedule.start(
+                    self._spark,
+                    writer.format("parquet").option("path", f"{self._path}/{name}"),
+                    f"{self._path}/checkpoints/{name}",
+                )
+                for name, writer in writers.items()
+            ]
 
     def read(self) -> DataFrame:
         """Return the posts stored so far."""

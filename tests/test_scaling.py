@@ -139,6 +139,22 @@ def test_headline_figures_read_only_their_columns_once(spark, typical_dir, name,
     assert "Join" not in plan
 
 
+def test_period_and_language_are_pushed_into_the_scan(spark, typical_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = final_plan(named_queries()["comments_lang_day_range"](spark, typical_dir))
+    assert "EqualTo(lang,en)" in plan
+    assert "GreaterThanOrEqual(date_gmt,2012-01-01 00:00:00)" in plan
+    assert "LessThanOrEqual(date_gmt,2012-01-31 23:59:59" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["word_counts", "top_words_per_lang", "approx_frequent_words", "engagement_by_post_length"],
+)
+def test_texts_are_split_into_words_once(spark, typical_dir, name):
+    assert final_plan(named_queries()[name](spark, typical_dir)).count("split(") == 1
+
+
 def test_a_dominant_partition_is_written_by_many_tasks(spark, typical_dir, table):
     posts = read_dataset(spark, typical_dir, "posts").repartition(8)
     table.file_bytes = 100_000
