@@ -69,7 +69,9 @@ def test_a_table_is_verified_extended_and_queried(printed, tmp_path, caplog):
     options = ["--table", "checked.dataset", "--location", str(tmp_path / "table")]
     assert main(["verify", str(tmp_path / "posts.jsonl"), *options]) == 1
     assert "|||9|1|extra|" in caplog.text
-    assert printed(f"load-batches /feed /refusals {table}") == ["|1|2|0|loaded|9|"]
+    assert printed(f"load-batches /feed /refusals {table}") == ["|1|2|0|loaded|8|"]
+    delivered = "SELECT feed_id FROM dataset WHERE feed_id IS NOT NULL ORDER BY feed_id"
+    assert printed(f"sql {table}", delivered) == ["|0|", "|1|"]
 
 
 def test_an_export_is_sampled_tried_and_described(printed, tmp_path, caplog):
