@@ -52,10 +52,15 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 text as one file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, hadoop_path = locate(spark, path)
     stream = file_system.create(hadoop_path)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
