@@ -255,4 +255,4 @@ def _sum(column: str, length: int) -> Column:
 
 def _likeliest(column: str, languages: tuple[str, ...]) -> Column:
     place = F.array_position(column, F.array_max(column)).cast("int")
-    return F.element_at(F.lit(list(languages)), place)
+    return F.get(F.lit(list(languages)), place - 1)
