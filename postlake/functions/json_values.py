@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 
 # Spark accepts single quotes and NaN unless told otherwise; JSON has neither.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def parse_object(line: Column, shape: StructType | MapType) -> Column:
@@ -14,12 +15,36 @@ def parse_object(line: Column, shape: StructType | MapType) -> Column:
     ``from_json`` stops after the first value and overlooks what follows, such as a second record
     glued to the first. The line is therefore read as the first of two list elements. Passing the
     result to ``explode_outer`` also keeps Spark from repeating the parse in later filters.
+
+    A byte-order mark is passed over on any line, since joining files leaves one in their middle.
     """
-    text = F.concat(F.lit("["), line, F.lit(",null]"))
+    unmarked = F.when(line.startswith(BYTE_ORDER_MARK), F.ltrim(line, F.lit(BYTE_ORDER_MARK)))
+    text = F.concat(F.lit("["), unmarked.otherwise(line), F.lit(",null]"))
     parsed = F.array(F.from_json(text, ArrayType(shape), STRICT_JSON))
     return F.transform(parsed, lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
 
 
+def parse_verbatim(line: Column, shape: StructType) -> Column:
+    """Like ``parse_object``, but a bare number in a text field keeps the way it was written.
+
+    Spark takes such a number through a double, so that ``1.50`` gives ``1.5`` and ``-0`` gives
+    ``0``. Only a line with a text that looks like such an outcome is read again, with quotes put
+    around those numbers.
+    """
+    texts = [field.name for field in shape if field.dataType == StringType()]
+    # In valid JSON, a quote that is not escaped and has a letter after it opens a string.
+    key = rf'''(?<!\\)"(?:{"|".join(texts)}|\w*\\u[\w\\]*)"\s*:\s*'''
+    quoted = F.regexp_replace(line, rf"({key})(-?\d+[.eE][\d.eE+-]*|-0)", '$1"$2"')
+
+    def verbatim(record: Column) -> Column:
+        starts = F.concat_ws("\n", F.lit(""), *(record[name][1:10] for name in texts), F.lit(""))
+        is_double = starts.rlike(r'\n(?:-?\d+\.\d|"-?Infinity)')
+        lost_sign = starts.contains("\n0\n") & line.rlike(r"-0\s*[,}]")
+        return F.when(is_double | lost_sign, parse_object(quoted, shape)[0]).otherwise(record)
+
+    return F.transform(parse_object(line, shape), verbatim)
+
+
 def raw_fields(line: Column) -> Column:
     """Like ``parse_object``, for a map of all top-level fields whatever their names and types.
 

@@ -1,6 +1,5 @@
 """Making sense of the raw lines of an export that may be damaged. ``lines`` has a ``line``."""
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,7 +13,8 @@ from postlake.schema import EXPORTED_POST
 
 def is_blank() -> Column:
     """True for a line that is empty or only white space."""
-    return ~F.col("line").rlike(r"(?U)\S")
+    line = F.col("line")
+    return ~(line.startswith("{") | line.rlike(rf"(?U)[^\s{json_values.BYTE_ORDER_MARK}]"))
 
 
 def has_key() -> Column:
@@ -22,23 +22,24 @@ def has_key() -> Column:
     return F.col("blog_id").isNotNull() & F.col("post_id").isNotNull()
 
 
-def parse_posts(lines: DataFrame, names: Sequence[str] = tuple(EXPORTED_POST.names)) -> DataFrame:
-    """Add the declared post columns, or those of them that are named, and ``fault`` to every line.
+def parse_posts(lines: DataFrame, schema: StructType = EXPORTED_POST) -> DataFrame:
+    """Add the columns of ``schema``, which are texts, integers or id lists, and ``fault``.
 
     ``fault`` is 'blank', 'malformed' for anything but one JSON object, 'mistyped' if a value does
     not fit its integer or list column, or null. A mistyped value becomes null and leaves the other
-    columns as they are. Unknown fields are ignored, and of a field named twice the last counts.
+    columns as they are. A bare number in a text column gives its text as written. Unknown fields
+    are ignored, and of a field named twice the last counts.
     """
     # Integers and id lists are first read as variants, which remember how a value was written. One
     # parse then tells a missing value from one of the wrong type.
-    integers = [name for name in names if EXPORTED_POST[name].dataType != StringType()]
+    names = schema.names
+    integers = [name for name in names if schema[name].dataType != StringType()]
     as_written = StructType(
         [StructField(name, VariantType() if name in integers else StringType()) for name in names]
     )
-    parsed, post = json_values.parse_object(F.col("line"), as_written), F.col("post")
+    parsed, post = json_values.parse_verbatim(F.col("line"), as_written), F.col("post")
     columns = {name: post[name] for name in names} | {
-        name: json_values.integer_value(post[name], EXPORTED_POST[name].dataType)
-        for name in integers
+        name: json_values.integer_value(post[name], schema[name].dataType) for name in integers
     }
     unfit = (json_values.is_given(post[name]) & F.col(name).isNull() for name in integers)
     no_object = F.when(is_blank(), "blank").otherwise("malformed")

@@ -22,6 +22,10 @@ _HEADINGS = {
     "yearly_mean": "Mean posts per active blog, last ten years",
     "likes": "Likes from people who do not write",
 }
+_ABOUT_LIKES = (
+    "The table keeps only the likes that have a user id, and the percentage is of those. A report "
+    "on an export also counts the others, as likes from non-authors, and may give a higher one."
+)
 
 
 def analyse_export(
@@ -46,6 +50,7 @@ def analyse_export(
     about_table = [
         *_sql_block(table.ddl),
         f"- Input lines that held no post: {export.unreadable_lines}",
+        f"- Posts in which a value of the wrong type became null: {export.mistyped_lines}",
         f"- Checking keys and loading: {loaded - started:.1f} s",
         f"- Answering the sample queries: {answered - loaded:.1f} s",
     ]
@@ -79,11 +84,11 @@ def analyse_sample(
 def report_on_table(table: PostTable, report_path: str) -> DataFrame:
     """Write the summary of the table as it is now, and return ``(section, label, value)``.
 
-    The table does not keep likes without an id, so they are not counted here.
+    The table does not keep likes without an id, so they are not counted, and the report says so.
     """
     with table.open().scanning():
         figures = fetched(report.summary_figures(as_exported(table.read())))
-    write_report(report.summary_lines(figures), table.name, report_path)
+    write_report(report.summary_lines(figures), table.name, report_path, {"Note": [_ABOUT_LIKES]})
     return figures.select("section", "label", "value")
 
 

@@ -13,7 +13,7 @@ from postlake.operators.cleaning import flattened, typed, unflattened
 from postlake.operators.feed import first_arrivals
 from postlake.operators.joins import broadcast_if_few, join_lookup, join_null_safe
 from postlake.operators.quality import repeated_keys, require_unique_keys
-from postlake.schema import POST_KEY
+from postlake.schema import EXPORTED_POST, POST_KEY, exported_fields
 from postlake.scratch import Scratch, settle
 from postlake.sources import json_lines
 from postlake.sources.datasets import literal_rows
@@ -23,14 +23,19 @@ from postlake.sources.text_files import oversized_files
 log = logging.getLogger(__name__)
 
 _TEXTS = ("url", "title", "content", "author", "author_login")
+_OUTLINE = exported_fields(set(EXPORTED_POST.names) - set(_TEXTS))
 
 
 class OpenExport(NamedTuple):
-    """An export's ``posts``, their ``outline`` without texts, and its lines that hold no post."""
+    """An export's ``posts``, their ``outline`` without texts, and the counts of its faulty lines.
+
+    Unreadable lines hold no post. Mistyped ones hold a post of which some value became null.
+    """
 
     posts: DataFrame
     outline: DataFrame
     unreadable_lines: int
+    mistyped_lines: int
 
 
 @contextmanager
@@ -41,15 +46,17 @@ def open_export(spark: SparkSession, path: str) -> Iterator[OpenExport]:
     outline, a small part of the bytes, which serves all checks and statistics. The texts are
     copied too only if a single task would have to unpack them a second time.
     """
-    rows = json_lines.read_export(spark, path)
     is_slow_to_read = oversized_files(spark.read.text(path)) is not None
     with Scratch(spark, "export") as scratch:
-        copied = rows if is_slow_to_read else rows.drop(*_TEXTS)
-        copy, unreadable = scratch.settle_measured(copied, F.count("unreadable_line"))
-        if unreadable:
-            log.warning("%d lines hold no post; load_raw_lines accounts for each.", unreadable)
-        posts = json_lines.only_posts(copy if is_slow_to_read else rows)
-        yield OpenExport(posts, json_lines.only_posts(copy).drop(*_TEXTS), unreadable)
+        rows, faults = scratch.settle_measured(
+            json_lines.read_export(spark, path, EXPORTED_POST if is_slow_to_read else _OUTLINE),
+            F.array(F.count("unreadable_line"), F.count_if("mistyped")),
+        )
+        if any(faults):
+            log.warning("%d lines hold no post, and %d a value of the wrong type.", *faults)
+        copy = json_lines.only_posts(rows)
+        posts = copy if is_slow_to_read else json_lines.read_posts(spark, path)
+        yield OpenExport(posts, copy.drop(*_TEXTS), *faults)
 
 
 def load_export(input_path: str, table: PostTable) -> None:
@@ -84,7 +91,7 @@ def load_batches(feed: DataFrame, table: PostTable, refusals_path: str) -> DataF
     """Append the feed batch by batch, refusing whole batches in which a post key repeats.
 
     The offending keys are written to the new folder ``refusals_path``. Returns one row per batch,
-    with its ``status`` and the rows found in the table after it.
+    with its ``status`` and the rows in the table after it.
 
     Keys are not compared across batches. Deliveries that an earlier run has stored are recognised
     by their ``feed_id``, so a run that stopped can be repeated.
@@ -96,12 +103,9 @@ def load_batches(feed: DataFrame, table: PostTable, refusals_path: str) -> DataF
     sizes = feed.groupBy("batch_no").agg(F.count("*").alias("n_rows"))
     batches = sorted(sizes.join(offences, "batch_no", "left").fillna({"count": 0}).collect())
 
-    def stored_rows() -> int:
-        with table.scanning():
-            return table.read().count()
-
     is_first_run = table.declare().is_empty()
-    table_rows = 0 if is_first_run else stored_rows()
+    with table.scanning():
+        table_rows = 0 if is_first_run else table.read().count()
     outcomes = []
     for batch_no, n_rows, duplicate_keys in batches:
         if duplicate_keys:
@@ -110,9 +114,9 @@ def load_batches(feed: DataFrame, table: PostTable, refusals_path: str) -> DataF
             batch = feed.where(F.col("batch_no") == batch_no)
             if is_first_run:
                 table.append(flattened(batch))
+                table_rows += n_rows
             else:
-                _append_missing(batch, batch.select("feed_id"), table)
-            table_rows = stored_rows()
+                table_rows += _append_to_filled(batch, batch.select("feed_id"), table)
         status = "refused" if duplicate_keys else "loaded"
         outcomes.append((batch_no, n_rows, duplicate_keys, status, table_rows))
     return literal_rows(
@@ -171,16 +175,21 @@ def export_table(table: PostTable, output_path: str) -> DataFrame:
 
 
 def _append_missing(posts: DataFrame, keys: DataFrame, table: PostTable) -> None:
-    """Append those of the ``posts``, whose ``keys`` are unique, that the table lacks.
+    """Append those of the ``posts``, whose ``keys`` are unique, that the table lacks."""
+    if table.declare().is_empty():
+        table.append(flattened(posts))
+    else:
+        _append_to_filled(posts, keys, table)
+
+
+def _append_to_filled(posts: DataFrame, keys: DataFrame, table: PostTable) -> int:
+    """Do ``_append_missing`` for a table that has rows, and return how many were added.
 
     What is missing is decided on the keys alone. Whole posts are only joined if the table holds
     some but not all of them, and the keys of a small delivery are broadcast against a large table
     instead of all stored keys being shuffled.
     """
     rows = flattened(posts)
-    if table.declare().is_empty():
-        table.append(rows)
-        return
     with Scratch(table.spark, "append") as scratch, table.scanning():
         offered, n_offered = scratch.settle_counted(keys)
         offered = broadcast_if_few(offered, n_offered)
@@ -192,3 +201,4 @@ def _append_missing(posts: DataFrame, keys: DataFrame, table: PostTable) -> None
             rows = join_null_safe(rows, broadcast_if_few(held, n_held), keys.columns, "left_anti")
         if n_held < n_offered:
             table.append(rows)
+    return n_offered - n_held

@@ -1,5 +1,7 @@
 """The shapes a post takes: as exported, as delivered by the daily feed, and as stored."""
 
+from collections.abc import Collection
+
 from pyspark.sql.types import (
     ArrayType,
     DateType,
@@ -71,3 +73,8 @@ STORED_POST = StructType(
         *(DELIVERED_POST[name] for name in VERSION_COLUMNS),
     ]
 )
+
+
+def exported_fields(names: Collection[str]) -> StructType:
+    """Return the named fields of an exported post, in their declared order."""
+    return StructType([field for field in EXPORTED_POST if field.name in names])

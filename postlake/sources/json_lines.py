@@ -2,43 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from postlake.functions.json_values import STRICT_JSON
 from postlake.operators import raw_lines
 from postlake.schema import EXPORTED_POST
-from postlake.sources.text_files import dealt_out, oversized_files, read_lines
+from postlake.sources.text_files import read_lines
 
 # A carriage return is white space to JSON, so only a line feed ends a record.
 LINE_END = "\n"
 
-_CORRUPT = "_corrupt_record"
-
 
 def read_export(spark: SparkSession, path: str, schema: StructType = EXPORTED_POST) -> DataFrame:
-    """Read an export with a declared schema, using Spark's own JSON reader.
-
-    A value that does not fit its column becomes null. A line from which not even a part of the
-    post key can be read keeps its text in the extra column ``unreadable_line``, which is null
-    otherwise. This is the fast way to read a sound export; ``scan_export`` judges each line of a
-    doubtful one.
+    """Read an export with a declared schema: one row for each line that is not blank.
 
-    A gzipped file with a large part of the export is unpacked by one task but parsed by all.
+    Every line goes through ``parse_posts``, so the rows never depend on how the lines are divided
+    into files. A faulty line from which not even a part of the post key can be read keeps its text
+    in ``unreadable_line``, which is null otherwise. ``mistyped`` marks the posts in which a value
+    did not fit its column and became null.
     """
-    with_text = StructType([*schema, StructField(_CORRUPT, StringType())])
-    options = {"columnNameOfCorruptRecord": _CORRUPT, **STRICT_JSON}
-    rows = spark.read.schema(with_text).options(**options).json(path)
-    if (oversized := oversized_files(rows)) is not None:
-        lines = dealt_out(spark.read.text(path).where(oversized)).where(~raw_lines.is_blank())
-        parsed = lines.select(F.inline(F.array(F.from_json("line", with_text, options))))
-        rows = rows.where(~oversized).select(*with_text.names).union(parsed)
-    keyless = F.col("blog_id").isNull() & F.col("post_id").isNull()
-    return rows.select(*schema.names, F.when(keyless, F.col(_CORRUPT)).alias("unreadable_line"))
+    fault, keyless = F.col("fault"), F.col("blog_id").isNull() & F.col("post_id").isNull()
+    return _parsed_lines(spark, path, schema).select(
+        *schema.names,
+        F.when(keyless & fault.isNotNull(), F.col("line")).alias("unreadable_line"),
+        (~keyless & fault.isNotNull()).alias("mistyped"),
+    )
 
 
 def only_posts(rows: DataFrame) -> DataFrame:
     """Keep the rows of ``read_export`` that hold a post."""
-    return rows.where(F.col("unreadable_line").isNull()).drop("unreadable_line")
+    return rows.where(F.col("unreadable_line").isNull()).drop("unreadable_line", "mistyped")
 
 
 def read_posts(spark: SparkSession, path: str, schema: StructType = EXPORTED_POST) -> DataFrame:
@@ -52,9 +44,8 @@ def scan_export(spark: SparkSession, path: str) -> DataFrame:
     Besides the post's columns there are ``corrupt`` and, for corrupt lines, their text in
     ``corrupt_line``.
     """
-    parsed = raw_lines.parse_posts(read_lines(spark, path, LINE_END).where(~raw_lines.is_blank()))
     corrupt = F.col("fault").isNotNull()
-    return parsed.select(
+    return _parsed_lines(spark, path, EXPORTED_POST).select(
         *EXPORTED_POST.names,
         corrupt.alias("corrupt"),
         F.when(corrupt, F.col("line")).alias("corrupt_line"),
@@ -69,3 +60,8 @@ def infer_fields(spark: SparkSession, path: str) -> DataFrame:
 def write_export(rows: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write one JSON object per row into a new folder. Null fields are left out."""
     rows.write.json(path, compression=compression)
+
+
+def _parsed_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    lines = read_lines(spark, path, LINE_END).where(~raw_lines.is_blank())
+    return raw_lines.parse_posts(lines, schema)

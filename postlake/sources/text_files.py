@@ -19,7 +19,7 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     scan = spark.read.text(path, lineSep=line_end)
     if (oversized := oversized_files(scan)) is None:
         return as_lines(scan)
-    return as_lines(scan.where(~oversized)).union(dealt_out(scan.where(oversized)))
+    return as_lines(scan.where(~oversized)).union(_dealt_out(scan.where(oversized)))
 
 
 def as_lines(scan: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def oversized_files(scan: DataFrame) -> Column | None:
     return None if scan.where(oversized).isEmpty() else oversized
 
 
-def dealt_out(scan: DataFrame) -> DataFrame:
+def _dealt_out(scan: DataFrame) -> DataFrame:
     """Like ``as_lines``, handing the lines to all cores so that the scan's tasks only unpack.
 
     Going by a line's number spreads copies too, and spares the sort of a round-robin shuffle.

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postlake.operators import raw_lines
 from postlake.operators.cleaning import flattened
 from postlake.plans.merging import merge_deliveries
-from postlake.schema import PARTITION_COLUMNS, POST_KEY, STORED_POST
+from postlake.schema import PARTITION_COLUMNS, POST_KEY, STORED_POST, exported_fields
 from postlake.session import settings
 from postlake.sources.post_table import PostTable, even_file_settings
 from postlake.streaming.base import CATCH_UP, Schedule
@@ -36,7 +36,7 @@ class PostIngest:
         keyed = raw_lines.parse_posts(lines).where(raw_lines.has_key())
         posts = flattened(keyed).hint("rebalance", *PARTITION_COLUMNS)
         rejected = (
-            raw_lines.parse_posts(lines, POST_KEY)
+            raw_lines.parse_posts(lines, exported_fields(POST_KEY))
             .where(~raw_lines.has_key())
             .select("file_name", "line", F.coalesce("fault", F.lit("no_key")).alias("reason"))
         )

@@ -31,7 +31,8 @@ POSTS = [
 
 
 def test_the_analysis_loads_the_table_and_reports_every_figure(spark, table, tmp_path):
-    export = write_lines(tmp_path / "posts.jsonl.gz", [*POSTS, "made-up damage", "more of it"])
+    lines = [POSTS[0] | {"like_count": "5"}, *POSTS[1:], "made-up damage", "more of it"]
+    export = write_lines(tmp_path / "posts.jsonl.gz", lines)
     figures = analyse_export(spark, export, str(tmp_path / "report.md"), table)
     sizes = {"count": 3.0, "mean": 2.0, "stddev": 1.0, "min": 1.0, "max": 3.0}
     assert_same_rows(
@@ -54,6 +55,7 @@ def test_the_analysis_loads_the_table_and_reports_every_figure(spark, table, tmp
     assert "## Posts per blog\n\n|summary|Posts Per Blog|\n|---|---|\n|count|3|\n|mean|2.0|" in text
     assert "Percentage of likes from non-authors: 75.00%" in text
     assert "Input lines that held no post: 2" in text
+    assert "Posts in which a value of the wrong type became null: 1" in text
     assert "PARTITIONED BY (lang, year)" in text
     assert "|likes_per_comment||1.5|" in text
 

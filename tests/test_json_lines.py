@@ -68,6 +68,16 @@ def test_scan_judges_lines_like_a_strict_json_parser(spark, tmp_path):
     assert_same_rows(scanned.collect(), map(scanned_by_hand, lines))
 
 
+def test_bare_numbers_in_text_columns_stay_as_written(spark, tmp_path):
+    numbers = ["1.50", "1e3", "12345678901234567890.123456789", "-0", "-0.0", "2E+400", "7" * 30]
+    decoy = r'''"url": "\"lang\": 1.50,", "content": ": 2.50}", "post_id": -0'''
+    lines = [f'{{"title":{n}, {decoy}, "\\u006cang" : {n} }}' for n in numbers]
+    scanned = json_lines.scan_export(spark, write_lines(tmp_path / "export.jsonl", lines))
+    assert rows_of(scanned, "title", "lang", "url", "content", "post_id", "corrupt") == [
+        (number, number, '"lang": 1.50,', ": 2.50}", 0, False) for number in sorted(numbers)
+    ]
+
+
 def test_an_export_reads_back_exactly(spark, tmp_path):
     posts = posts_frame(spark, datasets()["posts"])
     json_lines.write_export(posts, str(tmp_path / "export"))
@@ -75,7 +85,7 @@ def test_an_export_reads_back_exactly(spark, tmp_path):
     assert rows_of(json_lines.read_posts(spark, str(tmp_path / "export"))) == rows_of(posts)
 
 
-def test_the_fast_reader_keeps_mistyped_posts_and_sets_other_lines_apart(spark, tmp_path):
+def test_the_reader_keeps_mistyped_posts_and_sets_other_lines_apart(spark, tmp_path):
     lines = ['{"blog_id": 1, "post_id": 2, "like_count": "3"}', '{"blog_id": 1, "post', "", "oops"]
     path = write_lines(tmp_path / "export.jsonl", lines)
     assert rows_of(json_lines.read_posts(spark, path), "post_id", "like_count") == [(2, None)]
