@@ -1,6 +1,8 @@
 """Reproducible samples of posts, and estimates drawn from them."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.hashes import draw
@@ -9,10 +11,13 @@ from postlake.operators.cleaning import typed
 from postlake.operators.grouping import top_per_group
 from postlake.operators.joins import join_null_safe
 from postlake.schema import POST_KEY
+from postlake.sources import filesystem
 
 DEFAULT_SIZE = 100
 DEFAULT_SEED = 42
 
+_LOTS = 2**53
+
 
 def sample_rows(rows: DataFrame, size: int = DEFAULT_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep each row on its own with the chance that gives about ``size`` rows, or all if fewer.
@@ -50,14 +55,26 @@ def sample_per_language(
     return join_null_safe(picked, weights, ["lang"]).select("lang", "place", *POST_KEY, "weight")
 
 
-def sample_parquet_rows(rows: DataFrame, one_in: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Keep each row of a Parquet scan with a chance of one in ``one_in``.
+def sample_dataset(
+    spark: SparkSession, path: str, chance: float, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Keep each row of the Parquet dataset of posts at ``path`` with the given chance.
 
-    A row is chosen by its file and its number there. Copies are therefore drawn independently,
-    and the same files give the same rows on a cluster of any size.
+    A row is chosen by its key, its file's path within the dataset, and its number in that file.
+    Copies are therefore drawn independently, and the same files give the same rows wherever they
+    lie and on a cluster of any size.
     """
-    position = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
-    return rows.where(F.pmod(position, F.lit(one_in)) == 0)
+    depth = len(re.split("/+", filesystem.qualified(spark, path)))
+    inner_path = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*/*){{{depth}}}", "")
+    lot = F.xxhash64(F.lit(seed), inner_path, "_metadata.row_index", *POST_KEY)
+    return spark.read.parquet(path).where(F.pmod(lot, F.lit(_LOTS)) < round(chance * _LOTS))
+
+
+def sample_dataset_rows(
+    spark: SparkSession, path: str, size: int = DEFAULT_SIZE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Like ``sample_dataset``, with the chance that gives about ``size`` rows."""
+    return sample_dataset(spark, path, _chance(size, spark.read.parquet(path).count()), seed)
 
 
 def estimate_counts(sample: DataFrame, one_in: int) -> DataFrame:

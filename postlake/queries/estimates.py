@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlake.operators import sampling, sketches
 from postlake.plans.people_counts import store_people_summaries, stored_people_totals
 from postlake.scratch import Scratch
-from postlake.sources.datasets import read_dataset
+from postlake.sources.datasets import dataset_path, read_dataset
 
 
 def approx_distinct_people(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,5 +33,5 @@ def approx_non_author_like_ratio(spark: SparkSession, data_dir: str) -> DataFram
 
 def sample_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many posts there are, and how many are English, liked or commented on."""
-    sample = sampling.sample_parquet_rows(read_dataset(spark, data_dir, "posts"), one_in=10)
+    sample = sampling.sample_dataset(spark, dataset_path(data_dir, "posts"), chance=1 / 10)
     return sampling.estimate_counts(sample, one_in=10)

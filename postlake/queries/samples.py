@@ -6,7 +6,7 @@ from postlake.operators import sampling
 from postlake.plans.sampling import write_blog_sample
 from postlake.queries import sql
 from postlake.scratch import Scratch
-from postlake.sources.datasets import read_dataset
+from postlake.sources.datasets import dataset_path, read_dataset
 from postlake.sources.json_lines import read_posts
 
 _SHOWN = ("blog_id", "post_id", "lang", "date_gmt", "title", "author_id", "like_count")
@@ -18,7 +18,7 @@ KEY_SAMPLE = f"""(
 
 def sample_bernoulli(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw about a hundred rows, each by its own chance."""
-    return sampling.sample_rows(read_dataset(spark, data_dir, "posts")).select(*_SHOWN)
+    return sampling.sample_dataset_rows(spark, dataset_path(data_dir, "posts")).select(*_SHOWN)
 
 
 def sample_posts_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

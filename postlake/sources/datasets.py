@@ -16,6 +16,11 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
+def dataset_path(data_dir: str, name: str) -> str:
+    """Return where the dataset of this name lies."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, be it one file or a folder.
 
@@ -23,7 +28,7 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     A dataset whose few row groups would leave most cores idle is then dealt out over all of them.
     Any other is never shuffled.
     """
-    rows = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    rows = spark.read.parquet(dataset_path(data_dir, name))
     if spread and leaves_cores_idle(rows):
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows

@@ -5,14 +5,17 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.operators import sketches
+from postlake.operators import sampling, sketches
 from postlake.plans.people_counts import store_people_summaries, stored_people_totals
-from postlake.queries import estimates, sql
+from postlake.queries import estimates, samples, sql
 from postlake.schema import EXPORTED_POST
 from postlake.session import settings
+from tests.awkward_data import SCHEMAS
 from tests.support import dataset_rows, post, posts_frame, rows_of, run_sql
 
 
@@ -138,3 +141,32 @@ def test_sample_estimates_are_close_and_do_not_depend_on_the_tasks(spark, data_d
         assert abs(estimate - exact[measure]) <= 30 + 15 * math.sqrt(exact[measure])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
         assert rows_of(estimates.sample_estimates(spark, data_dir)) == found
+
+
+def test_rows_of_equally_named_files_are_drawn_independently(spark, tmp_path):
+    for name in ("here", "some where/else"):
+        for folder in range(125):
+            file = tmp_path / name / "posts.parquet" / f"part={folder}" / "rows.parquet"
+            file.parent.mkdir(parents=True)
+            pq.write_table(pa.Table.from_pylist([post(1, 1)] * 20, SCHEMAS["posts"]), file)
+
+    def drawn(name):
+        sample = sampling.sample_dataset(spark, str(tmp_path / name / "posts.parquet"), 0.1)
+        return rows_of(sample, "part", "_metadata.row_index")
+
+    assert drawn("here") == drawn("some where/else")
+    assert {place for _, place in drawn("here")} == set(range(20))
+    found = estimates.sample_estimates(spark, str(tmp_path / "here"))
+    assert abs(found.where("measure = 'posts'").first().estimate - 2500) <= 30 + 15 * 50
+
+
+def test_a_sample_of_rows_is_the_same_on_any_number_of_cores(spark, tmp_path):
+    posts = generated_posts(spark, 5000, blog_id="id", post_id="1").repartition(20)
+    posts.write.parquet(str(tmp_path / "posts.parquet"))
+
+    def drawn(cores):
+        with settings(spark, {"spark.sql.leafNodeDefaultParallelism": cores}):
+            return rows_of(samples.sample_bernoulli(spark, str(tmp_path)), "blog_id")
+
+    assert drawn(2) == drawn(16)
+    assert 70 <= len(set(drawn(2))) <= 130
