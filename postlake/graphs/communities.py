@@ -18,6 +18,8 @@ from postlake.scratch import Scratch, settle
 
 log = logging.getLogger(__name__)
 
+DEFAULT_TOLERANCE = 0.01
+
 
 @dataclass(frozen=True)
 class Communities:
@@ -28,15 +30,17 @@ class Communities:
     modularity: float
 
 
-def community_members(posts: DataFrame) -> DataFrame:
-    """Place every blog and every liker in one community.
+def community_members(
+    posts: DataFrame, resolution: float = 1.0, tolerance: float = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Place every blog and every liker in one community; see ``find_communities``.
 
     Returns ``(member_kind, member_id, community_id, links, links_inside)``, the kind being 'blog'
     or 'user'. A community is named after its smallest blog id. A blog that nobody likes is alone.
     """
     with Scratch(posts.sparkSession, "communities") as scratch:
         pairs = scratch.settle(blog_likers(posts))
-        found = find_communities(pairs, scratch)
+        found = find_communities(pairs, scratch, resolution, tolerance)
         ends = F.stack(F.lit(2), F.lit("blog"), "blog_id", "other", F.lit("user"), "user_id", "own")
         members = (
             _with_communities(pairs, found.users, found.blogs)
@@ -57,42 +61,51 @@ def community_members(posts: DataFrame) -> DataFrame:
 
 
 def find_communities(
-    pairs: DataFrame, scratch: Scratch, max_passes: int = 8, tolerance: float = 0.01
+    pairs: DataFrame,
+    scratch: Scratch,
+    resolution: float = 1.0,
+    tolerance: float = DEFAULT_TOLERANCE,
 ) -> Communities:
     """Divide the distinct ``(blog_id, user_id)`` pairs' members into communities.
 
     Every blog starts alone and users join their best one. In each pass, closely linked
     communities merge, then all blogs and then all users choose anew. As one side stands still
     while the other chooses, all choices can be made at once. Passes end when one adds less than
-    ``tolerance`` to the modularity.
+    ``tolerance`` to the modularity, which they must, as that cannot exceed 1.
+
+    Links have to exceed ``resolution`` times those expected by chance, so a higher resolution
+    gives smaller communities (Reichardt and Bornholdt, 2006).
     """
+    if min(resolution, tolerance) <= 0:
+        raise ValueError("resolution and tolerance must be positive.")
     links = pairs
     for member in ("blog_id", "user_id"):
         degrees = pairs.groupBy(member).agg(F.count("*").alias(f"{member}_links"))
         links = join_lookup(links, degrees, [member])
     links, total = scratch.settle_measured(links, F.greatest(F.count("*"), F.lit(1)))
+    chance = resolution / total
 
     def joined_by_users(blogs: DataFrame) -> Communities:
-        choices = _choose(links, "user_id", "blog_id", blogs, total)
+        choices = _choose(links, "user_id", "blog_id", blogs, chance)
         users, gain = scratch.settle_measured(choices, F.zeroifnull(F.sum("gain")))
         return Communities(users, blogs, gain / total)
 
     alone = pairs.groupBy("blog_id").agg(F.count("*").alias("links"))
     best = joined_by_users(alone.withColumn("community", F.col("blog_id")))
-    for _ in range(max_passes):
-        merged = scratch.settle(_merge(links, best, total))
-        found = joined_by_users(scratch.settle(_choose(links, "blog_id", "user_id", merged, total)))
+    while True:
+        merged = scratch.settle(_merge(links, best, chance))
+        blogs = scratch.settle(_choose(links, "blog_id", "user_id", merged, chance))
+        found = joined_by_users(blogs)
         log.info("Modularity %.3f, after %.3f.", found.modularity, best.modularity)
         gained = found.modularity - best.modularity
         if gained > 0:
             best = found
         if gained < tolerance:
-            break
-    return best
+            return best
 
 
 def _choose(
-    links: DataFrame, chooser: str, neighbour: str, neighbours: DataFrame, total: int
+    links: DataFrame, chooser: str, neighbour: str, neighbours: DataFrame, chance: float
 ) -> DataFrame:
     """Put each chooser where its links exceed those expected by chance the most, by ``gain``."""
     volumes = neighbours.groupBy("community").agg(F.sum("links").alias("volume"))
@@ -101,13 +114,13 @@ def _choose(
         join_lookup(links, offers, [neighbour])
         .groupBy(chooser, F.col(f"{chooser}_links").alias("links"), "community", "volume")
         .count()
-        .withColumn("gain", F.col("count") - F.col("links") * (F.col("volume") / total))
+        .withColumn("gain", F.col("count") - F.col("links") * (F.col("volume") * chance))
         .drop("count", "volume")
     )
     return greatest_per_group(votes, [chooser], ["gain", "community"])
 
 
-def _merge(links: DataFrame, current: Communities, total: int) -> DataFrame:
+def _merge(links: DataFrame, current: Communities, chance: float) -> DataFrame:
     """Return the users after each community has joined its best partner, if that is larger."""
     user_links = current.users.select("community", F.col("links").alias("of_users"))
     blog_links = current.blogs.select("community", F.col("links").alias("of_blogs"))
@@ -132,7 +145,7 @@ def _merge(links: DataFrame, current: Communities, total: int) -> DataFrame:
     for end in ("own", "other"):
         bridges = join_lookup(bridges, sizes.toDF(end, f"{end}_size"), [end])
     own, other = F.col("own_size"), F.col("other_size")
-    expected = own.of_users * (other.of_blogs / total) + other.of_users * (own.of_blogs / total)
+    expected = own.of_users * (other.of_blogs * chance) + other.of_users * (own.of_blogs * chance)
     offers = bridges.select(
         F.col("own").alias("community"),
         "other",

@@ -5,12 +5,19 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.operators.joins import join_lookup
+from postlake.operators.joins import join_in_tiles, join_lookup
 from postlake.operators.likes import blog_likers
 from postlake.scratch import Scratch, settle
 
 _PAIR = ["one", "other", "both_sizes"]
 
+# Of every this many likers that two blogs must share, one more has to propose them. Large blogs
+# that share a liker by chance are thus dismissed without looking at their audiences.
+_LIKERS_PER_WITNESS = 8
+# Sizes are told apart in this many bands per doubling, for likers of more than a few blogs.
+_BANDS_PER_DOUBLING = 4
+_FEW_BLOGS = 32
+
 
 def similar_audiences(
     posts: DataFrame,
@@ -22,62 +29,74 @@ def similar_audiences(
 
     Returns ``(blog_a, blog_b, shared, jaccard)``, exactly.
 
-    Pairing all blogs of each liker would be quadratic in the busiest likers. Prefix filtering
-    (Bayardo et al., 2007) avoids that: a blog that must share n likers with a partner also shares
-    one who is not among its n - 1 busiest. Those are held back, the others propose pairs, and the
-    held-back ones are looked up only for the pairs that they could still lift over the minimums.
+    Pairing all blogs of each liker would be quadratic in the busiest likers. Positional filtering
+    (Xiao et al., 2008) avoids that. Each blog's likers are ordered from the least busy on, and a
+    liker proposes two blogs only if both have enough likers left from there to be similar. The
+    likers after the last proposer are then looked up for those pairs alone.
     """
     if not 0 < min_jaccard <= 1 or min_shared < 1:
         raise ValueError("min_jaccard must lie in (0, 1], and min_shared be at least 1.")
+    shared, both_sizes = F.col("shared"), F.col("both_sizes")
+    needed = _needed(both_sizes, min_jaccard, min_shared)
     with Scratch(posts.sparkSession, "similar-blogs") as scratch:
         shareable = scratch.settle(_shareable(scratch.settle(blog_likers(posts)), min_shared))
-        cutoffs = scratch.settle(_cutoffs(shareable, min_jaccard, min_shared))
-        members = scratch.settle(join_lookup(shareable, cutoffs, ["blog_id"]))
-        pairs = scratch.settle(candidate_pairs(members, min_jaccard, min_shared, blogs_per_slice))
-        shared = F.col("shared")
+        members = scratch.settle(_with_likers_left(shareable))
+        pairs = scratch.settle(
+            proposals(members, min_jaccard, min_shared, blogs_per_slice)
+            .where((F.col("a") < F.col("b")) & (_room(F.col("left")) >= needed))
+            .groupBy(F.col("a.blog_id").alias("one"), F.col("b.blog_id").alias("other"), both_sizes)
+            .agg(
+                F.count("*").alias("shared"),
+                F.max("reach").alias("counted_to"),
+                F.max("left").alias("at_most"),
+            )
+            .where((shared * _LIKERS_PER_WITNESS > needed) & (F.col("at_most") >= needed))
+        )
         return settle(
-            pairs.unionByName(_held_back_matches(pairs, members))
+            pairs.select(*_PAIR, "shared")
+            .union(_later_matches(pairs, members, blogs_per_slice))
             .groupBy(*_PAIR)
             .agg(F.sum("shared").alias("shared"))
-            .where(_is_enough(shared, F.col("both_sizes") - shared, min_jaccard, min_shared))
+            .where(shared >= needed)
             .select(
                 F.least("one", "other").alias("blog_a"),
                 F.greatest("one", "other").alias("blog_b"),
                 "shared",
-                (shared / (F.col("both_sizes") - shared)).alias("jaccard"),
+                (shared / (both_sizes - shared)).alias("jaccard"),
             )
         )
 
 
-def candidate_pairs(
+def proposals(
     members: DataFrame, min_jaccard: Fraction, min_shared: int, blogs_per_slice: int
 ) -> DataFrame:
-    """Propose ``(one, other, both_sizes, shared)`` for every pair that may be similar.
+    """Join each liker's blogs ``a`` with their blogs ``b`` of the same or a higher band of sizes.
 
-    ``shared`` counts the common likers that neither blog holds back. ``one`` has the lower cutoff,
-    so any further common liker is among those that it holds back. The blogs of a liker who
-    proposes many are cut into slices, which are paired in different tasks.
+    A blog of size n with s likers left can only match sizes up to s + s / min_jaccard - n. Both
+    bands are part of the join's key, so blogs of sizes beyond that never meet.
     """
-    blog = F.struct("cutoff", "blog_id", "size", "held_back")
-    slices = F.ceil(F.col("reach") / blogs_per_slice)
-    proposers = members.where(F.col("reach") <= F.col("cutoff"))
-    in_own_slice = proposers.select(
-        "user_id", F.pmod(F.xxhash64("blog_id"), slices).alias("slice"), blog.alias("a")
-    )
-    in_every_slice = proposers.select(
-        "user_id", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), blog.alias("b")
-    )
-    smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
-    at_most = F.col("shared") + F.col("held_back")
-    return (
-        in_own_slice.join(in_every_slice, ["user_id", "slice"])
-        .where((F.col("a") < F.col("b")) & _is_enough(smaller, larger, min_jaccard, min_shared))
-        .select("a.blog_id", "b.blog_id", smaller + larger, "a.held_back")
-        .toDF(*_PAIR, "held_back")
-        .groupBy(*_PAIR, "held_back")
-        .agg(F.count("*").alias("shared"))
-        .where(_is_enough(at_most, F.col("both_sizes") - at_most, min_jaccard, min_shared))
-        .drop("held_back")
+    part, whole = min_jaccard.numerator, min_jaccard.denominator
+    size, room = F.col("size"), _room(F.col("left"))
+    least = F.ceil(size * part / whole)
+    most = F.floor(F.least(room * (part + whole) / part - size, size * whole / part))
+
+    def band(of_size: Column) -> Column:
+        exact = F.floor(_BANDS_PER_DOUBLING * F.log2(of_size))
+        return F.when(F.col("reach") > _FEW_BLOGS, exact).otherwise(0)
+
+    def offers(side: str, partner: str, low: Column, high: Column) -> DataFrame:
+        return members.where((room >= min_shared) & (low <= high)).select(
+            "user_id",
+            "reach",
+            F.struct("size", "blog_id", "left").alias(side),
+            band(size).alias(f"{side}_band"),
+            F.explode(F.sequence(band(low), band(high))).alias(f"{partner}_band"),
+        )
+
+    smaller, larger = offers("a", "b", size, most), offers("b", "a", least, F.least(size, most))
+    key = ["user_id", "reach", "a_band", "b_band"]
+    return join_in_tiles(smaller, larger, key, blogs_per_slice).withColumns(
+        {"both_sizes": F.col("a.size") + F.col("b.size"), "left": F.least("a.left", "b.left")}
     )
 
 
@@ -89,36 +108,32 @@ def _shareable(likers: DataFrame, min_shared: int) -> DataFrame:
     return join_lookup(sized, reaches.where(F.col("reach") > 1), ["user_id"])
 
 
-def _cutoffs(shareable: DataFrame, min_jaccard: Fraction, min_shared: int) -> DataFrame:
-    """Give each blog the greatest reach that has to propose, and count the likers ``held_back``.
+def _with_likers_left(shareable: DataFrame) -> DataFrame:
+    """Add ``left``, the number of the blog's likers who are at least as busy as this one.
 
-    Likers are ranked in tiers of equal reach. Different reaches add up to at most the N rows, so
+    Likers are counted in tiers of equal reach. Different reaches add up to at most the N rows, so
     even the largest audience has fewer than sqrt(2N) tiers.
     """
-    so_far = F.sum("count").over(Window.partitionBy("blog_id").orderBy(F.desc("reach")))
-    return (
-        shareable.groupBy("blog_id", "size", "reach")
-        .count()
-        .withColumn("so_far", so_far)
-        .where(_is_enough(F.col("so_far"), F.col("size"), min_jaccard, min_shared))
-        .groupBy("blog_id")
-        .agg(
-            F.max("reach").alias("cutoff"),
-            F.min(F.col("so_far") - F.col("count")).alias("held_back"),
-        )
-    )
+    left = F.sum("count").over(Window.partitionBy("blog_id").orderBy(F.desc("reach")))
+    tiers = shareable.groupBy("blog_id", "reach").count().withColumn("left", left).drop("count")
+    return join_lookup(shareable, tiers, ["blog_id", "reach"])
+
+
+def _later_matches(pairs: DataFrame, members: DataFrame, rows_per_slice: int) -> DataFrame:
+    """Give one row for each common liker of a pair who is busier than all that proposed it."""
+    of_one = members.select(F.col("blog_id").alias("one"), "user_id", "reach")
+    of_other = members.select(F.col("blog_id").alias("other"), "user_id")
+    asked = join_in_tiles(pairs, of_one, ["one"], rows_per_slice)
+    asked = asked.where(F.col("reach") > F.col("counted_to"))
+    return join_lookup(asked, of_other, ["other", "user_id"], "left_semi").select(*_PAIR, F.lit(1))
 
 
-def _held_back_matches(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Give one row for each liker that ``one`` held back and ``other`` has too."""
-    held_back = members.where(F.col("reach") > F.col("cutoff"))
-    asked = pairs.join(held_back.select(F.col("blog_id").alias("one"), "user_id"), "one")
-    likers = members.select(F.col("blog_id").alias("other"), "user_id")
-    found = join_lookup(asked, likers, ["other", "user_id"], "left_semi")
-    return found.select(*_PAIR, F.lit(1).alias("shared"))
+def _needed(both_sizes: Column, min_jaccard: Fraction, min_shared: int) -> Column:
+    """The fewest likers that two blogs must share."""
+    part, whole = min_jaccard.numerator, min_jaccard.denominator
+    return F.greatest(F.lit(min_shared), F.ceil(both_sizes * part / (part + whole)))
 
 
-def _is_enough(shared: Column, either: Column, min_jaccard: Fraction, min_shared: int) -> Column:
-    """Test both minimums in integers, so that the boundary is exact."""
-    reaches_share = shared * min_jaccard.denominator >= either * min_jaccard.numerator
-    return (shared >= min_shared) & reaches_share
+def _room(left: Column) -> Column:
+    """The most likers that a pair may need for this one still to be among its witnesses."""
+    return F.floor(left * _LIKERS_PER_WITNESS / (_LIKERS_PER_WITNESS - 1))

@@ -23,8 +23,8 @@ log = logging.getLogger(__name__)
 
 _LINK = ["user_id", "blog_id"]
 
-# Stopping early leaves small communities, which say more about a user's taste than broad ones.
-_COMMUNITY_PASSES = 2
+# A high resolution gives small communities, which say more about a user's taste than broad ones.
+DEFAULT_RESOLUTION = 3.0
 # The general taste weighs as much as this many of the user's own blogs.
 _GENERAL_TASTE = 1
 _PLACES_PER_CHUNK = 10_000
@@ -39,21 +39,25 @@ class RecommendationCheck:
     popularity_hits: int
 
 
-def recommend_blogs(links: DataFrame, places: int = 10) -> DataFrame:
+def recommend_blogs(
+    links: DataFrame, places: int = 10, resolution: float = DEFAULT_RESOLUTION
+) -> DataFrame:
     """Give each user of the distinct ``(user_id, blog_id)`` links their best blogs not yet liked.
 
-    Returns ``(user_id, place, blog_id, score)``.
+    Returns ``(user_id, place, blog_id, score)``. ``resolution`` is that of ``find_communities``.
     """
     with Scratch(links.sparkSession, "recommendations") as scratch:
-        return settle(_best(_contenders(links, places, scratch), "score", places))
+        return settle(_best(_contenders(links, places, resolution, scratch), "score", places))
 
 
-def check_recommendations(posts: DataFrame, places: int = 10) -> RecommendationCheck:
+def check_recommendations(
+    posts: DataFrame, places: int = 10, resolution: float = DEFAULT_RESOLUTION
+) -> RecommendationCheck:
     """Recommend from four fifths of the links, and count how many of the rest are found."""
     with Scratch(posts.sparkSession, "recommendations") as scratch:
         links = scratch.settle(blog_likers(posts))
-        held_out = links.where(is_held_out_link())
-        contenders = scratch.settle(_contenders(links.where(~is_held_out_link()), places, scratch))
+        training, held_out = links.where(~is_held_out_link()), links.where(is_held_out_link())
+        contenders = scratch.settle(_contenders(training, places, resolution, scratch))
         recommendations = settle(_best(contenders, "score", places))
         hits, popularity_hits = (
             offered.join(held_out, _LINK, "left_semi").count()
@@ -63,7 +67,7 @@ def check_recommendations(posts: DataFrame, places: int = 10) -> RecommendationC
     return RecommendationCheck(recommendations, hits, popularity_hits)
 
 
-def _contenders(links: DataFrame, places: int, scratch: Scratch) -> DataFrame:
+def _contenders(links: DataFrame, places: int, resolution: float, scratch: Scratch) -> DataFrame:
     """Score, for each user, every blog that can be among their best. They are few.
 
     Within a community the blogs are in the same order for everybody, and so are all blogs outside
@@ -71,7 +75,7 @@ def _contenders(links: DataFrame, places: int, scratch: Scratch) -> DataFrame:
     hold the best of the others. The result is exact although most blogs are never scored.
     """
     links, n_links = scratch.settle_counted(links)
-    found = find_communities(links, scratch, _COMMUNITY_PASSES)
+    found = find_communities(links, scratch, resolution)
     blogs = found.blogs.select("blog_id", "community", F.col("links").alias("likers"))
     users = found.users.select("user_id", F.col("links").alias("liked"))
     tastes = (

@@ -35,3 +35,32 @@ def join_null_safe(
     renamed = {name: f"right_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_slice: int
+) -> DataFrame:
+    """Join two sides that may both have many rows of a key.
+
+    Adaptive execution goes by the bytes that enter a join, and would not see its output grow. Each
+    side's rows of a key are therefore cut into slices, and each pair of slices is joined apart.
+    """
+    tile = [*key, "left_slice", "right_slice"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = F.ceil(F.count("*") / rows_per_slice)
+    grid = (
+        left.groupBy(*key)
+        .agg(slices.alias("left_slice"))
+        .join(right.groupBy(*key).agg(slices.alias("right_slice")), list(key))
+    )
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            join_lookup(rows, grid, key)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(tasks, *tile)
+        )
+
+    joined = tiled(left, *tile[-2:]).join(tiled(right, *reversed(tile[-2:])), tile)
+    return joined.drop("left_slice", "right_slice")

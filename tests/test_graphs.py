@@ -1,5 +1,6 @@
 """The graph analyses against brute force."""
 
+import logging
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -107,17 +108,40 @@ def test_no_similar_pair_is_missed(spark, min_jaccard, min_shared):
     assert_same_rows(found.collect(), expected)
 
 
-def test_people_who_like_every_blog_propose_no_pairs(spark, monkeypatch):
-    proposed, propose = [], similarity.candidate_pairs
+@pytest.mark.parametrize(
+    ("busy", "own", "blogs_per_own", "similar"),
+    [(2, 1, 2, 500), (3, 9, 1, 0), (3, 9, 2, 500), (10, 40, 1, 0)],
+)
+def test_people_who_like_every_blog_form_no_pairs(
+    spark, monkeypatch, busy, own, blogs_per_own, similar
+):
+    joined, join = [], similarity.join_in_tiles
 
     def counting(*arguments):
-        proposed.append(propose(*arguments).count())
-        return propose(*arguments)
+        joined.append(join(*arguments).count())
+        return join(*arguments)
 
-    monkeypatch.setattr(similarity, "candidate_pairs", counting)
-    posts = [post(blog, 1, liker_ids=[-1, -2, blog // 2]) for blog in range(1000)]
-    assert similarity.similar_audiences(posts_frame(spark, posts)).count() == 500
-    assert proposed == [500]
+    def likers(blog):
+        return [*range(-busy, 0), *(blog // blogs_per_own * own + n for n in range(own))]
+
+    monkeypatch.setattr(similarity, "join_in_tiles", counting)
+    posts = [post(blog, 1, liker_ids=likers(blog)) for blog in range(1000)]
+    assert similarity.similar_audiences(posts_frame(spark, posts)).count() == similar
+    assert len(joined) == 2 and max(joined) <= 2 * 1000 * (busy + own)
+
+
+def test_communities_are_sought_until_they_settle(spark, caplog):
+    ring = [post(blog, 1, liker_ids=[(blog + n) % 40 for n in range(3)]) for blog in range(40)]
+
+    def count(resolution):
+        members = communities.community_members(posts_frame(spark, ring), resolution)
+        return members.select("community_id").distinct().count()
+
+    with caplog.at_level(logging.INFO, communities.__name__):
+        broad = count(resolution=1)
+    *earlier, last = (record.args[0] - record.args[1] for record in caplog.records)
+    assert last < communities.DEFAULT_TOLERANCE <= min(earlier)
+    assert count(resolution=12) > broad
 
 
 def test_planted_communities_are_found_despite_a_user_who_likes_everything(spark):
