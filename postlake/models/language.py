@@ -3,9 +3,10 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +18,13 @@ from postlake.scratch import settle
 
 log = logging.getLogger(__name__)
 
-# The model has one weight per language and hash bucket, and goes to every executor. With very many
-# languages it gets fewer buckets, so it never exceeds 128 MiB.
-_MAX_BUCKETS = 2**16
-_MAX_WEIGHTS = 2**24
+DEFAULT_BUCKETS = 2**16
+# The model has one weight per language and hash bucket. It goes to every executor, and is refused
+# beyond this many weights, which take 256 MiB.
+MAX_WEIGHTS = 2**25
+
+# A task's sums are as large as the model, so those of one language are added up in this many parts.
+_PARTS_PER_LANGUAGE = 1024
 
 # Light smoothing, since most buckets of a small language are empty.
 _SMOOTHING = 0.01
@@ -35,24 +39,40 @@ class LanguageCheck:
     accuracy: float | None
 
 
-def fit_detector(posts: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes on the hashed terms of the posts that have a language; None if none has."""
+def fit_detector(posts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> PipelineModel | None:
+    """Fit naive Bayes on the posts that have a language; None if none has.
+
+    Terms are hashed into ``buckets`` for every language, however many languages there are.
+    """
     labelled = typed(posts).where(F.col("lang").isNotNull())
+    n_languages = labelled.select("lang").distinct().count()
+    if n_languages * buckets > MAX_WEIGHTS:
+        raise ValueError(
+            f"{n_languages} language codes with {buckets} buckets each exceed {MAX_WEIGHTS} "
+            "weights. Clean the codes, or ask for fewer buckets."
+        )
+    if not n_languages:
+        return None
     codes = StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc")
     indexer = codes.fit(labelled)
-    languages = indexer.labels
-    if not languages:
-        return None
-    buckets = min(_MAX_BUCKETS, _MAX_WEIGHTS // len(languages))
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets),
-        NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=languages),
-    ]
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets)
     examples = indexer.transform(labelled).select("label", post_terms().alias("terms"))
-    # A task's sums are as large as the model, so each core makes one set of them.
-    cores = posts.sparkSession.sparkContext.defaultParallelism
-    return Pipeline(stages=stages).fit(examples.coalesce(cores))
+    sums = (
+        hashing.transform(examples)
+        .withColumn("part", F.spark_partition_id() % _PARTS_PER_LANGUAGE)
+        .groupBy("label", "part")
+        .agg(Summarizer.sum(F.col("features")).alias("summed"), F.count("*").alias("posts"))
+    )
+    # To naive Bayes, n posts are the same as one with all their terms and n - 1 with none.
+    as_posts = F.stack(F.lit(2), "summed", F.lit(1.0), "features", F.col("posts") - 1.0)
+    weighted = hashing.transform(sums.withColumn("terms", F.array().cast("array<string>"))).select(
+        "label", as_posts.alias("features", "weight")
+    )
+    bayes = NaiveBayes(
+        smoothing=_SMOOTHING, weightCol="weight", probabilityCol="", rawPredictionCol=""
+    )
+    names = IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=indexer.labels)
+    return PipelineModel([hashing, bayes.fit(weighted), names])
 
 
 def detect_languages(posts: DataFrame, detector: PipelineModel | None) -> DataFrame:
@@ -63,9 +83,9 @@ def detect_languages(posts: DataFrame, detector: PipelineModel | None) -> DataFr
     return predicted.select(*posts.columns, "predicted_lang")
 
 
-def check_languages(posts: DataFrame) -> LanguageCheck:
+def check_languages(posts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> LanguageCheck:
     """Learn from four fifths of the posts, and predict the rest and all that lack a language."""
-    detector = fit_detector(posts.where(~is_held_out_post()))
+    detector = fit_detector(posts.where(~is_held_out_post()), buckets)
     unseen = typed(posts).where(is_held_out_post() | F.col("lang").isNull())
     can_be_judged = F.col("lang").isNotNull() & (F.col("content") != "")
     predictions = settle(

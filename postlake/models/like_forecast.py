@@ -109,16 +109,17 @@ def forecast_likes(posts: DataFrame) -> LikeForecast:
     """Learn from four fifths of the posts and predict the rest.
 
     The predictions are ``(blog_id, post_id, likes, predicted_log_likes)``. The baseline always
-    predicts the mean of the training rows.
+    predicts the mean of the training rows. In that mean and in both errors, copies count once.
     """
     posts = posts.withColumn("likes", _likes())
     training, held_out = posts.where(~is_held_out_post()), posts.where(is_held_out_post())
     predictions = settle(fit_like_model(training).predict(held_out, keep=["likes"]))
 
-    mean = training.agg(F.avg(F.log1p("likes"))).first()[0] or 0.0
+    distinct = training.select(*POST_KEY, "likes").distinct()
+    mean = distinct.agg(F.avg(F.log1p("likes"))).first()[0] or 0.0
     guesses = (F.col("predicted_log_likes"), F.lit(mean))
     errors = (F.sqrt(F.avg((guess - F.log1p("likes")) ** 2)) for guess in guesses)
-    rmse, baseline_rmse = predictions.agg(*errors).first()
+    rmse, baseline_rmse = predictions.distinct().agg(*errors).first()
     log.info("Held-out error of ln(1 + likes): %s; of a constant: %s", rmse, baseline_rmse)
     return LikeForecast(predictions, rmse, baseline_rmse)
 

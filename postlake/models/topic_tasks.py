@@ -1,7 +1,7 @@
 """What the tasks of the topic model do with their Arrow batches of posts.
 
-A ``model`` has one row per term and one column per subject. A post is a bag of terms, given as the
-lists ``term_ids`` and ``counts``.
+A ``model`` has one row per hashed term and one column per subject. A post is a bag of such terms,
+given as the lists ``term_ids`` and ``counts``.
 """
 
 import sys
@@ -36,21 +36,15 @@ class _Bags(NamedTuple):
     counts: np.ndarray
 
 
-def qualified_terms(languages: pa.Array, terms: pa.Array) -> pa.Array:
-    """Tell equal terms of different languages apart."""
-    return pc.binary_join_element_wise(terms, languages.fill_null(""), " ")
-
-
 def encode(vocabulary: Broadcast, batches: Batches) -> Batches:
-    """Replace each post's ``terms`` by the ids and counts of those in the vocabulary."""
+    """Replace each post's ``features`` by the ids and counts of those in the vocabulary."""
     size = max(len(vocabulary.value), 1)
     for batch in batches:
-        post = pc.list_parent_indices(batch["terms"])
-        terms = qualified_terms(batch["lang"].take(post), batch["terms"].flatten())
-        ids = pc.index_in(terms, vocabulary.value).fill_null(-1).to_numpy()
+        post = pc.list_parent_indices(batch["features"])
+        ids = pc.index_in(batch["features"].flatten(), vocabulary.value).fill_null(-1).to_numpy()
         cells, counts = np.unique((post.to_numpy() * size + ids)[ids >= 0], return_counts=True)
         starts = np.searchsorted(cells // size, np.arange(len(batch) + 1))
-        bags = batch.drop_columns("terms")
+        bags = batch.drop_columns("features")
         for name, values in {"term_ids": cells % size, "counts": counts}.items():
             lists = pa.ListArray.from_arrays(starts, values.astype(np.int32))
             bags = bags.append_column(name, lists)

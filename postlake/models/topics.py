@@ -3,15 +3,22 @@
 A subject is a distribution over terms, and a post a mix of its language's subjects (probabilistic
 latent semantic analysis; Hofmann, 1999). All languages are fitted in the same passes over the
 posts, so a dominant language is spread over all tasks and a rare one costs no job of its own.
+
+Terms are hashed into a fixed number of features, which each language has to itself. No term is
+dropped for its rank, and yet no language's model grows with its vocabulary. The terms themselves
+stay in Spark, and are joined with the weights of their features to name the subjects.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +26,14 @@ from postlake.functions.words import post_terms
 from postlake.models import topic_tasks
 from postlake.operators.cleaning import typed
 from postlake.operators.grouping import top_per_group
-from postlake.operators.joins import join_null_safe
+from postlake.operators.joins import broadcast_if_few, join_null_safe
 from postlake.schema import POST_KEY
 from postlake.scratch import Scratch, settle
 
-# The model is one weight per term and subject, and goes to every executor. The languages share
-# this many terms, whatever the size of the input.
-_MAX_TERMS = 250_000
+DEFAULT_FEATURES = 2**18
+# The model has one row of weights per feature in use, and goes to every executor. Languages join
+# a fit until it has this many rows, and the others wait for the next. It thus stays below 80 MB.
+_ROWS_PER_FIT = 2**19
 # Terms in fewer posts than this, or in a larger share of them, do not tell subjects apart.
 _MIN_POSTS_PER_TERM = 3
 _MAX_SHARE_PER_TERM = 0.5
@@ -57,8 +65,7 @@ class Topics:
         posts = self.mixes.withColumns(
             {"topic": F.array_position("topic_mix", share).cast("int"), "topic_share": share}
         )
-        # There are no more subjects than weights in the model.
-        return join_null_safe(posts, F.broadcast(self.subjects), ["lang", "topic"], "left").select(
+        return join_null_safe(posts, self.subjects, ["lang", "topic"], "left").select(
             *POST_KEY, "lang", "topic", "topic_share", "topic_words", "topic_mix"
         )
 
@@ -74,26 +81,75 @@ class _Language:
 def discover_topics(
     posts: DataFrame,
     topics: int = 12,
-    terms_per_language: int = 5000,
+    features: int = DEFAULT_FEATURES,
     words: int = 10,
     seed: int = 42,
 ) -> Topics:
-    """Find up to ``topics`` subjects per language, fewer where it has few posts.
+    """Find up to ``topics`` subjects per language, fewer where it has few posts."""
+    posts = typed(posts)
+
+    def feature_of(term: Column) -> Column:
+        return F.xxhash64("lang", F.pmod(F.xxhash64(term), F.lit(features)))
+
+    with Scratch(posts.sparkSession, "topics") as scratch:
+        terms = scratch.settle(
+            posts.select("lang", F.explode(F.array_distinct(post_terms())).alias("term"))
+            .groupBy("lang", "term")
+            .agg(F.count("*").alias("posts"))
+            .withColumn("feature", feature_of(F.col("term")))
+        )
+        telling = scratch.settle(_telling_features(posts, terms, topics))
+        # The window runs over one row per language.
+        rows_before = F.sum("count").over(Window.orderBy("lang")) - F.col("count")
+        fits, (n_languages, last_fit) = scratch.settle_measured(
+            telling.groupBy("lang").count().withColumn("fit", F.floor(rows_before / _ROWS_PER_FIT)),
+            F.array(F.count("*"), F.zeroifnull(F.max("fit"))),
+        )
+        posts, telling = (
+            join_null_safe(rows, broadcast_if_few(fits, n_languages), ["lang"], "left")
+            for rows in (posts, telling)
+        )
+
+        weights, mixes = [], []
+        for fit in range(last_fit + 1):
+            takes_part = F.zeroifnull("fit") == fit
+            hashed = F.transform(post_terms(), feature_of).alias("features")
+            texts = posts.where(takes_part).select(*POST_KEY, "lang", hashed)
+            fitted, mixed = _fit(texts, telling.where(takes_part), topics, seed, scratch)
+            weights.append(fitted)
+            mixes.append(mixed)
+        subjects = settle(_describe(terms, reduce(DataFrame.union, weights), words))
+    return Topics(subjects, reduce(DataFrame.union, mixes))
+
+
+def _telling_features(posts: DataFrame, terms: DataFrame, topics: int) -> DataFrame:
+    """Keep the features that can tell subjects apart; all, in a language with a single subject."""
+    sizes = posts.groupBy("lang").agg(F.count("*").alias("size"))
+    usage = terms.groupBy("lang", "feature").agg(
+        F.max("posts").alias("widest"), F.sum("posts").alias("feature_posts")
+    )
+    subjects = F.least(F.lit(topics), F.ceil(F.col("size") / _MIN_POSTS_PER_TOPIC))
+    is_telling = F.col("widest").between(_MIN_POSTS_PER_TERM, F.col("size") * _MAX_SHARE_PER_TERM)
+    return (
+        join_null_safe(usage, sizes, ["lang"])
+        .where(is_telling | (subjects == 1))
+        .select("lang", "feature", "feature_posts", subjects.alias("topics"))
+    )
+
+
+def _fit(
+    texts: DataFrame, features: DataFrame, topics: int, seed: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Return what each subject ``received`` of each feature, and the posts' mixes.
 
     In each pass the tasks divide their posts' terms among the subjects, and Spark adds up what
-    each term and subject received. Those sums are the next model.
+    each feature and subject received. Those sums are the next model.
     """
-    spark = posts.sparkSession
-    texts = typed(posts).select(*POST_KEY, "lang", post_terms().alias("terms"))
-    with Scratch(spark, "topics") as scratch:
-        vocabulary = _vocabulary(texts, topics, terms_per_language, scratch)
-    known = topic_tasks.qualified_terms(vocabulary["lang"], vocabulary["term"])
-    corpus = settle(
-        texts.mapInArrow(
-            partial(topic_tasks.encode, spark.sparkContext.broadcast(known)),
-            f"{_POST_COLUMNS}, term_ids array<int>, counts array<int>",
-        )
-    )
+    spark = texts.sparkSession
+    vocabulary = features.toArrow().sort_by([("lang", "ascending"), ("feature", "ascending")])
+    with _shared(texts, vocabulary["feature"].combine_chunks()) as known:
+        schema = f"{_POST_COLUMNS}, term_ids array<int>, counts array<int>"
+        corpus = scratch.settle(texts.mapInArrow(partial(topic_tasks.encode, known), schema))
 
     languages = _languages(vocabulary)
     received = _first_guess(corpus, len(vocabulary), 2 * topics, seed)
@@ -101,37 +157,23 @@ def discover_topics(
         received = _divide_terms(corpus, _model(received, languages))
         received = _most_distinct(received, languages, extra)
 
-    mixes = corpus.mapInArrow(
-        partial(topic_tasks.find_mixes, spark.sparkContext.broadcast(_model(received, languages))),
-        f"{_POST_COLUMNS}, topic_mix array<double>",
-    )
-    weights = vocabulary.select(["lang", "term"]).append_column(
+    with _shared(corpus, _model(received, languages)) as model:
+        schema = f"{_POST_COLUMNS}, topic_mix array<double>"
+        mixes = settle(corpus.mapInArrow(partial(topic_tasks.find_mixes, model), schema))
+    weights = vocabulary.select(["feature", "feature_posts"]).append_column(
         "received", pa.array(list(received), pa.list_(pa.float64()))
     )
-    return Topics(settle(_describe(spark.createDataFrame(weights), words)), mixes)
-
-
-def _vocabulary(texts: DataFrame, topics: int, most_terms: int, scratch: Scratch) -> pa.Table:
-    """Choose each language's most widely used terms, ``_MAX_TERMS`` at most in all."""
-    sizes = texts.groupBy("lang").agg(F.count("*").alias("size"))
-    is_large_enough = F.col("size") >= _MIN_POSTS_PER_TERM
-    languages, n_languages = scratch.settle_counted(sizes.where(is_large_enough))
-    limit = min(most_terms, _MAX_TERMS // max(n_languages, 1))
-    usage = (
-        texts.select("lang", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("lang", "term")
-        .agg(F.count("*").alias("posts"))
-        .where(F.col("posts") >= _MIN_POSTS_PER_TERM)
-    )
-    leading = top_per_group(scratch.settle(usage), ["lang"], [F.desc("posts"), "term"], limit)
-    subjects = F.least(F.lit(topics), F.ceil(F.col("size") / _MIN_POSTS_PER_TOPIC))
-    return (
-        join_null_safe(leading, languages, ["lang"])
-        .where((F.col("posts") <= F.col("size") * _MAX_SHARE_PER_TERM) | (subjects == 1))
-        .select("lang", "term", subjects.alias("topics"))
-        .toArrow()
-        .sort_by([("lang", "ascending"), ("term", "ascending")])
-    )
+    return scratch.settle(spark.createDataFrame(weights)), mixes
+
+
+@contextmanager
+def _shared(rows: DataFrame, value: object) -> Iterator[Broadcast]:
+    """Keep a value on the executors that work on ``rows`` for the length of a block."""
+    shared = rows.sparkSession.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
 
 
 def _languages(vocabulary: pa.Table) -> list[_Language]:
@@ -174,20 +216,16 @@ def _model(received: np.ndarray, languages: list[_Language]) -> np.ndarray:
 
 def _divide_terms(corpus: DataFrame, model: np.ndarray) -> np.ndarray:
     """Make one pass over the posts and return how much of each term each subject received."""
-    context = corpus.sparkSession.sparkContext
     names = [f"topic_{topic}" for topic in range(model.shape[1])]
     schema = ", ".join(["id bigint", *(f"{name} double" for name in names)])
-    shared = context.broadcast(model)
-    # A task's sums are as large as the model, so each core makes one set of them.
-    sums = (
-        corpus.select("term_ids", "counts")
-        .coalesce(context.defaultParallelism)
-        .mapInArrow(partial(topic_tasks.sum_received, shared, names), schema)
-        .groupBy("id")
-        .sum(*names)
-        .toArrow()
-    )
-    shared.destroy()
+    with _shared(corpus, model) as shared:
+        sums = (
+            corpus.select("term_ids", "counts")
+            .mapInArrow(partial(topic_tasks.sum_received, shared, names), schema)
+            .groupBy("id")
+            .sum(*names)
+            .toArrow()
+        )
     received = np.zeros(model.shape)
     received[sums["id"].to_numpy()] = np.column_stack(sums.columns[1:])
     return received
@@ -210,21 +248,32 @@ def _most_distinct(received: np.ndarray, languages: list[_Language], extra: floa
     return kept[:, kept.any(axis=0)]
 
 
-def _describe(weights: DataFrame, words: int) -> DataFrame:
-    """Name each subject by terms that are both frequent in it and rare in the others."""
-    amount = F.col("amount")
-    cells = weights.select(
-        "lang",
-        "term",
-        F.aggregate("received", F.lit(0.0), Column.__add__).alias("of_term"),
-        F.posexplode("received").alias("position", "amount"),
-    ).where(amount > 0)
-    typicality = amount * (amount / F.col("of_term")) ** 2
-    # Each group is one language's vocabulary at most.
-    ranked = F.sort_array(F.collect_list(F.struct(-typicality, "term")))
-    share = amount / F.sum(amount).over(Window.partitionBy("lang"))
-    return (
-        cells.groupBy("lang", (F.col("position") + 1).alias("topic"))
-        .agg(F.sum(amount).alias("amount"), F.slice(ranked["term"], 1, words).alias("topic_words"))
-        .select("lang", "topic", share.alias("share"), "topic_words")
+def _describe(terms: DataFrame, weights: DataFrame, words: int) -> DataFrame:
+    """Name each subject by terms that are both frequent in it and rare in the others.
+
+    Terms that share a feature share its weights by the number of their posts.
+    """
+    subject, received = ["lang", "topic"], F.col("col")
+    amount = received * F.col("posts") / F.col("feature_posts")
+    cells = (
+        terms.join(weights, "feature")
+        .withColumn("of_feature", F.aggregate("received", F.lit(0.0), Column.__add__))
+        .select("*", F.posexplode("received"))
+        .where(received > 0)
+        .select(
+            "lang",
+            (F.col("pos") + 1).alias("topic"),
+            "term",
+            amount.alias("amount"),
+            (amount * (received / F.col("of_feature")) ** 2).alias("typicality"),
+        )
+    )
+    names = (
+        top_per_group(cells, subject, [F.desc("typicality"), "term"], words)
+        .groupBy(*subject)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("topic_words"))
     )
+    amounts = cells.groupBy(*subject).agg(F.sum("amount").alias("amount"))
+    share = F.col("amount") / F.sum("amount").over(Window.partitionBy("lang"))
+    named = join_null_safe(amounts, names, subject)
+    return named.select(*subject, share.alias("share"), "topic_words")

@@ -188,3 +188,56 @@ def test_every_post_gets_a_mix_that_sums_to_one_or_none(spark, data_dir):
         assert sum(row.topic_mix) == pytest.approx(1)
         assert row.topic_mix[row.topic - 1] == row.topic_share == max(row.topic_mix)
         assert row.topic_words
+
+
+def _invented_word(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:05}")
+
+
+def test_a_subject_of_rare_terms_is_found_beside_any_number_of_junk_codes(spark, monkeypatch):
+    rng = random.Random(9)
+    common = [[_invented_word(n) for n in range(start, 6000, 2)] for start in (0, 1)]
+    rare = [f"rare{_invented_word(n)}" for n in range(12)]
+    # Each of the 6,000 common terms is in more posts than any of the rare ones.
+    texts = [" ".join(common[n % 2][n % 3 :: 3]) for n in range(60)]
+    posts = [post(n % 2, n, lang="en", content=text) for n, text in enumerate(texts)]
+    posts += [post(2, n, lang="en", content=" ".join(rng.choices(rare, k=300))) for n in range(5)]
+    junk = [post(3, n, lang=f"x{n}", content="just one post") for n in range(100)]
+
+    def subjects(rows):
+        return topics.discover_topics(posts_frame(spark, rows), topics=3).subjects.collect()
+
+    alone = subjects(posts)
+    assert any(set(row.topic_words) < set(rare) for row in alone)
+    monkeypatch.setattr(topics, "_ROWS_PER_FIT", 6100)
+    beside_junk = subjects(posts + junk)
+    assert sorted(row.topic_words for row in beside_junk if row.lang == "en") == sorted(
+        row.topic_words for row in alone
+    )
+    assert sum(set(row.topic_words) == {"just", "one", "post"} for row in beside_junk) == len(junk)
+
+
+def test_the_topic_model_does_not_grow_with_the_vocabulary(spark, monkeypatch):
+    rows, divide = set(), topics._divide_terms
+
+    def noting_size(corpus, model):
+        rows.add(len(model))
+        return divide(corpus, model)
+
+    monkeypatch.setattr(topics, "_divide_terms", noting_size)
+    text = " ".join(map(_invented_word, range(5000)))
+    found = topics.discover_topics(posts_frame(spark, [post(1, 1, content=text)]), features=64)
+    assert rows == {64} and found.subjects.count() == 1
+
+
+def test_the_language_model_keeps_its_buckets_or_is_refused(spark):
+    posts = posts_frame(spark, [post(1, n, lang=f"x{n}", content="word") for n in range(300)])
+    assert language.fit_detector(posts, buckets=512).stages[1].numFeatures == 512
+    with pytest.raises(ValueError, match="300 language codes"):
+        language.fit_detector(posts, buckets=2**17)
+
+
+def test_languages_weigh_by_their_posts_when_the_text_says_nothing(spark):
+    posts = [post(1, n, lang="de" if n == 1 else "en") for n in (1, 2, 3, 4)] + [post(1, 5)]
+    check = language.check_languages(posts_frame(spark, posts).coalesce(1))
+    assert rows_of(check.predictions) == [(1, 5, None, "en")]
