@@ -1,7 +1,5 @@
 """The daily feed: whole posts delivered again and again, sometimes twice and sometimes late."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,21 +53,6 @@ def newer_than(states: DataFrame, held: DataFrame) -> DataFrame:
     )
 
 
-def replaced_rows(
-    states: DataFrame, posts: DataFrame, delivered: DataFrame, columns: Sequence[str]
-) -> DataFrame:
-    """Give ``columns`` of the rows that counted until ``states`` came.
-
-    That is the state ``delivered`` before, if there is one, and otherwise all of the post's rows
-    in the full export ``posts``.
-    """
-    keys = states.select(*POST_KEY)
-    earlier = delivered.join(keys, list(POST_KEY), "left_semi")
-    first_time = keys.join(earlier, list(POST_KEY), "left_anti")
-    exported = join_lookup(posts, first_time, POST_KEY, "left_semi")
-    return earlier.select(*columns).unionByName(exported.select(*columns))
-
-
 def preview_changes(
     posts: DataFrame, feed: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.operators.joins import join_null_safe
+from postlake.operators.joins import broadcast_if_few, join_null_safe
 from postlake.schema import PARTITION_COLUMNS, POST_KEY
 from postlake.sources.datasets import fetched, literal_rows
 from postlake.sources.post_table import Partition, PostTable
@@ -74,6 +74,5 @@ def _dealt_to_files(table: PostTable, wanted: Mapping[Partition, int]) -> DataFr
     file_number = (F.col("first_file") + F.pmod("lot", "n_files")).cast("int")
     large_files = sum(n for n in wanted.values() if n > 1)
     tasks = max(large_files, min(len(wanted), spark.sparkContext.defaultParallelism))
-    # The layout has one row per partition.
-    placed = join_null_safe(rows, F.broadcast(layout), PARTITION_COLUMNS)
+    placed = join_null_safe(rows, broadcast_if_few(layout, len(wanted)), PARTITION_COLUMNS)
     return placed.repartitionById(tasks, file_number)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.operators.feed import newer_than, newest_states, replaced_rows
+from postlake.operators.feed import newer_than, newest_states
 from postlake.schema import POST_KEY, VERSION_COLUMNS
 from postlake.scratch import Scratch
+from postlake.sources.bucketed_copy import BucketedCopy
 from postlake.sources.journal import Entry, Journal, Ledger
 
 
@@ -13,7 +14,8 @@ class CurrentPosts:
     """One column of every post in its newest state, kept in the steps of a journal.
 
     The first step copies that column out of the full export, which is never read again. Later
-    steps note the delivered states that take the place of its rows.
+    steps note the delivered states that take the place of its rows. The copy is bucketed by post
+    key, so that no delivery, however large, has it shuffled.
     """
 
     def __init__(self, journal: Journal, column: str, data_type: str) -> None:
@@ -24,24 +26,35 @@ class CurrentPosts:
         self._delivered = Ledger(journal, "delivered", versioned, POST_KEY)
 
     def begin(self, entry: Entry, posts: DataFrame) -> DataFrame:
-        """Store the full export's part in the journal's first step, and return it from there."""
-        posts.select(*POST_KEY, self._column).write.parquet(f"{entry.path}/exported")
-        return self._exported(entry)
+        """Store the full export's part in the journal's first step, and return it from there.
+
+        Equal rows are stored once, with their number as ``weight``.
+        """
+        copy = self._exported(entry)
+        copy.write(posts.groupBy(*POST_KEY, self._column).agg(F.count("*").alias("weight")))
+        return copy.read()
 
     def advance(self, entry: Entry, deliveries: DataFrame, scratch: Scratch) -> DataFrame:
-        """Take in deliveries, and return what changes: the post key, the column and a ``sign``.
+        """Take in deliveries, and return what changes: the post key, the column and a ``weight``.
 
-        The sign is 1 for the states that count from now on and -1 for the rows that they replace.
+        The weight is 1 for a state that counts from now on, and minus their number for the rows
+        that it replaces: the state delivered before or else the post's rows in the full export.
         Late rows and replays give neither.
         """
         versions = deliveries.select(*POST_KEY, *VERSION_COLUMNS, self._column)
         states = scratch.settle(newest_states(versions))
         held = self._delivered.read(states)
         entering = self._delivered.write(entry, newer_than(states, held))
-        exported = self._exported(self._journal.first())
+        earlier = held.join(entering, list(POST_KEY), "left_semi")
+        first_time = entering.join(held, list(POST_KEY), "left_anti")
+        exported = self._exported(self._journal.first()).fetch(first_time, scratch)
         columns = [*POST_KEY, self._column]
-        leaving = replaced_rows(entering, exported, held, columns).withColumn("sign", F.lit(-1))
-        return leaving.union(entering.select(*columns, F.lit(1)))
-
-    def _exported(self, first: Entry) -> DataFrame:
-        return self._journal.spark.read.schema(self._schema).parquet(f"{first.path}/exported")
+        return (
+            exported.withColumn("weight", -F.col("weight"))
+            .union(earlier.select(*columns, F.lit(-1)))
+            .union(entering.select(*columns, F.lit(1)))
+        )
+
+    def _exported(self, first: Entry) -> BucketedCopy:
+        schema = f"{self._schema}, weight bigint"
+        return BucketedCopy(self._journal.spark, f"{first.path}/exported", schema, POST_KEY)

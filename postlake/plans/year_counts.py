@@ -28,7 +28,7 @@ class BlogYearCounts:
         if self._journal.is_empty():
             with self._journal.step() as entry:
                 years = self._years.begin(entry, typed(self._posts))
-                self._counts.write(entry, _summed(years.withColumn("posts", F.lit(1))))
+                self._counts.write(entry, _summed(years.withColumnRenamed("weight", "posts")))
 
     def refresh(self, deliveries: DataFrame) -> None:
         """Count each delivered post in the year of its newest state, and no longer where it was.
@@ -40,7 +40,7 @@ class BlogYearCounts:
         with Scratch(self._journal.spark, "year-counts") as scratch, self._journal.step() as entry:
             moves = self._years.advance(entry, typed(deliveries), scratch)
             changes = scratch.settle(
-                _summed(moves.withColumnRenamed("sign", "posts")).where(F.col("posts") != 0)
+                _summed(moves.withColumnRenamed("weight", "posts")).where(F.col("posts") != 0)
             )
             self._counts.write(entry, _summed(self._counts.read(changes).unionByName(changes)))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from postlake.operators.grouping import greatest_per_group
-from postlake.operators.joins import join_null_safe
+from postlake.operators.joins import broadcast_if_few, join_null_safe
 from postlake.sources import filesystem
 from postlake.sources.datasets import literal_rows
 
@@ -50,6 +50,11 @@ class Journal:
         """Return the finished steps with a number above ``after``, oldest first."""
         return sorted(takewhile(lambda entry: entry.number > after, self.newest_first()))
 
+    def unfinished(self) -> list[str]:
+        """Return the folders of the steps that failed, or are still running."""
+        folders = {f"{self.path}/{name}" for name in self._folders()}
+        return sorted(folders - {entry.path for entry in self.finished()})
+
     def next_number(self) -> int:
         """Return the number after that of the last finished step; the first is 0."""
         return next((entry.number + 1 for entry in self.newest_first()), 0)
@@ -94,11 +99,15 @@ class Ledger:
         self._fold_after = fold_after
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """Return the current rows: all of them, or those whose key is among distinct ``keys``."""
+        """Return the current rows: all of them, or those whose key is among distinct ``keys``.
+
+        The keys are counted, so that few can be broadcast. They should be stored rows.
+        """
         folders = self._folders()
         rows = self._read(folders)
-        if keys is not None:
-            rows = join_null_safe(rows, keys.select(*self._key), self._key, "left_semi")
+        if keys is not None and folders:
+            keys = broadcast_if_few(keys.select(*self._key), keys.count())
+            rows = join_null_safe(rows, keys, self._key, "left_semi")
         if len(folders) > 1:
             rows = greatest_per_group(rows, self._key, ["step"])
         return rows.drop("step")

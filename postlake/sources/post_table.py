@@ -4,7 +4,6 @@ import atexit
 import json
 import re
 import secrets
-import uuid
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
@@ -18,6 +17,7 @@ from postlake.schema import PARTITION_COLUMNS, STORED_POST
 from postlake.scratch import Scratch
 from postlake.session import settings
 from postlake.sources import filesystem
+from postlake.sources.catalog import create_scratch_database, sql_literal
 from postlake.sources.journal import Entry, Journal
 
 DEFAULT_NAME = "postlake.posts"
@@ -41,7 +41,7 @@ class Partition(NamedTuple):
     @property
     def spec(self) -> str:
         """The partition as SQL statements name it."""
-        return f"PARTITION (lang = {_literal(self.lang)}, year = {_literal(self.year)})"
+        return f"PARTITION (lang = {sql_literal(self.lang)}, year = {sql_literal(self.year)})"
 
     @property
     def folder(self) -> str:
@@ -78,11 +78,10 @@ class PostTable:
         self._rewrites = Journal(spark, f"{self.location}/rewrites")
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Self:
+    def temporary(cls, spark: SparkSession, scratch: Scratch | None = None) -> Self:
         """Name a table in a new scratch database that goes away with the application."""
-        folder = filesystem.qualified(spark, Scratch(spark, "table").path)
-        database = f"postlake_{uuid.uuid4().hex}"
-        spark.sql(f"CREATE DATABASE {database} LOCATION {_literal(folder)}")
+        folder = (scratch or Scratch(spark, "table")).path
+        database = create_scratch_database(spark, folder)
         atexit.register(_forget_scratch_database, spark, database)
         return cls(spark, f"{database}.posts", f"{folder}/posts")
 
@@ -94,7 +93,8 @@ class PostTable:
         )
         return (
             f"CREATE TABLE IF NOT EXISTS {self.name} (\n{columns}\n)\nUSING parquet\n"
-            f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)})\nLOCATION {_literal(self.location)}"
+            f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)})\n"
+            f"LOCATION {sql_literal(self.location)}"
         )
 
     def declare(self) -> Self:
@@ -163,7 +163,7 @@ class PostTable:
         """Add rows to the declared table, keeping all that it holds."""
         columns = self.spark.table(self.name).columns
         with self._write_settings():
-            _in_reading_order(in_even_files(rows.select(*columns))).write.insertInto(self.name)
+            in_reading_order(in_even_files(rows.select(*columns))).write.insertInto(self.name)
 
     def write_folders(self, rows: DataFrame) -> None:
         """Write the partition folders of a new table without touching the catalog."""
@@ -184,12 +184,12 @@ class PostTable:
         self._switch_to([rewrite])
 
     def superseded_folders(self) -> list[str]:
-        """List the partition folders that rewrites have replaced.
+        """List the partition folders that rewrites have replaced, and those of failed writes.
 
         The table no longer reads them. They can be removed once the queries that started before
         the last rewrite have ended.
         """
-        superseded, home = [], {}
+        superseded, home = [f"{self.location}/_temporary", *self._rewrites.unfinished()], {}
         for rewrite in self._rewrites.finished():
             for partition in self._rewritten_by(rewrite):
                 superseded.append(f"{home.get(partition, self.location)}/{partition.folder}")
@@ -197,7 +197,7 @@ class PostTable:
         return [folder for folder in superseded if filesystem.exists(self.spark, folder)]
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        ordered = _in_reading_order(rows.select(*STORED_POST.names))
+        ordered = in_reading_order(rows.select(*STORED_POST.names))
         with self._write_settings():
             ordered.write.partitionBy(*PARTITION_COLUMNS).parquet(path)
 
@@ -219,7 +219,7 @@ class PostTable:
         if not rewrites:
             return
         places = {
-            partition: f"LOCATION {_literal(f'{rewrite.path}/{partition.folder}')}"
+            partition: f"LOCATION {sql_literal(f'{rewrite.path}/{partition.folder}')}"
             for rewrite in rewrites
             for partition in self._rewritten_by(rewrite)
         }
@@ -242,7 +242,9 @@ class PostTable:
 
 def in_partitions(partitions: Collection[Partition]) -> Column:
     """True for the flat posts of the given partitions, however many there are."""
-    labels = [_literal(f"{'' if year is None else year}/{lang or ''}") for lang, year in partitions]
+    labels = [
+        sql_literal(f"{'' if year is None else year}/{lang or ''}") for lang, year in partitions
+    ]
     label = "concat(ifnull(string(year), ''), '/', ifnull(lang, ''))"
     return F.expr(f"{label} IN ({', '.join(labels)})" if labels else "false")
 
@@ -261,7 +263,7 @@ def even_file_settings(file_bytes: int = DEFAULT_FILE_BYTES) -> dict[str, int]:
     }
 
 
-def _in_reading_order(rows: DataFrame) -> DataFrame:
+def in_reading_order(rows: DataFrame) -> DataFrame:
     """Sort each file by day, so that date filters can skip most of its pages.
 
     The partition columns lead because the writer would otherwise sort again by them alone.
@@ -269,14 +271,6 @@ def _in_reading_order(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(*PARTITION_COLUMNS, "date_gmt")
 
 
-def _literal(value: str | int | None) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, int):
-        return str(value)
-    return "'" + re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
-
-
 def _folder_name(value: str | int | None) -> str:
     if value is None:
         return _NULL_FOLDER

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlake.functions.values import hour_start, language
+from postlake.operators.joins import join_lookup
 from postlake.scratch import Scratch
 from postlake.sources.journal import Entry, Ledger
 from postlake.streaming.base import CATCH_UP, RecordingJob, Schedule, first_sightings
@@ -56,11 +57,11 @@ class HourlyActivity(RecordingJob):
                 .agg(F.max("newest").alias("newest"))
             )
             batches = self._batches.write(entry, newest)
-            # The window runs over one row per export run, and only those are broadcast.
+            # The window runs over one row per export run.
             earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
             deadline = F.max("newest").over(earlier) - F.lit(self._lateness)
             added = scratch.settle(
-                rows.join(F.broadcast(batches.withColumn("deadline", deadline)), "batch_no")
+                join_lookup(rows, batches.withColumn("deadline", deadline), ["batch_no"])
                 .groupBy(
                     hour_start(F.col("exported_at")).alias("hour_start"),
                     language(F.col("lang")).alias("lang"),

@@ -1,6 +1,6 @@
 """The share of likes from non-authors, kept current as posts change and readers start to write."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +35,7 @@ class RunningLikeShare(RecordingJob):
         """Start following a feed stream. Only the first start reads the full export."""
         if self._journal.is_empty():
             with self._journal.step() as entry:
-                likes = _likes(self._lists.begin(entry, self._posts), F.lit(1))
+                likes = _likes(self._lists.begin(entry, self._posts))
                 users = self._users.write(entry, _per_user(likes.union(_authors(self._posts))))
                 self._totals.write(entry, _per_kind(users))
         return self._follow(feed, schedule)
@@ -47,7 +47,7 @@ class RunningLikeShare(RecordingJob):
     def _record(self, delivery: DataFrame, entry: Entry) -> None:
         """Add each user's change to their stored row, and move the totals by the difference."""
         with Scratch(self._spark, "like-share") as scratch:
-            likes = _likes(self._lists.advance(entry, delivery, scratch), F.col("sign"))
+            likes = _likes(self._lists.advance(entry, delivery, scratch))
             changes = scratch.settle(_per_user(likes.union(_authors(delivery))))
             before = self._users.read(changes)
             after = self._users.write(entry, _per_user(before.unionByName(changes)))
@@ -59,10 +59,10 @@ class RunningLikeShare(RecordingJob):
             self._totals.write(entry, _per_kind(moved))
 
 
-def _likes(posts: DataFrame, weight: Column) -> DataFrame:
+def _likes(posts: DataFrame) -> DataFrame:
     return posts.select(
         F.explode("liker_ids").alias("user_id"),
-        weight.alias("likes"),
+        F.col("weight").alias("likes"),
         F.lit(False).alias("is_author"),
     )
 

@@ -1,6 +1,7 @@
 """The plans hold up when one key has a third of the rows and nothing can be broadcast."""
 
 import random
+from functools import partialmethod
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -14,13 +15,23 @@ from postlake.operators.grouping import number_rows
 from postlake.operators.joins import join_lookup
 from postlake.plans.compaction import partition_files
 from postlake.plans.loading import open_export
+from postlake.plans.year_counts import BlogYearCounts
 from postlake.queries import named_queries
+from postlake.queries.tables import BLOG_YEAR_COUNTS_REFRESH_SQL
 from postlake.scratch import Scratch, shared_folder
 from postlake.session import settings
 from postlake.sources import json_lines, text_files
+from postlake.sources.bucketed_copy import BucketedCopy
 from postlake.sources.datasets import read_dataset
 from tests.awkward_data import DAMAGED_LINES, datasets
-from tests.support import final_plan, local_path, posts_frame, rows_of, write_lines
+from tests.support import (
+    assert_matches_sql,
+    final_plan,
+    local_path,
+    posts_frame,
+    rows_of,
+    write_lines,
+)
 
 # Shrinks Spark's size thresholds so that the test data behaves like a large input.
 AS_IF_LARGE = {
@@ -53,10 +64,9 @@ def test_a_frequent_key_is_split_even_between_groupings_by_that_key(spark):
 
 @pytest.mark.parametrize("read", [json_lines.read_export, text_files.read_lines])
 def test_a_large_gzipped_file_is_worked_on_by_many_tasks(spark, tmp_path, monkeypatch, read):
-    objects = [line for line in DAMAGED_LINES if not line.startswith("[")]
-    write_lines(tmp_path / "day=1" / "large.jsonl.gz", datasets()["posts"] + objects)
+    write_lines(tmp_path / "day=1" / "large.jsonl.gz", datasets()["posts"] + DAMAGED_LINES)
     write_lines(tmp_path / "day=1" / "small.jsonl.gz", datasets()["posts"][:1])
-    write_lines(tmp_path / "day=2" / "plain.jsonl", objects)
+    write_lines(tmp_path / "day=2" / "plain.jsonl", DAMAGED_LINES)
     expected = rows_of(read(spark, str(tmp_path)))
 
     monkeypatch.setattr(text_files, "_WORTH_DEALING_BYTES", 1000)
@@ -67,6 +77,31 @@ def test_a_large_gzipped_file_is_worked_on_by_many_tasks(spark, tmp_path, monkey
     assert largest_task < len(expected) / 8
 
 
+@pytest.mark.parametrize(
+    ("name", "n_files", "is_dealt"),
+    [("gz", 1, True), ("gz", 1, False), ("gz", 7, False), ("txt", 2, False)],
+)
+def test_posts_and_faults_do_not_depend_on_the_files(
+    spark, tmp_path, monkeypatch, name, n_files, is_dealt
+):
+    # Made up for the test, and mostly damaged on purpose.
+    lines = [
+        '{"blog_id": 1, "post_id": 1}',
+        '\ufeff{"blog_id": 1,\r"post_id": 2}',
+        '[{"blog_id": 2, "post_id": 1}, {"blog_id": 2, "post_id": 2}]',
+        '{"blog_id": 3, "post_id": 1}{"blog_id": 3, "post_id": 2}',
+        '{"blog_id": "7", "post_id": 2}',
+        '{"blog_id": 1, "post_id": 3, "like_count": "5"}',
+        "\ufeff",
+    ]
+    for number in range(n_files):
+        write_lines(tmp_path / f"{number}.{name}", lines[number::n_files])
+    monkeypatch.setattr(text_files, "_WORTH_DEALING_BYTES", 1 if is_dealt else 10**6)
+    with open_export(spark, str(tmp_path)) as export:
+        assert rows_of(export.posts, "blog_id", "post_id") == [(None, 2), (1, 1), (1, 2), (1, 3)]
+        assert (export.unreadable_lines, export.mistyped_lines) == (2, 2)
+
+
 @pytest.mark.parametrize(("name", "is_copied"), [("one.jsonl.gz", True), ("one.jsonl", False)])
 def test_texts_are_copied_only_from_a_large_packed_file(
     spark, tmp_path, monkeypatch, name, is_copied
@@ -107,6 +142,40 @@ def test_a_feed_too_large_to_broadcast_gives_the_same_preview(spark, awkward_dir
         assert rows_of(joined) == rows_of(feed.preview_changes(posts, deliveries))
 
 
+@pytest.fixture
+def settled_plans(monkeypatch):
+    """The plans of all intermediate results that are stored during the test."""
+    plans, settle = [], Scratch.settle
+
+    def noting_plan(scratch, rows):
+        plans.append(final_plan(rows))
+        return settle(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "settle", noting_plan)
+    return plans
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [0, 1000])
+def test_no_delivery_shuffles_the_copy_of_the_export(
+    spark, awkward_dir, monkeypatch, settled_plans, max_broadcast_keys
+):
+    fetch = partialmethod(BucketedCopy.fetch, max_broadcast_keys=max_broadcast_keys)
+    monkeypatch.setattr(BucketedCopy, "fetch", fetch)
+    counts = BlogYearCounts(read_dataset(spark, awkward_dir, "posts"), Scratch(spark, "test").path)
+    counts.build()
+    with settings(spark, AS_IF_LARGE):
+        for deliveries in feed.in_runs(read_dataset(spark, awkward_dir, "post_feed"), 2):
+            counts.refresh(deliveries)
+    assert_matches_sql(counts.per_year(), BLOG_YEAR_COUNTS_REFRESH_SQL, awkward_dir)
+
+    # The copy is the join's first input, so all that is printed before its scan happens to it.
+    fetches = [p.partition(".bucketed_copy") for p in settled_plans if ".bucketed_copy" in p]
+    assert len(fetches) == 2
+    for with_the_copy, _, with_the_keys in fetches:
+        assert "Exchange" not in with_the_copy
+        assert ("BroadcastExchange" in with_the_keys) == bool(max_broadcast_keys)
+
+
 @pytest.mark.parametrize(
     "name",
     [
