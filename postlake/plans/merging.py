@@ -1,5 +1,7 @@
 """Bringing the table up to date with the feed."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,21 +10,31 @@ from postlake.operators.feed import newest_states
 from postlake.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_few, join_lookup
 from postlake.schema import PARTITION_COLUMNS, POST_KEY, VERSION_COLUMNS
 from postlake.scratch import Scratch
-from postlake.sources.post_table import Partition, PostTable, in_even_files
+from postlake.sources.post_table import Partition, PostTable, in_even_files, in_partitions
 
 # A file is small if it has less than this part of the table's target size.
 _SMALL_FILE_SHARE = 1 / 8
 
 
+class Merge(NamedTuple):
+    """The partitions that a merge had to write anew, and those that only got further files."""
+
+    rewritten: set[Partition]
+    extended: set[Partition]
+
+
 def merge_deliveries(
     deliveries: DataFrame, table: PostTable, max_broadcast_keys: int = MAX_BROADCAST_KEYS
-) -> list[Partition]:
-    """Make every delivered post show its newest state, and return the partitions rewritten.
+) -> Merge:
+    """Make every delivered post show its newest state.
 
     A state replaces all stored rows of its post, also in other partitions when the language or
     year has changed, unless the table holds that version or a newer one. Late rows and replays
-    therefore change nothing. Partitions that neither lose nor gain a row keep their files, and
-    only their keys and versions are read.
+    therefore change nothing. Only partitions that lose a row are rewritten. All others keep their
+    files, of which only keys and versions are read, and have their new rows appended.
+
+    The append comes first, so a merge that stops between the two writes loses no post. It may show
+    a moved post in both places until it is run again.
 
     While the delivered keys are few enough to be broadcast, neither the stored keys nor the posts
     in large files are shuffled.
@@ -33,21 +45,26 @@ def merge_deliveries(
         offered = broadcast_if_few(states.select(*POST_KEY), n_states, max_broadcast_keys)
         changes, touched = scratch.settle_measured(
             _changes(states, _held_versions(stored, offered)),
-            F.collect_set(F.struct(*PARTITION_COLUMNS)),
+            F.collect_set(F.struct(*PARTITION_COLUMNS, "enters")),
         )
-        partitions = [Partition(*values) for values in touched]
-        keys = changes.select(*POST_KEY)
+        rewritten = {Partition(*values) for *values, enters in touched if not enters}
+        extended = {Partition(*values) for *values, _ in touched} - rewritten
+        keys = changes.where("enters").select(*POST_KEY)
+        keys = broadcast_if_few(keys, n_states, max_broadcast_keys)
+        entering = join_lookup(states, keys, POST_KEY, "left_semi")
+        if extended:
+            table.append(entering.where(in_partitions(extended)))
 
-        former = table.read_partitions(partitions)
-        if n_states <= max_broadcast_keys:
-            keys = F.broadcast(keys.distinct())
-            is_small = F.col("_metadata.file_size") < int(table.file_bytes * _SMALL_FILE_SHARE)
-            copied = join_lookup(former.where(~is_small), keys, POST_KEY, "left_anti")
-            rows = copied.unionByName(_merged(former.where(is_small), states, keys))
-        else:
-            rows = _merged(former, states, keys)
-        table.replace_partitions(partitions, rows)
-    return partitions
+        former = table.read_partitions(rewritten)
+        is_small = F.col("_metadata.file_size") < int(table.file_bytes * _SMALL_FILE_SHARE)
+        is_shuffled = is_small | F.lit(n_states > max_broadcast_keys)
+        copied, shuffled = (
+            join_lookup(former.where(chosen), keys, POST_KEY, "left_anti")
+            for chosen in (~is_shuffled, is_shuffled)
+        )
+        merged = in_even_files(shuffled.unionByName(entering.where(in_partitions(rewritten))))
+        table.replace_partitions(rewritten, copied.unionByName(merged))
+    return Merge(rewritten, extended)
 
 
 def _held_versions(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -63,20 +80,18 @@ def _held_versions(stored: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _changes(states: DataFrame, held: DataFrame) -> DataFrame:
-    """List, by post key, the partitions that a state enters or leaves because it is the newest."""
+    """List, by post key, the partitions that a state ``enters`` or leaves as it is the newest.
+
+    A state that is held already counts again if older rows are left from a merge that stopped.
+    """
     place = [*POST_KEY, *PARTITION_COLUMNS]
     offered = states.select(*place, F.struct(*VERSION_COLUMNS).alias("offered_version"))
     of_post = Window.partitionBy(*POST_KEY)
-    is_stale = F.max("held_version").over(of_post) >= F.max("offered_version").over(of_post)
+    version = F.max("offered_version").over(of_post)
+    oldest, newest = F.min("held_version").over(of_post), F.max("held_version").over(of_post)
     return (
         held.unionByName(offered, allowMissingColumns=True)
-        .withColumn("is_stale", F.coalesce(is_stale, F.lit(False)))
-        .where(~F.col("is_stale"))
-        .select(*place)
+        .withColumn("counts", oldest.isNull() | (oldest < version) & (newest <= version))
+        .where("counts")
+        .select(*place, F.col("offered_version").isNotNull().alias("enters"))
     )
-
-
-def _merged(stored: DataFrame, states: DataFrame, keys: DataFrame) -> DataFrame:
-    """Take the posts with the given keys from ``states`` and all others from ``stored``."""
-    kept = join_lookup(stored, keys, POST_KEY, "left_anti")
-    return in_even_files(kept.unionByName(join_lookup(states, keys, POST_KEY, "left_semi")))

@@ -233,12 +233,12 @@ def test_a_merge_moves_posts_and_leaves_other_partitions_alone(spark, table):
     untouched = {path for path in data_files(table) if "lang=de" in path}
 
     def merge(*rows):
-        return set(merge_deliveries(feed_frame(spark, rows), table))
+        return merge_deliveries(feed_frame(spark, rows), table)
 
     first = [delivery(1, 1, 5, dated_post(1, "fr", 2013)), delivery(2, 1, 5, dated_post(2))]
-    assert merge(*first) == {(ODD_LANG, 2012), (None, None), ("fr", 2013), ("en", 2012)}
-    assert merge(*first, delivery(9, 2, 4, dated_post(1, title="late"))) == set()
-    assert merge(delivery(3, 3, 5, dated_post(2, title="same time"))) == {("en", 2012)}
+    assert merge(*first) == ({(ODD_LANG, 2012), (None, None), ("en", 2012)}, {("fr", 2013)})
+    assert merge(*first, delivery(9, 2, 4, dated_post(1, title="late"))) == (set(), set())
+    assert merge(delivery(3, 3, 5, dated_post(2, title="same time"))) == ({("en", 2012)}, set())
     # An append to an emptied partition must not bring its former rows back.
     loading.store_all(posts_frame(spark, [dated_post(4, ODD_LANG), dated_post(5, "it")]), table)
 
@@ -253,6 +253,37 @@ def test_a_merge_moves_posts_and_leaves_other_partitions_alone(spark, table):
     assert untouched < data_files(table)
 
 
+def test_a_merge_of_new_posts_keeps_every_file_in_use(spark, table):
+    loading.store_all(posts_frame(spark, [dated_post(1), dated_post(2, "de"), post(1, 3)]), table)
+    merge_deliveries(feed_frame(spark, [delivery(1, 1, 0, dated_post(1))]), table)
+    files = data_files(table)
+    new = [dated_post(4), dated_post(5, "de"), dated_post(6, "fr"), post(1, 7)]
+    feed = feed_frame(spark, [delivery(n, 2, 0, state) for n, state in enumerate(new, start=2)])
+    for _ in range(2):
+        assert not merge_deliveries(feed, table).rewritten
+        assert files < data_files(table) and len(data_files(table) - files) == len(new)
+    assert rows_of(from_a_new_catalog(table).read(), "post_id") == [(n,) for n in range(1, 8)]
+
+
+def test_a_merge_that_stops_between_its_writes_is_repaired_by_a_replay(spark, table, monkeypatch):
+    loading.store_all(posts_frame(spark, [dated_post(n) for n in (1, 2, 3)]), table)
+    states = [dated_post(1, "de"), dated_post(2, title="edited"), dated_post(4, "de")]
+    feed = feed_frame(spark, [delivery(n, 1, 0, state) for n, state in enumerate(states)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PostTable, "replace_partitions", fail)
+        merge_deliveries(feed, table)
+    assert rows_of(table.read(), "post_id") == [(1,), (1,), (2,), (3,), (4,)]
+
+    merge_deliveries(feed, table)
+    assert rows_of(table.read(), "post_id", "lang", "title") == [
+        (1, "de", None),
+        (2, "en", "edited"),
+        (3, "en", None),
+        (4, "de", None),
+    ]
+    assert merge_deliveries(feed, table) == (set(), set())
+
+
 @pytest.fixture
 def fragmented(spark, table):
     """Three files each in a small partition and in a large one that is all copies of one key."""
