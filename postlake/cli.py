@@ -15,7 +15,8 @@ from postlake.operators.cleaning import as_exported
 from postlake.operators.quality import RepeatedKeysError
 from postlake.operators.report import markdown_table
 from postlake.operators.sampling import DEFAULT_SEED, DEFAULT_SIZE
-from postlake.plans import analysis, compaction, loading, merging, sampling
+from postlake.plans import analysis, compaction, erasure, loading, merging, publishing, sampling
+from postlake.plans.evaluation import EVALUATIONS
 from postlake.plans.reconciliation import differing_posts
 from postlake.plans.table_queries import run_statement
 from postlake.plans.word_count import count_words_in_files
@@ -23,6 +24,7 @@ from postlake.plans.year_counts import BlogYearCounts
 from postlake.queries import named_queries
 from postlake.scratch import settle
 from postlake.sources import json_lines
+from postlake.sources.datasets import read_dataset
 from postlake.sources.post_table import DEFAULT_NAME, PostTable
 from postlake.sources.text_files import read_numbered_lines
 from postlake.streaming.activity import HourlyActivity
@@ -96,8 +98,8 @@ def append(spark: SparkSession, feed: str, table: PostTable) -> None:
 
 def merge(spark: SparkSession, feed: str, table: PostTable) -> None:
     """Make the table show the newest state of every post in the feed."""
-    rewritten = merging.merge_deliveries(spark.read.parquet(feed), table)
-    log.info("Rewrote %d partitions.", len(rewritten))
+    rewritten, extended = merging.merge_deliveries(spark.read.parquet(feed), table)
+    log.info("Rewrote %d partitions and appended to %d.", len(rewritten), len(extended))
 
 
 def compact(spark: SparkSession, table: PostTable) -> None:
@@ -107,6 +109,19 @@ def compact(spark: SparkSession, table: PostTable) -> None:
         print(folder)
 
 
+def erase(spark: SparkSession, users: str, table: PostTable) -> None:
+    """Take people out of the table, and print the folders to remove so that no trace is left."""
+    ids = spark.read.schema("user_id bigint").csv(users, mode="FAILFAST")
+    for folder in erasure.erase_users(table, ids):
+        print(folder)
+
+
+def publish(spark: SparkSession, publication: str, table: PostTable) -> None:
+    """Bring plain folders for other engines up to date, and print what to remove from them."""
+    for path in publishing.publish(table, publication):
+        print(path)
+
+
 def export_table(spark: SparkSession, target: str, table: PostTable) -> None:
     """Write the table to a new folder as gzipped JSON lines."""
     loading.export_table(table.open(), target)
@@ -184,6 +199,11 @@ def stream_likes(
     return share.read()
 
 
+def evaluate(spark: SparkSession, data_dir: str, model: str, report: str) -> DataFrame:
+    """Fit a model on a Parquet dataset of posts, and report how well it does on held-out rows."""
+    return EVALUATIONS[model](read_dataset(spark, data_dir, "posts"), report)
+
+
 def query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Answer a ready-made question from a folder of Parquet datasets."""
     return named_queries()[name](spark, data_dir)
@@ -202,6 +222,8 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "append": append,
     "merge": merge,
     "compact": compact,
+    "erase": erase,
+    "publish": publish,
     "export": export_table,
     "snapshot": snapshot,
     "convert": convert,
@@ -214,6 +236,7 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "stream-hours": stream_hours,
     "stream-posts": stream_posts,
     "stream-likes": stream_likes,
+    "evaluate": evaluate,
     "query": query,
 }
 
@@ -228,6 +251,9 @@ _ARGUMENTS: dict[str, dict[str, dict]] = {
     "report": {"report": {"help": "the Markdown file to write"}},
     "sample": {"sample": {"help": "the folder of the sample"}},
     "target": {"target": {"help": "a new folder"}},
+    "publication": {"publication": {"help": "a new folder, or that of an earlier publication"}},
+    "users": {"users": {"help": "text files with one user id per line"}},
+    "model": {"model": {"choices": list(EVALUATIONS)}},
     "quarantine": {"quarantine": {"help": "a new folder for the rejected lines"}},
     "refusals": {"refusals": {"help": "a new folder for the keys that repeat"}},
     "statement": {"statement": {"help": "SQL that names the table, with or without its database"}},

@@ -1,25 +1,29 @@
-"""Questions answered by a model. How well it does on held-out rows is written to the log."""
+"""Questions answered by a model. How well it does on held-out rows is written to a report."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.models import language, like_forecast, recommendations, topics
+from postlake.models import topics
+from postlake.plans import evaluation
+from postlake.scratch import Scratch
 from postlake.sources.datasets import read_dataset
 
 
 def post_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the language of the posts that lack one, and of a held-out fifth, from their text."""
-    return language.check_languages(read_dataset(spark, data_dir, "posts", spread=True)).predictions
+    posts = read_dataset(spark, data_dir, "posts", spread=True)
+    return evaluation.evaluate_languages(posts, _report_path(spark))
 
 
 def post_like_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the likes of a held-out fifth of the posts from blog, author, length and year."""
-    return like_forecast.forecast_likes(read_dataset(spark, data_dir, "posts")).predictions
+    posts = read_dataset(spark, data_dir, "posts")
+    return evaluation.evaluate_like_forecast(posts, _report_path(spark))
 
 
 def blog_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest ten blogs to every liker, learning from four fifths of who likes which blog."""
     posts = read_dataset(spark, data_dir, "posts")
-    return recommendations.check_recommendations(posts, places=10).recommendations
+    return evaluation.evaluate_recommendations(posts, _report_path(spark))
 
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +35,7 @@ def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each language's subjects with their typical words and their share of its text."""
     return topics.discover_topics(read_dataset(spark, data_dir, "posts", spread=True)).subjects
+
+
+def _report_path(spark: SparkSession) -> str:
+    return f"{Scratch(spark, 'report').path}/scores.md"

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from postlake.operators.cleaning import flattened
 from postlake.operators.feed import in_runs
 from postlake.plans import analysis, loading, merging, reconciliation, table_queries
+from postlake.plans.erasure import erase_users
+from postlake.plans.publishing import publish, read_publication
 from postlake.plans.year_counts import BlogYearCounts
 from postlake.queries import engagement, reports, sql
 from postlake.schema import FLAT_POST, POST_KEY
 from postlake.scratch import Scratch
-from postlake.sources.datasets import read_dataset
+from postlake.sources.datasets import literal_rows, read_dataset
 from postlake.sources.post_table import PostTable
 
 
@@ -113,6 +115,41 @@ SELECT {", ".join(FLAT_POST.names)}, feed_id FROM {sql.flattened(sql.CURRENT_POS
 """
 
 
+def post_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored posts, merge the feed, publish again, and show what the folders hold."""
+    table, scratch = _stored_table(spark, data_dir), Scratch(spark, "publication")
+    scratch.remove(publish(table, scratch.path))
+    merging.merge_deliveries(read_dataset(spark, data_dir, "post_feed"), table)
+    scratch.remove(publish(table, scratch.path))
+    return read_publication(spark, scratch.path)
+
+
+POST_TABLE_PUBLISH_SQL = f"""
+SELECT {", ".join(FLAT_POST.names)} FROM {sql.flattened(sql.CURRENT_POSTS)}
+"""
+
+_ERASED = (58, 101, 105)
+
+
+def post_table_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the posts, erase three people from the table for good, and show what is left."""
+    scratch = Scratch(spark, "table")
+    table = _stored_table(spark, data_dir, scratch)
+    users = literal_rows(spark, [(user,) for user in _ERASED], "user_id bigint")
+    scratch.remove(erase_users(table, users))
+    return table.read().select(*FLAT_POST.names)
+
+
+_WITHOUT_ERASED = f"""(
+    SELECT * REPLACE ([id FOR id IN liker_ids IF id NOT IN {_ERASED}] AS liker_ids,
+                      [id FOR id IN commenter_ids IF id NOT IN {_ERASED}] AS commenter_ids)
+    FROM posts WHERE author_id IS NULL OR author_id NOT IN {_ERASED}
+)"""
+POST_TABLE_ERASE_USERS_SQL = f"""
+SELECT {", ".join(FLAT_POST.names)} FROM {sql.flattened(_WITHOUT_ERASED)}
+"""
+
+
 def post_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the posts, merge the feed, and list where the table now departs from the export."""
     posts = read_dataset(spark, data_dir, "posts")
@@ -164,8 +201,8 @@ FROM {sql.typed(sql.CURRENT_POSTS)} GROUP BY "year"
 """
 
 
-def _stored_table(spark: SparkSession, data_dir: str) -> PostTable:
-    table = PostTable.temporary(spark)
+def _stored_table(spark: SparkSession, data_dir: str, scratch: Scratch | None = None) -> PostTable:
+    table = PostTable.temporary(spark, scratch)
     loading.store_all(read_dataset(spark, data_dir, "posts"), table)
     return table
 

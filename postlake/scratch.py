@@ -6,6 +6,7 @@ the columns they need, and the planner sees true sizes when it chooses how to jo
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,11 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch:
     """A new, uniquely named folder inside the shared folder.
 
-    It is removed at the end of a ``with`` block, or else when the application ends.
+    It is removed at the end of a ``with`` block, or else when the application ends. Files that are
+    to be moved somewhere can be prepared ``inside`` that place, under a name that readers skip.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self.path = f"{shared_folder(spark)}/postlake-{purpose}-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, purpose: str, inside: str | None = None) -> None:
+        name = f"postlake-{purpose}-{uuid.uuid4().hex}"
+        self.path = f"{inside}/_{name}" if inside else f"{shared_folder(spark)}/{name}"
+        self._spark = spark
         self._file_system, self._folder = filesystem.locate(spark, self.path)
         self._file_system.mkdirs(self._folder)
         self._file_system.deleteOnExit(self._folder)
@@ -47,6 +51,14 @@ class Scratch:
         self._file_system.delete(self._folder, True)
         self._file_system.cancelDeleteOnExit(self._folder)
 
+    def remove(self, paths: Iterable[str]) -> None:
+        """Remove some of this folder's own files or folders early. Any other path is refused."""
+        own = f"{filesystem.qualified(self._spark, self.path)}/"
+        for path in paths:
+            if not filesystem.qualified(self._spark, path).startswith(own):
+                raise ValueError(f"{path} is not part of {self.path}.")
+            self._file_system.delete(filesystem.locate(self._spark, path)[1], True)
+
     def settle(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, store them here and return them without their lineage."""
         path = f"{self.path}/{uuid.uuid4().hex}"

@@ -36,6 +36,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a path on the same file system that is not taken yet."""
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.rename(hadoop_path, locate(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}.")
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Return the paths that match a glob ``pattern`` below ``folder``, relative to the folder."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)

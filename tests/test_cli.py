@@ -6,7 +6,7 @@ import pytest
 
 from postlake.cli import JOBS, main
 from postlake.queries import named_queries
-from tests.support import delivery, feed_frame, post, write_lines, written_records
+from tests.support import delivery, feed_frame, local_path, post, write_lines, written_records
 from tests.test_jobs import POSTS
 
 
@@ -62,6 +62,7 @@ def test_a_table_is_verified_extended_and_queried(printed, tmp_path, caplog):
 
     printed(f"report /report.md {table}")
     assert "|count|4|" in (tmp_path / "report.md").read_text()
+    assert "only the likes that have a user id" in (tmp_path / "report.md").read_text()
     printed(f"snapshot /now/posts.parquet {table}")
     printed("convert /posts.jsonl /before/posts.parquet")
     assert printed("query /before post_count") + printed("query /now post_count") == ["|6|", "|7|"]
@@ -96,6 +97,33 @@ def test_figures_are_kept_current(printed, command, expected):
     assert sorted(printed(f"{command} /state")) == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    ("model", "line"),
+    [
+        ("language", "- Accuracy: none"),
+        ("likes", "- Error of a constant: none"),
+        ("recommendations", "- Hits of popularity: 0"),
+    ],
+)
+def test_a_models_scores_are_written_to_its_report(printed, tmp_path, model, line):
+    printed("convert /posts.jsonl /data/posts.parquet")
+    printed(f"evaluate /data {model} /scores.md")
+    assert line in (tmp_path / "scores.md").read_text().splitlines()
+
+
+def test_erasing_and_publishing_name_what_to_remove_and_remove_nothing(printed, tmp_path, capsys):
+    def listed(job, path):
+        table = ["--table", "erased.posts", "--location", str(tmp_path / "table")]
+        assert main([job, str(tmp_path / path), *table]) == 0
+        return [local_path(line) for line in capsys.readouterr().out.splitlines()]
+
+    write_lines(tmp_path / "users.txt", ["1"])
+    assert listed("load", "posts.jsonl") == listed("publish", "public") == []
+    superseded = listed("erase", "users.txt") + listed("publish", "public")
+    assert superseded == [tmp_path / name / "lang=en/year=2010" for name in ("table", "public")]
+    assert all(folder.exists() for folder in superseded)
+
+
 def test_arriving_files_are_stored_merged_and_counted(spark, printed, tmp_path):
     write_lines(tmp_path / "inbox" / "1.jsonl", POSTS)
     printed("stream-ingest /inbox /ingested")
