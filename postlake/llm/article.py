@@ -18,7 +18,9 @@ class SiteTemplate:
     pervasive: frozenset[int] = frozenset()
 
 
-def article_text(elements: list[Element], template: SiteTemplate = SiteTemplate()) -> tuple[str, int]:
+def article_text(
+    elements: list[Element], template: SiteTemplate = SiteTemplate()
+) -> tuple[str, int]:
     """Return the article's text, and the number of the page's subtrees deleted as template."""
     page = _Page(elements, template)
     return page.text(), len(page.deleted)
@@ -87,18 +89,18 @@ class _Page:
     def _belongs(self, element: Element, article: Element) -> bool:
         if self._is_dropped(element):
             return False
+        is_title = element.holds_headline and article is not self._root
         if element.kind is Kind.HEADER:
-            return article.kind is Kind.ARTICLE or element.holds_headline and article is not self._root
+            return is_title or article.kind is Kind.ARTICLE
         is_links = element.link_chars > _MENU_LINK_SHARE * element.chars
-        is_title = element.holds_headline and article is not self._root
         return not is_links or is_title or element.tag in _PARAGRAPHS
 
     def _article(self) -> Element:
-        """Take the element marked as the article, or else the one with the headline and most text."""
+        """Take the element marked as the article, or else that with the headline and most text."""
         weight = self._weights.get
         scope = max(self._outermost(self._root, Kind.MAIN), key=weight, default=self._root)
         marked = self._outermost(scope, Kind.ARTICLE)
-        best = max(marked, key=lambda element: (element.holds_headline, weight(element)), default=None)
+        best = max(marked, key=lambda one: (one.holds_headline, weight(one)), default=None)
         if best and best.holds_headline:
             return best
         titled_outside = scope is not self._root and scope.holds_headline

@@ -11,7 +11,15 @@ from itertools import count, product
 import numpy as np
 import pyarrow as pa
 
-from postlake.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, owners, ranges, run_bounds
+from postlake.llm.arrays import (
+    as_binary,
+    as_lists,
+    bounds_of,
+    flat_bytes,
+    owners,
+    ranges,
+    run_bounds,
+)
 from postlake.llm.pretokens import word_bounds
 
 # Two ranks above those of all merges. Neighbours at a wall stay apart whatever they grow into.
@@ -53,7 +61,8 @@ class ByteBpe:
         order = np.argsort(keys)
         self._pair_keys = keys[order].astype(np.min_scalar_type(self.size**2))
         self._pair_ranks = np.array([*ranks.values(), _WALL], np.int32)[order]
-        self._byte_pair_ranks = self._ranks(self._byte_ids.repeat(256), np.tile(self._byte_ids, 256))
+        byte_pairs = self._byte_ids.repeat(256), np.tile(self._byte_ids, 256)
+        self._byte_pair_ranks = self._ranks(*byte_pairs)
 
     def encode(self, texts: pa.Array, special: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of texts without nulls, end to end, and the bounds of the texts.
@@ -111,7 +120,8 @@ class ByteBpe:
             changed[chosen] = True
             busy[chosen + 1] = False
             left = np.flatnonzero(busy)
-            symbols, ranks, places, changed = (a.take(left) for a in (symbols, ranks, places, changed))
+            symbols, ranks, places = symbols.take(left), ranks.take(left), places.take(left)
+            changed = changed.take(left)
 
             stale = np.flatnonzero((changed | np.roll(changed, -1)) & (ranks != _WALL))
             ranks[stale] = self._ranks(symbols.take(stale), symbols.take(stale + 1))
@@ -175,4 +185,4 @@ def _require_plain_byte_bpe(settings: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in settings["added_tokens"])
     ):
-        raise ValueError("Only byte-level BPE without normaliser, prefix or word ends is supported.")
+        raise ValueError("Only byte-level BPE without normaliser, prefix or word ends is known.")

@@ -131,7 +131,8 @@ def _children(frontier: DataFrame, forest: Forest) -> DataFrame:
     return (
         frontier.select("member", "signature", F.inline("nodes"))
         .withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(forest.branches))))
-        .select("parent", "parent_size", "member", F.xxhash64("parent", "branch", *tokens).alias("node"))
+        .withColumn("node", F.xxhash64("parent", "branch", *tokens))
+        .drop("signature", "branch")
     )
 
 
@@ -163,7 +164,8 @@ def _alike_in_leaves(leaves: DataFrame, signatures: DataFrame, forest: Forest) -
         .repartition("leaf")
         .sortWithinPartitions("leaf", "member")
     )
-    return map_batches(rows, _compare, "leader long, member long", min_agreement=forest.min_agreement)
+    schema = "leader long, member long"
+    return map_batches(rows, _compare, schema, min_agreement=forest.min_agreement)
 
 
 def _compare(batches: Batches, min_agreement: int) -> Batches:

@@ -109,6 +109,11 @@ def parse(html: str) -> list[Element]:
     return builder.elements
 
 
+def text_hash(text: str) -> int:
+    """Hash a text into a number that fits Spark's long."""
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
 class _Builder:
     def __init__(self) -> None:
         self.elements = [Element("body")]
@@ -123,7 +128,7 @@ class _Builder:
         element, chars = self._open[-1][1], len(text.strip())
         element.content.append(text)
         element.chars += chars
-        if self._depths["a"][-1]:
+        if self._depth_of("a"):
             element.link_chars += chars
 
     def start(self, tag: str, attributes: str) -> None:
@@ -133,9 +138,9 @@ class _Builder:
                 self.add_text(" ")
             return
         if is_block:
-            self._close(self._depths["p"][-1])
+            self._close(self._depth_of("p"))
             if tag in _IMPLIED_ENDS:
-                ended, scope = (max(self._depths[t][-1] for t in tags) for tags in _IMPLIED_ENDS[tag])
+                ended, scope = (max(map(self._depth_of, tags)) for tags in _IMPLIED_ENDS[tag])
                 self._close(ended if ended > scope else 0)
         _, element, depth = self._open[-1]
         kind, classes = _classify(tag, attributes)
@@ -149,7 +154,7 @@ class _Builder:
 
     def end(self, tag: str) -> None:
         """The end of an inline element never ends a block that began inside it."""
-        depth = self._depths[tag][-1]
+        depth = self._depth_of(tag)
         _, element, element_depth = self._open[-1]
         if not depth:
             if tag in ("p", "br"):
@@ -161,6 +166,10 @@ class _Builder:
         else:
             self._depths[tag].pop()
 
+    def _depth_of(self, tag: str) -> int:
+        """The depth of the innermost open element with this tag, or 0 if there is none."""
+        return self._depths[tag][-1]
+
     def _close(self, depth: int) -> None:
         while depth and len(self._open) > depth:
             depths = self._depths[self._open.pop()[0]]
@@ -206,4 +215,4 @@ def _summarise(element: Element) -> None:
     if element.kind is Kind.MAIN or element.tag == "article" and element.holds_headline:
         element.holds_article = True
     parts = [part.strip() if type(part) is str else str(part.digest) for part in element.content]
-    element.digest = xxhash.xxh3_64_intdigest("\0".join(filter(None, [element.tag, *parts])).encode()) >> 1
+    element.digest = text_hash("\0".join(filter(None, [element.tag, *parts])))

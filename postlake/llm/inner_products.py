@@ -65,7 +65,8 @@ def top_inner_products(
     scratch = Scratch(spark, "search")
     queries = _sound(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
     queries, (n_queries, top_band) = scratch.settle_measured(
-        queries.withColumn("square", _square()), F.array(F.count("*"), F.max(_band(F.col("square"))))
+        queries.withColumn("square", _square()),
+        F.array(F.count("*"), F.max(_band(F.col("square")))),
     )
     candidates = _sound(candidates).withColumn("band", _band(_square()))
     census = dict(candidates.groupBy("band").count().collect())
@@ -77,7 +78,8 @@ def top_inner_products(
     in_band = np.array([census.get(band, 0) for band in range(_BANDS)])
     from_band = in_band[::-1].cumsum()[::-1]
     band = F.col("band")
-    place = _lookup(from_band - in_band, band) + F.pmod(F.xxhash64("vec_id"), _lookup(in_band, band))
+    place_in_band = F.pmod(F.xxhash64("vec_id"), _lookup(in_band, band))
+    place = _lookup(from_band - in_band, band) + place_in_band
     lanes = max(1, -(-n_queries // layout.lane_rows))
     candidates = candidates.select(
         "vec_id", "vector", F.floor(place / layout.block_rows).alias("block")

@@ -87,7 +87,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def document_evidence(docs: DataFrame, key: Column | None = None) -> DataFrame:
-    """Turn ``(doc_id, text, source)`` into evidence. The source is the host; nothing is declared."""
+    """Turn ``(doc_id, text, source)`` into evidence, with the source as the host."""
     return docs.select(
         (F.col("doc_id") if key is None else key).alias("key"),
         "text",
@@ -157,7 +157,7 @@ def identify_languages(
 def keep_languages(
     docs: DataFrame, model: TrigramModel, policy: LanguagePolicy = LanguagePolicy()
 ) -> DataFrame:
-    """Keep the rows of ``(doc_id, text, source)`` that ``identify_languages`` keeps, as they are."""
+    """Keep the whole rows of ``(doc_id, text, source)`` that ``identify_languages`` keeps."""
     key = F.struct("doc_id", F.xxhash64(whole_text("text"), whole_text("source")).alias("content"))
     verdicts = identify_languages(document_evidence(docs, key), model, policy)
     rejected, count = Scratch(docs.sparkSession, "result").settle_counted(
@@ -186,7 +186,8 @@ def _corpus_statistics(scored: DataFrame, languages: tuple[str, ...]) -> tuple[C
     pages = dict(lettered.groupBy("declared").agg(_sum("by_text", n)).collect())
     overall = np.sum([np.ones(n), *pages.values()], axis=0)
     assumed = _DECLARED_RIGHT * np.eye(n) + (1 - _DECLARED_RIGHT) / n
-    declaring = np.array([pages.get(name, np.zeros(n)) for name in languages]) + _PRIOR_PAGES * assumed
+    seen = np.array([pages.get(name, np.zeros(n)) for name in languages])
+    declaring = seen + _PRIOR_PAGES * assumed
     chances = declaring / declaring.sum(axis=0)
     return F.lit((overall / overall.sum()).tolist()), list(zip(languages, chances.tolist()))
 

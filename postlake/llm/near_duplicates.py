@@ -101,7 +101,8 @@ def _classes(docs: DataFrame, search: NearDuplicateSearch, scratch: Scratch) ->
     ).drop("fingerprint")
 
     forest = Forest(search.percent / 100, search.recall, search.leaf_size)
-    groups = scratch.settle(candidate_groups(distinct.select("member", "signature"), forest, scratch))
+    signatures = distinct.select("member", "signature")
+    groups = scratch.settle(candidate_groups(signatures, forest, scratch))
     homes, n_candidates = scratch.settle_counted(_neighbourhoods(groups))
     wanted = broadcast_if_few(homes.select("member"), n_candidates)
     candidates = join_lookup(texts, wanted, ["member"], "left_semi").distinct()
@@ -122,7 +123,7 @@ def _classes(docs: DataFrame, search: NearDuplicateSearch, scratch: Scratch) ->
 
 
 def _neighbourhoods(groups: DataFrame) -> DataFrame:
-    """Unite groups that overlap, so that a set is mostly sent to one place only: ``(home, member)``.
+    """Unite groups that overlap, so that a set is mostly sent to one place: ``(home, member)``.
 
     A group moves whole to the least leader that any of its members has. One such step gathers a
     family of copies, yet never joins a long chain of groups into one.

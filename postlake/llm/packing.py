@@ -62,12 +62,15 @@ def pack_lengths(
     n_tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
     starts = F.sequence(F.lit(0), F.greatest(n_tokens - 1, F.lit(0)), F.lit(longest))
     cut = lengths.select(
-        F.col("doc_id").cast("long"), n_tokens.alias("n_tokens"), F.explode(starts).alias("token_start")
+        F.col("doc_id").cast("long"),
+        n_tokens.alias("n_tokens"),
+        F.explode(starts).alias("token_start"),
     ).withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(longest)))
 
     with Scratch(spark, "pieces") as scratch:
         # Equal rows are interchangeable, so telling them apart by chance changes no result.
-        pieces, count = scratch.settle_counted(cut.withColumn("tie", F.monotonically_increasing_id()))
+        tie = F.monotonically_increasing_id()
+        pieces, count = scratch.settle_counted(cut.withColumn("tie", tie))
         numbered = number_rows(pieces, [], ["n_tokens", "doc_id", "token_start", "tie"])
     pools = max(1, -(-count // pool_pieces))
     pooled = numbered.select(*cut.columns, (F.col("place") % pools).alias("pool"))

@@ -38,7 +38,8 @@ class Vectors:
         squares = np.square(real).sum(axis=1)
         heads = real[:, : len(axes)] @ axes
         residuals = np.sqrt((1 + _SLACK) * squares - np.square(heads).sum(axis=1))
-        return cls(ids, components, np.sqrt(squares), np.column_stack([heads, residuals]).astype("f4"))
+        outlines = np.column_stack([heads, residuals]).astype(np.float32)
+        return cls(ids, components, np.sqrt(squares), outlines)
 
     def __getitem__(self, rows: np.ndarray | slice) -> Self:
         return type(self)(*(column[rows] for column in vars(self).values()))
@@ -54,7 +55,9 @@ class Hits:
     n_scored: int
 
 
-def search(queries: Vectors, floors: np.ndarray, candidates: Vectors, k: int, skip_own: bool) -> Hits:
+def search(
+    queries: Vectors, floors: np.ndarray, candidates: Vectors, k: int, skip_own: bool
+) -> Hits:
     """Find each query's ``k`` best candidates that score at least its floor; ties by lower id."""
     candidates = candidates[np.lexsort((candidates.ids, -candidates.lengths))]
     scores = np.full((len(floors), min(k, len(candidates.ids))), NO_SCORE)
@@ -72,7 +75,7 @@ def search(queries: Vectors, floors: np.ndarray, candidates: Vectors, k: int, sk
         for some in np.split(hopeful, range(_QUERIES_AT_ONCE, len(hopeful), _QUERIES_AT_ONCE)):
             bounds = queries.outlines[some] @ strip.outlines.T
             rows, columns = np.divmod(
-                np.flatnonzero(bounds >= bars[some, None].astype("f4")), len(strip.ids)
+                np.flatnonzero(bounds >= bars[some, None].astype(np.float32)), len(strip.ids)
             )
             rows, found = some[rows], strip.ids[columns]
             exact = _inner_products(queries.components, rows, strip.components, columns)
@@ -86,7 +89,9 @@ def search(queries: Vectors, floors: np.ndarray, candidates: Vectors, k: int, sk
     return Hits(queries.ids.repeat(filled.sum(axis=1)), ids[filled], scores[filled], n_scored)
 
 
-def _inner_products(one: np.ndarray, rows: np.ndarray, other: np.ndarray, columns: np.ndarray):
+def _inner_products(
+    one: np.ndarray, rows: np.ndarray, other: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     products = np.empty(len(rows), np.int64)
     step = max(1, 2**18 // max(1, one.shape[1]))
     for start in range(0, len(rows), step):
@@ -96,7 +101,11 @@ def _inner_products(one: np.ndarray, rows: np.ndarray, other: np.ndarray, column
 
 
 def _admit(
-    scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
+    scores: np.ndarray,
+    ids: np.ndarray,
+    rows: np.ndarray,
+    new_scores: np.ndarray,
+    new_ids: np.ndarray,
 ) -> None:
     """Merge new hits into the sorted rows of ``scores`` and ``ids``."""
     touched, k = np.unique(rows), scores.shape[1]

@@ -132,7 +132,7 @@ def _repeats(words: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.
 def _union(
     starts: np.ndarray, ends: np.ndarray, min_words: int, bounds: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    """Unite the repeats of at least ``min_words``: starts, ends, and bounds of each text's spans."""
+    """Unite the repeats of at least ``min_words``: starts, ends, and the bounds of the texts."""
     long_enough = ends - starts >= min_words
     starts, ends = starts[long_enough], ends[long_enough]
     apart = np.ones(len(starts) + 1, bool)

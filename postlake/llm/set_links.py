@@ -31,7 +31,7 @@ _MATRIX_ENTRIES = 2**22
 
 @dataclass(frozen=True)
 class BlockSize:
-    """The sets and shingles that a block holds on average at most. A task takes up to two blocks."""
+    """The sets and shingles that a block holds on average at most. A task takes two blocks."""
 
     sets: int = 1024
     shingles: int = 1_000_000
@@ -127,7 +127,8 @@ def _tiles(members: DataFrame, block: BlockSize) -> DataFrame:
 
 
 def _links_in_tiles(sets: DataFrame, percent: int) -> DataFrame:
-    tiles = sets.select("tile", "doc_id", "shingles").repartition("tile").sortWithinPartitions("tile")
+    tiles = sets.select("tile", "doc_id", "shingles").repartition("tile")
+    tiles = tiles.sortWithinPartitions("tile")
     return map_batches(tiles, _link, "node long, other long", percent=percent)
 
 

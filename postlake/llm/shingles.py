@@ -30,7 +30,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         hashes = mixed(hashes[:-1]) + padded[step:]
     n_words = np.diff(bounds)
     counts = np.maximum(n_words - width + 1, n_words > 0)
-    hashes = hashes[ranges(bounds[:-1] + np.arange(len(texts)) * (width - 1), counts)].view(np.int64)
+    starts = bounds[:-1] + np.arange(len(texts)) * (width - 1)
+    hashes = hashes[ranges(starts, counts)].view(np.int64)
 
     bounds = bounds_of(counts)
     for own in np.split(hashes, bounds[1:-1]):

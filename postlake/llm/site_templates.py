@@ -11,14 +11,13 @@ side, so a host may have any share of the pages.
 from dataclasses import dataclass
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.llm.addresses import host_of
 from postlake.llm.arrays import text_batches
 from postlake.llm.article import SiteTemplate, article_text
-from postlake.llm.html_tree import parse
+from postlake.llm.html_tree import parse, text_hash
 from postlake.llm.workers import Batches, map_batches, ship_package, whole_text
 from postlake.operators.joins import broadcast_if_few, join_lookup
 from postlake.scratch import Scratch
@@ -115,7 +114,7 @@ def _hash_subtrees(batches: Batches) -> Batches:
     for batch in text_batches(batches, "html"):
         articles, subtrees = [], []
         for elements in map(parse, batch["html"].to_pylist()):
-            articles.append(xxhash.xxh3_64_intdigest(article_text(elements)[0].encode()) >> 1)
+            articles.append(text_hash(article_text(elements)[0]))
             subtrees.append(sorted({element.digest for element in elements if element.chars}))
         subtrees = pa.array(subtrees, pa.list_(pa.int64()))
         yield pa.record_batch({"host": batch["host"], "article": articles, "subtrees": subtrees})
@@ -125,12 +124,14 @@ def _extract(batches: Batches) -> Batches:
     for batch in text_batches(batches, "html"):
         templates: dict[str | None, SiteTemplate] = {}
         articles = []
-        for row, (host, html) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist())):
+        hosts, htmls = batch["host"].to_pylist(), batch["html"].to_pylist()
+        for row, (host, html) in enumerate(zip(hosts, htmls)):
             if host not in templates:
                 hashes = (batch[name][row].as_py() or () for name in ("recurring", "pervasive"))
                 templates[host] = SiteTemplate(*map(frozenset, hashes))
             articles.append(article_text(parse(html), templates[host]))
         texts, n_deleted = map(pa.array, zip(*articles))
         yield pa.record_batch(
-            {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_deleted": n_deleted}
+            [batch["page_id"], batch["url"], texts, n_deleted],
+            ["page_id", "url", "text", "n_deleted"],
         )

@@ -23,7 +23,8 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     if not remote:
         return fs.LocalFileSystem(), re.sub("^file:(//)?", "", path)
     scheme, authority, rest = remote.groups()
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(rest)}")
+    scheme = "s3" if scheme == "s3a" else scheme
+    return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(rest)}")
 
 
 def open_file(path: str) -> pa.NativeFile:

@@ -58,7 +58,9 @@ def maximal_repeats(symbols: np.ndarray, min_length: int) -> tuple[np.ndarray, n
     return starts, starts + lengths[starts]
 
 
-def _rank(ranks: np.ndarray, starts: np.ndarray, places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def _rank(
+    ranks: np.ndarray, starts: np.ndarray, places: np.ndarray, keys: np.ndarray
+) -> np.ndarray:
     """Rank the suffixes at ``places`` by their sorted keys, and return the places still tied."""
     runs = run_bounds(keys)
     sizes = np.diff(runs)

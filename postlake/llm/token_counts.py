@@ -111,7 +111,8 @@ def count_tokens(
     huge = texts.where(is_huge).select("digest", "text")
     while unspliced:
         spliced, unspliced = scratch.settle_measured(
-            _spliced_counts(huge, model, chunk_chars, overlap_chars), F.count_if(F.isnull("n_tokens"))
+            _spliced_counts(huge, model, chunk_chars, overlap_chars),
+            F.count_if(F.isnull("n_tokens")),
         )
         results.append(join_lookup(counts.drop("n_tokens"), spliced.dropna(), ["digest"]))
         huge = huge.join(spliced.where(F.isnull("n_tokens")), "digest", "left_semi")
@@ -122,9 +123,8 @@ def count_tokens(
 
 def _spliced_counts(texts: DataFrame, model: Broadcast, size: int, overlap: int) -> DataFrame:
     """Return ``(digest, n_tokens, n_chunks)``, with a null count where a seam did not align."""
-    cut = map_batches(
-        texts, _cut, "digest string, start long, last boolean, text string", size=size, overlap=overlap
-    )
+    schema = "digest string, start long, last boolean, text string"
+    cut = map_batches(texts, _cut, schema, size=size, overlap=overlap)
     chunks = cut.dropDuplicates(["digest", "start"]).repartition(shuffle_tasks(texts.sparkSession))
     schema = "digest string, seam long, is_left boolean, spans array<long>, tokens array<long>"
     sides = map_batches(chunks, _encode_chunks, schema, model=model, overlap=overlap)
@@ -195,7 +195,7 @@ def _encode_chunks(batches: Batches, model: Broadcast, overlap: int) -> Batches:
 
 
 def _in_overlap(units: list[Unit], origin: int, overlap: int) -> tuple[list[int], list[int]]:
-    """Return the spans of the units well inside an overlap, as one number each, and their counts."""
+    """Return the spans of the units well inside an overlap, one number each, and their counts."""
     low, high = origin + _MARGIN_CHARS, origin + overlap - _MARGIN_CHARS
     inside = [unit for unit in units if low <= unit[0] and unit[1] <= high]
     spans = [(start - origin) * overlap + end - origin for start, end, _ in inside]

@@ -11,7 +11,7 @@ over the documents' lengths, and travel to the files that hold the tokens, not t
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -102,13 +102,14 @@ class TrainingOrder:
         return f"{self.path}/shard-{shard:08d}.bin"
 
     def sequences(self, first_slot: int = 0) -> Iterator[np.ndarray]:
-        """Give the sequences in the order of training, without reading any before ``first_slot``."""
+        """Give the sequences in the order of training, reading none before ``first_slot``."""
         first_shard, skipped = divmod(first_slot, self.shard_sequences)
         for shard in range(first_shard, self.n_shards):
             with storage.open_file(self.shard_path(shard)) as file:
                 file.seek(min(skipped * self.stride, file.size()) if shard == first_shard else 0)
                 while block := file.read(1024 * self.stride):
-                    yield from np.frombuffer(block, self.token_type).reshape(-1, self.sequence_tokens)
+                    tokens = np.frombuffer(block, self.token_type)
+                    yield from tokens.reshape(-1, self.sequence_tokens)
 
 
 def write_training_order(
@@ -150,7 +151,8 @@ def write_training_order(
             end_id=end_id,
         )
         encoded.write.options(**_STAGING).parquet(staged)
-        starts, n_tokens = _stream_starts(spark.read.schema(encoded.schema).parquet(staged), scratch)
+        stored = spark.read.schema(encoded.schema).parquet(staged)
+        starts, n_tokens = _stream_starts(stored, scratch)
         order = TrainingOrder(
             path, key, n_tokens, sequence_tokens, shard_sequences, token_type, end_id
         )
@@ -198,7 +200,7 @@ def _encode(batches: Batches, vocabulary: Broadcast, token_type: str, end_id: in
         yield batch.append_column("tokens", tokens)
 
 
-def _bundler(staged: str, order: TrainingOrder):
+def _bundler(staged: str, order: TrainingOrder) -> Callable[..., Batches]:
     def bundle_file(file: tuple[pa.Scalar], places: Batches) -> Batches:
         starts = pa.Table.from_batches(places).sort_by("row")["start"].to_numpy()
         with storage.open_file(f"{staged}/{file[0].as_py()}") as source:

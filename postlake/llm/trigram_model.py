@@ -93,7 +93,8 @@ def _count_trigrams(batches: Batches) -> Batches:
             counts[language] = counts.get(language, 0) + np.bincount(buckets, minlength=_BUCKETS)
     for language, n in counts.items():
         used = np.flatnonzero(n)
-        yield pa.record_batch({"language": np.full(len(used), language), "bucket": used, "n": n[used]})
+        languages = np.full(len(used), language)
+        yield pa.record_batch({"language": languages, "bucket": used, "n": n[used]})
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

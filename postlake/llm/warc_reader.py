@@ -59,7 +59,8 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int | None = None) ->
     ranges = files.select("path", F.explode(starts).alias("start"))
     tasks = 1 + (files.agg(F.sum("length")).first()[0] or 0) // range_bytes
     row_type = to_arrow_type(StructType.fromDDL(_RECORD))
-    return map_batches(ranges.repartition(tasks), _read, _RECORD, size=range_bytes, row_type=row_type)
+    ranges = ranges.repartition(tasks)
+    return map_batches(ranges, _read, _RECORD, size=range_bytes, row_type=row_type)
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,9 @@ PAGE_ID = "Page-ID"
 REFERS_TO_PAGE_ID = "Refers-To-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NOT_IN_ADDRESS = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -88,7 +90,12 @@ def _write_archive(batches: Batches, folder: str, date: str, level: int) -> Batc
 
 
 def _record(
-    page_id: int | None, url: str | None, payload: bytes, original_id: int | None, date: str, level: int
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    original_id: int | None,
+    date: str,
+    level: int,
 ) -> bytes:
     digest = sha1_base32(payload)
     is_revisit = original_id not in (None, page_id)
@@ -105,7 +112,8 @@ def _record(
         headers["WARC-Profile"] = _REVISIT_PROFILE
         headers["WARC-Refers-To"] = _record_id(original_id, digest)
         headers[REFERS_TO_PAGE_ID] = original_id
-    return gzipped_record(headers, _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload), level)
+    block = _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload)
+    return gzipped_record(headers, block, level)
 
 
 def _record_id(page_id: int | None, digest: str) -> str:

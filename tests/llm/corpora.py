@@ -80,7 +80,8 @@ def pages_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("extra") for name in _CLASHING if name not in rows.columns})
+    names = [name for name in _CLASHING if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(names, F.lit("extra")))
 
 
 def odd_datasets() -> dict[str, list[tuple]]:

@@ -49,12 +49,15 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_the_pipeline_packs_what_brute_force_would_keep(spark, corpus_dir, training_ids):
     texts = {row["doc_id"]: row["text"] or "" for row in dataset_rows(corpus_dir, "documents")}
     varied = [(n, text) for n, text in texts.items() if measured_by_hand(text)[6]]
-    expected = [(n, len(training_ids(texts[n]))) for n, _, _, kept in classes_by_hand(varied) if kept]
+    firsts = [doc_id for doc_id, _, _, kept in classes_by_hand(varied) if kept]
+    expected = [(doc_id, len(training_ids(texts[doc_id]))) for doc_id in firsts]
     packed = corpus_pipeline.run(spark, corpus_dir)
     assert rows_of(packed.groupBy("doc_id").sum("n_tokens")) == expected
 
 
-@pytest.mark.parametrize("job", [corpus_pipeline.run, queries.training_shards, queries.token_counts])
+@pytest.mark.parametrize(
+    "job", [corpus_pipeline.run, queries.training_shards, queries.token_counts]
+)
 def test_a_job_survives_a_loss_after_each_of_its_steps(spark, odd_corpus_dir, monkeypatch, job):
     expected, settle = rows_of(job(spark, odd_corpus_dir)), Scratch.settle
 

@@ -36,7 +36,7 @@ def verdicts(spark, model):
     """One corpus of plain pages, and beside them the cases of the tests below by their names."""
     rng = random.Random(2)
     hosts = {"a.one.org": "de", "b.two.org": "fr", "c.three.org": "en", "d.four.test": "de"}
-    rows = [(None, prose(rng, 40, lang), host, lang) for host, lang in hosts.items() for _ in range(60)]
+    rows = [(None, prose(rng, 40, lang), host, lang) for host, lang in [*hosts.items()] * 60]
     # A template that declares English whatever the page's language.
     rows += [(None, prose(rng, 40, lang), None, "en") for lang in LANGUAGES for _ in range(200)]
     rows += [
@@ -60,7 +60,13 @@ def verdicts(spark, model):
 
 @pytest.mark.parametrize(
     ("case", "lang"),
-    [("host", "fr"), ("domain", "fr"), ("learnt suffix", "de"), ("country", "fr"), ("declared", "fr")],
+    [
+        ("host", "fr"),
+        ("domain", "fr"),
+        ("learnt suffix", "de"),
+        ("country", "fr"),
+        ("declared", "fr"),
+    ],
 )
 def test_each_kind_of_evidence_decides_an_open_text(verdicts, case, lang):
     assert verdicts[case].lang == lang
@@ -96,10 +102,11 @@ def test_held_out_documents_are_identified(spark, typical_dir):
 def test_rejected_documents_go_and_the_others_stay_as_they_are(spark, model):
     rng = random.Random(3)
     kept = [(1, prose(rng, 30), None), (None, prose(rng, 30, "fr"), "a")] * 2
-    rejected = [(1, prose(rng, 30, "de"), None), (None, None, None), (None, "", "a"), (2, "77", "a")]
+    rejected = [(1, prose(rng, 30, "de"), None), (None, None, None), (None, "", "a"), (2, "7", "a")]
 
     def frame(rows):
-        return with_clashing_columns(literal_rows(spark, rows, "doc_id long, text string, source string"))
+        schema = "doc_id long, text string, source string"
+        return with_clashing_columns(literal_rows(spark, rows, schema))
 
     found = keep_languages(frame(kept + rejected), model, LanguagePolicy(accepted=["en", "fr"]))
     assert rows_of(found) == rows_of(frame(kept))

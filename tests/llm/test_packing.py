@@ -81,7 +81,8 @@ def test_copies_are_dealt_over_all_pools_whatever_the_partitions(spark):
     rng, costs = random.Random(3), {16: 16, 32: 33}
     rows = [(n, rng.randint(1, 70)) for n in range(200)] + [(7, 5)] * 150
     placed = rows_of(pack_lengths(lengths_frame(spark, rows).coalesce(1), costs, 100))
-    assert rows_of(pack_lengths(lengths_frame(spark, rows[::-1]).repartition(6), costs, 100)) == placed
+    dealt = lengths_frame(spark, rows[::-1]).repartition(6)
+    assert rows_of(pack_lengths(dealt, costs, 100)) == placed
     assert_sound([row[3:] for row in placed], costs)
     pools = -(-len(placed) // 100)
     assert max(Counter(row[4] % pools for row in placed).values()) <= 100

@@ -13,7 +13,8 @@ from tests.support import assert_matches_sql, dataset_rows, in_order, rows_of
 
 
 def texts_of(corpus_dir):
-    return sorted((row["doc_id"], row["text"] or "") for row in dataset_rows(corpus_dir, "documents"))
+    docs = dataset_rows(corpus_dir, "documents")
+    return sorted((doc["doc_id"], doc["text"] or "") for doc in docs)
 
 
 @pytest.mark.parametrize(
@@ -51,7 +52,8 @@ def test_shards_and_packed_sequences_hold_all_tokens(spark, corpus_dir, training
     lengths = {n: len(training_ids(text)) for n, text in texts_of(corpus_dir)}
     sequences = queries.training_shards(spark, corpus_dir).collect()
     pieces = queries.packed_sequences(spark, corpus_dir).collect()
-    assert {n for row in sequences for n in row.doc_ids} == {row.doc_id for row in pieces} == {*lengths}
+    assert {n for row in sequences for n in row.doc_ids} == lengths.keys()
+    assert {row.doc_id for row in pieces} == lengths.keys()
     for rows in (sequences, pieces):
         assert sum(row.n_tokens for row in rows) == sum(lengths.values())
 

@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -19,7 +20,8 @@ from tests.support import assert_same_rows, final_plan, rows_of
 def repeated_places(words, width):
     windows = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
     counts = Counter(windows)
-    return {n + step for n, window in enumerate(windows) if counts[window] > 1 for step in range(width)}
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    return {start + step for start in starts for step in range(width)}
 
 
 def measured_by_hand(text):
@@ -47,7 +49,7 @@ def test_suffixes_are_sorted_with_their_common_prefixes(symbols):
     symbols = [*symbols, 0]
     order, common = suffix_array(np.array(symbols))
     assert order.tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
-    shared = [len(os.path.commonprefix([symbols[a:], symbols[b:]])) for a, b in zip(order, order[1:])]
+    shared = [len(os.path.commonprefix([symbols[a:], symbols[b:]])) for a, b in pairwise(order)]
     assert common.tolist() == [0, *shared]
 
 

@@ -47,7 +47,7 @@ def test_a_single_page_is_judged_by_its_markup(page):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <a> </a> <div> </div> <li> <td> & \" = x".split())))
+@given(st.lists(st.sampled_from('< > </ <p> </p> <a> </a> <div> </div> <li> <td> & " = x'.split())))
 def test_any_soup_of_tags_gives_a_tidy_text(parts):
     text, _ = article_text(parse("".join(parts)))
     assert text == " ".join(text.split())
@@ -70,7 +70,8 @@ def test_a_template_without_telling_markup_goes_by_its_recurrence(spark):
         # What is template on one site is part of an article on the other.
         body += [notices[0]] * (n == 1)
         page = (
-            f"<div class=x{n}>Welcome to site {site}</div><div><p>{notices[2 if site else n // 2 % 2]}"
+            f"<div class=x{n}>Welcome to site {site}</div>"
+            f"<div><p>{notices[2 if site else n // 2 % 2]}"
             f"</div><div class=y>{''.join(f'<p>{html.escape(part)}' for part in body)}"
             f"<p>Read more on site {site}.</div><table><tr><td>All rights reserved</table>"
         )
@@ -89,7 +90,7 @@ def test_copies_versions_and_stock_sentences_keep_their_text(spark):
         "stock": [[prose(rng, 15)] + [stock] * (n % 3 == 0) for n in range(30)] + [[stock]],
     }
     rows = [
-        (n, f"http://{host}.example.org/", f"<nav>{n}</nav><article><p>{'<p>'.join(parts)}</article>")
+        (n, f"http://{host}.example.org/", f"<nav>{n}</nav><article><p>{'<p>'.join(parts)}")
         for host, pages in articles.items()
         for n, parts in enumerate(pages)
     ]

@@ -27,7 +27,8 @@ def expected_counts(rows, path):
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_chunks_add_up_to_the_whole_wherever_they_are_cut(spark, tokenizer_dir, name):
     rng = random.Random(1)
-    parts = [*filter(None, ODD_TEXTS), " " * 40, "-" * 45, "日本語の文章" * 6, "𐀀" * 30, "<|endoftext|>" * 9]
+    runs = [" " * 40, "-" * 45, "日本語の文章" * 6, "𐀀" * 30, "<|endoftext|>" * 9]
+    parts = [*filter(None, ODD_TEXTS), *runs]
     mixed = ["".join(rng.choices(parts, k=rng.randrange(3, 60))) for _ in range(150)]
     lengths = [prose(rng, 200)[:length] for length in (199, 200, 201, 300, 301, 400, 401)]
     rows = odd_rows(rng) + list(enumerate(mixed + lengths, start=100))

@@ -29,7 +29,7 @@ def read_in_ranges(content, size):
 
 @pytest.mark.parametrize("size", [1, 2, 3, 50, 77, 10**6])
 def test_each_record_has_one_owner_wherever_ranges_are_cut(size):
-    blocks = [b"", b"\x1f\x8b\x08" * 9, gzip.compress(b"other"), member(b"inner"), b"\r\n\r\n", b"x"]
+    blocks = [b"", b"\x1f\x8b\x08" * 9, gzip.compress(b"zip"), member(b"inner"), b"\r\n\r\n", b"x"]
     members = [member(block, level=0) for block in blocks]
     bounds = [0, *accumulate(map(len, members))]
     expected = [(start, end, [block]) for start, end, block in zip(bounds, bounds[1:], blocks)]
@@ -47,7 +47,7 @@ def test_the_records_of_an_archived_archive_are_not_taken_for_its_own(size):
 
 @pytest.mark.parametrize("size", [1, 13, 100, 10**6])
 def test_damage_is_reported_once_and_reading_goes_on(size):
-    wrong_length = gzip.compress(b"WARC/1.1\r\nWARC-Type: x\r\nContent-Length: 99\r\n\r\nab\r\n\r\n")
+    wrong_length = gzip.compress(b"WARC/1.1\r\nWARC-Type: x\r\nContent-Length: 9\r\n\r\nab\r\n\r\n")
     wrong_checksum = member(b"flipped", level=0).replace(b"flipped", b"flopped")
     parts = [b"junk", member(b"a"), wrong_checksum, member(b"b"), wrong_length, member(b"c")]
     parts.append(member(b"cut off")[:-9])
@@ -61,7 +61,8 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path)
     htmls = [*ODD_TEXTS, prose(rng, 100_000), *["<p>a much copied page"] * 20, "one"]
     rows = [(n, f"http://example.org/{n}", html) for n, html in enumerate(htmls)]
     rows += [rows[13], rows[14], (None, "http://example.org/", htmls[13])]
-    assert write_warc(pages_frame(spark, rows).repartition(3), path, min_revisit_bytes=4) == len(rows)
+    pages = pages_frame(spark, rows).repartition(3)
+    assert write_warc(pages, path, min_revisit_bytes=4) == len(rows)
 
     expected = [
         ("revisit", url, b"", "13")
@@ -73,12 +74,14 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path)
     columns = ("record_type", "target_uri", "payload", "headers.refers-to-page-id")
     assert rows_of(whole, *columns) == rows_of(split, *columns) == in_order(expected)
     referred = set(rows_of(whole.where("record_type = 'revisit'"), "headers.warc-refers-to"))
-    assert referred == set(rows_of(whole.where("headers['page-id'] = 13"), "headers.warc-record-id"))
+    original = whole.where("headers['page-id'] = 13")
+    assert referred == set(rows_of(original, "headers.warc-record-id"))
 
 
 def test_a_record_is_written_as_the_standard_says(spark, tmp_path):
     pages = pages_frame(spark, [(1, "http://example.org/a b\r\nX: y", "é"), (2, None, None)])
-    write_warc(pages.coalesce(1), str(tmp_path / "out"), captured_at=datetime(2020, 1, 2, tzinfo=UTC))
+    day = datetime(2020, 1, 2, tzinfo=UTC)
+    write_warc(pages.coalesce(1), str(tmp_path / "out"), captured_at=day)
     (archive,) = (tmp_path / "out").glob("*.warc.gz")
     first, second = gzip.decompress(archive.read_bytes()).decode().split("WARC/1.1\r\n")[1:]
     assert first.startswith("WARC-Type: response\r\nWARC-Record-ID: <urn:uuid:")
@@ -93,7 +96,8 @@ def test_a_record_is_written_as_the_standard_says(spark, tmp_path):
 
 
 def test_archives_of_other_writers_are_read(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type:warcinfo\r\nNote: a\r\n\tb\r\nCONTENT-LENGTH: 2\r\n\r\nhi\r\n\r\n"
+    head = b"WARC/1.0\r\nwarc-type:warcinfo\r\nNote: a\r\n\tb\r\nCONTENT-LENGTH: 2"
+    record = head + b"\r\n\r\nhi\r\n\r\n"
     (tmp_path / "two.warc.gz").write_bytes(gzip.compress(2 * record) + b"junk")
     (tmp_path / "empty.warc.gz").touch()
     (tmp_path / "notes.txt").write_text("no archive")
