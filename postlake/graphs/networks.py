@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     Returns ``(node, component)``; a node that is not listed is its own label.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node moves to whichever
-    of itself and its neighbours comes first in a freshly hashed order, and edges within one place
+    of the nodes around it comes first in a freshly hashed order, and edges within one place
     vanish. The graph shrinks by a constant factor on average, so even a long chain takes a
     logarithmic number of iterations, each cheaper than the last.
     """
@@ -66,15 +66,13 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    """Take two steps at once, which costs a join of the nodes and saves half of the iterations."""
+    """Look two edges far, which costs a join and takes a whole star in a single iteration."""
     ends = F.array("node", "other")
-    steps = (
-        edges.withColumn("place", F.explode(ends))
-        .select(F.explode(ends).alias("node"), "place")
-        .groupBy("node")
-        .agg(F.min_by("place", F.xxhash64(F.lit(seed), "place")).alias("component"))
-    )
-    return _moved(steps, "component", steps)
+    near = edges.withColumn("component", F.explode(ends)).withColumn("node", F.explode(ends))
+    first = F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component")
+    neighbours = near.where(F.col("node") != F.col("component")).select("node", "component")
+    choices = _moved(neighbours, "component", near.groupBy("node").agg(first))
+    return choices.groupBy("node").agg(first)
 
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
