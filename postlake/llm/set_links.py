@@ -5,9 +5,11 @@ of the corpus, and is settled in three steps:
 
 1. It is dealt into blocks in two different ways. The links within those blocks already connect
    nearly all of a group of near copies, at a cost in proportion to its size.
-2. A member can still gain something only by a link to another component. Those with too few
-   shingles that occur in any other component cannot have one, and are done.
-3. The others are compared block with block, except within the largest component.
+2. Only links between different components still matter. Two sets with such a link share one of
+   the rarest few shingles that each has in common with other components (prefix filtering; Bayardo,
+   Ma and Srikant, 2007). Each rare shingle therefore gets a small *room* of those members, and all
+   frequent ones share a room, which only the sets nearest to the group's centre enter.
+3. Rooms are compared block with block, except within their largest component.
 
 Tasks give a spanning forest of their links, never the pairs.
 """
@@ -25,6 +27,10 @@ from postlake.llm.workers import Batches, map_batches
 from postlake.operators.joins import join_lookup
 from postlake.scratch import Scratch
 
+_MEMBER = ("home", "member", "component", "size")
+
+# A shingle is rare if at most this share of its neighbourhood holds it.
+_RARE_SHARE = 1 / 32
 # The entries of the matrix of sets and shingles that are multiplied at a time.
 _MATRIX_ENTRIES = 2**22
 
@@ -33,7 +39,7 @@ _MATRIX_ENTRIES = 2**22
 class BlockSize:
     """The sets and shingles that a block holds on average at most. A task takes two blocks."""
 
-    sets: int = 1024
+    sets: int = 512
     shingles: int = 1_000_000
 
     def blocks_for(self, size: Column) -> Column:
@@ -50,7 +56,9 @@ def spanning_links(sets: DataFrame, percent: int, block: BlockSize, scratch: Scr
     """
     sets = scratch.settle(sets.withColumn("size", F.size("shingles").cast("long")))
     homes, n_large = scratch.settle_measured(
-        sets.groupBy("home").agg(block.blocks_for(F.col("size")).alias("blocks")),
+        sets.groupBy("home").agg(
+            F.count("*").alias("members"), block.blocks_for(F.col("size")).alias("blocks")
+        ),
         F.count_if(F.col("blocks") > 1),
     )
     deals = F.sequence(F.lit(1), F.least(F.col("blocks"), F.lit(2)))
@@ -64,66 +72,87 @@ def spanning_links(sets: DataFrame, percent: int, block: BlockSize, scratch: Scr
     if not n_large:
         return links
 
-    links = scratch.settle(links)
     components = connected_components(links, scratch).toDF("doc_id", "component")
-    large = join_lookup(sets, homes.where(F.col("blocks") > 1), ["home"], "left_semi")
+    large = join_lookup(sets, homes.where(F.col("blocks") > 1), ["home"])
     labelled = scratch.settle(
         join_lookup(large, components, ["doc_id"], "left").withColumn(
             "component", F.coalesce("component", "doc_id")
         )
     )
-    undecided = _undecided(labelled, percent, scratch)
-    tiles = labelled.join(_tiles(undecided, block), ["home", "member"])
-    return links.union(_links_in_tiles(tiles.withColumn("tile", F.explode("tiles")), percent))
+    rooms = scratch.settle(_rooms(scratch.settle(_prefixes(labelled, percent, scratch))))
+    tiles = labelled.join(_tiles(rooms, block), ["home", "member"])
+    return _links_in_tiles(tiles, percent).union(components)
+
 
+def _prefixes(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """List the shingles that can be the rarest in a member's link to another component.
 
-def _undecided(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Keep the members that share enough with all other components together to link with one."""
-    member = ("home", "member", "component", "size")
-    occurrences = sets.select(*member, F.explode("shingles").alias("shingle"))
+    The shingle 0 stands for all frequent ones. A member that shares too little with all other
+    components together has no rows.
+    """
+    occurrences = sets.select(*_MEMBER, "members", F.explode("shingles").alias("shingle"))
     crossing = (
         occurrences.groupBy("home", "shingle")
-        .agg((F.min("component") != F.max("component")).alias("crosses"))
-        .where("crosses")
+        .agg(F.count("*").alias("holders"), _spans_components())
+        .where("spans_components")
     )
+    is_rare = F.col("holders") <= _RARE_SHARE * F.col("members")
+    rare = F.sort_array(F.collect_list(F.when(is_rare, F.struct("holders", "shingle"))))["shingle"]
     sharing = scratch.settle(
-        join_lookup(occurrences, crossing, ["home", "shingle"], "left_semi")
-        .groupBy(*member)
-        .agg(F.count("*").alias("shared"))
+        join_lookup(occurrences, crossing, ["home", "shingle"])
+        .groupBy(*_MEMBER)
+        .agg(F.count("*").alias("shared"), rare.alias("rare"))
         .where(100 * F.col("shared") >= percent * F.col("size"))
     )
     smallest = sharing.groupBy("home").agg(F.min("size").alias("smallest"))
-    least_union = F.col("size") + F.col("smallest") - F.col("shared")
-    return scratch.settle(
-        join_lookup(sharing, smallest, ["home"])
-        .where(100 * F.col("shared") >= percent * least_union)
-        .select(*member)
+    least_partner = F.greatest("smallest", F.ceil(percent * F.col("size") / 100))
+    needed = F.ceil(percent * (F.col("size") + least_partner) / (100 + percent))
+    length = F.greatest(F.col("shared") - needed + 1, F.lit(0))
+    prefix = F.slice(F.array_append("rare", F.lit(0).cast("long")), 1, length)
+    return join_lookup(sharing, smallest, ["home"]).select(
+        *_MEMBER, F.explode(prefix).alias("shingle")
+    )
+
+
+def _rooms(prefixes: DataFrame) -> DataFrame:
+    """Put members into the rooms of their prefixes. Shingles with the same members share one."""
+    rooms = (
+        prefixes.groupBy("home", "shingle")
+        .agg(F.bit_xor(F.xxhash64("home", "member")).alias("room"), _spans_components())
+        .where("spans_components")
     )
+    return join_lookup(prefixes, rooms, ["home", "shingle"]).select("room", *_MEMBER).distinct()
+
+
+def _spans_components() -> Column:
+    return (F.min("component") != F.max("component")).alias("spans_components")
 
 
 def _tiles(members: DataFrame, block: BlockSize) -> DataFrame:
-    """List the pairs of blocks that each member takes part in: ``(home, member, tiles)``."""
+    """List the pairs of blocks in which the members of rooms meet: ``(home, member, tile)``."""
     largest = (
-        members.groupBy("home", "component")
+        members.groupBy("room", "component")
         .count()
-        .groupBy("home")
+        .groupBy("room")
         .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     )
-    members = join_lookup(members, largest, ["home"])
+    members = join_lookup(members, largest, ["room"])
     is_loose = F.col("component") != F.col("largest")
-    counts = members.groupBy("home").agg(
+    counts = members.groupBy("room").agg(
         block.blocks_for(F.when(is_loose, F.col("size"))).alias("loose"),
         block.blocks_for(F.when(~is_loose, F.col("size"))).alias("core"),
     )
-    # Loose blocks are numbered first and meet all blocks. Those of the core meet only loose ones.
+    # Loose blocks are numbered first and meet all others. Those of the core meet only loose ones.
     loose, core, draw = F.col("loose"), F.col("core"), F.xxhash64("member")
     own = F.when(is_loose, F.pmod(draw, loose)).otherwise(loose + F.pmod(draw, core))
     partners = F.sequence(F.lit(0), F.when(is_loose, loose + core).otherwise(loose) - 1)
-    tiles = F.transform(
-        partners, lambda other: F.xxhash64("home", F.least(own, other), F.greatest(own, other))
+    tile = F.xxhash64("room", F.least(own, "partner"), F.greatest(own, "partner"))
+    return (
+        join_lookup(members, counts, ["room"])
+        .withColumn("partner", F.explode(partners))
+        .where(own != F.col("partner"))
+        .select("home", "member", tile.alias("tile"))
     )
-    in_open_homes = join_lookup(members, counts.where(loose > 0), ["home"])
-    return in_open_homes.select("home", "member", tiles.alias("tiles"))
 
 
 def _links_in_tiles(sets: DataFrame, percent: int) -> DataFrame:

@@ -93,15 +93,33 @@ def test_crowds_of_every_closeness_are_split_and_settled_exactly(spark):
     assert rows_of(near_duplicate_classes(docs_frame(spark, rows), search)) == classes_by_hand(rows)
 
 
-@pytest.mark.parametrize("own_words", [2, 14])
-def test_a_third_of_the_corpus_on_one_template_costs_linear_work(spark, monkeypatch, own_words):
-    rng, tiles, compare = random.Random(4), [], set_links._links_in_tiles
+@pytest.fixture
+def tiles(monkeypatch):
+    """The number of sets in each tile that is compared during the test."""
+    sizes, compare = [], set_links._links_in_tiles
 
     def counting(sets, percent):
-        tiles.extend(size for _, size in sets.groupBy("tile").count().collect())
+        sizes.extend(size for _, size in sets.groupBy("tile").count().collect())
         return compare(sets, percent)
 
     monkeypatch.setattr(set_links, "_links_in_tiles", counting)
+    return sizes
+
+
+def test_loose_copies_whose_edits_coincide_meet_only_where_they_do(spark, tiles):
+    rng = random.Random(6)
+    words = prose(rng, 400).split()
+    changed = [set(rng.sample(range(400), rng.choice([1, 2, 14]))) for _ in range(1200)]
+    texts = [" ".join("x" if n in own else word for n, word in enumerate(words)) for own in changed]
+    search = NearDuplicateSearch(leaf_size=16, block=BlockSize(sets=20))
+    classes = near_duplicate_classes(docs_frame(spark, enumerate(texts)), search)
+    assert 300 < classes.where("kept").count() <= 1 + sum(len(own) == 14 for own in changed)
+    assert sum(tiles) <= 6 * 1200
+
+
+@pytest.mark.parametrize("own_words", [2, 14])
+def test_a_third_of_the_corpus_on_one_template_costs_linear_work(spark, tiles, own_words):
+    rng = random.Random(4)
     template = prose(rng, 100)
     texts = [f"{template} {edited(rng, 'x ' * own_words, own_words)}" for _ in range(1500)]
     docs = docs_frame(spark, enumerate(texts + [prose(rng, 20) for _ in range(3000)]))
