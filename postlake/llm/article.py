@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from postlake.llm.html_tree import HEADINGS, PROSE, Element, Kind
 
-# A block other than a paragraph or heading is a menu if this much of its text is links.
+# A block other than a paragraph or heading is a menu if this much of its text is links, and the
+# rest is no more than labels.
 _MENU_LINK_SHARE = 0.8
+_MENU_LABEL_CHARS = 40
 _PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "li", "dt", "dd", "td", "th"}
 
 
@@ -31,11 +33,12 @@ class _Page:
         self._root, self._template = elements[0], template
         self.deleted = set(self._template_subtrees()) if template.recurring else set()
         # The characters outside links that an element would add to the text.
-        self._weights: dict[Element, int] = {}
+        self._weights = dict.fromkeys(elements, 0)
+        # The most of them that stand side by side as paragraphs, in the element or anywhere below.
+        self._runs = dict.fromkeys(elements, 0)
         for element in reversed(elements):
-            lost = sum(c.chars - c.link_chars - self._weights[c] for c in element.children)
-            own = element.chars - element.link_chars - lost
-            self._weights[element] = 0 if self._is_dropped(element) else own
+            if not self._is_dropped(element):
+                self._weigh(element)
 
     def text(self) -> str:
         article = self._article()
@@ -75,28 +78,45 @@ class _Page:
                     else child.digest in recurring
                 )
                 is_mark = child.kind in (Kind.MAIN, Kind.ARTICLE)
-                if is_template and not child.holds_article:
+                if is_template and not child.holds_main:
                     yield child
                 elif child.children:
                     pending.append((child, marked or is_mark))
 
+    def _weigh(self, element: Element) -> None:
+        weight = run = element.chars - element.link_chars
+        longest_below = 0
+        for child in element.children:
+            unlinked, added = child.chars - child.link_chars, self._weights[child]
+            weight += added - unlinked
+            run += (0 if child.children else added) - unlinked
+            longest_below = max(longest_below, self._runs[child])
+        self._weights[element], self._runs[element] = weight, max(run, longest_below)
+
     def _is_dropped(self, element: Element) -> bool:
-        if element.kind is Kind.SUSPECT and not element.holds_article:
-            if not (element.holds_headline and 2 * element.chars >= self._root.chars):
-                return True
+        if element.kind in (Kind.SUSPECT, Kind.COMMENTS) and not self._is_wrapper(element):
+            return True
         return element.kind is Kind.SURROUNDING or element in self.deleted
 
+    def _is_wrapper(self, element: Element) -> bool:
+        """Tell whether an element holds the article, whatever it is called."""
+        has_article = element.holds_article and element.kind is not Kind.COMMENTS
+        is_large = 2 * element.chars >= self._root.chars and element.tag != "header"
+        return element.holds_main or is_large and (element.holds_headline or has_article)
+
     def _belongs(self, element: Element, article: Element) -> bool:
         if self._is_dropped(element):
             return False
-        is_title = element.holds_headline and article is not self._root
-        if element.kind is Kind.HEADER:
-            return is_title or article.kind is Kind.ARTICLE
+        is_placed = article is not self._root
+        if element.kind is Kind.HEADER and not self._is_wrapper(element):
+            return article.kind is Kind.ARTICLE or is_placed and element.holds_headline
         is_links = element.link_chars > _MENU_LINK_SHARE * element.chars
-        return not is_links or is_title or element.tag in _PARAGRAPHS
+        if is_links and not element.children:
+            return element.tag in _PARAGRAPHS and (is_placed or element.tag != "td")
+        return not is_links or self._runs[element] > _MENU_LABEL_CHARS or element.holds_headline
 
     def _article(self) -> Element:
-        """Take the element marked as the article, or else that with the headline and most text."""
+        """Take the element marked as the article, or else that with the headline and the text."""
         weight = self._weights.get
         scope = max(self._outermost(self._root, Kind.MAIN), key=weight, default=self._root)
         marked = self._outermost(scope, Kind.ARTICLE)
@@ -104,19 +124,16 @@ class _Page:
         if best and best.holds_headline:
             return best
         titled_outside = scope is not self._root and scope.holds_headline
-        if best and not titled_outside and 2 * weight(best) > weight(scope):
+        if best and not titled_outside and self._runs[best] == self._runs[scope]:
             return best
 
-        while scope.children:
-            best = max(scope.children, key=weight)
+        while titled := [c for c in scope.children if c.holds_headline and c.children]:
+            best = max(titled, key=weight)
             alike = [c for c in scope.children if (c.tag, c.classes) == (best.tag, best.classes)]
-            if (
-                not best.holds_headline
-                or best.tag == "h1"
-                or best.kind is Kind.HEADER
-                or 2 * weight(best) <= weight(scope)
-                or sum(map(weight, alike)) > weight(best)
-            ):
+            # Further blocks of the same make with paragraphs of their own are further sections.
+            goes_on = any(c is not best and 2 * self._runs[c] > weight(c) for c in alike)
+            is_header = best.kind is Kind.HEADER and not self._is_wrapper(best)
+            if goes_on and best.tag != "td" or is_header or self._runs[best] < self._runs[scope]:
                 break
             scope = best
         return scope

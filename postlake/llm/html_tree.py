@@ -51,6 +51,12 @@ _SURROUNDING_WORDS = frozenset(
 )
 _COMMENT_WORDS = frozenset("comment comments commentlist disqus replies reply respond".split())
 
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:readers?\W*|user |leave a )?"
+    r"(?:comments?|reply|replies|responses|kommentare|commentaires|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
+
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)
@@ -71,6 +77,7 @@ class Kind(Enum):
     MAIN = auto()
     ARTICLE = auto()
     HEADER = auto()
+    COMMENTS = auto()
     SURROUNDING = auto()
     # Named like what surrounds an article, but may as well wrap it, as 'with-sidebar' does.
     SUSPECT = auto()
@@ -89,6 +96,8 @@ class Element:
     link_chars: int = 0
     holds_headline: bool = False
     holds_article: bool = False
+    # Whether it holds what is surely the page's own article: a main part, or one with a headline.
+    holds_main: bool = False
     digest: int = 0
 
 
@@ -195,7 +204,7 @@ def _classify(tag: str, attributes: str) -> tuple[Kind, str]:
     if tag == "main" or role == "main":
         return Kind.MAIN, classes
     if tag in _BLOCKS and words & _COMMENT_WORDS:
-        return Kind.SUSPECT, classes
+        return Kind.COMMENTS, classes
     if tag == "article" or role == "article":
         return Kind.ARTICLE, classes
     if tag == "form" or words & _SURROUNDING_WORDS:
@@ -207,12 +216,23 @@ def _classify(tag: str, attributes: str) -> tuple[Kind, str]:
 def _summarise(element: Element) -> None:
     """Complete an element whose children are complete. Attributes do not enter the hash."""
     element.holds_headline = element.tag == "h1"
+    element.holds_article = element.kind is Kind.ARTICLE
     for child in element.children:
         element.chars += child.chars
         element.link_chars += child.link_chars
         element.holds_headline |= child.holds_headline
         element.holds_article |= child.holds_article
+        element.holds_main |= child.holds_main
     if element.kind is Kind.MAIN or element.tag == "article" and element.holds_headline:
-        element.holds_article = True
+        element.holds_main = True
+    if element.kind is Kind.PLAIN and element.children and _is_headed_comments(element):
+        element.kind = Kind.COMMENTS
     parts = [part.strip() if type(part) is str else str(part.digest) for part in element.content]
     element.digest = text_hash("\0".join(filter(None, [element.tag, *parts])))
+
+
+def _is_headed_comments(element: Element) -> bool:
+    first = next(part for part in element.content if type(part) is not str or part.strip())
+    if type(first) is str or first.tag not in HEADINGS or first.holds_headline or first.children:
+        return False
+    return bool(_COMMENTS_HEADING.fullmatch("".join(first.content)))

@@ -36,6 +36,14 @@ BY_MARKUP = {
     ),
     "<ul><li class=ad>buy<li>a<ul><li>b</ul><li>c</ul><table><tr><td class=menu>m<td>d": "a b c d",
     "<b><p>a</b>b</p></div></p><p class='lead shadow'>c<h2 id=social-life>d</h2>": "ab c d",
+    "<div class=has-header><h1>T</h1><p>text</div>": "T text",
+    "<div class=side-by-side><article><p>the text</article><div class=widget>w</div>": "the text",
+    "<article><p>a<div><h3>2 Comments:</h3><p>b<p>c</div><div><h3>Comments on d</h3></div>": (
+        "a Comments on d"
+    ),
+    "<div><h1>T</h1><p>a short one</div><div>" + "<div><p>Al<p>a remark</div>" * 9: "T a short one",
+    "<table><tr><td><a>One</a><br><a>Two</a><td><h1>T</h1><p>the text<td><p>column": "T the text",
+    "<div>" + "<li><a>a long entry of a menu</a></li>" * 30 + "</div><p>text": "text",
     "<p>cut <a href='": "cut",
     "<p>a<script>never ends": "a",
 }
