@@ -1,5 +1,7 @@
 """Turning documents into token ids and back with byte-level BPE. Nothing is shuffled."""
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +17,7 @@ from postlake.llm.workers import Batches, map_batches, whole_text
 
 def shared_vocabulary(spark: SparkSession, tokenizer: str) -> Broadcast:
     """Send the ``ByteBpe`` of the file at ``tokenizer`` to the executors."""
-    return spark.sparkContext.broadcast(ByteBpe(read_tokenizer_file(tokenizer)))
+    return spark.sparkContext.broadcast(_vocabulary(read_tokenizer_file(tokenizer)))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -58,6 +60,11 @@ def training_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
     return map_batches(ids_and_texts(docs), _measure, schema, vocabulary=vocabulary)
 
 
+@lru_cache(maxsize=2)
+def _vocabulary(file_content: bytes) -> ByteBpe:
+    return ByteBpe(file_content)
+
+
 def _encode(batches: Batches, vocabulary: Broadcast, special: bool) -> Batches:
     for batch in text_batches(batches, "text"):
         token_ids = as_lists(*vocabulary.value.encode(batch["text"], special))
