@@ -8,6 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from postlake.llm import queries
+from postlake.llm.__main__ import main
 from postlake.llm.tokenizer_files import PIECE_BPE, tokenizer_path
 from tests.support import assert_matches_sql, dataset_rows, in_order, rows_of
 
@@ -76,3 +77,13 @@ def test_every_document_and_page_gets_a_language(spark, corpus_dir):
     assert in_order(row[:2] for row in found) == in_order(truth)
     wrong = [row for row in found if truth[row[:2]] and truth[row[:2]].lower() != row.lang]
     assert len(wrong) <= 0.005 * len(found)
+
+
+def test_the_command_line_lists_the_queries_and_stores_a_result(
+    spark, odd_corpus_dir, tmp_path, capsys
+):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "near_duplicate_components" in capsys.readouterr().out
+    main(["repetition_verdicts", odd_corpus_dir, str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(texts_of(odd_corpus_dir))
