@@ -3,9 +3,10 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder of the datasets. All but the last return rows of ``docs`` unchanged.
 
-Null and empty texts go in the first stage, and repeated rows become one in the third. Nulls in
-other columns reject nothing, texts of any length count whole, further columns are carried along,
-and no documents give no sequences.
+Null and empty texts go in the first stage, and repeated rows become one in the third, where the
+smallest id wins. A null in another column rejects no row, as long as some rows of the dataset have
+a ``lang`` to learn from. Texts of any length count whole, further columns are carried along, and no
+documents give no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,8 @@ from postlake.sources.datasets import read_dataset
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are confidently in one of the languages that ``lang`` teaches."""
-    return keep_languages(docs, fit_trigram_model(docs))
+    """Keep the documents that are confidently in a language that the dataset has examples of."""
+    return keep_languages(docs, fit_trigram_model(read_dataset(spark, sf_dir, "documents")))
 
 
 def without_repetition(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
