@@ -1,5 +1,5 @@
 """Operators that turn documents, web pages and embeddings into training data for language models.
 
 Each takes DataFrames and reads only the columns that its docstring names, so other columns never
-clash with its own. The rest of postlake does not depend on this package.
+clash with its own. Ids are integers. The rest of postlake does not depend on this package.
 """

@@ -88,33 +88,38 @@ def candidate_groups(signatures: DataFrame, forest: Forest, scratch: Scratch) ->
     """
     roots = [_node(F.lit(tree), F.lit(None)) for tree in range(forest.trees)]
     frontier = signatures.withColumn("nodes", F.array(*roots))
-    placed, open_rows = _descend(frontier, _child_sizes(frontier, forest), forest, scratch)
-    is_leaf = F.col("size") <= forest.leaf_size
-    leaves, crowds = [placed.where(is_leaf)], []
+    is_large = F.col("size") > forest.leaf_size
+    placed, open_rows = scratch.settle_measured(
+        _placed(frontier, _child_sizes(frontier, forest), forest), F.count_if(is_large)
+    )
+    levels = [placed]
 
     while open_rows:
-        large = placed.where(~is_leaf)
+        large = placed.where(is_large)
         nodes = F.collect_list(_node(F.col("node"), F.col("size"))).alias("nodes")
         frontier = scratch.settle(
             frontier.drop("nodes").join(large.groupBy("member").agg(nodes), "member")
         )
-        sizes = scratch.settle(_child_sizes(frontier, forest))
+        sizes = _child_sizes(frontier, forest)
         # Below any other node fewer rows stay open than it had, so the work shrinks level by level.
         crowded = (
-            sizes.where(~is_leaf)
+            sizes.where(is_large)
             .groupBy("parent", "parent_size")
             .agg(F.sum("size").alias("still_open"))
             .where(F.col("still_open") >= F.col("parent_size"))
             .select("parent")
         )
-        members = join_lookup(large, crowded.toDF("node"), ["node"], "left_semi")
-        crowds.append(members.select("leader", "member"))
-        sizes = join_lookup(sizes, crowded, ["parent"], "left_anti")
-        placed, open_rows = _descend(frontier, sizes, forest, scratch)
-        leaves.append(placed.where(is_leaf))
+        crowds = join_lookup(large, crowded.toDF("node"), ["node"], "left_semi").drop("size")
+        children = _placed(frontier, join_lookup(sizes, crowded, ["parent"], "left_anti"), forest)
+        placed, open_rows = scratch.settle_measured(
+            children.unionByName(crowds, allowMissingColumns=True), F.count_if(is_large)
+        )
+        levels.append(placed)
 
-    alike = _alike_in_leaves(reduce(DataFrame.union, leaves), signatures, forest)
-    return reduce(DataFrame.union, crowds, alike).distinct()
+    # The members of crowds are those without a size.
+    placed = reduce(DataFrame.unionByName, levels)
+    alike = _alike_in_leaves(placed.where(~is_large), signatures, forest)
+    return alike.union(placed.where(F.isnull("size")).select("leader", "member")).distinct()
 
 
 def _node(node: Column, size: Column) -> Column:
@@ -145,13 +150,10 @@ def _child_sizes(frontier: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _descend(
-    frontier: DataFrame, sizes: DataFrame, forest: Forest, scratch: Scratch
-) -> tuple[DataFrame, int]:
-    """Return the members of the children in ``sizes``, and how many are in large ones."""
+def _placed(frontier: DataFrame, sizes: DataFrame, forest: Forest) -> DataFrame:
+    """Return the members of the children in ``sizes``: ``(node, member, size, leader)``."""
     children = _children(frontier, forest).select("node", "member")
-    placed = join_lookup(children, sizes.select("node", "size", "leader"), ["node"])
-    return scratch.settle_measured(placed, F.count_if(F.col("size") > forest.leaf_size))
+    return join_lookup(children, sizes.select("node", "size", "leader"), ["node"])
 
 
 def _alike_in_leaves(leaves: DataFrame, signatures: DataFrame, forest: Forest) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Documents with equal sets are first reduced to one. Chosen-path trees over MinHash signatures then
 propose groups, and only the documents in such groups are read again to confirm links on their full
-sets. Texts are not shuffled, but for that second reading in a corpus with millions of candidates.
+sets. The other texts are shuffled only if those candidates are too many to broadcast.
 """
 
 from dataclasses import dataclass
@@ -13,11 +13,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.graphs.networks import connected_components
 from postlake.llm.arrays import as_lists, text_batches
 from postlake.llm.chosen_path import Forest, candidate_groups
 from postlake.llm.encoding import ids_and_texts
-from postlake.llm.set_links import BlockSize, spanning_links
+from postlake.llm.set_links import BlockSize, linked_components
 from postlake.llm.shingles import shingle_sets, signature
 from postlake.llm.workers import Batches, map_batches
 from postlake.operators.joins import broadcast_if_few, join_lookup
@@ -89,16 +88,16 @@ def _classes(docs: DataFrame, search: NearDuplicateSearch, scratch: Scratch) ->
     sketches = scratch.settle(map_batches(texts, _sketch, schema, width=search.shingle_words))
 
     linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-    distinct = scratch.settle(
+    distinct, n_copied = scratch.settle_measured(
         linkable.groupBy("fingerprint", "signature").agg(
-            F.min("member").alias("member"), F.min("doc_id").alias("other")
-        )
+            F.min("member").alias("member"),
+            F.min("doc_id").alias("other"),
+            (F.count("*") > 1).alias("copied"),
+        ),
+        F.count_if("copied"),
     )
-    copies = join_lookup(
-        linkable.select("fingerprint", F.col("doc_id").alias("node")),
-        distinct.select("fingerprint", "other"),
-        ["fingerprint"],
-    ).drop("fingerprint")
+    copied = broadcast_if_few(distinct.where("copied").select("fingerprint", "other"), n_copied)
+    copies = join_lookup(linkable, copied, ["fingerprint"]).select("doc_id", "other")
 
     forest = Forest(search.percent / 100, search.recall, search.leaf_size)
     signatures = distinct.select("member", "signature")
@@ -108,11 +107,11 @@ def _classes(docs: DataFrame, search: NearDuplicateSearch, scratch: Scratch) ->
     candidates = join_lookup(texts, wanted, ["member"], "left_semi").distinct()
     schema = "member long, doc_id long, shingles array<long>"
     sets = map_batches(candidates, _full_sets, schema, width=search.shingle_words)
-    links = spanning_links(sets.join(homes, "member"), search.percent, search.block, scratch)
 
-    labels = scratch.settle(connected_components(copies.union(links), scratch))
-    smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
-    classes = join_lookup(labels, smallest, ["component"]).withColumnRenamed("node", "doc_id")
+    sets = sets.join(homes, "member")
+    labels = linked_components(sets, copies, search.percent, search.block, scratch)
+    smallest = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    classes = join_lookup(labels, smallest, ["component"])
     component_id = F.coalesce("component_id", "doc_id")
     return join_lookup(sketches.select("doc_id", "n_shingles"), classes, ["doc_id"], "left").select(
         "doc_id",

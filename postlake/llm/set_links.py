@@ -48,11 +48,13 @@ class BlockSize:
         return F.greatest(F.ceil(F.count(size) / self.sets), by_shingles)
 
 
-def spanning_links(sets: DataFrame, percent: int, block: BlockSize, scratch: Scratch) -> DataFrame:
+def linked_components(
+    sets: DataFrame, known_links: DataFrame, percent: int, block: BlockSize, scratch: Scratch
+) -> DataFrame:
     """Link the rows of ``(home, member, doc_id, shingles)`` within each neighbourhood ``home``.
 
-    Returns edges ``(node, other)`` between ids. They connect just what all pairs with a Jaccard
-    similarity of at least ``percent`` would connect.
+    Returns ``(doc_id, component)`` for the ids that have a link, be it by a Jaccard similarity of
+    at least ``percent`` or among the ``known_links`` ``(node, other)``.
     """
     sets = scratch.settle(sets.withColumn("size", F.size("shingles").cast("long")))
     homes, n_large = scratch.settle_measured(
@@ -68,11 +70,11 @@ def spanning_links(sets: DataFrame, percent: int, block: BlockSize, scratch: Scr
         .withColumn("deal", F.explode(deals))
         .withColumn("tile", F.xxhash64("home", "deal", own_block))
     )
-    links = _links_in_tiles(dealt, percent)
+    links = _links_in_tiles(dealt, percent).union(known_links)
+    components = scratch.settle(connected_components(links, scratch).toDF("doc_id", "component"))
     if not n_large:
-        return links
+        return components
 
-    components = connected_components(links, scratch).toDF("doc_id", "component")
     large = join_lookup(sets, homes.where(F.col("blocks") > 1), ["home"])
     labelled = scratch.settle(
         join_lookup(large, components, ["doc_id"], "left").withColumn(
@@ -81,7 +83,14 @@ def spanning_links(sets: DataFrame, percent: int, block: BlockSize, scratch: Scr
     )
     rooms = scratch.settle(_rooms(scratch.settle(_prefixes(labelled, percent, scratch))))
     tiles = labelled.join(_tiles(rooms, block), ["home", "member"])
-    return _links_in_tiles(tiles, percent).union(components)
+    bridges = _links_in_tiles(tiles.withColumn("doc_id", F.col("component")), percent)
+    merges = connected_components(bridges, scratch).toDF("component", "merged")
+    merged = join_lookup(components, merges, ["component"], "left")
+    # An id without an earlier link has been its own component.
+    newly_linked = merges.toDF("doc_id", "component").join(components, "doc_id", "left_anti")
+    return scratch.settle(
+        newly_linked.union(merged.select("doc_id", F.coalesce("merged", "component")))
+    )
 
 
 def _prefixes(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:

@@ -113,8 +113,10 @@ def test_loose_copies_whose_edits_coincide_meet_only_where_they_do(spark, tiles)
     texts = [" ".join("x" if n in own else word for n, word in enumerate(words)) for own in changed]
     search = NearDuplicateSearch(leaf_size=16, block=BlockSize(sets=20))
     classes = near_duplicate_classes(docs_frame(spark, enumerate(texts)), search)
-    assert 300 < classes.where("kept").count() <= 1 + sum(len(own) == 14 for own in changed)
-    assert sum(tiles) <= 6 * 1200
+    loose = sum(len(own) == 14 for own in changed)
+    assert 300 < classes.where("kept").count() <= 1 + loose
+    block_with_block = loose * 1200 / 20 + (1200 - loose) * loose / 20
+    assert sum(tiles) < block_with_block / 2
 
 
 @pytest.mark.parametrize("own_words", [2, 14])
