@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -241,3 +242,20 @@ def test_languages_weigh_by_their_posts_when_the_text_says_nothing(spark):
     posts = [post(1, n, lang="de" if n == 1 else "en") for n in (1, 2, 3, 4)] + [post(1, 5)]
     check = language.check_languages(posts_frame(spark, posts).coalesce(1))
     assert rows_of(check.predictions) == [(1, 5, None, "en")]
+
+
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (models.post_language_model, "blog_id post_id lang predicted_lang"),
+        (models.post_like_forecast, "blog_id post_id likes predicted_log_likes"),
+        (models.blog_recommendations, "user_id place blog_id score"),
+    ],
+)
+def test_a_models_question_gives_its_columns_and_a_report(
+    spark, awkward_dir, tmp_path, monkeypatch, query, columns
+):
+    monkeypatch.setattr(models, "_report_path", lambda _: str(tmp_path / "scores.md"))
+    result = query(spark, awkward_dir)
+    assert result.columns == columns.split() and not result.isEmpty()
+    assert len(re.findall(r"^- .+: [\d.]+$", (tmp_path / "scores.md").read_text(), re.M)) == 2
