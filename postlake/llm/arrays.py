@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Text that a task works on at a time. Its working arrays take some thirty times as much.
-SLICE_BYTES = 4 * 2**20
+# Text that a task works on at a time. Its working arrays take some twenty times as much.
+SLICE_BYTES = 2**20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
