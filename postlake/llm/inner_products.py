@@ -30,6 +30,7 @@ _MAX_ROTATED = 1024
 class SearchLayout:
     """How the search is divided and pruned. No setting changes its result."""
 
+    # Blocks are smaller than this where there would otherwise be fewer of them than cores.
     block_rows: int = 32_768
     lane_rows: int = 8_192
     # The partial sums use the fewest principal axes that hold this share of the squared lengths.
@@ -80,9 +81,11 @@ def top_inner_products(
     band = F.col("band")
     place_in_band = F.pmod(F.xxhash64("vec_id"), _lookup(in_band, band))
     place = _lookup(from_band - in_band, band) + place_in_band
+    per_core = 1 + int(from_band[0]) // spark.sparkContext.defaultParallelism
+    block_rows = min(layout.block_rows, per_core)
     lanes = max(1, -(-n_queries // layout.lane_rows))
     candidates = candidates.select(
-        "vec_id", "vector", F.floor(place / layout.block_rows).alias("block")
+        "vec_id", "vector", F.floor(place / block_rows).alias("block")
     ).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     queries = queries.withColumn("lane", F.pmod(F.hash("vec_id"), F.lit(lanes)))
 
@@ -99,7 +102,7 @@ def top_inner_products(
     visits = (
         queries.join(floors, "vec_id", "left")
         .withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
-        .withColumn("last_block", F.floor((in_reach - 1) / layout.block_rows))
+        .withColumn("last_block", F.floor((in_reach - 1) / block_rows))
         .where(F.col("last_block") > 0)
         .withColumn("block", F.explode(F.sequence(F.lit(1), "last_block")))
     )
