@@ -1,5 +1,7 @@
 """Strict reading of single JSON lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
@@ -8,6 +10,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BYTE_ORDER_MARK = "\ufeff"
 
+_LONGEST_DOUBLE = len("-1.2345678901234567E-308")
+
 
 def parse_object(line: Column, shape: StructType | MapType) -> Column:
     """Parse a line into a list of its one object, or null if it is not exactly one JSON value.
@@ -18,31 +22,40 @@ def parse_object(line: Column, shape: StructType | MapType) -> Column:
 
     A byte-order mark is passed over on any line, since joining files leaves one in their middle.
     """
-    unmarked = F.when(line.startswith(BYTE_ORDER_MARK), F.ltrim(line, F.lit(BYTE_ORDER_MARK)))
-    text = F.concat(F.lit("["), unmarked.otherwise(line), F.lit(",null]"))
-    parsed = F.array(F.from_json(text, ArrayType(shape), STRICT_JSON))
-    return F.transform(parsed, lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
+    parsed = F.from_json(_as_list(line), ArrayType(shape), STRICT_JSON)
+    return F.transform(F.array(parsed), _only_value)
+
+
+def parse_fitting_object(line: Column, shape: StructType) -> Column:
+    """Like ``parse_object``, but also null if any value does not fit its field."""
+    wrapper = StructType().add("values", ArrayType(shape)).add("unfit", StringType())
+    text = F.concat(F.lit('{"values":'), _as_list(line), F.lit("}"))
+    parsed = F.from_json(text, wrapper, STRICT_JSON | {"columnNameOfCorruptRecord": "unfit"})
+    return F.transform(
+        F.array(parsed), lambda read: F.when(read["unfit"].isNull(), _only_value(read["values"]))
+    )
 
 
-def parse_verbatim(line: Column, shape: StructType) -> Column:
-    """Like ``parse_object``, but a bare number in a text field keeps the way it was written.
+def may_have_altered_numbers(line: Column, texts: Sequence[Column]) -> Column:
+    """Tell whether one of the ``texts`` of a line may be a bare number that was written otherwise.
 
-    Spark takes such a number through a double, so that ``1.50`` gives ``1.5`` and ``-0`` gives
-    ``0``. Only a line with a text that looks like such an outcome is read again, with quotes put
-    around those numbers.
+    Spark takes such a number through a double, so that ``1.50`` gives ``1.5``, and ``-0`` ``0``.
     """
-    texts = [field.name for field in shape if field.dataType == StringType()]
-    # In valid JSON, a quote that is not escaped and has a letter after it opens a string.
-    key = rf'''(?<!\\)"(?:{"|".join(texts)}|\w*\\u[\w\\]*)"\s*:\s*'''
-    quoted = F.regexp_replace(line, rf"({key})(-?\d+[.eE][\d.eE+-]*|-0)", '$1"$2"')
+    is_double, is_zero = F.lit(False), F.lit(False)
+    for text in texts:
+        # Signs, digits and quotes all sort before the colon.
+        is_number = (F.octet_length(text) <= _LONGEST_DOUBLE) & (text < ":")
+        is_double |= is_number & (text.contains(".") | text.contains("Infinity"))
+        is_zero |= text.eqNullSafe("0")
+    return F.coalesce(is_double | is_zero & line.rlike(r"-0\s*[,}]"), F.lit(False))
 
-    def verbatim(record: Column) -> Column:
-        starts = F.concat_ws("\n", F.lit(""), *(record[name][1:10] for name in texts), F.lit(""))
-        is_double = starts.rlike(r'\n(?:-?\d+\.\d|"-?Infinity)')
-        lost_sign = starts.contains("\n0\n") & line.rlike(r"-0\s*[,}]")
-        return F.when(is_double | lost_sign, parse_object(quoted, shape)[0]).otherwise(record)
 
-    return F.transform(parse_object(line, shape), verbatim)
+def with_quoted_numbers(line: Column, names: Sequence[str]) -> Column:
+    """Put quotes around those bare numbers of the named fields that parsing would alter."""
+    # In JSON, a quote that is not escaped and has a letter after it opens a string.
+    key = rf'''(?<!\\)"(?:{"|".join(names)}|\w*\\u[\w\\]*)"\s*:\s*'''
+    number = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?|-0"
+    return F.regexp_replace(line, rf"({key})({number})(?=\s*[,}}])", '$1"$2"')
 
 
 def raw_fields(line: Column) -> Column:
@@ -86,3 +99,12 @@ def integer_value(value: Column, data_type: DataType) -> Column:
     """
     accepted = ["ARRAY<BIGINT>", "ARRAY<VOID>"] if isinstance(data_type, ArrayType) else ["BIGINT"]
     return F.when(F.schema_of_variant(value).isin(accepted), value.try_cast(data_type))
+
+
+def _as_list(line: Column) -> Column:
+    unmarked = F.when(line.startswith(BYTE_ORDER_MARK), F.ltrim(line, F.lit(BYTE_ORDER_MARK)))
+    return F.concat(F.lit("["), unmarked.otherwise(line), F.lit(",null]"))
+
+
+def _only_value(values: Column) -> Column:
+    return F.when(F.size(values) == 2, F.get(values, 0))

@@ -1,6 +1,6 @@
 """Making sense of the raw lines of an export that may be damaged. ``lines`` has a ``line``."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -30,26 +30,9 @@ def parse_posts(lines: DataFrame, schema: StructType = EXPORTED_POST) -> DataFra
     columns as they are. A bare number in a text column gives its text as written. Unknown fields
     are ignored, and of a field named twice the last counts.
     """
-    # Integers and id lists are first read as variants, which remember how a value was written. One
-    # parse then tells a missing value from one of the wrong type.
-    names = schema.names
-    integers = [name for name in names if schema[name].dataType != StringType()]
-    as_written = StructType(
-        [StructField(name, VariantType() if name in integers else StringType()) for name in names]
-    )
-    parsed, post = json_values.parse_verbatim(F.col("line"), as_written), F.col("post")
-    columns = {name: post[name] for name in names} | {
-        name: json_values.integer_value(post[name], schema[name].dataType) for name in integers
-    }
-    unfit = (json_values.is_given(post[name]) & F.col(name).isNull() for name in integers)
-    no_object = F.when(is_blank(), "blank").otherwise("malformed")
-    fault = F.when(post.isNull(), no_object).when(reduce(or_, unfit, F.lit(False)), "mistyped")
-    return (
-        lines.withColumn("post", F.explode_outer(parsed))
-        .withColumns(columns)
-        .withColumn("fault", fault)
-        .drop("post")
-    )
+    first_reading, judged = _readings(schema)
+    read = lines.withColumn("post", F.explode_outer(first_reading))
+    return read.select(*lines.columns, F.inline_outer(judged))
 
 
 def field_kinds(lines: DataFrame) -> DataFrame:
@@ -100,6 +83,40 @@ def field_types(lines: DataFrame) -> DataFrame:
     return fields.select("field", data_type.alias("data_type"), "filled")
 
 
+@cache
+def _readings(schema: StructType) -> tuple[Column, Column]:
+    """Give a line's ``post`` if it fits the schema, and from that its columns and its fault.
+
+    Only a line that does not fit, or whose numbers may have been altered, is read a second time.
+    Integers and id lists are then read as variants, which remember how a value was written.
+    """
+    line, post = F.col("line"), F.col("post")
+    texts = [field.name for field in schema if field.dataType == StringType()]
+    integers = [name for name in schema.names if name not in texts]
+    as_written = StructType(
+        [StructField(n, StringType() if n in texts else VariantType()) for n in schema.names]
+    )
+
+    def with_fault(record: Column) -> Column:
+        values = {name: record[name] for name in schema.names} | {
+            name: json_values.integer_value(record[name], schema[name].dataType)
+            for name in integers
+        }
+        unfit = (json_values.is_given(record[name]) & values[name].isNull() for name in integers)
+        no_object = F.when(is_blank(), "blank").otherwise("malformed")
+        is_mistyped = reduce(or_, unfit, F.lit(False))
+        values["fault"] = F.when(record.isNull(), no_object).when(is_mistyped, "mistyped")
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    second_reading = json_values.parse_object(
+        json_values.with_quoted_numbers(line, texts), as_written
+    )
+    is_altered = json_values.may_have_altered_numbers(line, [post[name] for name in texts])
+    sound = F.array(post.withField("fault", F.lit(None).cast("string")))
+    judged = F.when(post.isNull() | is_altered, F.transform(second_reading, with_fault))
+    return json_values.parse_fitting_object(line, schema), judged.otherwise(sound)
+
+
 def _top_level_fields(lines: DataFrame) -> DataFrame:
     """Give one row with ``field``, ``kind`` and the raw ``value`` per field of each object."""
     entries, keys = F.map_entries("fields"), F.map_keys("fields")
