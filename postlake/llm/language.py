@@ -22,7 +22,7 @@ from postlake.llm.addresses import domain_of, host_of, suffix_of
 from postlake.llm.arrays import text_slices
 from postlake.llm.site_templates import article_by_markup
 from postlake.llm.trigram_model import UNDETERMINED, TrigramModel
-from postlake.llm.workers import ship_package, whole_text
+from postlake.llm.workers import prepare_workers, whole_text
 from postlake.operators.joins import broadcast_if_few, join_lookup
 from postlake.scratch import Scratch, settle
 from postlake.sources.datasets import literal_rows
@@ -169,7 +169,7 @@ def keep_languages(
 
 
 def _text_likelihoods(evidence: DataFrame, model: TrigramModel) -> Column:
-    ship_package(evidence.sparkSession)
+    prepare_workers(evidence.sparkSession)
     shared = evidence.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<double>")

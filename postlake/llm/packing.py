@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.encoding import training_lengths
-from postlake.llm.workers import ship_package, shuffle_tasks
+from postlake.llm.workers import prepare_workers, shuffle_tasks
 from postlake.operators.grouping import number_rows
 from postlake.scratch import Scratch
 
@@ -78,7 +78,7 @@ def pack_lengths(
     def pack_pool(pool: pa.Table) -> pa.Table:
         return _placements(pool, pools, costs)
 
-    ship_package(spark)
+    prepare_workers(spark)
     by_pool = pooled.repartition(min(pools, shuffle_tasks(spark)), "pool").groupBy("pool")
     return by_pool.applyInArrow(pack_pool, _PLACEMENT)
 

@@ -23,7 +23,7 @@ from postlake.llm.arrays import (
     totals,
 )
 from postlake.llm.suffix_arrays import maximal_repeats
-from postlake.llm.workers import ship_package, whole_text
+from postlake.llm.workers import prepare_workers, whole_text
 
 # Signs that are typical of markup, tables and spam.
 _SYMBOLS = b"#*$%&|<>"
@@ -76,7 +76,7 @@ def drop_repetitive(docs: DataFrame, rules: RepetitionRules = RepetitionRules())
 
 
 def _measures(docs: DataFrame, rules: RepetitionRules) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(_MEASURES)
     def repetition(texts: pa.Array) -> pa.Array:

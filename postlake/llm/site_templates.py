@@ -18,7 +18,7 @@ from postlake.llm.addresses import host_of
 from postlake.llm.arrays import text_batches
 from postlake.llm.article import SiteTemplate, article_text
 from postlake.llm.html_tree import parse, text_hash
-from postlake.llm.workers import Batches, map_batches, ship_package, whole_text
+from postlake.llm.workers import Batches, map_batches, prepare_workers, whole_text
 from postlake.operators.joins import broadcast_if_few, join_lookup
 from postlake.scratch import Scratch
 
@@ -96,7 +96,7 @@ def extract_main_text(
 
 def article_by_markup(spark: SparkSession, html: str) -> Column:
     """The article in the column ``html``, for uses that can do without knowing the site."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("string")
     def article(pages: pa.Array) -> pa.Array:

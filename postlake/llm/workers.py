@@ -16,6 +16,10 @@ from postlake.sources import filesystem
 
 Batches = Iterator[pa.RecordBatch]
 
+# A batch is held several times over outside the executor's heap, and by default may take 64 MB.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * 2**20
+
 
 def whole_text(column: str) -> Column:
     """The text in ``column``, with null as empty and U+FFFD for bytes that are not UTF-8."""
@@ -26,7 +30,7 @@ def map_batches(
     rows: DataFrame, work: Callable[..., Batches], schema: str, **arguments: object
 ) -> DataFrame:
     """Pass each partition's batches through ``work``, along with the keyword arguments."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(partial(work, **arguments), schema)
 
 
@@ -40,7 +44,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the workers this package, and keep their batches small unless the session says how."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make postlake importable on all executors, also on those that join later."""
     package = Path(postlake.__file__).parent
     if not package.is_dir():
