@@ -42,9 +42,11 @@ from postlake.scratch import Scratch
 from postlake.sources import filesystem
 
 _DESCRIPTION = "order.json"
+# The stored tokens, their shuffle and the shards are all on disk at once.
+_ZSTD_LEVEL = 7
 _STAGING = {
     "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "6",
+    "parquet.compression.codec.zstd.level": str(_ZSTD_LEVEL),
     "maxRecordsPerFile": "1000000",
 }
 # All that one batch of documents adds to one shard. A fragment is a document's part of a sequence.
@@ -204,14 +206,14 @@ def _bundler(staged: str, order: TrainingOrder) -> Callable[..., Batches]:
     def bundle_file(file: tuple[pa.Scalar], places: Batches) -> Batches:
         starts = pa.Table.from_batches(places).sort_by("row")["start"].to_numpy()
         with storage.open_file(f"{staged}/{file[0].as_py()}") as source:
-            for docs in pq.ParquetFile(source).iter_batches(4096, use_threads=False):
-                yield from _bundles(docs, starts[: len(docs)], order)
+            for docs in pq.ParquetFile(source).iter_batches(8192, use_threads=False):
+                yield _bundles(docs, starts[: len(docs)], order)
                 starts = starts[len(docs) :]
 
     return bundle_file
 
 
-def _bundles(docs: pa.RecordBatch, starts: np.ndarray, order: TrainingOrder) -> Batches:
+def _bundles(docs: pa.RecordBatch, starts: np.ndarray, order: TrainingOrder) -> pa.RecordBatch:
     """Cut documents where sequences end, and gather the fragments by their shards."""
     size = order.sequence_tokens
     ends = starts + docs["n_tokens"].to_numpy()
@@ -227,16 +229,17 @@ def _bundles(docs: pa.RecordBatch, starts: np.ndarray, order: TrainingOrder) ->
     tokens = as_binary(flat_bytes(docs["tokens"])[0], bounds_of(lengths) * order.token_bytes)
 
     by_slot = np.argsort(slots, kind="stable")
-    shards = slots // order.shard_sequences
-    codec = pa.Codec("zstd", 3)
-    for chosen in np.split(by_slot, run_bounds(shards[by_slot])[1:-1]):
-        yield pa.record_batch(
-            {
-                "shard": shards[chosen[:1]],
-                "tokens": [codec.compress(flat_bytes(tokens.take(chosen))[0], asbytes=True)],
-                "fragments": as_lists(fragments.take(chosen), np.array([0, len(chosen)])),
-            }
-        )
+    shards = slots[by_slot] // order.shard_sequences
+    per_shard = run_bounds(shards)
+    data, bounds = flat_bytes(tokens.take(by_slot))
+    codec, contents = pa.Codec("zstd", _ZSTD_LEVEL), np.split(data, bounds[per_shard[1:-1]])
+    return pa.record_batch(
+        {
+            "shard": shards[per_shard[:-1]],
+            "tokens": [codec.compress(content, asbytes=True) for content in contents],
+            "fragments": as_lists(fragments.take(by_slot), per_shard),
+        }
+    )
 
 
 def _write_shards(batches: Batches, order: TrainingOrder) -> Batches:
