@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
 from itertools import pairwise
 
@@ -17,11 +18,14 @@ from tests.llm.corpora import docs_frame, odd_rows, prose
 from tests.support import assert_same_rows, final_plan, rows_of
 
 
-def repeated_places(words, width):
+def repeated_starts(words, width):
     windows = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
     counts = Counter(windows)
-    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
-    return {start + step for start in starts for step in range(width)}
+    return [start for start, window in enumerate(windows) if counts[window] > 1]
+
+
+def repeated_places(words, width):
+    return {start + step for start in repeated_starts(words, width) for step in range(width)}
 
 
 def measured_by_hand(text):
@@ -30,9 +34,8 @@ def measured_by_hand(text):
     in_windows, covered = len(repeated_places(words, 3)), repeated_places(words, 5)
     chars = sum(map(len, words))
     fraction = sum(len(words[place]) for place in covered) / max(chars, 1)
-    longest = 5 if covered else 0
-    while covered and repeated_places(words, longest + 1):
-        longest += 1
+    widths = range(1, len(words)) if covered else []
+    longest = bisect_left(widths, True, key=lambda width: not repeated_starts(words, width))
     base_failed = len(words) < 50 or 2 * in_windows > len(words)
     starts = sorted(place for place in covered if place - 1 not in covered)
     ends = sorted(place + 1 for place in covered if place + 1 not in covered)
