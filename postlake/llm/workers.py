@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache, partial
+from importlib.util import find_spec
 from pathlib import Path
 
 import pyarrow as pa
@@ -45,22 +46,32 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 @cache
 def prepare_workers(spark: SparkSession) -> None:
-    """Send the workers this package, and keep their batches small unless the session says how."""
+    """See that workers have this package, and small batches unless the session sets a size."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    _ship_package(spark)
+    if not _workers_have_package(spark):
+        _ship_package(spark)
+
+
+def _workers_have_package(spark: SparkSession) -> bool:
+    def look(batches: Batches) -> Batches:
+        for _ in batches:
+            yield pa.record_batch({"found": [find_spec("postlake") is not None]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").collect()[0].found
 
 
 def _ship_package(spark: SparkSession) -> None:
     """Make postlake importable on all executors, also on those that join later."""
     package = Path(postlake.__file__).parent
-    if not package.is_dir():
-        return  # It came as an archive with --py-files, which Spark hands on by itself.
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
     folder = filesystem.qualified(spark, Scratch(spark, "code").path)
-    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    filesystem.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    name = f"{folder.rpartition('/')[2]}.jar"
+    filesystem.write_bytes(spark, f"{folder}/{name}", content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder}/{name}")
+    # The tasks of an isolated session get only its own artifacts, and those can only be jars.
+    if spark.conf.get("spark.sql.artifact.isolation.enabled").lower() == "true":
+        spark._jsparkSession.addArtifact(content.getvalue(), name)

@@ -1,12 +1,18 @@
 """Every ready-made query on typical, odd and empty datasets."""
 
 import html
+import os
 import re
+import subprocess
+import sys
 from hashlib import sha256
+from pathlib import Path
+from textwrap import dedent
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+import postlake
 from postlake.llm import queries
 from postlake.llm.__main__ import main
 from postlake.llm.tokenizer_files import PIECE_BPE, tokenizer_path
@@ -87,3 +93,18 @@ def test_the_command_line_lists_the_queries_and_stores_a_result(
     assert "near_duplicate_components" in capsys.readouterr().out
     main(["repetition_verdicts", odd_corpus_dir, str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == len(texts_of(odd_corpus_dir))
+
+
+@pytest.mark.parametrize("is_isolated", [True, False])
+def test_workers_that_lack_the_package_are_sent_it(odd_corpus_dir, tmp_path, is_isolated):
+    program = f"""
+        import sys
+        sys.path.append({str(Path(postlake.__file__).parents[1])!r})
+        from pyspark.sql import SparkSession
+        from postlake.llm.queries import repetition_verdicts
+        builder = SparkSession.builder.master("local[1]").config("spark.ui.enabled", False)
+        spark = builder.config("spark.sql.artifact.isolation.enabled", {is_isolated}).getOrCreate()
+        assert repetition_verdicts(spark, {odd_corpus_dir!r}).collect()
+    """
+    elsewhere = {"cwd": tmp_path, "env": os.environ | {"PYTHONPATH": ""}}
+    subprocess.run([sys.executable, "-c", dedent(program)], check=True, timeout=300, **elsewhere)
