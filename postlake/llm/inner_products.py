@@ -69,7 +69,11 @@ def top_inner_products(
         queries.withColumn("square", _square()),
         F.array(F.count("*"), F.max(_band(F.col("square")))),
     )
-    candidates = _sound(candidates).withColumn("band", _band(_square()))
+    # Rows are told apart by a serial number, as one id or one vector may fill any share of them.
+    serial = F.monotonically_increasing_id()
+    candidates = scratch.settle(
+        _sound(candidates).withColumns({"band": _band(_square()), "serial": serial})
+    )
     census = dict(candidates.groupBy("band").count().collect())
     if max([top_band or 0, *census]) >= _BANDS:
         raise ValueError("Scores may not fit into 64 bits; scale the vectors down.")
@@ -79,7 +83,7 @@ def top_inner_products(
     in_band = np.array([census.get(band, 0) for band in range(_BANDS)])
     from_band = in_band[::-1].cumsum()[::-1]
     band = F.col("band")
-    place_in_band = F.pmod(F.xxhash64("vec_id"), _lookup(in_band, band))
+    place_in_band = F.pmod(F.xxhash64("serial"), _lookup(in_band, band))
     place = _lookup(from_band - in_band, band) + place_in_band
     per_core = 1 + int(from_band[0]) // spark.sparkContext.defaultParallelism
     block_rows = min(layout.block_rows, per_core)

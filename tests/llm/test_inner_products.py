@@ -76,6 +76,22 @@ def test_queries_do_not_visit_blocks_that_are_too_short(spark, monkeypatch):
     assert visits[0] == 30 > visits[1]
 
 
+def test_copies_of_one_row_are_spread_over_blocks(spark, monkeypatch):
+    block_sizes, hits = [], inner_products._hits
+
+    def counting(queries, candidates, *others):
+        block_sizes.extend(row["count"] for row in candidates.groupBy("block").count().collect())
+        return hits(queries, candidates, *others)
+
+    monkeypatch.setattr(inner_products, "_hits", counting)
+    rows = list(enumerate(of_varied_lengths(np.random.default_rng(4), 1200, 8).tolist()))
+    rows += [rows[0]] * 600
+    frames = vectors_frame(spark, rows[:10]), vectors_frame(spark, rows)
+    found = top_inner_products(*frames, 3, layout=SMALL_TILES)
+    assert rows_of(found) == best_by_hand(rows[:10], rows, 3)
+    assert max(block_sizes) < 2 * SMALL_TILES.block_rows
+
+
 def test_odd_vectors(spark):
     unfit = [(1, None), (2, [1, None]), (None, [9, 9])]
     sound = [(3, []), (4, [0, 0]), (5, [2]), (6, [1, -3, 4]), (6, [1, -3, 4]), (-7, [-1, 1])]
