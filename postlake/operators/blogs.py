@@ -17,9 +17,14 @@ def rows_per_id(rows: DataFrame, id_column: str, label: str = "rows") -> DataFra
     return rows.groupBy(id_column).agg(F.count("*").alias(label))
 
 
-def rows_per_id_stats(rows: DataFrame, id_column: str) -> DataFrame:
-    """Describe the sizes of the groups in one row: count, mean, sample stddev, min and max."""
-    return rows_per_id(rows, id_column, "group_size").agg(
+def rows_per_id_stats(rows: DataFrame, id_column: str, weight: str | None = None) -> DataFrame:
+    """Describe the sizes of the groups in one row: count, mean, sample stddev, min and max.
+
+    Rows that are counts already stand for as many as their column ``weight`` says.
+    """
+    size = F.sum(weight) if weight else F.count("*")
+    groups = rows.groupBy(id_column).agg(size.alias("group_size"))
+    return groups.agg(
         F.count("*").alias("count"),
         F.avg("group_size").alias("mean"),
         F.stddev_samp("group_size").alias("stddev"),
@@ -28,9 +33,9 @@ def rows_per_id_stats(rows: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def describe_rows_per_id(rows: DataFrame, id_column: str) -> DataFrame:
+def describe_rows_per_id(rows: DataFrame, id_column: str, weight: str | None = None) -> DataFrame:
     """Give ``rows_per_id_stats`` as five lines: ``(place, summary, value)``."""
-    stats = rows_per_id_stats(rows, id_column)
+    stats = rows_per_id_stats(rows, id_column, weight)
     lines = [
         F.struct(
             F.lit(place).alias("place"),

@@ -24,11 +24,12 @@ def summary_figures(posts: DataFrame) -> DataFrame:
     """Give blog sizes, the ten latest yearly means and the non-author share of likes.
 
     Each figure is a row ``(section, place, label, value, text)``; ``text`` is the value as the
-    report prints it.
+    report prints it. Sizes and means come from the same counts per blog and year, which Spark
+    therefore computes once.
     """
     value, label = F.col("value"), F.col("label")
     sizes = (
-        blogs.describe_rows_per_id(posts, "blog_id")
+        blogs.describe_rows_per_id(blogs.blog_year_counts(posts), "blog_id", weight="posts")
         .withColumnRenamed("summary", "label")
         .withColumn(
             "text",

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.operators import feed, likes, sketches
+from postlake.operators import feed, likes, report, sketches
 from postlake.operators.cleaning import flattened
 from postlake.operators.grouping import number_rows
 from postlake.operators.joins import join_lookup
@@ -266,3 +266,10 @@ def test_settings_are_restored(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
         raise InterruptedError
     assert spark.conf.getAll == before
+
+
+def test_the_summary_counts_the_posts_of_blogs_once(spark, typical_dir):
+    figures = report.summary_figures(read_dataset(spark, typical_dir, "posts"))
+    plan = final_plan(figures.where(F.col("section") != "likes"))
+    assert plan.count("FileScan parquet") == 1
+    assert "ReusedExchange" in plan
