@@ -2,7 +2,7 @@
 
 Documents with equal sets are first reduced to one. Chosen-path trees over MinHash signatures then
 propose groups, and only the documents in such groups are read again to confirm links on their full
-sets. The other texts are shuffled only if those candidates are too many to broadcast.
+sets. The other texts are shuffled only if they slip through a Bloom filter of those candidates.
 """
 
 from dataclasses import dataclass
@@ -19,7 +19,12 @@ from postlake.llm.encoding import ids_and_texts
 from postlake.llm.set_links import BlockSize, linked_components
 from postlake.llm.shingles import shingle_sets, signature
 from postlake.llm.workers import Batches, map_batches
-from postlake.operators.joins import broadcast_if_few, join_lookup
+from postlake.operators.joins import (
+    broadcast_if_few,
+    join_lookup,
+    measured_broadcasts,
+    probably_among,
+)
 from postlake.scratch import Scratch, settle
 
 
@@ -88,23 +93,24 @@ def _classes(docs: DataFrame, search: NearDuplicateSearch, scratch: Scratch) ->
     sketches = scratch.settle(map_batches(texts, _sketch, schema, width=search.shingle_words))
 
     linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-    distinct, n_copied = scratch.settle_measured(
+    distinct = scratch.settle(
         linkable.groupBy("fingerprint", "signature").agg(
             F.min("member").alias("member"),
             F.min("doc_id").alias("other"),
             (F.count("*") > 1).alias("copied"),
-        ),
-        F.count_if("copied"),
+        )
     )
-    copied = broadcast_if_few(distinct.where("copied").select("fingerprint", "other"), n_copied)
+    copied = distinct.where("copied").select("fingerprint", "other")
     copies = join_lookup(linkable, copied, ["fingerprint"]).select("doc_id", "other")
 
     forest = Forest(search.percent / 100, search.recall, search.leaf_size)
     signatures = distinct.select("member", "signature")
-    groups = scratch.settle(candidate_groups(signatures, forest, scratch))
-    homes, n_candidates = scratch.settle_counted(_neighbourhoods(groups))
-    wanted = broadcast_if_few(homes.select("member"), n_candidates)
-    candidates = join_lookup(texts, wanted, ["member"], "left_semi").distinct()
+    # Each signature is exploded into dozens of paths, which the size of its file does not show.
+    with measured_broadcasts(docs.sparkSession):
+        groups = scratch.settle(candidate_groups(signatures, forest, scratch))
+    homes = scratch.settle(_neighbourhoods(groups))
+    likely = probably_among(texts, homes, "member")
+    candidates = join_lookup(likely, homes.select("member"), ["member"], "left_semi").distinct()
     schema = "member long, doc_id long, shingles array<long>"
     sets = map_batches(candidates, _full_sets, schema, width=search.shingle_words)
 

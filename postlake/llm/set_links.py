@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from postlake.graphs.networks import connected_components
 from postlake.llm.arrays import component_labels, flat_values, owners, run_bounds, whole_groups
 from postlake.llm.workers import Batches, map_batches
-from postlake.operators.joins import join_lookup
+from postlake.operators.joins import join_lookup, measured_broadcasts
 from postlake.scratch import Scratch
 
 _MEMBER = ("home", "member", "component", "size")
@@ -56,7 +56,8 @@ def linked_components(
     Returns ``(doc_id, component)`` for the ids that have a link, be it by a Jaccard similarity of
     at least ``percent`` or among the ``known_links`` ``(node, other)``.
     """
-    sets = scratch.settle(sets.withColumn("size", F.size("shingles").cast("long")))
+    with measured_broadcasts(sets.sparkSession):
+        sets = scratch.settle(sets.withColumn("size", F.size("shingles").cast("long")))
     homes, n_large = scratch.settle_measured(
         sets.groupBy("home").agg(
             F.count("*").alias("members"), block.blocks_for(F.col("size")).alias("blocks")
@@ -81,9 +82,13 @@ def linked_components(
             "component", F.coalesce("component", "doc_id")
         )
     )
-    rooms = scratch.settle(_rooms(scratch.settle(_prefixes(labelled, percent, scratch))))
-    tiles = labelled.join(_tiles(rooms, block), ["home", "member"])
-    bridges = _links_in_tiles(tiles.withColumn("doc_id", F.col("component")), percent)
+    # The sets of near copies compress so well that their files look small enough to broadcast.
+    with measured_broadcasts(sets.sparkSession):
+        rooms = scratch.settle(_rooms(scratch.settle(_prefixes(labelled, percent, scratch))))
+        tiles = labelled.join(_tiles(rooms, block), ["home", "member"])
+        bridges = scratch.settle(
+            _links_in_tiles(tiles.withColumn("doc_id", F.col("component")), percent)
+        )
     merges = connected_components(bridges, scratch).toDF("component", "merged")
     merged = join_lookup(components, merges, ["component"], "left")
     # An id without an earlier link has been its own component.

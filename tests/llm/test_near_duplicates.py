@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from postlake.llm import set_links
 from postlake.llm.chosen_path import Forest
@@ -17,9 +18,14 @@ from postlake.llm.near_duplicates import (
 )
 from postlake.llm.set_links import BlockSize
 from postlake.llm.shingles import shingle_sets, signature
+from postlake.operators import joins
+from postlake.session import settings
 from tests.llm.corpora import docs_frame, edited, odd_rows, prose
 from tests.support import in_order, rows_of
 
+# Makes a larger broadcast fail. Even a table of one row can take a memory page of 64 MB.
+SMALL_BROADCASTS = {"spark.sql.maxBroadcastTableSize": "80m"}
+
 
 def shingles_of(text, width):
     words = re.findall(rb"\S+", (text or "").encode().lower())
@@ -130,6 +136,38 @@ def test_a_third_of_the_corpus_on_one_template_costs_linear_work(spark, tiles, o
     assert sum(tiles) <= 3 * 1500 and max(tiles) < 100
 
 
+def test_the_paths_of_many_documents_are_not_broadcast(spark):
+    docs = docs_frame(spark, [(n, f"text {n % 40_000}") for n in range(40_001)])
+    with settings(spark, SMALL_BROADCASTS):
+        classes = near_duplicate_classes(docs)
+    assert classes.count() == 40_001
+    assert rows_of(classes.where("not kept")) == [(40_000, 1, 0, False)]
+
+
+def test_the_shingles_of_many_near_copies_are_not_broadcast(spark):
+    rng = random.Random(7)
+    template = prose(rng, 1500)
+    docs = docs_frame(spark, [(n, f"{template} {prose(rng, 120)}") for n in range(1000)])
+    with settings(spark, SMALL_BROADCASTS):
+        classes = near_duplicate_classes(docs)
+    assert rows_of(classes) == [(n, 1616, 0, n == 0) for n in range(1000)]
+
+
+def test_copies_and_candidates_beyond_the_filter_are_found_but_not_broadcast(spark, monkeypatch):
+    rng, sizes, broadcast = random.Random(8), [], F.broadcast
+    texts = [prose(rng, 40) for _ in range(300)]
+    rows = list(enumerate(texts + texts[:100] + [f"{text} more" for text in texts[50:200]]))
+
+    def counting(side):
+        sizes.append(side.count())
+        return broadcast(side)
+
+    monkeypatch.setattr(F, "broadcast", counting)
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 4, raising=False)
+    assert rows_of(near_duplicate_classes(docs_frame(spark, rows))) == classes_by_hand(rows)
+    assert sizes == [4]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(random.Random(5), 100)
     rows = [(3, text), (2, text + " more"), (2, text + " more"), (None, text), (8, ""), (9, None)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postlake.operators import feed, likes, report, sketches
 from postlake.operators.cleaning import flattened
 from postlake.operators.grouping import number_rows
-from postlake.operators.joins import join_lookup
+from postlake.operators.joins import join_lookup, measured_broadcasts, probably_among
 from postlake.plans.compaction import partition_files
 from postlake.plans.loading import open_export
 from postlake.plans.year_counts import BlogYearCounts
@@ -62,6 +62,24 @@ def test_a_frequent_key_is_split_even_between_groupings_by_that_key(spark):
         assert "skew=true" in final_plan(totals)
 
 
+def test_only_sides_that_are_measured_as_small_are_broadcast(spark):
+    def joined(copies):
+        side = spark.range(1).select(F.explode(F.sequence("id", F.lit(copies))).alias("id"))
+        return spark.range(100_000).join(side, "id")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        with measured_broadcasts(spark):
+            assert "Broadcast" in final_plan(joined(100))
+            assert "Broadcast" not in final_plan(joined(20_000))
+        assert "Broadcast" in final_plan(joined(20_000))
+
+
+def test_a_filter_of_keys_passes_all_their_rows_and_few_others(spark):
+    passed = probably_among(spark.range(2_000_000), spark.range(0, 2_000_000, 2), "id")
+    wanted, others = passed.agg(*(F.count_if(F.col("id") % 2 == n) for n in range(2))).first()
+    assert wanted == 1_000_000 and others < 60_000
+
+
 @pytest.mark.parametrize("read", [json_lines.read_export, text_files.read_lines])
 def test_a_large_gzipped_file_is_worked_on_by_many_tasks(spark, tmp_path, monkeypatch, read):
     write_lines(tmp_path / "day=1" / "large.jsonl.gz", datasets()["posts"] + DAMAGED_LINES)
