Publish from the table's file listing in one pass

Symptom: post_table_publish went over the stored rows twice for each publication and shuffled all of them, though they already lay in files by language and year.
Evidence: On 250,000 posts, the two scans that only found file names read 525,000 of 2,374,801 rows, and the two copies wrote 227 of 491 MB of shuffle.
Fix: Plan a publication from the list of the table's files. The list gives the same source names as before and shows which partitions lie in several small files; only those are still shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 620 -> 616 s, shuffle 4.33 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 4.76 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 210 -> 180 MB; at 6 GB of input CPU 2509 -> 1966 s, shuffle 37.90 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 29.03 -> 28.99 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 537 -> 487 MB; with hot keys, at 1 GB of input CPU 658 -> 528 s, shuffle 4.27 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 210 -> 180 MB.

@@ -10,10 +10,13 @@ from postlake.operators.feed import newest_states
 from postlake.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_few, join_lookup
 from postlake.schema import PARTITION_COLUMNS, POST_KEY, VERSION_COLUMNS
 from postlake.scratch import Scratch
-from postlake.sources.post_table import Partition, PostTable, in_even_files, in_partitions
-
-# A file is small if it has less than this part of the table's target size.
-_SMALL_FILE_SHARE = 1 / 8
+from postlake.sources.post_table import (
+    SMALL_FILE_SHARE,
+    Partition,
+    PostTable,
+    in_even_files,
+    in_partitions,
+)
 
 
 class Merge(NamedTuple):
@@ -56,7 +59,7 @@ def merge_deliveries(
             table.append(entering.where(in_partitions(extended)))
 
         former = table.read_partitions(rewritten)
-        is_small = F.col("_metadata.file_size") < int(table.file_bytes * _SMALL_FILE_SHARE)
+        is_small = F.col("_metadata.file_size") < int(table.file_bytes * SMALL_FILE_SHARE)
         is_shuffled = is_small | F.lit(n_states > max_broadcast_keys)
         copied, shuffled = (
             join_lookup(former.where(chosen), keys, POST_KEY, "left_anti")

@@ -9,15 +9,18 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.schema import FLAT_POST, PARTITION_COLUMNS
 from postlake.scratch import Scratch
-from postlake.session import settings
+from postlake.session import scan_limit, settings
 from postlake.sources import filesystem
+from postlake.sources.datasets import literal_rows
 from postlake.sources.post_table import (
+    SMALL_FILE_SHARE,
     Partition,
     PostTable,
     even_file_settings,
@@ -42,15 +45,19 @@ def publish(table: PostTable, path: str) -> list[str]:
     if is_new and filesystem.find(spark, path, "*"):
         raise FileExistsError(f"{path} holds something other than a publication.")
     with table.open().scanning():
-        sources = _source_names(table)
+        stored = table.files()
+        sources = _source_names(spark, stored)
         if is_new:
             filesystem.write_text(spark, f"{path}/{HIVE_DEFINITION}", hive_definition(table, path))
         files = _files_by_folder(spark, path)
         outdated = {p: name for p, name in sources.items() if not _whole_set(files[p.folder], name)}
         if outdated:
-            _add_partitions(table, outdated, path)
+            fragmented = {p for p in outdated if _is_fragmented(table, stored[p])}
+            _add_partitions(table, outdated, fragmented, path)
 
-    files, wanted = _files_by_folder(spark, path), {p.folder: name for p, name in sources.items()}
+    files = _files_by_folder(spark, path)
+    # A partition whose files hold no row has no copy, and its folder is superseded.
+    wanted = {p.folder: name for p, name in sources.items() if _whole_set(files[p.folder], name)}
     languages = {folder.split("/")[0] for folder in wanted}
     superseded = set(filesystem.find(spark, path, "{lang=*,_postlake-*}")) - languages
     for folder in filesystem.find(spark, path, "lang=*/year=*"):
@@ -79,13 +86,30 @@ def hive_definition(table: PostTable, path: str) -> str:
     )
 
 
-def _source_names(table: PostTable) -> dict[Partition, str]:
-    """Name each partition's content after its files, which never change. No column is read."""
-    files = table.read().select(*PARTITION_COLUMNS, "_metadata.file_path").distinct()
-    named = files.groupBy(*PARTITION_COLUMNS).agg(F.hex(F.bit_xor(F.xxhash64("file_path"))))
+def _source_names(
+    spark: SparkSession, files: Mapping[Partition, Sequence[str]]
+) -> dict[Partition, str]:
+    """Name each partition's content after its files, which never change."""
+    listed = literal_rows(
+        spark,
+        [(*partition, uris) for partition, uris in files.items()],
+        "lang string, year int, uris array<string>",
+    )
+    digest = F.aggregate(
+        "uris", F.lit(0).cast("long"), lambda so_far, uri: so_far.bitwiseXOR(F.xxhash64(uri))
+    )
+    named = listed.select(*PARTITION_COLUMNS, F.hex(digest))
     return {Partition(lang, year): name for lang, year, name in named.collect()}
 
 
+def _is_fragmented(table: PostTable, uris: Sequence[str]) -> bool:
+    """Tell whether a partition has several files that are small on average."""
+    if len(uris) == 1:
+        return False
+    size = filesystem.folder_bytes(table.spark, unquote(uris[0]).rpartition("/")[0])
+    return size / len(uris) < table.file_bytes * SMALL_FILE_SHARE
+
+
 def _files_by_folder(spark: SparkSession, path: str) -> dict[str, list[str]]:
     files = defaultdict(list)
     for file in filesystem.find(spark, path, "lang=*/year=*/*.parquet"):
@@ -104,18 +128,30 @@ def _whole_set(names: Sequence[str], source: str) -> list[str]:
     return []
 
 
-def _add_partitions(table: PostTable, sources: Mapping[Partition, str], path: str) -> None:
-    """Write the partitions where readers do not look, then move each file into its place."""
+def _add_partitions(
+    table: PostTable, sources: Mapping[Partition, str], fragmented: set[Partition], path: str
+) -> None:
+    """Write the partitions where readers do not look, then move each file into its place.
+
+    Only the ``fragmented`` ones are shuffled. The others already lie in files of a useful size.
+    """
     spark, attempt = table.spark, uuid.uuid4().hex[:12]
-    rows = in_reading_order(in_even_files(table.read_partitions(sources).select(*FLAT_POST.names)))
+    copied, combined = (
+        table.read_partitions(chosen).select(*FLAT_POST.names)
+        for chosen in (sources.keys() - fragmented, fragmented)
+    )
+    rows = in_reading_order(copied.unionByName(in_even_files(combined)))
+    # Rows are packed tighter in files than in a shuffle, so half the bytes are as much to sort.
+    task_sizes = even_file_settings(table.file_bytes) | scan_limit(spark, table.file_bytes // 2)
     with Scratch(spark, "publication", inside=path) as staging:
         staged = f"{staging.path}/rows"
-        with settings(spark, even_file_settings(table.file_bytes)):
+        with settings(spark, task_sizes):
             rows.write.partitionBy(*PARTITION_COLUMNS).parquet(staged)
         files = _files_by_folder(spark, staged)
         for partition, source in sources.items():
             folder, names = partition.folder, files[partition.folder]
-            filesystem.make_folder(spark, f"{path}/{folder}")
+            if names:
+                filesystem.make_folder(spark, f"{path}/{folder}")
             for number, name in enumerate(names, start=1):
                 published = f"{source}-{attempt}-{number}-of-{len(names)}.parquet"
                 filesystem.move(spark, f"{staged}/{folder}/{name}", f"{path}/{folder}/{published}")

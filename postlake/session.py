@@ -24,6 +24,12 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def scan_limit(spark: SparkSession, n_bytes: int) -> dict[str, int]:
+    """Give the setting that cuts scans into tasks of ``n_bytes``, unless they are smaller now."""
+    current = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return {"spark.sql.files.maxPartitionBytes": min(current, max(n_bytes, 1))}
+
+
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Size a shuffle by its rows, up to the session's number of shuffle partitions.
 

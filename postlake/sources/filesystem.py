@@ -30,6 +30,12 @@ def input_bytes(scan: DataFrame) -> int:
     return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of the files in a folder."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, hadoop_path = locate(spark, path)

@@ -4,11 +4,13 @@ import atexit
 import json
 import re
 import secrets
+from collections import defaultdict
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from datetime import date
 from typing import NamedTuple, Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ from postlake.sources.journal import Entry, Journal
 DEFAULT_NAME = "postlake.posts"
 DEFAULT_FILE_BYTES = 256 * 2**20
 
+# A file is small if it has less than this part of the table's target size.
+SMALL_FILE_SHARE = 1 / 8
+
 _LAST_REWRITE = "postlake.last_rewrite"
 _REWRITTEN_PARTITIONS = "_partitions.json"
 _CATALOG_CALLS_AT_ONCE = 8
@@ -144,6 +149,16 @@ class PostTable:
         """Read the given partitions without opening the others."""
         return self.read().where(in_partitions(partitions))
 
+    def files(self) -> dict[Partition, list[str]]:
+        """List the URIs of each partition's current files, without opening any."""
+        files = defaultdict(list)
+        for uri in self.read().inputFiles():
+            lang, year = map(_folder_value, unquote(uri).split("/")[-3:-1])
+            partition = Partition(lang, None if year is None else int(year))
+            # Spelled as in _metadata.file_path, which leaves out an empty host.
+            files[partition].append(uri.replace(":///", ":/", 1))
+        return dict(files)
+
     def scanning(self) -> AbstractContextManager[None]:
         """Give the settings for a block that reads many partitions of very different sizes.
 
@@ -277,6 +292,11 @@ def _folder_name(value: str | int | None) -> str:
     return _ENCODED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
 
 
+def _folder_value(folder: str) -> str | None:
+    name = folder.partition("=")[2]
+    return None if name == _NULL_FOLDER else unquote(name)
+
+
 def _forget_scratch_database(spark: SparkSession, database: str) -> None:
     if SparkSession.getActiveSession() is spark:
         spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")

@@ -3,7 +3,9 @@
 import gzip
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from operator import itemgetter
 from pathlib import Path
@@ -84,6 +86,20 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counted_work(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that a block has ``read``, ``shuffled`` and ``written`` when it ends."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        work["read"] += stage.inputRecords()
+        work["shuffled"] += stage.shuffleWriteRecords()
+        work["written"] += stage.outputRecords()
+
+
 def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """Run SQL in DuckDB, with each dataset of the folder as a view."""
     connection = duckdb.connect()

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from postlake.plans import loading
 from postlake.plans.erasure import erase_users
@@ -13,7 +14,7 @@ from postlake.session import settings
 from postlake.sources import filesystem
 from postlake.sources.datasets import literal_rows
 from postlake.sources.post_table import PostTable
-from tests.support import delivery, feed_frame, local_path, post, posts_frame, rows_of
+from tests.support import counted_work, delivery, feed_frame, local_path, post, posts_frame, rows_of
 from tests.test_post_table import ODD_LANG, data_files, dated_post, fail, from_a_new_catalog
 
 
@@ -57,6 +58,54 @@ def test_a_publication_that_stopped_is_finished_by_the_next(spark, table, scratc
     assert rows_of(read_publication(spark, scratch.path)) == rows_of(table.read(), *FLAT_POST.names)
 
 
+def test_publishing_reads_each_changed_row_once_and_shuffles_none(spark, table, scratch):
+    posts = [dated_post(1), dated_post(1), dated_post(2, ODD_LANG), post(None, None, lang="")]
+    loading.store_all(posts_frame(spark, posts), table)
+    for n_rows in (len(posts), 0):
+        with counted_work(spark) as work:
+            assert publish(table, scratch.path) == []
+        assert (work["read"], work["shuffled"]) == (n_rows, 0)
+    assert rows_of(read_publication(spark, scratch.path)) == rows_of(table.read(), *FLAT_POST.names)
+
+
+@pytest.mark.parametrize(("file_bytes", "shuffled", "n_files"), [(10**8, 6, 2), (10**4, 0, 4)])
+def test_publishing_combines_only_small_files(spark, table, scratch, file_bytes, shuffled, n_files):
+    loading.store_all(posts_frame(spark, [dated_post(7, "de")]), table)
+    for days in ((6, 3), (5, 2), (4, 1)):
+        posts = [post(1, n, lang=ODD_LANG, date_gmt=f"2012-05-0{n} 07:08:09") for n in days]
+        loading.store_all(posts_frame(spark, posts), table)
+    table.file_bytes = file_bytes
+    with counted_work(spark) as work:
+        publish(table, scratch.path)
+    days = [pq.ParquetFile(f).read()["date_gmt"].to_pylist() for f in files_below(scratch.path)]
+    assert (work["read"], work["shuffled"], len(days)) == (7, shuffled, n_files)
+    assert all(of_file == sorted(of_file) for of_file in days)
+    assert rows_of(read_publication(spark, scratch.path)) == rows_of(table.read(), *FLAT_POST.names)
+
+
+def test_published_files_are_named_after_the_paths_of_their_sources(spark, scratch, tmp_path):
+    table = PostTable(spark, "named_sources.posts", str(tmp_path / "it's 100% odd"))
+    posts = [post(1, 1), *(dated_post(1, lang) for lang in (ODD_LANG, "%41+", "007", "EN", "en"))]
+    for _ in range(2):
+        loading.store_all(posts_frame(spark, posts), table)
+    publish(table, scratch.path)
+    files = table.read().select("lang", "year", "_metadata.file_path").distinct()
+    expected = files.groupBy("lang", "year").agg(F.hex(F.bit_xor(F.xxhash64("file_path"))))
+    source = F.substring_index("_metadata.file_name", "-", 1).alias("source")
+    published = read_publication(spark, scratch.path).select("lang", "year", source)
+    assert rows_of(published.distinct()) == rows_of(expected)
+
+
+def test_a_partition_whose_files_hold_no_row_is_not_published(spark, table, scratch):
+    assert publish(table.declare(), scratch.path) == []
+    loading.store_all(posts_frame(spark, [dated_post(1)]), table)
+    no_rows = table.read().drop("lang", "year").limit(0)
+    no_rows.write.parquet(f"{table.location}/lang=de/year=2012")
+    for _ in range(2):
+        assert publish(table, scratch.path) == []
+        assert filesystem.find(spark, scratch.path, "lang=*") == ["lang=en"]
+
+
 def test_a_folder_with_other_contents_is_neither_published_to_nor_cleared(spark, table, scratch):
     loading.store_all(posts_frame(spark, [dated_post(1)]), table)
     with pytest.raises(FileExistsError, match="other than a publication"):
