@@ -1,8 +1,9 @@
 """Bringing the table up to date with the feed."""
 
+from collections import defaultdict
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from postlake.operators.cleaning import flattened
@@ -26,6 +27,15 @@ class Merge(NamedTuple):
     extended: set[Partition]
 
 
+class _Plan(NamedTuple):
+    """The partitions in which each kind of change occurs, and the keys that the writes need."""
+
+    places: dict[str, set[Partition]]
+    newer_keys: DataFrame
+    outdated_keys: DataFrame
+    n_newer: int
+
+
 def merge_deliveries(
     deliveries: DataFrame, table: PostTable, max_broadcast_keys: int = MAX_BROADCAST_KEYS
 ) -> Merge:
@@ -39,33 +49,27 @@ def merge_deliveries(
     The append comes first, so a merge that stops between the two writes loses no post. It may show
     a moved post in both places until it is run again.
 
-    While the delivered keys are few enough to be broadcast, neither the stored keys nor the posts
-    in large files are shuffled.
+    The stored keys are not shuffled while the delivered ones are few enough to be broadcast, nor
+    are the posts in large files while the replaced keys are.
     """
     stored = table.declare().read()
     with Scratch(table.spark, "merge") as scratch, table.scanning():
         states, n_states = scratch.settle_counted(flattened(newest_states(deliveries)))
         offered = broadcast_if_few(states.select(*POST_KEY), n_states, max_broadcast_keys)
-        changes, touched = scratch.settle_measured(
-            _changes(states, _held_versions(stored, offered)),
-            F.collect_set(F.struct(*PARTITION_COLUMNS, "enters")),
-        )
-        rewritten = {Partition(*values) for *values, enters in touched if not enters}
-        extended = {Partition(*values) for *values, _ in touched} - rewritten
-        keys = changes.where("enters").select(*POST_KEY)
-        keys = broadcast_if_few(keys, n_states, max_broadcast_keys)
-        entering = join_lookup(states, keys, POST_KEY, "left_semi")
+        plan = _plan(_changes(states, _held_versions(stored, offered)), scratch, max_broadcast_keys)
+        rewritten = plan.places["replaced"]
+        extended = (plan.places["new"] | plan.places["newer"]) - rewritten
         if extended:
-            table.append(entering.where(in_partitions(extended)))
+            table.append(_entering(states, extended, plan))
 
         former = table.read_partitions(rewritten)
         is_small = F.col("_metadata.file_size") < int(table.file_bytes * SMALL_FILE_SHARE)
-        is_shuffled = is_small | F.lit(n_states > max_broadcast_keys)
+        is_shuffled = is_small | F.lit(plan.n_newer > max_broadcast_keys)
         copied, shuffled = (
-            join_lookup(former.where(chosen), keys, POST_KEY, "left_anti")
+            join_lookup(former.where(chosen), plan.newer_keys, POST_KEY, "left_anti")
             for chosen in (~is_shuffled, is_shuffled)
         )
-        merged = in_even_files(shuffled.unionByName(entering.where(in_partitions(rewritten))))
+        merged = in_even_files(shuffled.unionByName(_entering(states, rewritten, plan)))
         table.replace_partitions(rewritten, copied.unionByName(merged))
     return Merge(rewritten, extended)
 
@@ -83,18 +87,55 @@ def _held_versions(stored: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _changes(states: DataFrame, held: DataFrame) -> DataFrame:
-    """List, by post key, the partitions that a state ``enters`` or leaves as it is the newest.
+    """Name the ``change`` for each post key and partition.
 
-    A state that is held already counts again if older rows are left from a merge that stopped.
+    A state is 'new' to the table, 'newer' than the held rows, which are then 'replaced', or else
+    'outdated'. One that is held already counts again if older rows are left from a merge that
+    stopped.
     """
     place = [*POST_KEY, *PARTITION_COLUMNS]
     offered = states.select(*place, F.struct(*VERSION_COLUMNS).alias("offered_version"))
     of_post = Window.partitionBy(*POST_KEY)
     version = F.max("offered_version").over(of_post)
     oldest, newest = F.min("held_version").over(of_post), F.max("held_version").over(of_post)
+    is_state = F.col("offered_version").isNotNull()
+    replaces = (oldest < version) & (newest <= version)
+    change = (
+        F.when(oldest.isNull(), "new")
+        .when(is_state & replaces, "newer")
+        .when(is_state, "outdated")
+        .when(replaces, "replaced")
+    )
     return (
         held.unionByName(offered, allowMissingColumns=True)
-        .withColumn("counts", oldest.isNull() | (oldest < version) & (newest <= version))
-        .where("counts")
-        .select(*place, F.col("offered_version").isNotNull().alias("enters"))
+        .select(*place, change.alias("change"))
+        .dropna(subset="change")
     )
+
+
+def _plan(changes: DataFrame, scratch: Scratch, max_broadcast_keys: int) -> _Plan:
+    """Go through the changes once. New posts compete with no row, so their keys are not kept."""
+    is_newer, is_outdated = F.col("change") == "newer", F.col("change") == "outdated"
+    seen, kinds = Observation(), F.collect_set(F.struct("change", *PARTITION_COLUMNS))
+    keys, (n_newer, n_outdated) = scratch.settle_measured(
+        changes.observe(seen, kinds.alias("kinds"))
+        .where(is_newer | is_outdated)
+        .select(*POST_KEY, "change"),
+        F.array(F.count_if(is_newer), F.count_if(is_outdated)),
+    )
+    places = defaultdict(set)
+    for change, *values in seen.get["kinds"]:
+        places[change].add(Partition(*values))
+    newer_keys, outdated_keys = (
+        broadcast_if_few(keys.where(chosen).select(*POST_KEY), count, max_broadcast_keys)
+        for chosen, count in ((is_newer, n_newer), (is_outdated, n_outdated))
+    )
+    return _Plan(places, newer_keys, outdated_keys, n_newer)
+
+
+def _entering(states: DataFrame, partitions: set[Partition], plan: _Plan) -> DataFrame:
+    """Give the states to store in the partitions: those with a whole key that are not outdated."""
+    rows = states.where(in_partitions(partitions)).dropna(subset=POST_KEY)
+    if partitions.isdisjoint(plan.places["outdated"]):
+        return rows
+    return join_lookup(rows, plan.outdated_keys, POST_KEY, "left_anti")

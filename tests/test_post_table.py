@@ -19,6 +19,7 @@ from postlake.sources.datasets import literal_rows
 from postlake.sources.post_table import PostTable
 from tests.awkward_data import datasets
 from tests.support import (
+    counted_work,
     delivery,
     feed_frame,
     final_plan,
@@ -284,6 +285,39 @@ def test_a_merge_that_stops_between_its_writes_is_repaired_by_a_replay(spark, ta
     assert merge_deliveries(feed, table) == (set(), set())
 
 
+def test_a_merge_neither_stores_nor_rereads_the_keys_of_new_posts(spark, table):
+    loading.store_all(posts_frame(spark, [dated_post(0)]), table)
+    states = [dated_post(0), *(dated_post(n, "de") for n in range(1, 100))]
+    feed = feed_frame(spark, [delivery(n, 1, 0, state) for n, state in enumerate(states)])
+    with counted_work(spark) as work:
+        merge_deliveries(feed, table)
+    # The states serve to find the held rows, to compare with them, to append and to rewrite.
+    assert work["read"] <= 4 * len(states) + 3
+    assert work["written"] == 2 * len(states) + 1
+    assert rows_of(table.read()) == rows_of(flattened(feed))
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_a_merge_passes_over_late_and_keyless_states(spark, table, max_broadcast_keys):
+    kept = [dated_post(None), dated_post(1), dated_post(1)]
+    loading.store_all(posts_frame(spark, [*kept, dated_post(2), dated_post(2), post(1, 2)]), table)
+    held = [delivery(n, 1, 5, dated_post(min(n, 5))) for n in (3, 4, 5, 6)]
+    loading.store_all(feed_frame(spark, held), table)
+    entering = [delivery(7, 2, 6, dated_post(2)), delivery(8, 2, 6, dated_post(8, "de"))]
+    ignored = [
+        delivery(9, 2, 4, dated_post(3, title="late")),
+        delivery(10, 2, 4, dated_post(4, "de")),
+        held[-1],
+        delivery(11, 2, 6, dated_post(None, title="keyless")),
+        delivery(12, 2, 6, dated_post(1, "de") | {"blog_id": None}),
+    ]
+    assert merge_deliveries(feed_frame(spark, []), table, max_broadcast_keys) == (set(), set())
+    merge = merge_deliveries(feed_frame(spark, 2 * (entering + ignored)), table, max_broadcast_keys)
+    assert merge == ({("en", 2012), (None, None)}, {("de", 2012)})
+    expected = flattened(posts_frame(spark, kept)), flattened(feed_frame(spark, held + entering))
+    assert rows_of(table.read()) == in_order(row for rows in expected for row in rows.collect())
+
+
 @pytest.fixture
 def fragmented(spark, table):
     """Three files each in a small partition and in a large one that is all copies of one key."""
@@ -313,6 +347,16 @@ def test_a_merge_copies_large_files_and_combines_small_ones(
     assert rows_of(fragmented.read().where("lang = 'en'"), "title") == [("new",), ("only",)]
 
 
+def test_many_new_posts_do_not_get_large_files_shuffled(spark, fragmented):
+    loading.store_all(posts_frame(spark, [dated_post(7, title="old")]), fragmented)
+    fragmented.file_bytes = 200_000
+    feed = feed_frame(spark, [delivery(n, 1, 0, dated_post(n)) for n in range(7, 12)])
+    with counted_work(spark) as work:
+        merge_deliveries(feed, fragmented, max_broadcast_keys=2)
+    assert work["shuffled"] < 100
+    assert fragmented.read().where("lang = 'en'").count() == 305
+
+
 def test_compaction_writes_files_of_the_target_size(spark, fragmented):
     loading.store_all(posts_frame(spark, [dated_post(7, "de")]), fragmented)
     rows, files = rows_of(fragmented.read()), data_files(fragmented)
