@@ -71,6 +71,36 @@ def test_a_refused_load_creates_nothing(spark):
     assert not local_path(table.location).exists()
 
 
+def test_a_first_load_stores_no_copy_and_a_rerun_adds_nothing(spark, table, tmp_path, caplog):
+    posts = [dated_post(1), post(1, None), post(None, None)]
+    # Made up for the test, and damaged on purpose.
+    damaged = ['{"like_count": "5"}', '{"blog_id": 1, "po', post(1, 2, like_count="5")]
+    export = write_lines(tmp_path / "in.jsonl.gz", posts + damaged)
+    with counted_work(spark) as work:
+        loading.load_export(export, table)
+    loading.load_export(export, table)
+    assert rows_of(table.read()) == rows_of(flattened(posts_frame(spark, [*posts, post(1, 2)])))
+    assert caplog.messages == ["2 lines hold no post, and 1 a value of the wrong type."] * 2
+    assert (work["read"], work["written"]) == (2 * 6, 4)
+
+
+def test_a_refused_export_is_read_once_and_its_faults_are_reported(spark, table, tmp_path, caplog):
+    lines = [post(1, 2), *[post(1, 1), post(None, None), "made-up damage"] * 3]
+    with counted_work(spark) as work, pytest.raises(RepeatedKeysError) as refusal:
+        loading.load_export(write_lines(tmp_path / "in.jsonl", lines), table)
+    assert (refusal.value.count, refusal.value.examples) == (2, [(None, None), (1, 1)])
+    assert caplog.messages == ["3 lines hold no post, and 0 a value of the wrong type."]
+    assert not spark.catalog.tableExists(table.name) and not local_path(table.location).exists()
+    assert work["read"] == len(lines) + refusal.value.count
+
+
+@pytest.mark.parametrize("lines", [[], [" "], ["made-up damage"] * 2])
+def test_an_export_without_posts_gives_an_empty_table(table, tmp_path, caplog, lines):
+    loading.load_export(write_lines(tmp_path / "in.jsonl", lines), table)
+    assert table.read().isEmpty()
+    assert ("2 lines hold no post" in caplog.text) == (len(lines) == 2)
+
+
 def test_a_name_is_tied_to_one_location(spark, table, tmp_path):
     table.declare()
     with pytest.raises(ValueError, match="is stored at"):
