@@ -95,6 +95,22 @@ def test_a_large_gzipped_file_is_worked_on_by_many_tasks(spark, tmp_path, monkey
     assert largest_task < len(expected) / 8
 
 
+@pytest.mark.parametrize(
+    ("name", "n_files", "is_found"), [("gz", 1, True), ("gz", 7, False), ("txt", 1, False)]
+)
+def test_oversized_files_are_found_without_a_job(
+    spark, tmp_path, monkeypatch, name, n_files, is_found
+):
+    monkeypatch.setattr(text_files, "_WORTH_DEALING_BYTES", 1)
+    for day in range(n_files):
+        write_lines(tmp_path / f"day={day}" / f"posts.{name}", datasets()["posts"][:3])
+    write_lines(tmp_path / "day=0" / "empty.txt", [])
+    scan, scheduler = spark.read.text(str(tmp_path)), spark.sparkContext._jsc.sc().dagScheduler()
+    jobs = scheduler.numTotalJobs()
+    assert (text_files.oversized_files(scan) is not None) == is_found
+    assert scheduler.numTotalJobs() == jobs
+
+
 @pytest.mark.parametrize(
     ("name", "n_files", "is_dealt"),
     [("gz", 1, True), ("gz", 1, False), ("gz", 7, False), ("txt", 2, False)],
